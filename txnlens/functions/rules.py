@@ -25,6 +25,8 @@ class Rules:
 
 
 LIVE_RULES = Rules()
+# A stricter setting, which takes changing country to need a flight.
+WIDE_GAP_RULES = Rules(max_gap=timedelta(hours=6))
 
 
 def has_text(name: str) -> Column:

@@ -1,14 +1,13 @@
 """Scoring archived payments in batch: from scratch, day by day, or into an existing ledger."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from txnlens import schemas
-from txnlens.functions.rules import LIVE_RULES, Rules, is_scorable
+from txnlens.functions.rules import LIVE_RULES, WIDE_GAP_RULES, Rules, is_scorable
 from txnlens.functions.times import DAY, instant
 from txnlens.operators.ledger import each_once, latest_landing, latest_time
 from txnlens.operators.messages import missing_field
@@ -21,9 +20,6 @@ from txnlens.workspace import materialize, new_folder
 UNSCORABLE = schemas.extend(schemas.PAYMENT, reject_reason=StringType())
 MERGED = schemas.extend(schemas.SCORED, action=StringType())
 
-# Longer than most flights between neighbouring countries.
-WIDE_GAP_RULES = Rules(max_gap=timedelta(hours=6))
-
 
 def verdicts(payments: DataFrame, rules: Rules = LIVE_RULES, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
     """Return each scorable payment once, with the columns of the ledger."""

@@ -11,7 +11,7 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import BooleanType
@@ -20,8 +20,13 @@ from txnlens import schemas
 from txnlens.functions.rules import FRAUD, LIVE_RULES, NORMAL, Rules, is_high_value, is_scorable
 from txnlens.functions.times import micros
 from txnlens.operators.anchor_scan import place_codes, trusted
+from txnlens.operators.messages import decode
 from txnlens.operators.scoring import ARRIVAL_ORDER
+from txnlens.sources import tables
+from txnlens.sources.topics import replay
+from txnlens.streaming.runner import drain_to_parquet
 from txnlens.streaming.scorer import IDLE_LIMIT
+from txnlens.workspace import new_folder
 
 _ANCHOR_STATE = "location string, micros bigint"
 
@@ -71,3 +76,9 @@ def score_stream(
         .withColumn("fraud_flag", F.when(F.col("passed"), NORMAL).otherwise(FRAUD))
         .select(schemas.SCORED.names)
     )
+
+
+def score_stream_keyed(spark: SparkSession, data_dir: str, rules: Rules = LIVE_RULES) -> DataFrame:
+    """Score the stored topic through the state store into Spark's own Parquet sink."""
+    payments = decode(replay(tables.messages(spark, data_dir), ARRIVAL_ORDER))
+    return drain_to_parquet(score_stream(payments, rules, state_ttl=None), new_folder(spark, "keyed-scorer"))

@@ -84,6 +84,13 @@ def finish(query: StreamingQuery) -> None:
         query.stop()
 
 
+def drain_to_parquet(stream: DataFrame, folder: str) -> DataFrame:
+    """Append what ``stream`` has to offer to ``folder/table`` exactly once, and return that table."""
+    writer = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{folder}/checkpoint")
+    finish(writer.start(f"{folder}/table", format="parquet"))
+    return tables.read_parquet(stream.sparkSession, f"{folder}/table", stream.schema)
+
+
 class CarriedRows:
     """A table that each micro-batch hands to the next, kept beside the stream's read positions.
 

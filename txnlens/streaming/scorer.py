@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType, TimestampType
 
 from txnlens import schemas
-from txnlens.functions.rules import LIVE_RULES, Rules
+from txnlens.functions.rules import LIVE_RULES, WIDE_GAP_RULES, Rules
 from txnlens.functions.times import instant
 from txnlens.operators.ledger import as_datetime
 from txnlens.operators.messages import accepted, rejected, triage
@@ -101,13 +101,18 @@ def bounded_scorer(spark: SparkSession, folder: str, schema: StructType = schema
     return Scorer(ledger, open_quarantine(spark, f"{folder}/quarantine"), f"{folder}/checkpoint", idle_limit=None)
 
 
-def score_stream_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_stream_to_ledger(spark: SparkSession, data_dir: str, rules: Rules = LIVE_RULES) -> DataFrame:
     """Run the live scorer over the stored topic, and return the ledger that it wrote."""
-    scorer = bounded_scorer(spark, new_folder(spark, "scorer"))
+    scorer = replace(bounded_scorer(spark, new_folder(spark, "scorer")), rules=rules)
     scorer.catch_up(replay(tables.messages(spark, data_dir), ARRIVAL_ORDER))
     return scorer.ledger.read()
 
 
+def score_stream_wide_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try the live scorer with a six-hour gap, under which many verdicts rest on earlier micro-batches."""
+    return score_stream_to_ledger(spark, data_dir, WIDE_GAP_RULES)
+
+
 def score_stream_idle_expiry(spark: SparkSession, data_dir: str, idle_limit: timedelta | None = IDLE_LIMIT) -> DataFrame:
     """Score the stored topic with bounded state, and show which verdicts had an anchor to go by."""
     scorer = replace(bounded_scorer(spark, new_folder(spark, "scorer"), TRACED), idle_limit=idle_limit)
