@@ -1,6 +1,8 @@
 """Building small tables, and comparing results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 
 import duckdb
@@ -53,6 +55,12 @@ def by_key(result: DataFrame, key: str, value: str) -> dict:
     return {row[key]: row[value] for row in rows}
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:

@@ -25,6 +25,21 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def whole_windows(
+    start: datetime | None, end: datetime | None, width: timedelta
+) -> tuple[datetime | None, datetime | None]:
+    """Widen a range to the bounds of the tumbling windows that it touches. A missing end stays open."""
+    return (
+        start and as_utc(start) - (as_utc(start) - EPOCH) % width,
+        end and as_utc(end) + (EPOCH - as_utc(end)) % width,
+    )
+
+
+def as_datetime(micros_since_epoch: int | None) -> datetime:
+    """Return a collected ``unix_micros`` value as a UTC time; the start of 1970 for a missing one."""
+    return EPOCH + timedelta(microseconds=micros_since_epoch or 0)
+
+
 def instant(moment: datetime) -> Column:
     """Return ``moment`` as a timestamp literal."""
     return F.timestamp_micros(F.lit(micros(as_utc(moment) - EPOCH)))
@@ -71,23 +86,14 @@ def utc_hour(time: Column | str) -> Column:
     return F.pmod(window_number(time, HOUR), F.lit(24))
 
 
-def _utc_text(time: Column | str) -> Column:
-    """Return text like ``2026-03-02 06:00:00``; ``date_format`` would use the session's zone."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", window_number(time, SECOND), epoch).cast("string")
-
-
 def window_label(time: Column | str) -> Column:
     """Return the name of the window that starts at ``time``, like ``20260302_0600``."""
-    return F.translate(F.substring_index(_utc_text(time), ":", 2), " -:", "_")
+    date, minute = utc_date(time), F.pmod(window_number(time, MINUTE), F.lit(60))
+    day = F.year(date) * 10_000 + F.month(date) * 100 + F.day(date)
+    return F.concat_ws("_", F.lpad(day, 8, "0"), F.lpad(utc_hour(time) * 100 + minute, 4, "0"))
 
 
 def format_bound(time: Column | str) -> Column:
-    """Return a window bound as the reports print it, like ``2026-03-02 06:00:00+00:00``."""
-    return F.concat(_utc_text(time), F.lit("+00:00"))
-
-
-def format_iso(time: Column | str) -> Column:
-    """Return ISO-8601 text in UTC with six fraction digits and no offset."""
-    fraction = F.pmod(F.unix_micros(time), F.lit(micros(SECOND))).cast("string")
-    return F.concat(F.replace(_utc_text(time), F.lit(" "), F.lit("T")), F.lit("."), F.lpad(fraction, 6, "0"))
+    """Return text like ``2026-03-02 06:00:00+00:00``; ``date_format`` would use the session's zone."""
+    wall_clock = F.timestamp_add("SECOND", window_number(time, SECOND), F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.concat(wall_clock.cast("string"), F.lit("+00:00"))

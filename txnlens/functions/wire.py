@@ -1,19 +1,13 @@
-"""The wire format: one UTF-8 JSON object per payment.
-
-``from_json`` alone is too forgiving for money. It ignores text after the object, reads a quoted
-``"NaN"`` as a number, keeps the fields of a message that was cut off, and prefers an earlier value
-of a repeated field to a mistyped later one. So every JSON string is first marked with a leading
-character, and all fields are read as text. The mark then tells strings from other values, and the
-only thing that can fail the parse is bad syntax. A *token* below is a field read that way.
-"""
+"""The wire format: one UTF-8 JSON object per payment."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, MapType, StringType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType
 
+from txnlens.functions import json_tokens
 from txnlens.functions.numbers import finite_or_null
 from txnlens.functions.rules import has_text
-from txnlens.functions.times import format_iso
+from txnlens.functions.times import format_bound
 from txnlens.schemas import record
 
 WIRE_SCHEMA = record(
@@ -23,98 +17,47 @@ WIRE_SCHEMA = record(
     amount=DoubleType(),
     location=StringType(),
 )
-
-_MARK = "~"
-_STRING_BODY = r'((?:[^"\\]++|\\.)*+")'
-_END = "end"
-_STRICT = {"allowSingleQuotes": "false"}
+_WRITING = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+
+# The five fields in their usual order, each of the right type. Nearly all messages look like this.
+_TEXT = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_WHOLE = r"(?:0|[1-9]\d{0,8})"
+_USUAL_LAYOUT = (
+    rf'^\{{"user_id": ?{_WHOLE}, ?"timestamp": ?{_TEXT}, ?"merchant_category": ?\[{_TEXT}\], ?'
+    rf'"amount": ?{_WHOLE}(?:\.\d{{1,20}})?, ?"location": ?{_TEXT}\}}\z'
+)
 
 _ISO_MINUTE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d"
 _ISO_SECOND = _ISO_MINUTE + r":\d\d(?:\.\d+)?"
 _ISO_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
-def _whole_object(value: Column, shape: DataType) -> Column:
-    """Parse bytes into a struct or map of tokens; null unless they are exactly one JSON object.
-
-    The message is parsed as the first item of a list. The second item has an unmarked name, which
-    no message can produce, so finding it there proves that nothing followed the message.
-    """
-    marked = F.regexp_replace(F.try_validate_utf8(value.cast("string")), '"' + _STRING_BODY, f'"{_MARK}$1')
-    items = F.from_json(F.concat(F.lit("["), marked, F.lit(f',{{"{_END}":""}}]')), ArrayType(shape), _STRICT)
-    # The lambda binds the parsed list to a name, so that the optimizer cannot repeat the parse.
-    return F.transform(F.array(items), lambda got: F.when(F.get(got, 1)[_END].isNotNull(), got[0]))[0]
-
-
-def _json_text(token: Column) -> Column:
-    """Return the JSON text of a token that is not a string."""
-    return F.regexp_replace(token, f'"{_MARK}?' + _STRING_BODY, '"$1')
-
-
-def parse_payload(value: Column) -> Column:
-    """Return a struct of the wire fields' tokens, or null if the message is malformed."""
-    marked = record(**{_MARK + name: StringType() for name in WIRE_SCHEMA.names}, **{_END: StringType()})
-    plain = record(**{name: StringType() for name in [*WIRE_SCHEMA.names, _END]})
-    return _whole_object(value, marked).cast(plain)
-
-
-def top_level_fields(value: Column) -> Column:
-    """Return every top-level field as ``(field_name, json_type)``; a repeated name counts by its last."""
-
-    def describe(fields: Column) -> Column:
-        latest_first = F.reverse(F.map_entries(fields))
-        names = F.array_distinct(F.map_keys(fields))
-        last_of_each = F.transform(
-            names, lambda name: F.element_at(latest_first, F.array_position(latest_first.key, name).cast("int"))
-        )
-        entries = F.when(F.size(names) == F.size(fields), latest_first).otherwise(last_of_each)
-        return F.transform(
-            entries,
-            lambda entry: F.struct(as_string(entry.key).alias("field_name"), json_type(entry.value).alias("json_type")),
-        )
-
-    return F.transform(F.array(_whole_object(value, MapType(StringType(), StringType()))), describe)[0]
-
-
-def json_type(token: Column) -> Column:
-    """Return string, number, boolean, array, object or null."""
-    return (
-        F.when(token.isNull(), "null")
-        .when(token.startswith(_MARK), "string")
-        .when(token.startswith("["), "array")
-        .when(token.startswith("{"), "object")
-        .when(token.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
-
-
-def as_string(token: Column) -> Column:
-    """Return the content of a JSON string; null for any other value."""
-    return F.when(token.startswith(_MARK), F.substr(token, F.lit(2)))
-
-
-def as_text(token: Column) -> Column:
-    """Return the content of a JSON string, or any other value as JSON text."""
-    return F.coalesce(as_string(token), _json_text(token))
-
+def message_text(value: Column) -> Column:
+    """Return a message's bytes as text, or null if they are not UTF-8."""
+    return F.try_validate_utf8(value.cast("string"))
 
-def as_integer(token: Column) -> Column:
-    """Return an unquoted integer that fits in 32 bits; null for any other value."""
-    return token.try_cast("int")
 
+def parse_payload(text: Column, lenient: bool = False) -> Column:
+    """Read a message as a ``WIRE_SCHEMA`` struct; null if it is not one JSON object.
 
-def as_number(token: Column) -> Column:
-    """Return an unquoted number; null for any other value. The parser puts a bare NaN in quotes."""
-    return F.btrim(token, F.lit('"')).try_cast("double")
+    A field that is missing or of the wrong type is null, and unknown fields are ignored. ``lenient``
+    also accepts two slips that leave no doubt about what was meant: a user id as quoted digits, and
+    a time as ten digits of seconds since 1970.
+    """
 
+    def typed(user_id: Column, timestamp: Column, merchant_category: Column, amount: Column, location: Column):
+        user, time = json_tokens.as_integer(user_id), json_tokens.as_string(timestamp)
+        if lenient:
+            quoted = json_tokens.as_string(user_id)
+            user = F.coalesce(user, F.when(quoted.rlike(r"^\d+\z"), quoted.try_cast("int")))
+            seconds = F.when(timestamp.rlike(r"^\d{10}\z"), timestamp.try_cast("bigint"))
+            time = F.coalesce(time, F.translate(format_bound(F.timestamp_seconds(seconds)), " ", "T"))
+        rest = json_tokens.as_list(merchant_category), json_tokens.as_number(amount), json_tokens.as_text(location)
+        return F.struct(user, time, *rest).cast(WIRE_SCHEMA)
 
-def as_list(token: Column) -> Column:
-    """Return the items of a JSON array as text; null for any other value."""
-    one_plain_string = token.rlike(f'^\\["{_MARK}[^"\\\\]*+"\\]\\z')
-    # Nearly every payment has one category, which needs no second pass through the parser.
-    return F.when(one_plain_string, F.array(F.substr(token, F.lit(4), F.length(token) - 5))).when(
-        token.startswith("["), F.from_json(_json_text(token), ArrayType(StringType()))
-    )
+    # The usual layout leaves a forgiving parser nothing to get wrong, and that takes half the time.
+    strictly = json_tokens.read_object(text, WIRE_SCHEMA.names, typed)
+    return F.when(text.rlike(_USUAL_LAYOUT), F.from_json(text, WIRE_SCHEMA)).otherwise(strictly)
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -137,11 +80,5 @@ def encode_payment() -> Column:
     """Return the row's payment columns as the bytes of a message. Null fields are left out."""
     no_categories = F.array().cast(ArrayType(StringType()))
     categories = F.when(has_text("merchant_category"), F.split("merchant_category", ",")).otherwise(no_categories)
-    fields = F.struct(
-        "user_id",
-        format_iso("timestamp").alias("timestamp"),
-        categories.alias("merchant_category"),
-        finite_or_null().alias("amount"),
-        "location",
-    )
-    return F.to_json(fields).cast("binary")
+    fields = ["user_id", "timestamp", categories.alias("merchant_category"), finite_or_null().alias("amount"), "location"]
+    return F.to_json(F.struct(*fields), _WRITING).cast("binary")

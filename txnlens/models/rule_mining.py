@@ -6,13 +6,14 @@ every way of extending every rule in the beam, and only the few best reach the s
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlens.functions.numbers import is_finite
+from txnlens.functions.numbers import finite_or_null
 from txnlens.functions.rules import LIVE_RULES, Rules, is_validated
 from txnlens.functions.times import utc_hour
 from txnlens.models.features import is_held_out, tidy, with_past
@@ -38,13 +39,28 @@ CONDITIONS = (
 BEAM_WIDTH = 4
 # A longer rule has to be this much better than a shorter one.
 LEAST_GAIN = 1.02
+# The beta of the F-score: a rule that blocks payments must above all be right.
+RECALL_WEIGHT = 0.25
+
+
+@dataclass(frozen=True)
+class Limits:
+    """How many rules are wanted, how long they may be, and what each must achieve in training."""
+
+    max_rules: int = 5
+    max_length: int = 3
+    least_frauds: int = 5
+    least_precision: float = 0.5
+
+
+DEFAULT_LIMITS = Limits()
 
 
 def describe(history: DataFrame) -> DataFrame:
     """Return each payment with the columns that learned rules speak of, so ``.where(rule)`` applies one."""
     return with_past(history).withColumns(
         {
-            "amount": F.when(is_finite(), F.col("amount")),
+            "amount": finite_or_null(),
             "category": tidy("merchant_category"),
             "place": tidy("location"),
             "utc_hour": utc_hour("timestamp"),
@@ -62,26 +78,27 @@ def _covers(rule: Rule) -> Column:
     return reduce(and_, (F.array_contains("conditions", condition) for condition in rule), F.lit(True))
 
 
-def _best_rule(cases: DataFrame, frauds: int, max_length: int, least_frauds: int) -> tuple[Rule, int, int]:
-    """Return the rule with the best F0.5 score, with the frauds and all payments that it covers."""
-    best, best_score, beam = ((), 0, 0), 0.0, [[]]
-    for _ in range(max_length):
+def _best_rule(cases: DataFrame, frauds: int, limits: Limits) -> tuple[Rule, int]:
+    """Return the precise enough rule with the best F-score, and the number of frauds that it covers."""
+    best, best_score, beam = ((), 0), 0.0, [[]]
+    for _ in range(limits.max_length):
         stems = F.array_compact(F.array(*(F.when(_covers(rule), F.lit(rule).cast("array<string>")) for rule in beam)))
         extended = (
             cases.withColumn("stem", F.explode(stems))
             .withColumn("added", F.explode(F.array_except("conditions", "stem")))
             .groupBy("stem", "added")
             .agg(F.sum("frauds").alias("frauds"), F.sum("payments").alias("payments"))
-            .where(F.col("frauds") >= least_frauds)
-            .withColumn("score", F.col("frauds") * 1.25 / (F.col("payments") + frauds * 0.25))
-            .orderBy(F.desc("score"), "stem", "added")
+            .where(F.col("frauds") >= limits.least_frauds)
+            .withColumn("precise", F.col("frauds") >= F.col("payments") * limits.least_precision)
+            .withColumn("score", F.col("frauds") / (F.col("payments") + frauds * RECALL_WEIGHT**2))
+            .orderBy(F.desc("precise"), F.desc("score"), "stem", "added")
             .take(BEAM_WIDTH)
         )
         if not extended:
             break
-        beam = [[*row.stem, row.added] for row in extended]
-        if extended[0].score > best_score * LEAST_GAIN:
-            best, best_score = (beam[0], extended[0].frauds, extended[0].payments), extended[0].score
+        leader, beam = extended[0], [[*row.stem, row.added] for row in extended]
+        if leader.precise and leader.score > best_score * LEAST_GAIN:
+            best, best_score = (beam[0], leader.frauds), leader.score
     return best
 
 
@@ -115,13 +132,7 @@ def _evaluate(cases: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def mine_rules(
-    history: DataFrame,
-    reviews: DataFrame,
-    fixed: Rules = LIVE_RULES,
-    max_rules: int = 5,
-    max_length: int = 3,
-    least_frauds: int = 5,
-    least_precision: float = 0.5,
+    history: DataFrame, reviews: DataFrame, fixed: Rules = LIVE_RULES, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Learn rules from the reviewed payments that the ``fixed`` rules pass, and test them on the last week.
 
@@ -138,9 +149,9 @@ def mine_rules(
     )
     remaining, rules = cases.where(~F.col("held_out")), []
     uncaught = remaining.agg(F.zeroifnull(F.sum("frauds"))).first()[0]
-    while len(rules) < max_rules and uncaught >= least_frauds:
-        rule, caught, matches = _best_rule(remaining, uncaught, max_length, least_frauds)
-        if not rule or caught < matches * least_precision:
+    while len(rules) < limits.max_rules:
+        rule, caught = _best_rule(remaining, uncaught, limits)
+        if not rule:
             break
         rules.append(rule)
         remaining, uncaught = remaining.where(~_covers(rule)), uncaught - caught

@@ -4,14 +4,14 @@ Repeats are removed with aggregates rather than windows. They combine before the
 transaction with very many copies costs no more than any other.
 """
 
-from collections.abc import Callable
-from datetime import datetime, timedelta
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlens.functions.rules import NORMAL, is_flagged
-from txnlens.functions.times import EPOCH, instant
+from txnlens.functions.rules import NORMAL, is_flagged, is_scorable
+from txnlens.functions.times import as_datetime, instant
 
 
 def in_window(rows: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
@@ -39,21 +39,24 @@ def flagged(scored: DataFrame) -> DataFrame:
     return scored.where(is_flagged())
 
 
-def _one_landing(ledger: DataFrame, pick: Callable[[str, str], Column], extra: tuple[Column, ...]) -> DataFrame:
-    # Column by column, so that Spark drops the unused ones; without text it can hash instead of sort.
-    rows = ledger.withColumn("flagged", is_flagged())
-    fields = [pick(name, "landed_at").alias(name) for name in rows.columns if name != "txn_id"]
-    return rows.groupBy("txn_id").agg(*fields, *extra)
+def _one_landing(ledger: DataFrame, pick: Callable[[Column, str], Column], columns: Sequence[str]) -> DataFrame:
+    landing = F.struct(*columns, is_flagged().alias("flagged"))
+    return ledger.groupBy("txn_id").agg(pick(landing, "landed_at").alias("landing")).select("txn_id", "landing.*")
 
 
-def latest_landing(ledger: DataFrame, *extra: Column) -> DataFrame:
-    """Keep each transaction as it last landed. Adds ``flagged`` and any aggregates over its copies."""
-    return _one_landing(ledger, F.max_by, extra)
+def latest_landing(ledger: DataFrame, *columns: str) -> DataFrame:
+    """Return ``txn_id``, the named columns and ``flagged`` for each transaction as it last landed."""
+    return _one_landing(ledger, F.max_by, columns)
 
 
-def first_landing(ledger: DataFrame) -> DataFrame:
-    """Keep each transaction as it first landed. Adds ``flagged``."""
-    return _one_landing(ledger, F.min_by, ())
+def first_landing(ledger: DataFrame, *columns: str) -> DataFrame:
+    """Return ``txn_id``, the named columns and ``flagged`` for each transaction as it first landed."""
+    return _one_landing(ledger, F.min_by, columns)
+
+
+def current_payments(ledger: DataFrame, *columns: str) -> DataFrame:
+    """Return the ``latest_landing`` of the transactions that have a user and a time, with both."""
+    return latest_landing(ledger, "user_id", "timestamp", *columns).where(is_scorable())
 
 
 def each_once(payments: DataFrame) -> DataFrame:
@@ -67,11 +70,6 @@ def labels(reviews: DataFrame) -> DataFrame:
     return decided.groupBy("txn_id").agg(F.max_by("is_fraud", "review_id").alias("label"))
 
 
-def as_datetime(micros_since_epoch: int | None) -> datetime:
-    """Return a collected ``unix_micros`` value as a UTC time; the start of 1970 for a missing one."""
-    return EPOCH + timedelta(microseconds=micros_since_epoch or 0)
-
-
 def latest_time(rows: DataFrame, column: str) -> datetime:
     """Return the greatest value of a timestamp column; the start of 1970 if there is none."""
     return as_datetime(rows.agg(F.unix_micros(F.max(column))).first()[0])

@@ -11,9 +11,9 @@ BAD_TIMESTAMP = "bad_timestamp"
 BAD_USER_ID = "bad_user_id"
 
 
-def _computed_once(**columns: Column) -> Column:
-    """Select columns through a generator, below which Spark does not copy them into filters."""
-    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a generator, which keeps Spark from copying it into filters."""
+    return rows.withColumn(name, F.array(value)).withColumn(name, F.explode_outer(name))
 
 
 def missing_field() -> Column:
@@ -24,28 +24,20 @@ def missing_field() -> Column:
 def decode(messages: DataFrame, lenient: bool = False) -> DataFrame:
     """Add the payment fields found in ``value`` and a ``reject_reason``, null for a usable message.
 
-    No message fails the job. ``lenient`` also accepts two slips that leave no doubt about what was
-    meant: a user id as quoted digits, and a time as ten digits of seconds since 1970.
+    No message fails the job. For ``lenient``, see ``wire.parse_payload``.
     """
-    token = F.col("_payload")
-    user_id = wire.as_integer(token.user_id)
-    timestamp = wire.parse_timestamp(wire.as_string(token.timestamp))
-    if lenient:
-        quoted = wire.as_string(token.user_id)
-        user_id = F.coalesce(user_id, F.when(quoted.rlike(r"^[0-9]+\z"), quoted.try_cast("int")))
-        seconds = F.when(token.timestamp.rlike(r"^[0-9]{10}\z"), token.timestamp.try_cast("bigint"))
-        timestamp = F.coalesce(timestamp, F.timestamp_seconds(seconds))
-    return (
-        messages.select("*", _computed_once(_payload=wire.parse_payload(F.col("value"))))
-        .select("*", _computed_once(user_id=user_id.cast("bigint"), timestamp=timestamp))
-        .select(
-            "*",
-            wire.join_categories(wire.as_list(token.merchant_category)).alias("merchant_category"),
-            wire.as_number(token.amount).alias("amount"),
-            wire.as_text(token.location).alias("location"),
-            F.when(token.isNull(), MALFORMED).otherwise(missing_field()).alias("reject_reason"),
-        )
-        .drop("_payload")
+    payload = F.col("_payload")
+    texts = messages.withColumn("_text", wire.message_text(F.col("value")))
+    parsed = _computed_once(texts, "_payload", wire.parse_payload(F.col("_text"), lenient))
+    dated = _computed_once(parsed, "timestamp", wire.parse_timestamp(payload.timestamp))
+    return dated.withColumn("user_id", payload.user_id.cast("bigint")).select(
+        *messages.columns,
+        "user_id",
+        "timestamp",
+        wire.join_categories(payload.merchant_category).alias("merchant_category"),
+        "_payload.amount",
+        "_payload.location",
+        F.when(payload.isNull(), MALFORMED).otherwise(missing_field()).alias("reject_reason"),
     )
 
 

@@ -58,7 +58,7 @@ def add_arrivals(table: UpsertTable, arrivals: DataFrame, rules: Rules = LIVE_RU
 
     affected = stored.where(~settled).drop("since").unionByName(arrivals, allowMissingColumns=True)
     # A payment that is stored already keeps its flag here, so that adding it again changes nothing.
-    distinct = affected.groupBy("txn_id").agg(*(F.max(name).alias(name) for name in schemas.SCORED.names[1:]))
+    distinct = affected.groupBy("txn_id").agg(*(F.max(name).alias(name) for name in schemas.WAREHOUSE.names))
     anchors, payments = concurrently(
         table.spark,
         lambda: materialize(latest_anchors(stored.where(settled), EVENT_ORDER), "anchors"),
@@ -104,6 +104,7 @@ def score_batch_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the ledger without its retries, merge the archive in, and show what happened to each row."""
     target = UpsertTable(spark, new_folder(spark, "merged-ledger"), MERGED, ["txn_id"])
-    target.write(latest_landing(tables.ledger(spark, data_dir)).withColumn("action", F.lit("unchanged")))
+    stored = latest_landing(tables.ledger(spark, data_dir), *schemas.WAREHOUSE.names)
+    target.write(stored.withColumn("action", F.lit("unchanged")))
     merge_backfill(target, tables.history(spark, data_dir))
     return target.read().select("txn_id", "user_id", "fraud_flag", "action")

@@ -82,7 +82,7 @@ def landing_delay(ledger: DataFrame, slow_seconds: float = 60) -> DataFrame:
     """Describe for each hour of landing how long payments took to reach the ledger for the first time."""
     delay = seconds_between("timestamp", "landed_at")
     return (
-        dated(first_landing(ledger))
+        dated(first_landing(ledger, "timestamp", "landed_at"))
         .groupBy(window_start("landed_at", HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("txn_count"),

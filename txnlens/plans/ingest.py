@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlens import schemas
-from txnlens.functions import wire
+from txnlens.functions.json_tokens import top_level_fields
 from txnlens.functions.rules import is_scorable
 from txnlens.functions.times import SECOND, micros, micros_between, utc_date
+from txnlens.functions.wire import message_text
 from txnlens.operators.ledger import each_once
 from txnlens.operators.messages import accepted, decode, encode, rejected, triage
 from txnlens.operators.scoring import ARRIVAL_ORDER, user_timeline
@@ -69,7 +70,7 @@ def field_usage(messages: DataFrame) -> DataFrame:
     """Count the well-formed messages per top-level field and JSON type, with first and last sighting."""
     expected_type = F.create_map(*(F.lit(text) for pair in EXPECTED_TYPES.items() for text in pair))
     return (
-        messages.select("received_at", F.inline(wire.top_level_fields(F.col("value"))))
+        messages.select("received_at", F.inline(top_level_fields(message_text(F.col("value")))))
         .groupBy("field_name", "json_type")
         .agg(
             F.count("*").alias("message_count"),

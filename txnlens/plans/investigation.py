@@ -16,21 +16,18 @@ from txnlens.functions.times import (
     seconds_between,
     window_start,
 )
-from txnlens.operators.ledger import dated, flagged, home_location, latest_landing, location_counts
+from txnlens.operators.ledger import current_payments, dated, home_location, latest_landing, location_counts
 from txnlens.operators.scoring import EVENT_ORDER, user_timeline
 from txnlens.operators.sessions import number_sessions
 from txnlens.operators.timeline import Timeline, latest
 from txnlens.sources import tables
-
-
-def _payments(ledger: DataFrame) -> DataFrame:
-    return latest_landing(ledger).where(is_scorable())
+from txnlens.workspace import materialize
 
 
 def profile_users(ledger: DataFrame) -> DataFrame:
     """Summarise each user's activity, fraud record and travel."""
     per_location = location_counts(
-        _payments(ledger),
+        current_payments(ledger, "amount", "location"),
         F.count_if("flagged").alias("flags"),
         total_cents(F.col("flagged")).alias("cents"),
         F.min("timestamp").alias("first_time"),
@@ -53,7 +50,7 @@ def rank_users(ledger: DataFrame, top: int = 10) -> DataFrame:
     """Return the users with the most flagged payments in each reporting window."""
     ranking = Window.partitionBy("window_start").orderBy(F.desc("fraud_count"), "user_id")
     return (
-        _payments(ledger)
+        current_payments(ledger, "amount")
         .where("flagged")
         .groupBy(window_start("timestamp").alias("window_start"), "user_id")
         .agg(F.count("*").alias("fraud_count"), total_amount().alias("fraud_amount"))
@@ -71,7 +68,7 @@ def corridors(ledger: DataFrame, max_gap: timedelta = LIVE_RULES.max_gap) -> Dat
     moved = has_text("origin.location") & has_text("location") & (F.col("origin.location") != F.col("location"))
     return (
         user_timeline(ledger)
-        .before(_payments(ledger), origin=latest(trusted))
+        .before(current_payments(ledger, "location"), origin=latest(trusted))
         .where(F.col("flagged") & in_time & moved)
         .groupBy(F.col("origin.location").alias("from_location"), F.col("location").alias("to_location"))
         .agg(
@@ -84,8 +81,9 @@ def corridors(ledger: DataFrame, max_gap: timedelta = LIVE_RULES.max_gap) -> Dat
 
 def episodes(ledger: DataFrame, pause: timedelta = timedelta(minutes=10)) -> DataFrame:
     """Bundle each user's flagged payments into cases, which end after a longer ``pause``."""
+    suspect = materialize(current_payments(ledger, "amount", "location").where("flagged"), "flagged-payments")
     return (
-        number_sessions(_payments(ledger).where("flagged"), user_timeline(flagged(ledger)), pause)
+        number_sessions(suspect, user_timeline(suspect), pause)
         .groupBy("user_id", "session")
         .agg(
             F.max(F.when(F.col("opens_session"), F.col("txn_id"))).alias("first_txn_id"),
@@ -108,7 +106,7 @@ def rate_spikes(ledger: DataFrame, baseline: timedelta = WEEK, factor: int = 2,
         return F.col(left).cast("decimal(18,0)") * F.col(right).cast("decimal(18,0)")
 
     return (
-        dated(latest_landing(ledger))
+        dated(latest_landing(ledger, "timestamp", "merchant_category"))
         .where(F.col("merchant_category").isNotNull())
         .groupBy(window_start("timestamp").alias("window_start"), "merchant_category")
         .agg(F.count("*").alias("txn_count"), F.count_if("flagged").alias("fraud_count"))
@@ -123,8 +121,9 @@ def double_charges(ledger: DataFrame, within: timedelta = MINUTE) -> DataFrame:
     """Find the charges that repeat the one before them in user, amount, category and location."""
     same_charge = ["user_id", "amount", "merchant_category", "location"]
     timeline = Timeline.of(ledger.where(is_scorable() & is_charge()), same_charge, EVENT_ORDER)
+    charges = current_payments(ledger, "amount", "merchant_category", "location").where(is_charge())
     return (
-        timeline.before(_payments(ledger).where(is_charge()), previous=latest(F.struct("txn_id", "timestamp")))
+        timeline.before(charges, previous=latest(F.struct("txn_id", "timestamp")))
         .where(micros_between("previous.timestamp", "timestamp") <= micros(within))
         .select(
             "txn_id",
@@ -143,7 +142,7 @@ def draw_sample(ledger: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """
     stratum = ["window_start", "flagged"]
     lottery = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), "txn_id"), "txn_id")
-    rows = dated(latest_landing(ledger)).select(window_start("timestamp").alias("window_start"), "flagged", "txn_id")
+    rows = dated(latest_landing(ledger, "timestamp")).withColumn("window_start", window_start("timestamp"))
     return (
         rows.withColumn("draw", F.row_number().over(lottery))
         .where(F.col("draw") <= size)

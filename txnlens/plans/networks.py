@@ -9,8 +9,7 @@ from txnlens.functions.numbers import is_charge
 from txnlens.functions.rules import has_text, is_scorable
 from txnlens.functions.times import MINUTE, window_start
 from txnlens.operators.components import connected_components
-from txnlens.operators.joins import join_totals
-from txnlens.operators.ledger import labels, latest_landing
+from txnlens.operators.ledger import current_payments, labels
 from txnlens.operators.neighbours import Neighbourhoods
 from txnlens.sources import tables
 from txnlens.workspace import materialize
@@ -40,7 +39,8 @@ def shared_charges(payments: DataFrame) -> DataFrame:
 def find_rings(ledger: DataFrame) -> DataFrame:
     """Group the users who are connected by chains of identical flagged charges."""
     named = has_text("merchant_category") & has_text("location")
-    suspect = latest_landing(ledger).where(F.col("flagged") & is_scorable() & is_charge() & named)
+    payments = current_payments(ledger, "amount", "merchant_category", "location")
+    suspect = payments.where(F.col("flagged") & is_charge() & named)
     # Linking each user to the least one connects a charge's users as well as all pairs would.
     return connected_components(shared_charges(suspect).select("node", "least")).toDF("user_id", "ring_id", "ring_size")
 

@@ -13,6 +13,7 @@ from txnlens.operators.ledger import latest_landing
 from txnlens.operators.scoring import RULE_INPUTS, user_timeline
 from txnlens.operators.timeline import Timeline, count, earliest, greatest, total
 from txnlens.sources import tables
+from txnlens.workspace import materialize
 
 # The upper ends of the bands by which spending is compared; the last band is open.
 AMOUNT_BANDS = (5, 25, 100, 500, 5000)
@@ -108,14 +109,14 @@ def outliers(payments: DataFrame, least_past: int = 10, z_limit: float = 3.0) ->
 
 def amount_limits(ledger: DataFrame, percentile: int = 99) -> DataFrame:
     """Find each category's exact median and ``percentile`` of validated charges, and count what is above."""
-    usable = F.col("merchant_category").isNotNull() & is_charge()
-    timeline = Timeline.of(ledger.where(usable), ["merchant_category"], ["amount"])
-    histogram = (
-        latest_landing(ledger)
-        .where(usable)
+    histogram = materialize(
+        latest_landing(ledger, "merchant_category", "amount")
+        .where(F.col("merchant_category").isNotNull() & is_charge())
         .groupBy("merchant_category", "amount")
-        .agg(F.count("*").alias("charges"), F.count_if(~F.col("flagged")).alias("validated"))
+        .agg(F.count("*").alias("charges"), F.count_if(~F.col("flagged")).alias("validated")),
+        "amount-histogram",
     )
+    timeline = Timeline.of(histogram, ["merchant_category"], ["amount"])
     ranked = timeline.before(histogram, below=total(F.col("validated")))
     sized = timeline.overall(ranked, validated_count=total(F.col("validated")))
 
@@ -174,4 +175,4 @@ def category_amount_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the ledger's amounts still look like the archive's, on which the rules were tuned."""
     baseline = tables.history(spark, data_dir).select("txn_id", "merchant_category", "amount").distinct()
-    return stability(baseline, latest_landing(tables.ledger(spark, data_dir)))
+    return stability(baseline, latest_landing(tables.ledger(spark, data_dir), "merchant_category", "amount"))

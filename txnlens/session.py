@@ -22,7 +22,9 @@ PREFERRED_SETTINGS = {
 
 def build_session(app_name: str = "txnlens", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. ``settings`` and the cluster's own configuration win over the preferences."""
-    spark = SparkSession.builder.appName(app_name).config(map=settings or {}).getOrCreate()
+    # Recording the Python line behind every column expression takes longer than a small micro-batch.
+    builder = SparkSession.builder.appName(app_name).config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    spark = builder.config(map=settings or {}).getOrCreate()
     for name, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,8 +54,7 @@ class EventTimeScorer:
         """Start on messages that come in ``received_at`` order, or resume from the checkpoint."""
         if self.ledger.has(END_OF_INPUT):
             raise RuntimeError("The held payments have been released, so this stream cannot go on.")
-        held, anchors = self._state()
-        return start_batches(messages, lambda batch: self._process(batch, held, anchors), self.checkpoint, trigger)
+        return start_batches(triage(messages), partial(self._process, *self._state()), self.checkpoint, trigger)
 
     def release(self) -> None:
         """Judge everything that is still held. Call this once the input has ended for good."""
@@ -66,8 +66,8 @@ class EventTimeScorer:
         held = CarriedRows(spark, self.checkpoint, "held", schemas.HISTORY)
         return held, CarriedRows(spark, self.checkpoint, "anchors", schemas.ANCHOR)
 
-    def _process(self, batch: Batch, held: CarriedRows, anchors: CarriedRows) -> None:
-        decoded = batch.keep(triage(batch.rows))
+    def _process(self, held: CarriedRows, anchors: CarriedRows, batch: Batch) -> None:
+        decoded = batch.keep(batch.rows)
         is_late = micros_between("timestamp", "received_at") > micros(self.patience)
         is_due = F.col("timestamp") < instant(latest_time(decoded, "received_at") - self.patience)
         waiting = held.before(batch).union(accepted(decoded).where(~is_late))

@@ -9,8 +9,7 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, TimestampType
 
 from txnlens import schemas
 from txnlens.functions.rules import is_flagged
-from txnlens.functions.times import REPORT_WINDOW, instant, window_start
-from txnlens.operators.ledger import as_datetime
+from txnlens.functions.times import REPORT_WINDOW, as_datetime, instant, window_start
 from txnlens.plans.reconciliation import COUNTS, summed, with_percentages
 from txnlens.sources import tables
 from txnlens.sources.commits import DELETED, AppendTable, UpsertTable

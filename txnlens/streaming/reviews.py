@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,9 +58,8 @@ class ReviewJoin:
         """Start or resume. Payments must come in ``received_at`` order; their copies count once."""
         if self.joined.has(END_OF_INPUT):
             raise RuntimeError("The waiting reviews have been released, so this stream cannot go on.")
-        seen, waiting = self._state()
         both = payments.select(REVIEWABLE.names).unionByName(reviews, allowMissingColumns=True)
-        return start_batches(both, lambda batch: self._process(batch, seen, waiting), self.checkpoint, trigger)
+        return start_batches(both, partial(self._process, *self._state()), self.checkpoint, trigger)
 
     def release(self) -> None:
         """Write the reviews that are still waiting as unmatched. Call this once the input has ended."""
@@ -71,7 +71,7 @@ class ReviewJoin:
         seen = AppendTable(spark, f"{self.checkpoint}/payments", REVIEWABLE)
         return seen, CarriedRows(spark, self.checkpoint, "waiting", schemas.REVIEW)
 
-    def _process(self, batch: Batch, seen: AppendTable, waiting: CarriedRows) -> None:
+    def _process(self, seen: AppendTable, waiting: CarriedRows, batch: Batch) -> None:
         rows, is_review = batch.keep(batch.rows), F.col("review_id").isNotNull()
         seen.write(each_once(rows.where(~is_review).select(REVIEWABLE.names)), batch.token)
         payments = seen.read()

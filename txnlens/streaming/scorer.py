@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,7 @@ from pyspark.sql.types import LongType, StructType, TimestampType
 
 from txnlens import schemas
 from txnlens.functions.rules import LIVE_RULES, WIDE_GAP_RULES, Rules
-from txnlens.functions.times import instant
-from txnlens.operators.ledger import as_datetime
+from txnlens.functions.times import as_datetime, instant
 from txnlens.operators.messages import accepted, rejected, triage
 from txnlens.operators.scoring import ARRIVAL_ORDER, latest_anchors, replace_anchors, score, user_timeline
 from txnlens.operators.sessions import number_sessions
@@ -54,17 +54,17 @@ class Scorer:
     def start(self, messages: DataFrame, trigger: timedelta | None = LIVE_TRIGGER) -> StreamingQuery:
         """Start on a stream of ``txn_id``, ``received_at`` and ``value``, or resume from the checkpoint."""
         users = CarriedRows(messages.sparkSession, self.checkpoint, "anchors", USER_STATE, self.anchors)
-        return start_batches(messages, lambda batch: self._process(batch, users), self.checkpoint, trigger)
+        return start_batches(triage(messages), partial(self._process, users), self.checkpoint, trigger)
 
     def catch_up(self, messages: DataFrame) -> None:
         """Score the messages that are available now, then return."""
         finish(self.start(messages, UNTIL_CAUGHT_UP))
 
-    def _process(self, batch: Batch, users: CarriedRows) -> None:
-        decoded = batch.keep(triage(batch.rows))
+    def _process(self, users: CarriedRows, batch: Batch) -> None:
+        decoded = batch.keep(batch.rows)
         judge = self._score_lasting if self.idle_limit is None else self._score_expiring
         scored, state = judge(batch, accepted(decoded), users.before(batch))
-        self.ledger.write(scored, batch.token)
+        self.ledger.write(scored.withColumn("landed_at", F.current_timestamp()), batch.token)
         concurrently(
             decoded.sparkSession,
             lambda: self.quarantine.write(rejected(decoded), batch.token),
