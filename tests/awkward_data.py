@@ -92,8 +92,9 @@ def generate(seed: int, size: int = 900) -> dict[str, list[dict]]:
         end = start + timedelta(minutes=rng.choice([360, 360, 360, 2, 1440, 0, -60]))
         begun = end + timedelta(seconds=rng.choice([2, 7, 4000, 90_000]))
         outcome = rng.choice([True, True, False, None])
-        runs.append({"run_id": run_id, "window_start": start, "window_end": end, "started_at": begun, "succeeded": outcome})
+        runs.append(dict(zip(TABLES["etl_runs"].names, [run_id, start, end, begun, outcome], strict=True)))
     runs.append(runs[0] | {"run_id": 99, "window_start": at(days=-30_000), "succeeded": True})
+    runs.append(runs[-1] | {"run_id": 100, "window_start": at(0.25), "window_end": at(1e-6, hours=7)})
 
     tables = dict(zip(TABLES, [messages, history, ledger, reviews, runs], strict=True))
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}

@@ -1,17 +1,22 @@
 """Building small tables, and comparing results."""
 
 import io
+import json
 import math
+import os
 from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from txnlens import schemas
+from txnlens.sources.topics import FolderTopic
 
 START = datetime(2026, 3, 7, tzinfo=UTC)
 
@@ -44,6 +49,43 @@ def payment(txn_id: int, seconds: float = 0, **fields) -> dict:
     return {"txn_id": txn_id} | times | usual | fields
 
 
+def as_message(paid: dict) -> dict:
+    """The payment with the ``value`` that a sender would give it."""
+    body = {name: paid[name] for name in ("user_id", "amount", "location")}
+    body |= {"timestamp": paid["timestamp"].isoformat(), "merchant_category": [paid["merchant_category"]]}
+    return paid | {"value": json.dumps(body).encode()}
+
+
+class Feed:
+    """A stream in which the test decides where each micro-batch ends."""
+
+    def __init__(self, spark, folder: Path, schema: StructType = schemas.MESSAGE):
+        folder.mkdir()
+        self.folder, self.schema, self.sent = folder, schema, 0
+        self.stream = FolderTopic(spark, str(folder), schema).stream(batch_limit=1)
+
+    def send(self, *batches: list[dict]) -> DataFrame:
+        for rows in batches:
+            self.sent += 1
+            path = self.folder / f"{self.sent}.parquet"
+            pq.write_table(arrow_table(rows, self.schema), path)
+            os.utime(path, (at(self.sent).timestamp(),) * 2)
+        return self.stream
+
+
+def fail_after_write(monkeypatch, table, number: int) -> None:
+    """Let the table's write with this number succeed and then raise, like a crash before the checkpoint."""
+    write, calls = table.write, []
+
+    def crashing(rows: DataFrame, token: str | None = None) -> None:
+        write(rows, token)
+        calls.append(token)
+        if len(calls) == number:
+            raise OSError("crash")
+
+    monkeypatch.setattr(table, "write", crashing)
+
+
 def records(result: DataFrame, *order: str) -> list[dict]:
     """Collect rows with their times in UTC, sorted by ``order``."""
     return sorted(result.toArrow().to_pylist(), key=lambda row: [row[name] for name in order])

@@ -26,7 +26,8 @@ def test_sums_of_money_are_exact_and_skip_what_is_not_finite(spark):
 
 
 def test_windows_and_their_names_ignore_the_session_zone(harsh):
-    moments = [datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC), at(days=1, hours=2, minutes=31), at(hours=6), at(-1e-6)]
+    end_of_1969 = datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC)
+    moments = [end_of_1969, at(days=1, hours=2, minutes=31), at(hours=6), at(-1e-6)]
     payments = frame(harsh, [payment(n, timestamp=moment) for n, moment in enumerate(moments)], schemas.PAYMENT)
     for width in (2 * times.MINUTE, times.REPORT_WINDOW, times.DAY):
         start = times.window_start("timestamp", width)

@@ -17,16 +17,15 @@ def skewed(spark, size: int):
     """Half of the rows have key 0, a sixth a null key, and all of a key's rows share few times."""
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 3 > 0, F.col("id") % 97)
     value = F.when(F.col("id") % 5 == 0, F.hash("id") % 100)
-    return spark.range(size).select("id", key.alias("key"), (F.hash("id", F.lit(1)) % 2).alias("time"), value.alias("v"))
+    return spark.range(size).withColumns({"key": key, "time": F.hash("id", F.lit(1)) % 2, "v": value})
 
 
 @pytest.mark.parametrize(("method", "last_row"), [("before", -1), ("overall", Window.unboundedFollowing)])
 def test_aggregates_over_slices_equal_a_plain_window(harsh, method, last_row):
     rows, v = skewed(harsh, 3000), F.col("v")
     cut = Timeline.of(rows, ["key"], ["time", "id"])
-    found = getattr(cut, method)(
-        rows, a=timeline.count(), b=timeline.total(v), c=timeline.greatest(v), d=timeline.earliest(v), e=timeline.latest(v)
-    )
+    wanted = [timeline.count(), timeline.total(v), timeline.greatest(v), timeline.earliest(v), timeline.latest(v)]
+    found = getattr(cut, method)(rows, **dict(zip("abcde", wanted, strict=True)))
     plain = Window.partitionBy("key").orderBy("time", "id").rowsBetween(Window.unboundedPreceding, last_row)
     aggregates = [F.count("*"), F.sum(v), F.max(v), F.first(v, ignorenulls=True), F.last(v, ignorenulls=True)]
     expected = rows.withColumns({name: a.over(plain) for name, a in zip("abcde", aggregates, strict=True)})
@@ -50,6 +49,7 @@ def test_the_number_of_cuts_is_bounded_whatever_the_slice_size(harsh, monkeypatc
 def test_small_or_even_tables_are_not_cut(spark):
     assert not Timeline.of(skewed(spark, 1000), ["key"], ["id"]).is_cut
     assert not Timeline.of(skewed(spark, 200_000), ["id"], ["time"]).is_cut
+    assert not Timeline.of(spark.range(2_000_000).withColumn("key", F.col("id") % 12), ["key"], ["id"]).is_cut
 
 
 def test_a_flood_of_copies_is_noticed_and_removed(harsh):
@@ -63,7 +63,8 @@ def test_a_flood_of_copies_is_noticed_and_removed(harsh):
 def test_interval_join_equals_comparing_every_pair(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(intervals, "MAX_BROADCAST_CELLS", broadcast_limit)
     rng = random.Random(0)
-    bounds = [(start := rng.randrange(1000), start + rng.choice([-5, 0, 1, 10, 300])) for _ in range(60)] + [(-3e9, 500)]
+    bounds = [(start := rng.randrange(1000), start + rng.choice([-5, 0, 1, 10, 300])) for _ in range(60)]
+    bounds.append((-3e9, 500))
     runs = [{"run_id": n, "window_start": at(a), "window_end": at(b)} for n, (a, b) in enumerate(bounds)]
     points = [payment(n, second) for n, second in enumerate([*range(0, 1400, 2), -2e9])] + [payment(-1, timestamp=None)]
     rows, spans = frame(spark, points, schemas.PAYMENT), frame(spark, runs, schemas.ETL_RUN)

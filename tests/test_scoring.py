@@ -22,6 +22,8 @@ from txnlens.operators.scoring import (
     user_timeline,
 )
 
+USER_PLACE_AND_TICK = st.tuples(st.integers(0, 2), st.sampled_from(["A", "B", "C", "", None]), st.integers(0, 6))
+
 
 def outcomes(scored) -> dict:
     rows = records(scored)
@@ -37,7 +39,7 @@ def test_hand_worked_cases(spark):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(0, 2), st.sampled_from(["A", "B", "C", "", None]), st.integers(0, 6)), min_size=1))
+@given(st.lists(USER_PLACE_AND_TICK, min_size=1))
 def test_walking_only_the_clashes_equals_walking_every_row(steps):
     steps.sort(key=lambda step: step[0])
     rows = [payment(n, ticks * 300, user_id=user, location=place) for n, (user, place, ticks) in enumerate(steps)]
@@ -74,7 +76,8 @@ def test_scoring_can_resume_from_the_anchors_it_ended_with(harsh):
     timeline, early = user_timeline(payments, ARRIVAL_ORDER), F.col("txn_id") < 1500
     first = frame(harsh, records(score(payments.where(early), timeline=timeline)), schemas.SCORED)
     second = score(payments.where(~early), timeline=timeline, anchors=latest_anchors(first))
-    assert outcomes(second) == {n: outcome for n, outcome in brute_force.judge(rows, ARRIVAL_ORDER).items() if n >= 1500}
+    in_one_go = brute_force.judge(rows, ARRIVAL_ORDER)
+    assert outcomes(second) == {txn_id: outcome for txn_id, outcome in in_one_go.items() if txn_id >= 1500}
 
 
 def test_payments_without_user_or_time_are_left_out(spark):

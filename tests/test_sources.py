@@ -10,6 +10,7 @@ from txnlens.operators.messages import accepted, decode
 from txnlens.sources import topics
 from txnlens.sources.commits import DELETED, AppendTable, UpsertTable
 from txnlens.sources.database import DatabaseLedger, embedded_database
+from txnlens.sources.files import SharedPath
 from txnlens.streaming.runner import UNTIL_CAUGHT_UP, finish, start_batches
 
 
@@ -44,6 +45,14 @@ def test_upserts_replace_delete_and_survive_compaction(spark, tmp_path):
     assert by_key(earlier, "txn_id", "location") == {1: "A", 2: "A", 3: "A"}
 
 
+def test_an_upsert_table_compacts_itself_and_then_reads_only_the_newer_folders(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), schemas.PAYMENT, ["txn_id"], compact_after=3)
+    for batch in (0, 1, 2, 1, 3):
+        table.write(payments(spark, 9, batch, amount=float(batch)), f"batch-{batch}")
+    assert by_key(table.read(), "txn_id", "amount") == {0: 0, 1: 1, 2: 2, 3: 3, 9: 3}
+    assert {path.split("/")[-2].split("_")[1] for path in table.read().inputFiles()} == {"snapshot", "batch-3"}
+
+
 def test_a_replay_comes_in_order_over_several_micro_batches(spark, tmp_path):
     rows, batches = spark.range(30_000).orderBy(F.hash("id")), []
     replay = topics.Replay(rows, ["id"])
@@ -108,6 +117,11 @@ def test_working_folders_lie_in_the_folder_that_the_cluster_names(spark, tmp_pat
     assert workspace.new_folder(spark, "trial").startswith(f"{tmp_path}/trial-")
 
 
+def test_a_folder_that_exists_already_is_never_made_temporary(spark, tmp_path):
+    with pytest.raises(OSError, match="create"):
+        SharedPath(spark, str(tmp_path)).make_temporary()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

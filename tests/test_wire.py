@@ -57,7 +57,10 @@ CASES = [
     *[(message(amount=raw), {"amount": None}) for raw in (None, "null", '"6000"', '"NaN"', '"\\"5\\""', "true", "[1]")],
     *[(message(amount=raw), {"amount": float(raw)}) for raw in ("60", "-0.5", "6e3", "0.1234567890123", "1" * 30)],
     (message(amount="NaN"), {"amount": pytest.approx(math.nan, nan_ok=True)}),
-    *[(message(merchant_category=raw), {"merchant_category": ""}) for raw in (None, "[]", '"food"', '"[\\"a\\"]"', "{}")],
+    *[
+        (message(merchant_category=raw), {"merchant_category": ""})
+        for raw in (None, "[]", '"food"', '"[\\"a\\"]"', "{}")
+    ],
     (message(merchant_category='["a", null, "", "b,c", 5]'), {"merchant_category": "a,,b,c,5"}),
     (message(merchant_category='["caf\\u00e9 \\"~\\" \\\\"]'), {"merchant_category": 'café "~" \\'}),
     (message(location='" ~\\ud83d\\ude00\\n"', amount="-1"), {"location": " ~😀\n", "amount": -1.0}),
@@ -67,6 +70,7 @@ CASES = [
     *[(message()[:length], MALFORMED) for length in (1, 5, 13, 14, 40, -2, -1)],
     *[(message(location=raw), MALFORMED) for raw in ("'A'", '"\\q"', '"\t"', '"\\u12"', "A")],
     (message(user_id="07"), MALFORMED),
+    (message(merchant_category='["food" x]'), MALFORMED),
     (message(","), MALFORMED),
     (b"[" + message() + b"]", MALFORMED),
     (message().replace(b"A", b"\xc3"), MALFORMED),
@@ -116,8 +120,8 @@ def test_lenient_decoding_forgives_two_slips_and_no_others(harsh):
 def test_field_usage_counts_a_repeated_name_by_its_last_value(spark):
     values = [b'{"a": 1, "\\u0061": "x", "": null, "amount": NaN, "n": {"deep": 1}}', b'{"amount": "1"}', b'{"a": 1']
     messages = frame(spark, [{"value": value} for value in values], schemas.MESSAGE)
-    usage = records(ingest.field_usage(messages).drop("first_received_at", "last_received_at"), "field_name", "json_type")
-    assert [tuple(row.values()) for row in usage] == [
+    usage = ingest.field_usage(messages).drop("first_received_at", "last_received_at")
+    assert [tuple(row.values()) for row in records(usage, "field_name", "json_type")] == [
         ("", "null", 1, False),
         ("a", "string", 1, False),
         ("amount", "number", 1, True),

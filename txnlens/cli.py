@@ -2,35 +2,23 @@
 
 import argparse
 import inspect
-import json
-import os
+import logging
 import re
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from txnlens import catalog, schemas
-from txnlens.functions.rules import LIVE_RULES, Rules
-from txnlens.functions.times import DAY, HOUR, MINUTE, REPORT_WINDOW, SECOND, whole_windows
-from txnlens.operators.ledger import each_once
-from txnlens.operators.scoring import ARRIVAL_ORDER, EVENT_ORDER
-from txnlens.plans import backfill, etl, ingest
+from txnlens import catalog, commands
+from txnlens.functions.rules import LIVE_RULES
+from txnlens.functions.times import DAY, HOUR, MINUTE, REPORT_WINDOW, SECOND
 from txnlens.session import build_session
-from txnlens.sources.commits import AppendTable
 from txnlens.sources.database import DatabaseLedger
-from txnlens.sources.reports import ReportStore
-from txnlens.sources.tables import read_parquet
-from txnlens.sources.topics import open_topic
-from txnlens.streaming.delivery import score_and_report
-from txnlens.streaming.recovery import supervise
-from txnlens.streaming.runner import LIVE_TRIGGER, UNTIL_CAUGHT_UP
-from txnlens.streaming.scorer import IDLE_LIMIT, Scorer
-
-PASSWORD_VARIABLE = "TXNLENS_DB_PASSWORD"
+from txnlens.streaming.runner import LIVE_TRIGGER
+from txnlens.streaming.scorer import IDLE_LIMIT
+
 UNITS = {"s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
-ORDERS = {"event": EVENT_ORDER, "arrival": ARRIVAL_ORDER}
 
 
 def duration(text: str) -> timedelta:
@@ -41,132 +29,99 @@ def duration(text: str) -> timedelta:
     return float(match[1]) * UNITS[match[2]]
 
 
-def _database(args: argparse.Namespace) -> DatabaseLedger | None:
-    if args.ledger.startswith("jdbc:"):
-        return DatabaseLedger(args.ledger, args.table, args.user, os.environ.get(PASSWORD_VARIABLE))
-    return None
+def _rules(parser: ArgumentParser) -> None:
+    parser.add_argument("--threshold", type=float, default=LIVE_RULES.threshold, help="highest amount that passes")
+    parser.add_argument("--gap", type=duration, default=LIVE_RULES.max_gap, help="time needed to change country")
 
 
-def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return open_topic(spark, args.source).stream(args.batch_limit)
+def _source(parser: ArgumentParser) -> None:
+    parser.add_argument("--source", required=True, help="kafka://host:port/topic, or a folder topic")
+    parser.add_argument("--batch-limit", type=int, help="most messages (Kafka) or files (folder) per micro-batch")
 
 
-def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run the live scorer under supervision, printing one JSON line per micro-batch."""
-    scorer = Scorer(
-        ledger=_database(args) or AppendTable(spark, args.ledger, schemas.LEDGER),
-        quarantine=ingest.open_quarantine(spark, args.quarantine),
-        checkpoint=args.checkpoint,
-        rules=Rules(args.threshold, args.gap),
-        idle_limit=None if args.keep_anchors else args.idle_limit,
-        anchors=read_parquet(spark, args.anchors, schemas.ANCHOR) if args.anchors else None,
-    )
-    trigger = UNTIL_CAUGHT_UP if args.once else args.trigger
-    for progress in supervise(lambda: scorer.start(_messages(spark, args), trigger), args.restarts):
-        print(json.dumps(asdict(progress)), flush=True)
+def _ledger_folder(parser: ArgumentParser) -> None:
+    parser.add_argument("--ledger", required=True, help="Parquet folder")
 
 
-def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Export validated payments and write both reports, for all windows or a range of them."""
-    database = _database(args)
-    if database is None:
-        ledger = read_parquet(spark, args.ledger, schemas.SCORED)
-    else:
-        ledger = etl.extract(spark, database, *whole_windows(args.start, args.end, args.width))
-    etl.run_etl(ledger, args.output, args.width, args.start, args.end)
+def _any_ledger(parser: ArgumentParser) -> None:
+    parser.add_argument("--ledger", required=True, help="Parquet folder or JDBC URL")
+    parser.add_argument("--table", default=DatabaseLedger.table, help="table in the database")
+    parser.add_argument("--user", help=f"database user; the password is read from {commands.PASSWORD_VARIABLE}")
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Export and report the windows in which rows have landed since the last refresh."""
-    etl.refresh(read_parquet(spark, args.ledger, schemas.LEDGER), ReportStore(spark, args.output), width=args.width)
+def _payments(parser: ArgumentParser) -> None:
+    parser.add_argument("--payments", required=True, help="Parquet table of typed payments")
 
 
-def _files(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the folders that hold the current export and reports, for tools that read them directly."""
-    for folder in ReportStore(spark, args.output).current_folders():
-        print(folder)
+def _quarantine(parser: ArgumentParser) -> None:
+    parser.add_argument("--quarantine", required=True, help="folder of unusable messages")
 
 
-def _end_to_end(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Score the messages that are available, then export and report the ledger."""
-    score_and_report(_messages(spark, args), args.output, Rules(args.threshold, args.gap), args.width)
+def _output(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="folder for the results")
 
 
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Score a table of payments in batch, into a ledger and a quarantine."""
-    payments = read_parquet(spark, args.payments, schemas.PAYMENT)
-    backfill.backfill(payments, args.output, Rules(args.threshold, args.gap), ORDERS[args.order])
+def _width(parser: ArgumentParser) -> None:
+    parser.add_argument("--width", type=duration, default=REPORT_WINDOW, help="width of a reporting window")
 
 
-def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Send a table of payments to a topic."""
-    open_topic(spark, args.topic).publish(each_once(read_parquet(spark, args.payments, schemas.HISTORY)))
+def _time_range(parser: ArgumentParser) -> None:
+    parser.add_argument("--start", type=datetime.fromisoformat, help="first payment time, in UTC by default")
+    parser.add_argument("--end", type=datetime.fromisoformat, help="payment time before which to stop")
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made job on a folder of the standard tables."""
-    result = catalog.jobs()[args.job](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=60)
-
-
-def _parser() -> argparse.ArgumentParser:
-    rules, source, ledger, windows, payments, output = (argparse.ArgumentParser(add_help=False) for _ in range(6))
-    rules.add_argument("--threshold", type=float, default=LIVE_RULES.threshold, help="highest amount that passes")
-    rules.add_argument("--gap", type=duration, default=LIVE_RULES.max_gap, help="time needed to change country")
-    source.add_argument("--source", required=True, help="kafka://host:port/topic, or a folder topic")
-    source.add_argument("--batch-limit", type=int, help="most messages (Kafka) or files (folder) per micro-batch")
-    ledger.add_argument("--ledger", required=True, help="Parquet folder or JDBC URL")
-    ledger.add_argument("--table", default=DatabaseLedger.table, help="table in the database")
-    ledger.add_argument("--user", help=f"database user; the password is read from {PASSWORD_VARIABLE}")
-    windows.add_argument("--width", type=duration, default=REPORT_WINDOW, help="width of a reporting window")
-    payments.add_argument("--payments", required=True, help="Parquet file or folder of typed payments")
-    output.add_argument("--output", required=True, help="folder for the results")
-
-    parser = argparse.ArgumentParser(prog="txnlens", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, action: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=shared, help=action.__doc__, description=action.__doc__)
+def _live_run(parser: ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", required=True, help="folder for read positions and anchors")
+    parser.add_argument("--trigger", type=duration, default=LIVE_TRIGGER, help="time between micro-batches")
+    parser.add_argument("--once", action="store_true", help="stop when the available messages are scored")
+    parser.add_argument("--idle-limit", type=duration, default=IDLE_LIMIT, help="silence that drops a user's anchor")
+    parser.add_argument("--keep-anchors", action="store_true", help="never drop an anchor")
+    parser.add_argument("--anchors", help="result of the command 'anchors', to start a new checkpoint from")
+    parser.add_argument("--restarts", type=int, default=1, help="how often to restart after a failure")
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="txnlens", description=__doc__)
+    choices = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, action: Callable, *options: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        added = choices.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.formatter_class = argparse.ArgumentDefaultsHelpFormatter
         added.set_defaults(action=action)
+        for add_options in options:
+            add_options(added)
         return added
 
-    live = command("score", _score, source, ledger, rules)
-    live.add_argument("--quarantine", required=True, help="folder for unusable messages")
-    live.add_argument("--checkpoint", required=True, help="folder for read positions and anchors")
-    live.add_argument("--trigger", type=duration, default=LIVE_TRIGGER, help="time between micro-batches")
-    live.add_argument("--once", action="store_true", help="stop when the available messages are scored")
-    live.add_argument("--idle-limit", type=duration, default=IDLE_LIMIT, help="silence after which an anchor is dropped")
-    live.add_argument("--keep-anchors", action="store_true", help="never drop an anchor")
-    live.add_argument("--anchors", help="result of the job anchor_snapshot, to start a new checkpoint from")
-    live.add_argument("--restarts", type=int, default=1, help="how often to restart after a failure")
-
-    export = command("etl", _etl, ledger, output, windows)
-    export.add_argument("--start", type=datetime.fromisoformat, help="first payment time, in UTC by default")
-    export.add_argument("--end", type=datetime.fromisoformat, help="payment time before which to stop")
-    refresh = command("refresh", _refresh, output, windows)
-    refresh.add_argument("--ledger", required=True, help="Parquet folder")
-    command("files", _files, output)
-    command("end-to-end", _end_to_end, source, output, rules, windows)
-    batch = command("backfill", _backfill, payments, output, rules)
-    batch.add_argument("--order", choices=ORDERS, default="event", help="order in which a user's payments are judged")
-    publish = command("publish", _publish, payments)
+    command("score", commands.score_live, _source, _any_ledger, _quarantine, _rules, _live_run)
+    command("etl", commands.export, _any_ledger, _output, _width, _time_range)
+    command("refresh", commands.refresh, _ledger_folder, _output, _width)
+    catch_up = command("catch-up", commands.catch_up, _ledger_folder, _output, _width)
+    catch_up.add_argument("--runs", required=True, help="Parquet table of the scheduler's attempts")
+    command("files", commands.list_files, _output)
+    command("end-to-end", commands.end_to_end, _source, _output, _rules, _width)
+    backfill = command("backfill", commands.score_table, _payments, _output, _rules)
+    backfill.add_argument("--order", choices=commands.ORDERS, default="event", help="order of a user's payments")
+    publish = command("publish", commands.publish, _payments)
     publish.add_argument("--topic", required=True, help="kafka://host:port/topic, or a folder")
+    command("anchors", commands.save_anchors, _ledger_folder, _output)
+    command("repair", commands.repair, _quarantine, _payments)
+    command("compact", commands.compact, _ledger_folder, _output)
+    train = command("train", commands.train, _payments, _output)
+    train.add_argument("--reviews", required=True, help="Parquet table of the analysts' verdicts")
 
-    run = command("run", _run)
+    run = command("run", commands.run_job)
     run.add_argument("job", choices=catalog.jobs(), metavar="job", help="a name that the command 'list' prints")
     run.add_argument("--data-dir", required=True, help="folder of the standard tables")
     run.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
-    commands.add_parser("list", help="List the ready-made jobs.").set_defaults(action=None)
+    choices.add_parser("list", help="List the ready-made jobs.").set_defaults(action=None)
     return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the command line, in a new session unless one is given."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("txnlens").setLevel(logging.INFO)
     if args.action:
         args.action(spark or build_session(), args)
     else:

@@ -18,22 +18,27 @@ from txnlens.schemas import record
 _MARK = "~"
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+")'
 _END = "end"
+_CORRUPT = "corrupt"
+_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _CORRUPT}
 
 
 def _read(text: Column, shape: DataType, use: Callable[[Column], Column]) -> Column:
     """Apply ``use`` to a struct or map of tokens; null unless ``text`` is exactly one JSON object.
 
     The object is parsed as the first item of a list. The second item has an unmarked name, which no
-    input can produce, so finding it there proves that nothing followed the object.
+    input can produce, so finding it there proves that nothing followed the object. Spark reads on
+    after some syntax errors, and tells of them only in the column for corrupt records.
     """
 
-    def if_whole(items: Column) -> Column:
-        return F.when(F.get(items, 1)[_END].isNotNull() & items[0].isNotNull(), use(items[0]))
+    def if_whole(parsed: Column) -> Column:
+        found, end = (F.get(parsed["items"], index) for index in range(2))
+        return F.when(parsed[_CORRUPT].isNull() & end[_END].isNotNull() & found.isNotNull(), use(found))
 
     marked = F.regexp_replace(text, '"' + _STRING_BODY, f'"{_MARK}$1')
-    wrapped = F.concat(F.lit("["), marked, F.lit(f',{{"{_END}":""}}]'))
-    # Passing the parsed list to a function binds it to a name, so that the parse is not repeated.
-    return F.transform(F.array(F.from_json(wrapped, ArrayType(shape), {"allowSingleQuotes": "false"})), if_whole)[0]
+    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(f',{{"{_END}":""}}]}}'))
+    envelope = record(items=ArrayType(shape), **{_CORRUPT: StringType()})
+    # Passing the result to a function binds it to a name, so that the parse is not repeated.
+    return F.transform(F.array(F.from_json(wrapped, envelope, _OPTIONS)), if_whole)[0]
 
 
 def read_object(text: Column, names: Sequence[str], use: Callable[..., Column]) -> Column:

@@ -94,6 +94,9 @@ def window_label(time: Column | str) -> Column:
 
 
 def format_bound(time: Column | str) -> Column:
-    """Return text like ``2026-03-02 06:00:00+00:00``; ``date_format`` would use the session's zone."""
-    wall_clock = F.timestamp_add("SECOND", window_number(time, SECOND), F.lit("1970-01-01").cast("timestamp_ntz"))
+    """Return text like ``2026-03-02 06:00:00+00:00``, with a fraction only if there is one.
+
+    ``date_format`` would use the session's zone.
+    """
+    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(time), F.lit("1970-01-01").cast("timestamp_ntz"))
     return F.concat(wall_clock.cast("string"), F.lit("+00:00"))

@@ -80,5 +80,6 @@ def encode_payment() -> Column:
     """Return the row's payment columns as the bytes of a message. Null fields are left out."""
     no_categories = F.array().cast(ArrayType(StringType()))
     categories = F.when(has_text("merchant_category"), F.split("merchant_category", ",")).otherwise(no_categories)
-    fields = ["user_id", "timestamp", categories.alias("merchant_category"), finite_or_null().alias("amount"), "location"]
-    return F.to_json(F.struct(*fields), _WRITING).cast("binary")
+    amount = finite_or_null().alias("amount")
+    payment = F.struct("user_id", "timestamp", categories.alias("merchant_category"), amount, "location")
+    return F.to_json(payment, _WRITING).cast("binary")

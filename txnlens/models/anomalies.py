@@ -5,13 +5,14 @@ of its observed frequency. That is the histogram-based outlier score of Goldstei
 with some histograms kept per user or per category.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnlens import schemas
 from txnlens.functions.rules import LIVE_RULES, is_scorable
+from txnlens.functions.text import tidy
 from txnlens.functions.times import micros, micros_between, utc_hour
-from txnlens.models.features import amount_band, log_amount, tidy
+from txnlens.models.features import amount_band, log_amount
 from txnlens.operators.joins import join_totals
 from txnlens.operators.scoring import user_timeline
 from txnlens.operators.timeline import count, latest, total
@@ -56,13 +57,13 @@ def score_anomalies(payments: DataFrame) -> DataFrame:
     rows = materialize(_describe(payments), "aspects")
     everything = rows.count()
 
-    def seen_with(*aspects: str):
+    def seen_with(*aspects: str) -> Column:
         return F.sum("count").over(Window.partitionBy(*aspects))
 
     # Fewer than 1,500 bands fit in a double, so with 24 hours and 4 paces this table is always small.
     common = ["band", "hour", "pace"]
-    in_population = rows.groupBy(common).count()
-    in_population = in_population.select(*common, sum(F.log(everything / seen_with(a)) for a in common).alias("overall"))
+    overall = sum(F.log(everything / seen_with(aspect)) for aspect in common)
+    in_population = rows.groupBy(common).count().select(*common, overall.alias("overall"))
     in_category = rows.groupBy("category", "band").count()
     in_category = in_category.withColumn("amount_for_category", F.log(seen_with("category") / F.col("count")))
     visits = rows.groupBy("user_id", "place").agg(F.count("*").alias("visits"))

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlens.functions.rules import is_high_value
+from txnlens.functions.text import tidy
 from txnlens.functions.times import utc_hour
-from txnlens.models.features import amount_band, is_held_out, tidy, with_past
+from txnlens.models.features import amount_band, is_held_out, with_past
 from txnlens.operators.ledger import labels
 from txnlens.session import cached, concurrently
 from txnlens.sources import tables

@@ -6,17 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlens.functions.numbers import finite_or_null
+from txnlens.functions.text import tidy
 from txnlens.functions.times import WEEK, instant, minutes_between
 from txnlens.operators.ledger import latest_time
 from txnlens.operators.scoring import ARRIVAL_ORDER
 from txnlens.operators.timeline import Timeline, count, latest, total
 
 
-def tidy(name: str) -> Column:
-    """Fold the variants of a text in case and outer spaces together; null becomes empty."""
-    return F.coalesce(F.lower(F.trim(name)), F.lit(""))
-
-
 def log_amount() -> Column:
     """Return the size of a finite amount on a logarithmic scale, otherwise null."""
     return F.log1p(F.abs(finite_or_null()))

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from txnlens.functions.numbers import finite_or_null
 from txnlens.functions.rules import LIVE_RULES, Rules, is_validated
+from txnlens.functions.text import tidy
 from txnlens.functions.times import utc_hour
-from txnlens.models.features import is_held_out, tidy, with_past
+from txnlens.models.features import is_held_out, with_past
 from txnlens.operators.ledger import labels
 from txnlens.operators.scoring import ARRIVAL_ORDER, RULE_INPUTS, score, user_timeline
 from txnlens.sources import tables
@@ -68,10 +69,14 @@ def describe(history: DataFrame) -> DataFrame:
     )
 
 
+def _equals_own(name: str) -> Column:
+    """Write the SQL condition that a text column has the value it has in this row."""
+    return F.format_string(f"{name} = '%s'", F.regexp_replace(name, r"['\\]", r"\\$0"))
+
+
 def _conditions_met() -> Column:
     fixed = [F.when(F.expr(condition), condition) for condition in CONDITIONS]
-    named = [F.format_string(f"{name} = '%s'", F.regexp_replace(name, r"['\\]", r"\\$0")) for name in ("category", "place")]
-    return F.array_compact(F.array(*fixed, *named))
+    return F.array_compact(F.array(*fixed, _equals_own("category"), _equals_own("place")))
 
 
 def _covers(rule: Rule) -> Column:

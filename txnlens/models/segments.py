@@ -1,6 +1,7 @@
 """Segments of users who spend and travel alike, to see for whom the fixed rules are too strict."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -74,8 +75,8 @@ def segment_users(traits: DataFrame, segments: int = 5, seeds: Sequence[int] = (
         return users.withColumn("segment", F.lit(0))
     points = users.withColumn("point", _standardised(users))
     vectors = points.select(array_to_vector("point").alias("features"))
-    runs = concurrently(users.sparkSession, *(lambda seed=seed: KMeans(k=segments, seed=seed).fit(vectors) for seed in seeds))
-    best = min(runs, key=lambda model: model.summary.trainingCost)
+    runs = [partial(KMeans(k=segments, seed=seed).fit, vectors) for seed in seeds]
+    best = min(concurrently(users.sparkSession, *runs), key=lambda model: model.summary.trainingCost)
     centres = _without_empty(points, sorted(centre.tolist() for centre in best.clusterCenters()), segments)
     return points.select(*users.columns, _nearest(centres).segment.alias("segment"))
 

@@ -13,6 +13,7 @@ import sys
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Batches = Iterable[pa.RecordBatch]
+
 ELIGIBLE = "_eligible"
 ROLE = "_role"
 # Roles in sort order: a possible anchor at the start of a slice, the true one, a payment to judge.
@@ -64,7 +67,7 @@ def _micros(batch: pa.RecordBatch) -> np.ndarray:
     return batch["timestamp"].cast(pa.int64()).to_numpy()
 
 
-def judge(batches: Iterable[pa.RecordBatch], groups: Sequence[str], gaps: Sequence[int], keep: Sequence[str]):
+def judge(batches: Batches, groups: Sequence[str], gaps: Sequence[int], keep: Sequence[str]) -> Batches:
     """Yield the columns named in ``keep`` for each distinct payment.
 
     They may include ``location_hits``, with a bit for each setting under which the location rule
@@ -103,7 +106,7 @@ def judge(batches: Iterable[pa.RecordBatch], groups: Sequence[str], gaps: Sequen
         yield pa.record_batch({name: added[name] if name in added else block[name] for name in keep}).filter(emit)
 
 
-def _slices(batches: Iterable[pa.RecordBatch], groups: Sequence[str]) -> Iterator[tuple[dict, pa.RecordBatch]]:
+def _slices(batches: Batches, groups: Sequence[str]) -> Iterator[tuple[dict, pa.RecordBatch]]:
     """Cut batches where the slice changes, and name the slice of each piece."""
     for batch in batches:
         starts = np.flatnonzero(np.diff(_group_numbers(batch, groups), prepend=-1))
@@ -111,11 +114,23 @@ def _slices(batches: Iterable[pa.RecordBatch], groups: Sequence[str]) -> Iterato
             yield {name: batch[name][start].as_py() for name in groups}, batch[start:end]
 
 
-def _advance(rivals: dict, rows: pa.RecordBatch, gap: int) -> None:
-    """Move all rival anchors through eligible rows at once.
+class _Rival(NamedTuple):
+    """What the anchor has become so far, if the slice was entered at one of the places in ``origins``.
+
+    ``anchor`` is a batch and a row in it, or ``None`` while it is still the one from before the slice.
+    Payments from elsewhere fail up to ``deadline``.
+    """
+
+    deadline: float
+    anchor: tuple[pa.RecordBatch, int] | None
+    origins: list[str]
+
+
+def _advance(rivals: dict[str, _Rival], rows: pa.RecordBatch, gap: int) -> None:
+    """Move all rival anchors, kept by their place, through eligible rows at once.
 
-    ``rivals`` maps a place to ``(deadline, anchor row, starting places)``. Rivals that accept the
-    same row have the same future, so they merge. A run of rows in one place is a single step.
+    Rivals that accept the same row have the same future, so they merge. A run of rows in one place
+    is a single step.
     """
     time, places = _micros(rows), rows["location"].fill_null("")
     firsts = np.flatnonzero(np.diff(place_codes(places), prepend=NOWHERE - 1))
@@ -123,23 +138,23 @@ def _advance(rivals: dict, rows: pa.RecordBatch, gap: int) -> None:
     peaks = np.maximum.reduceat(time, firsts).tolist()
     soonest = -math.inf
     for place, peak, ended, last in zip(places.take(lasts).to_numpy(False), peaks, time[lasts].tolist(), lasts):
-        origins = rivals.pop(place)[2] if place in rivals else []
+        origins = rivals.pop(place).origins if place in rivals else []
         if peak > soonest:
-            for expired in [name for name, rival in rivals.items() if rival[0] < peak]:
-                origins += rivals.pop(expired)[2]
-            soonest = min((rival[0] for rival in rivals.values()), default=math.inf)
+            for expired in [name for name, rival in rivals.items() if rival.deadline < peak]:
+                origins += rivals.pop(expired).origins
+            soonest = min((rival.deadline for rival in rivals.values()), default=math.inf)
         if origins:
-            rivals[place] = (ended + gap if place else -math.inf, (rows, last), origins)
-            soonest = min(soonest, rivals[place][0])
+            rivals[place] = _Rival(ended + gap if place else -math.inf, (rows, last), origins)
+            soonest = min(soonest, rivals[place].deadline)
 
 
-def slice_exits(batches: Iterable[pa.RecordBatch], groups: Sequence[str], gaps: Sequence[int], schema: pa.Schema):
+def slice_exits(batches: Batches, groups: Sequence[str], gaps: Sequence[int], schema: pa.Schema) -> Batches:
     """Yield, for each place at which a slice may be entered, the anchor with which it is left.
 
     The empty place stands for no anchor too. An anchor that outlasts the slice yields nothing.
     """
     for name, pieces in groupby(_slices(batches, groups), key=itemgetter(0)):
-        rivals = [{"": (-math.inf, None, [""])} for _ in gaps]
+        rivals = [{"": _Rival(-math.inf, None, [""])} for _ in gaps]
         for _, piece in pieces:
             eligible, offered = piece[ELIGIBLE].to_numpy(), piece[ROLE].to_numpy() == CANDIDATE
             piece = piece.select(["txn_id", "location", "timestamp"])
@@ -147,7 +162,8 @@ def slice_exits(batches: Iterable[pa.RecordBatch], groups: Sequence[str], gaps:
                 applies = (eligible >> setting & 1).astype(bool)
                 candidates, rows = piece.filter(applies & offered), piece.filter(applies & ~offered)
                 for place, since in zip(candidates["location"].to_pylist(), _micros(candidates).tolist()):
-                    rivals[setting][place] = (since + gap, None, [place])
+                    if place:
+                        rivals[setting][place] = _Rival(since + gap, None, [place])
                 if len(rows):
                     _advance(rivals[setting], rows, gap)
         exits = [
@@ -168,7 +184,7 @@ def _anchor_fields(rows: pa.RecordBatch, at: int) -> dict:
     }
 
 
-def slice_entries(batches: Iterable[pa.RecordBatch], groups: Sequence[str], schema: pa.Schema):
+def slice_entries(batches: Batches, groups: Sequence[str], schema: pa.Schema) -> Batches:
     """Chain the exits of consecutive slices into the true anchor at the start of each slice."""
     *keys, slice_name, last_slice_name = groups
     exits = (row for batch in batches for row in batch.to_pylist())

@@ -24,7 +24,6 @@ from txnlens import schemas
 from txnlens.functions.rules import (
     LIVE_RULES,
     Rules,
-    has_text,
     is_high_value,
     is_impossible_location,
     is_scorable,
@@ -92,21 +91,22 @@ def fired(hits: Column | str, setting: Column | int) -> Column:
     return F.getbit(hits, F.lit(setting)) == 1
 
 
-def latest_anchors(scored: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, keys: Sequence[str] = ("user_id",)):
-    """Return each user's last validated payment: the state that the scorer needs to carry on."""
-    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    anchor = F.struct(
-        F.col("txn_id").alias("anchor_txn_id"),
-        F.col("location").alias("prev_location"),
-        F.col("timestamp").alias("prev_time"),
-    )
-    trusted = scored.where(is_validated() & is_scorable())
-    return trusted.groupBy(*keys).agg(F.max_by(anchor, position).alias("anchor")).select(*keys, "anchor.*")
-
+def latest_anchors(
+    scored: DataFrame,
+    order: Sequence[str] = ARRIVAL_ORDER,
+    keys: Sequence[str] = ("user_id",),
+    earlier: DataFrame | None = None,
+) -> DataFrame:
+    """Return each user's last validated payment: the state that the scorer needs to carry on.
 
-def replace_anchors(anchors: DataFrame, newer: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
-    """Return ``newer``, and the rows of ``anchors`` for all other users."""
-    return anchors.join(newer, list(keys), "left_anti").unionByName(newer, allowMissingColumns=True)
+    A user without one keeps their ``earlier`` anchor, which has no position and so sorts first.
+    """
+    fields = {"anchor_txn_id": F.col("txn_id"), "prev_location": F.col("location"), "prev_time": F.col("timestamp")}
+    trusted = scored.where(is_validated() & is_scorable()).withColumns(fields).select(*keys, *order, *fields)
+    if earlier is not None:
+        trusted = trusted.unionByName(earlier.select(*keys, *fields), allowMissingColumns=True)
+    last = F.max_by(F.struct(*fields), F.struct(*order))
+    return trusted.groupBy(*keys).agg(last.alias("anchor")).select(*keys, "anchor.*")
 
 
 def _amount_hits(settings: Sequence[Rules]) -> Column:
@@ -155,28 +155,23 @@ def _only_under(setting: str) -> Column:
 
 
 def _candidates(busy: DataFrame, timeline: Timeline, setting_count: int) -> DataFrame:
-    """Offer each slice the last earlier eligible payment at every place, under every setting."""
-    payment = F.struct(F.struct(ROLE, *timeline.order).alias("position"), "txn_id", "timestamp")
+    """Offer each slice the time of the last earlier eligible payment at every place, under every setting."""
+    # Only the time is wanted, so ties in it need no breaking. A plain position lets Spark hash instead of sort.
+    is_plain = len(timeline.order) == 1 or timeline.order[0] == "timestamp"
+    position = F.col(timeline.order[0]) if is_plain else F.struct(*timeline.order)
     same_place = Window.partitionBy(*timeline.keys, "setting", "location").orderBy(SLICE)
     return (
-        busy.where(has_text("location"))
-        .groupBy(*timeline.groups, "location", ELIGIBLE)
-        .agg(F.max(payment).alias("last"))
+        busy.groupBy(*timeline.groups, "location", ROLE, ELIGIBLE)
+        .agg(F.max(position).alias("position"), F.max_by("timestamp", position).alias("timestamp"))
         .withColumn("setting", F.explode(F.sequence(F.lit(0), F.lit(setting_count - 1))))
         .where(fired(ELIGIBLE, F.col("setting")))
         .groupBy(*timeline.groups, "location", "setting")
-        .agg(F.max("last").alias("last"))
+        .agg(F.max_by("timestamp", F.struct(ROLE, "position")).alias("timestamp"))
         .withColumn("until", F.coalesce(F.lead(SLICE).over(same_place), F.col(LAST_SLICE)))
         .where(F.col("until") > F.col(SLICE))
         .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, "until")))
-        .select(
-            *timeline.groups,
-            "location",
-            "last.txn_id",
-            "last.timestamp",
-            F.lit(CANDIDATE).alias(ROLE),
-            _only_under("setting").alias(ELIGIBLE),
-        )
+        .withColumns({ROLE: F.lit(CANDIDATE), ELIGIBLE: _only_under("setting")})
+        .select(*timeline.groups, "location", "timestamp", ROLE, ELIGIBLE)
     )
 
 
@@ -184,7 +179,7 @@ def _anchors_at_cuts(rows: DataFrame, timeline: Timeline, gaps: Sequence[int]) -
     """Return the anchor at the start of every later slice of the busy users, as seed rows."""
     groups = timeline.groups
     needed = dict.fromkeys([*groups, *timeline.order, "txn_id", "location", "timestamp", ROLE, ELIGIBLE])
-    busy = rows.where((F.col(LAST_SLICE) > 0) & (F.col(ELIGIBLE) != 0)).select(*needed)
+    busy = rows.where(F.col(LAST_SLICE) > 0).select(*needed)
     link = schemas.extend(
         busy.select(groups).schema.toNullable(),
         setting=IntegerType(),

@@ -12,7 +12,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txnlens.session import parallelism
@@ -73,6 +73,18 @@ def latest(value: Column) -> Aggregate:
     )
 
 
+def _slice_sizes(spark: SparkSession, row_count: int) -> tuple[int, int]:
+    """Return the rows in a slice, and the rows from which a key is worth cutting.
+
+    Cutting costs further passes, so it starts with a key that would double the load of its task.
+    ``spark.txnlens.sliceRows`` sets both sizes instead.
+    """
+    task_rows = row_count // parallelism(spark)
+    sizes = max(MIN_SLICE_ROWS, task_rows // SLICES_PER_TASK), task_rows
+    slice_rows, busy_rows = (int(spark.conf.get(SLICE_ROWS_SETTING, str(size))) for size in sizes)
+    return max(slice_rows, math.ceil(row_count / MAX_CUTS)), busy_rows
+
+
 def _look_up(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join with a table of at most one row per slice. Null keys match each other."""
     twins = {key: f"_twin_{key}" for key in keys}
@@ -95,13 +107,11 @@ class Timeline:
         """Choose the cuts from a sample of ``rows``.
 
         This reads the key and order columns up to twice, so pass the cheapest DataFrame with about
-        the right distribution, such as the stored table before any shuffle. The slice size follows
-        from the row count and the shuffle partitions, unless ``spark.txnlens.sliceRows`` sets it.
+        the right distribution, such as the stored table before any shuffle.
         """
         spark, keys, order = rows.sparkSession, tuple(keys), tuple(order)
         row_count = rows.count()
-        fair_share = max(MIN_SLICE_ROWS, row_count // (parallelism(spark) * SLICES_PER_TASK))
-        slice_rows = max(int(spark.conf.get(SLICE_ROWS_SETTING, str(fair_share))), math.ceil(row_count / MAX_CUTS))
+        slice_rows, busy_rows = _slice_sizes(spark, row_count)
         if row_count <= slice_rows:
             return cls(keys, order)
 
@@ -113,6 +123,7 @@ class Timeline:
             .where(F.col("_rank") % step == 0)
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_set("_position")).alias("_cuts"), F.count("*").alias("_drawn"))
+            .where(F.col("_drawn") * slice_rows >= busy_rows)
             .select(*keys, "_cuts", F.size("_cuts").alias(LAST_SLICE), "_drawn")
             .toArrow()
         )

@@ -32,10 +32,14 @@ def backfill(
 ) -> AppendTable:
     """Write the verdicts to ``folder/ledger`` and the unscorable payments to ``folder/quarantine``."""
     spark = payments.sparkSession
-    ledger = AppendTable(spark, f"{folder}/ledger", schemas.SCORED)
+    ledger = AppendTable(spark, f"{folder}/ledger", schemas.LEDGER)
     quarantine = AppendTable(spark, f"{folder}/quarantine", UNSCORABLE)
     unscorable = each_once(payments.where(~is_scorable())).withColumn("reject_reason", missing_field())
-    concurrently(spark, lambda: ledger.write(verdicts(payments, rules, order)), lambda: quarantine.write(unscorable))
+    concurrently(
+        spark,
+        lambda: ledger.write(verdicts(payments, rules, order).withColumn("landed_at", F.current_timestamp())),
+        lambda: quarantine.write(unscorable),
+    )
     return ledger
 
 
@@ -77,7 +81,7 @@ def merge_backfill(target: UpsertTable, history: DataFrame, rules: Rules = LIVE_
 
 def score_batch(spark: SparkSession, data_dir: str, rules: Rules = LIVE_RULES) -> DataFrame:
     """Score the archive in the order in which the payments were made, into a new ledger."""
-    return backfill(tables.history(spark, data_dir), new_folder(spark, "backfill"), rules).read()
+    return backfill(tables.history(spark, data_dir), new_folder(spark, "backfill"), rules).read().drop("landed_at")
 
 
 def score_batch_wide_gap(spark: SparkSession, data_dir: str) -> DataFrame:

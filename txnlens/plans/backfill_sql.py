@@ -11,7 +11,8 @@ SCORE_BATCH_ARRIVAL_ORDER = f"WITH RECURSIVE {HISTORY}, {scoring('history', 'txn
 SCORE_BATCH_INCREMENTAL = f"""
 WITH RECURSIVE {HISTORY},
 stages AS (
-    SELECT 'first' AS stage, * FROM history WHERE received_at <= (SELECT max(received_at) - INTERVAL 24 HOUR FROM history)
+    SELECT 'first' AS stage, * FROM history
+    WHERE received_at <= (SELECT max(received_at) - INTERVAL 24 HOUR FROM history)
     UNION ALL
     SELECT 'final', * FROM history
 ),

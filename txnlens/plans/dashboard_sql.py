@@ -10,7 +10,9 @@ FROM ledger WHERE timestamp IS NOT NULL GROUP BY 1
 
 METRIC_TOTAL = "SELECT count(*) AS total_processed, count(DISTINCT txn_id) AS distinct_transactions FROM txn_ledger"
 
-METRIC_FRAUD_ATTEMPTS = f"SELECT merchant_category, count(*) AS fraud_attempts FROM txn_ledger WHERE {FLAGGED} GROUP BY 1"
+METRIC_FRAUD_ATTEMPTS = f"""
+SELECT merchant_category, count(*) AS fraud_attempts FROM txn_ledger WHERE {FLAGGED} GROUP BY 1
+"""
 
 METRIC_BREAKDOWN = f"""
 SELECT fraud_flag, txn_count, {percentage("txn_count", "everything")} AS percentage
@@ -38,7 +40,8 @@ pending AS (FROM usable ANTI JOIN latest USING (txn_id)),
 verdicts AS (
     SELECT timestamp, fraud_flag, true AS settled FROM latest UNION ALL SELECT timestamp, fraud_flag, false FROM scored
 )
-SELECT {WINDOW} AS window_start, count(*) FILTER (settled) AS settled_count, count(*) FILTER (NOT settled) AS fresh_count,
+SELECT {WINDOW} AS window_start,
+    count(*) FILTER (settled) AS settled_count, count(*) FILTER (NOT settled) AS fresh_count,
     count(*) FILTER ({FLAGGED}) AS fraud_count
 FROM verdicts WHERE timestamp IS NOT NULL GROUP BY 1
 """

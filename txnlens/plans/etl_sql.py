@@ -22,7 +22,8 @@ SELECT {_LABEL}, * EXCLUDE (txn_id, landed_at) FROM ledger WHERE timestamp IS NO
 
 RECONCILIATION_REPORT_UNDATED = f"""
 WITH {LEDGER}
-SELECT {WINDOW} || '+00:00' AS window_start, ({WINDOW} + INTERVAL 6 HOUR) || '+00:00' AS window_end, {COUNTS}, {PERCENTAGES}
+SELECT {WINDOW} || '+00:00' AS window_start, ({WINDOW} + INTERVAL 6 HOUR) || '+00:00' AS window_end,
+    {COUNTS}, {PERCENTAGES}
 FROM ledger WHERE timestamp IS NOT NULL GROUP BY 1, 2
 """
 

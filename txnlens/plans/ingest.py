@@ -31,8 +31,11 @@ EXPECTED_TYPES = {
 
 
 def open_quarantine(spark: SparkSession, path: str) -> UpsertTable:
-    """Open a table of unusable messages, from which repaired ones can be taken out."""
-    return UpsertTable(spark, path, schemas.QUARANTINED, ["txn_id"])
+    """Open a table of unusable messages, from which repaired ones can be taken out.
+
+    It is written often and read rarely, so it does not compact itself.
+    """
+    return UpsertTable(spark, path, schemas.QUARANTINED, ["txn_id"], compact_after=None)
 
 
 def open_landing(spark: SparkSession, folder: str) -> tuple[AppendTable, UpsertTable]:

@@ -22,7 +22,8 @@ totals AS (
     SELECT {WINDOW} AS window_start, user_id, count(*) AS fraud_count, {money()} AS fraud_amount
     FROM payments WHERE {FLAGGED} GROUP BY 1, 2
 )
-SELECT window_start, (row_number() OVER (PARTITION BY window_start ORDER BY fraud_count DESC, user_id))::INT AS user_rank,
+SELECT window_start,
+    (row_number() OVER (PARTITION BY window_start ORDER BY fraud_count DESC, user_id))::INT AS user_rank,
     user_id, fraud_count, fraud_amount
 FROM totals QUALIFY user_rank <= 10
 """
@@ -37,7 +38,8 @@ moves AS (
 SELECT origin.place AS from_location, location AS to_location, count(*) AS jump_count,
     count(DISTINCT user_id) AS user_count, avg(epoch_us(timestamp) - epoch_us(origin.since)) / 60e6 AS mean_minutes
 FROM moves
-WHERE {FLAGGED} AND timestamp <= origin.since + INTERVAL 10 MINUTE AND location <> '' AND origin.place NOT IN ('', location)
+WHERE {FLAGGED} AND timestamp <= origin.since + INTERVAL 10 MINUTE
+    AND location <> '' AND origin.place NOT IN ('', location)
 GROUP BY 1, 2
 """
 
@@ -60,7 +62,8 @@ FROM grouped GROUP BY 1, 2
 FRAUD_RATE_SPIKES = f"""
 WITH {LATEST},
 rates AS (
-    SELECT {WINDOW} AS window_start, merchant_category, count(*) AS txn_count, count(*) FILTER ({FLAGGED}) AS fraud_count
+    SELECT {WINDOW} AS window_start, merchant_category,
+        count(*) AS txn_count, count(*) FILTER ({FLAGGED}) AS fraud_count
     FROM latest GROUP BY 1, 2
 )
 SELECT here.*, sum(past.txn_count)::BIGINT AS baseline_count, sum(past.fraud_count)::BIGINT AS baseline_fraud_count

@@ -33,7 +33,8 @@ def shared_charges(payments: DataFrame) -> DataFrame:
         .withColumn("group", F.monotonically_increasing_id())
     )
     # The ids are written down before use, so a task that runs again cannot change them.
-    return made.join(materialize(groups, "groups"), CHARGE).select(F.col("user_id").alias("node"), "group", "size", "least")
+    members = made.join(materialize(groups, "groups"), CHARGE)
+    return members.select(F.col("user_id").alias("node"), "group", "size", "least")
 
 
 def find_rings(ledger: DataFrame) -> DataFrame:
@@ -79,7 +80,8 @@ def propagate_risk(
 def _average_with_neighbours(users: DataFrame, graph: Neighbourhoods, boost: float) -> DataFrame:
     received = graph.contributions(users.select("node", F.col("risk").alias("value")))
     kept = [F.max(name).alias(name) for name in users.columns if name != "node"]
-    gathered = users.unionByName(received, allowMissingColumns=True).groupBy("node").agg(*kept, F.sum("value").alias("sum"))
+    together = users.unionByName(received, allowMissingColumns=True)
+    gathered = together.groupBy("node").agg(*kept, F.sum("value").alias("sum"))
     averaged = (F.col("own_risk") + (F.col("sum") - F.col("risk")) / F.col("neighbour_count")) / 2
     risk = F.col("earlier_risk") + (averaged - F.col("earlier_risk")) * boost
     return gathered.withColumns({"risk": risk, "earlier_risk": F.col("risk")}).drop("sum")

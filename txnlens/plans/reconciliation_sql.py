@@ -12,7 +12,9 @@ from txnlens.plans.shared_sql import (
     percentage,
 )
 
-WINDOW_COUNTS = f"WITH {LEDGER} SELECT {WINDOW} AS window_start, {COUNTS} FROM ledger WHERE timestamp IS NOT NULL GROUP BY 1"
+WINDOW_COUNTS = f"""
+WITH {LEDGER} SELECT {WINDOW} AS window_start, {COUNTS} FROM ledger WHERE timestamp IS NOT NULL GROUP BY 1
+"""
 
 TWO_MINUTE_RECONCILIATION = f"""
 WITH {LEDGER}
@@ -27,7 +29,9 @@ SELECT merchant_category, count(fraud_flag) AS fraud_attempts,
 FROM ledger WHERE {FLAGGED} AND timestamp IS NOT NULL AND merchant_category IS NOT NULL GROUP BY ALL
 """
 
-ARCHIVE_RECONCILIATION = f"{SCORED_HISTORY} SELECT {WINDOW} AS window_start, {COUNTS}, {PERCENTAGES} FROM scored GROUP BY 1"
+ARCHIVE_RECONCILIATION = f"""
+{SCORED_HISTORY} SELECT {WINDOW} AS window_start, {COUNTS}, {PERCENTAGES} FROM scored GROUP BY 1
+"""
 
 RECONCILIATION_ROLLUP = f"""
 WITH {LATEST}

@@ -7,19 +7,11 @@ from itertools import batched, pairwise, product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlens.functions.rules import (
-    LIVE_RULES,
-    Rules,
-    is_flagged,
-    is_high_value,
-    is_impossible_location,
-    is_scorable,
-    verdict,
-)
+from txnlens.functions.rules import LIVE_RULES, Rules, is_flagged, is_high_value, is_scorable
 from txnlens.functions.times import minutes_between
 from txnlens.operators.ledger import each_once, home_location, labels, location_counts
 from txnlens.operators.scoring import MAX_SETTINGS, RULE_INPUTS, fired, score, score_settings, user_timeline
-from txnlens.operators.timeline import Timeline, latest
+from txnlens.operators.timeline import Timeline
 from txnlens.sources import tables
 
 PROBES_PER_PASS = 10
@@ -58,7 +50,9 @@ def backtest(payments: DataFrame, thresholds: Sequence[int], gaps_in_minutes: Se
     either = F.col("amount_hits").bitwiseOR(F.col("location_hits"))
     measures = {"high_value_count": "amount_hits", "impossible_location_count": "location_hits", "fraud_count": either}
     counters = {"txn_count": F.count("*")} | {
-        f"{name}_{index}": F.count_if(fired(hits, index)) for name, hits in measures.items() for index in range(len(grid))
+        f"{name}_{index}": F.count_if(fired(hits, index))
+        for name, hits in measures.items()
+        for index in range(len(grid))
     }
     per_user = scored.groupBy("user_id").agg(*(counter.alias(name) for name, counter in counters.items()))
     totals = per_user.agg(
@@ -73,23 +67,6 @@ def backtest(payments: DataFrame, thresholds: Sequence[int], gaps_in_minutes: Se
     return totals.select(_rows(records))
 
 
-def compare_with_previous_row(payments: DataFrame, rules: Rules = LIVE_RULES) -> DataFrame:
-    """List the verdicts that change if every payment, even a flagged one, becomes the next one's anchor."""
-    timeline = user_timeline(payments)
-    distinct = timeline.distinct(payments.where(is_scorable()).select(*RULE_INPUTS))
-    moved = is_impossible_location("previous.location", "previous.timestamp", rules)
-    by_previous_row = (
-        timeline.before(distinct, previous=latest(F.struct("location", "timestamp")))
-        .withColumn("previous_row_flag", verdict(is_high_value(rules), moved))
-        .drop("previous")
-    )
-    return (
-        score(by_previous_row, rules, timeline)
-        .where(F.col("fraud_flag") != F.col("previous_row_flag"))
-        .select("txn_id", "user_id", "timestamp", "location", "fraud_flag", "previous_row_flag")
-    )
-
-
 def rule_quality(payments: DataFrame, reviews: DataFrame, rules: Rules = LIVE_RULES) -> DataFrame:
     """Return the confusion matrix, precision and recall of each rule over the reviewed payments."""
     predictions = {
@@ -132,7 +109,9 @@ def spoofed_anchors(payments: DataFrame, rules: Rules = LIVE_RULES) -> DataFrame
     return blocked.join(homes, ["user_id", "home_location"]).select(blocked.columns)
 
 
-def _fraud_counts(payments: DataFrame, timeline: Timeline, thresholds: Sequence[int], max_gap: timedelta):
+def _fraud_counts(
+    payments: DataFrame, timeline: Timeline, thresholds: Sequence[int], max_gap: timedelta
+) -> tuple[int, dict[int, int]]:
     """Return the number of payments, and the number flagged under each threshold."""
     scored = score_settings(payments, [Rules(threshold, max_gap) for threshold in thresholds], timeline)
     hits = scored.select(F.col("amount_hits").bitwiseOR(F.col("location_hits")).alias("hits"))
@@ -208,11 +187,6 @@ def rule_backtest_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(tables.history(spark, data_dir), thresholds=(2500, 5000, 7500), gaps_in_minutes=(2, 10, 60, 360))
 
 
-def previous_row_rule_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what comparing with the previous payment, instead of the last trusted one, would change."""
-    return compare_with_previous_row(tables.history(spark, data_dir))
-
-
 def rule_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the live rules against the analysts' verdicts."""
     return rule_quality(tables.history(spark, data_dir), tables.reviews(spark, data_dir))

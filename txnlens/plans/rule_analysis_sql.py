@@ -6,7 +6,8 @@ _MINUTES_SINCE_ANCHOR = "(epoch_us(timestamp) - epoch_us(anchor.since)) / 60e6 A
 _GRID = "FROM unnest([2500, 5000, 7500]) AS thresholds, unnest([2, 10, 60, 360]) AS gaps"
 
 HIGH_VALUE_PAYMENTS = f"""
-WITH {HISTORY} SELECT txn_id, user_id, timestamp, amount, location FROM history WHERE amount > 5000 AND NOT isnan(amount)
+WITH {HISTORY}
+SELECT txn_id, user_id, timestamp, amount, location FROM history WHERE amount > 5000 AND NOT isnan(amount)
 """
 
 IMPOSSIBLE_MOVES = f"""
@@ -34,15 +35,6 @@ SELECT threshold, gap_minutes, count(txn_id) AS txn_count,
 FROM ({_GRID}) AS grid(threshold, gap_minutes) LEFT JOIN scored USING (threshold, gap_minutes) GROUP BY ALL
 """
 
-PREVIOUS_ROW_RULE_DIFF = f"""
-{SCORED_HISTORY}
-SELECT txn_id, user_id, timestamp, location, fraud_flag,
-    CASE WHEN high_value OR (lag(location) OVER w <> '' AND location IS DISTINCT FROM lag(location) OVER w
-                             AND timestamp <= lag(timestamp) OVER w + INTERVAL 10 MINUTE)
-         THEN 'FRAUD' ELSE 'NORMAL' END AS previous_row_flag
-FROM scored WINDOW w AS (PARTITION BY user_id ORDER BY n) QUALIFY fraud_flag <> previous_row_flag
-"""
-
 RULE_PRECISION_RECALL = f"""
 {SCORED_HISTORY}, {LABELS},
 predictions AS (

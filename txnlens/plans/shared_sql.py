@@ -25,8 +25,10 @@ MESSAGES = f"messages AS ({_in_utc('txn_messages', 'received_at')})"
 REVIEWS = f"reviews AS ({_in_utc('txn_reviews', 'reviewed_at')})"
 HISTORY = f"history AS (SELECT DISTINCT * FROM ({_in_utc('txn_history', 'timestamp', 'received_at')}))"
 
-LATEST = f"{LEDGER}, latest AS (FROM ledger QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY landed_at DESC) = 1)"
-EARLIEST = f"{LEDGER}, earliest AS (FROM ledger QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY landed_at) = 1)"
+LATEST = f"""{LEDGER},
+latest AS (FROM ledger QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY landed_at DESC) = 1)"""
+EARLIEST = f"""{LEDGER},
+earliest AS (FROM ledger QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY landed_at) = 1)"""
 LABELS = """labelled AS (
     SELECT txn_id, arg_max(is_fraud, review_id) AS label FROM txn_reviews WHERE is_fraud IS NOT NULL GROUP BY txn_id
 )"""
@@ -42,7 +44,8 @@ DECODED = rf"""{OBJECTS},
 fields AS (
     SELECT
         txn_id, received_at, doc,
-        CASE WHEN json_type(doc, 'user_id') LIKE '%BIGINT' THEN TRY_CAST(doc ->> 'user_id' AS INT)::BIGINT END AS user_id,
+        CASE WHEN json_type(doc, 'user_id') LIKE '%BIGINT'
+            THEN TRY_CAST(doc ->> 'user_id' AS INT)::BIGINT END AS user_id,
         CASE WHEN regexp_full_match(doc ->> 'timestamp', '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
             THEN make_timestamp(epoch_us(TRY_CAST(
                 regexp_replace(doc ->> 'timestamp', '(T[\d:.]+)$', '\1Z') AS TIMESTAMPTZ)))
@@ -87,7 +90,8 @@ def scoring(
     names the rows that share an anchor.
     """
     return f"""numbered AS MATERIALIZED (
-    SELECT *, dense_rank() OVER (ORDER BY {chain}) AS chain, row_number() OVER (PARTITION BY {chain} ORDER BY {order}) AS n
+    SELECT *, dense_rank() OVER (ORDER BY {chain}) AS chain,
+        row_number() OVER (PARTITION BY {chain} ORDER BY {order}) AS n
     FROM {source} WHERE {SCORABLE}
 ),
 walk AS (
@@ -100,7 +104,8 @@ walk AS (
         coalesce(w.next_anchor.place <> '' AND r.location IS DISTINCT FROM w.next_anchor.place
             AND r.timestamp <= w.next_anchor.since + to_minutes(w.gap_minutes), false) AS too_fast,
         w.next_anchor,
-        CASE WHEN too_high OR too_fast THEN w.next_anchor ELSE {{id: r.txn_id, place: r.location, since: r.timestamp}} END
+        CASE WHEN too_high OR too_fast THEN w.next_anchor
+            ELSE {{id: r.txn_id, place: r.location, since: r.timestamp}} END
     FROM walk AS w JOIN numbered AS r ON r.chain = w.chain AND r.n = w.n + 1
 ),
 scored AS MATERIALIZED (

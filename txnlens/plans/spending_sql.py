@@ -8,7 +8,8 @@ SELECT p.txn_id, p.user_id,
     count(*) FILTER (past.timestamp >= p.timestamp - INTERVAL 10 MINUTE) AS count_10m,
     count(*) FILTER (past.timestamp >= p.timestamp - INTERVAL 24 HOUR) AS count_24h,
     coalesce(fsum(past.amount) FILTER (
-        past.timestamp >= p.timestamp - INTERVAL 24 HOUR AND past.amount > 0 AND isfinite(past.amount)), 0) AS amount_24h,
+        past.timestamp >= p.timestamp - INTERVAL 24 HOUR AND past.amount > 0 AND isfinite(past.amount)
+    ), 0) AS amount_24h,
     count(DISTINCT nullif(past.location, '')) FILTER (past.timestamp >= p.timestamp - INTERVAL 1 HOUR) AS locations_1h,
     min(epoch_us(p.timestamp) - epoch_us(past.timestamp)) / 60e6 AS minutes_since_previous
 FROM payments AS p LEFT JOIN payments AS past ON past.user_id = p.user_id AND past.timestamp < p.timestamp

@@ -16,12 +16,17 @@ from txnlens.sources import tables
 from txnlens.sources.files import SharedPath, write_atomically
 
 DELETED = "deleted"
+COMPACT_AFTER = 100
 
 _COMMIT = "commit"
 _DIGITS = 10
 _SNAPSHOT = "snapshot"
 
 
+def _pattern(token: str = "*") -> str:
+    return f"{_COMMIT}={'?' * _DIGITS}_{token}"
+
+
 def _number(folder: str | None) -> int:
     return int(folder.removeprefix(f"{_COMMIT}=")[:_DIGITS]) if folder else 0
 
@@ -45,12 +50,12 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """Return the table as it is now."""
-        return self._read_all(self.schema).select(self.schema.names)
+        return self._read_commits(self.schema).select(self.schema.names)
 
     def rows_by_token(self) -> DataFrame:
         """Return how many rows each write added: ``token`` and ``row_count``."""
         token = F.substr(F.col(_COMMIT), F.lit(_DIGITS + 2)).alias("token")
-        return self._read_all(self.schema).groupBy(token).agg(F.count("*").alias("row_count"))
+        return self._read_commits(self.schema).groupBy(token).agg(F.count("*").alias("row_count"))
 
     def _stored(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.schema)
@@ -60,13 +65,16 @@ class AppendTable:
         write_atomically(self._stored(rows), self.folder / name)
 
     def _last_commit(self, token: str = "*") -> int:
-        return _number(self.folder.last_name(f"{_COMMIT}={'?' * _DIGITS}_{token}"))
+        return _number(self.folder.last_name(_pattern(token)))
 
-    def _read_all(self, stored: StructType) -> DataFrame:
+    def _read_commits(self, stored: StructType, last: int | None = None) -> DataFrame:
+        """Read all folders, or only the ``last`` few, with the name of each row's folder."""
         schema = schemas.extend(stored, **{_COMMIT: StringType()})
         if not self._last_commit():
             return tables.empty(self.spark, schema)
-        return tables.read_parquet(self.spark, self.folder.path, schema)
+        root = self.folder.path
+        paths = [f"{root}/{name}" for name in self.folder.names(_pattern(), last)] if last else [root]
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*paths)
 
 
 class UpsertTable(AppendTable):
@@ -74,27 +82,43 @@ class UpsertTable(AppendTable):
 
     A write costs only as much as its own rows; readers pick the newest version of each key. It must
     hold each key at most once. A row with a true ``deleted`` column removes its key.
+
+    After every ``compact_after`` writes the table is compacted, so that reading it stays cheap
+    under a stream that never ends.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        compact_after: int | None = COMPACT_AFTER,
+    ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
+        self.compact_after = compact_after
         self._versions = schemas.extend(schema, **{DELETED: BooleanType()})
 
+    def write(self, rows: DataFrame, token: str | None = None) -> None:
+        """Upsert ``rows`` in one step. A repeated ``token`` marks a retry, which changes nothing."""
+        super().write(rows, token)
+        if self.compact_after and self._last_commit() - self._last_commit(_SNAPSHOT) >= self.compact_after:
+            self.compact()
+
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Return the newest row of each key. Filters on key columns reach the scan.
 
         ``narrow`` drops stored versions before the newest is picked, which saves shuffling them.
         Whenever it keeps a version of a key, it must keep the later ones too.
         """
-        first = max(1, self._last_commit(_SNAPSHOT))
-        number = F.substring(_COMMIT, 1, _DIGITS).cast("bigint")
-        rows = self._read_all(self._versions).where(number >= first)
+        snapshot, newest = self._last_commit(_SNAPSHOT), self._last_commit()
+        rows = self._read_commits(self._versions, last=newest - snapshot + 1 if snapshot else None)
         if narrow:
             rows = narrow(rows)
-        if self._last_commit() > first:
+        if newest > max(snapshot, 1):
             values = [name for name in self._versions.names if name not in self.keys]
-            numbered = rows.withColumn(_COMMIT, number)
+            numbered = rows.withColumn(_COMMIT, F.substring(_COMMIT, 1, _DIGITS).cast("bigint"))
             rows = numbered.groupBy(self.keys).agg(*(F.max_by(name, _COMMIT).alias(name) for name in values))
         return rows.where(~F.col(DELETED).eqNullSafe(True)).select(self.schema.names)
 

@@ -22,17 +22,15 @@ class SharedPath:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)
 
-    def names(self, pattern: str) -> list[str]:
-        """Return the names in this folder that match a glob pattern, in ascending order."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+    def names(self, pattern: str, last: int | None = None) -> list[str]:
+        """Return the names in this folder that match a glob pattern, or the ``last`` few, in ascending order."""
+        matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
+        first = 0 if last is None else max(0, len(matches) - last)
+        return [matches[index].getPath().getName() for index in range(first, len(matches))]
 
     def last_name(self, pattern: str) -> str | None:
-        """Return the last of ``names`` without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[-1].getPath().getName() if matches else None
-
-    def _matches(self, pattern: str):
-        return self._file_system.globStatus((self / pattern)._hadoop_path) or []
+        """Return the greatest name that matches, if any does."""
+        return max(self.names(pattern, last=1), default=None)
 
     def modified(self) -> int:
         """Return the modification time in milliseconds since 1970."""
@@ -57,9 +55,15 @@ class SharedPath:
         """Delete this folder. Only for one that the calling run wrote itself."""
         self._file_system.delete(self._hadoop_path, True)
 
+    def make_temporary(self) -> None:
+        """Create this folder, which must be new, and have it deleted when the application ends."""
+        if self.exists() or not self._file_system.mkdirs(self._hadoop_path):
+            raise OSError(f"Could not create {self.path}.")
+        self._file_system.deleteOnExit(self._hadoop_path)
+
 
-def write_atomically(rows: DataFrame, target: SharedPath) -> None:
+def write_atomically(rows: DataFrame, target: SharedPath, partition_by: str | None = None) -> None:
     """Write ``rows`` as a new Parquet folder that appears in one step."""
     draft = target.draft()
-    rows.write.parquet(draft.path)
+    rows.write.parquet(draft.path, partitionBy=partition_by)
     draft.publish_as(target)

@@ -13,7 +13,7 @@ from txnlens import schemas
 from txnlens.operators.messages import encode
 from txnlens.session import parallelism
 from txnlens.sources.files import SharedPath
-from txnlens.workspace import new_folder
+from txnlens.workspace import scratch_folder
 
 KAFKA_SCHEME = "kafka://"
 MAX_KAFKA_PARTITIONS = 2**16
@@ -122,17 +122,17 @@ def open_topic(spark: SparkSession, address: str) -> KafkaTopic | FolderTopic:
 class Replay:
     """A stored table offered as a stream of several micro-batches in a given order.
 
-    A micro-batch has at most one file of bounded size per task, so a larger table takes more of
-    them. ``spark.txnlens.replayBatches`` sets the least number.
+    Files have a bounded size, and a micro-batch has at most ``max_files`` of them, by default one per
+    task. So a larger table takes more micro-batches; ``spark.txnlens.replayBatches`` sets the fewest.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str]):
+    def __init__(self, rows: DataFrame, order: Sequence[str], max_files: int | None = None):
         spark = rows.sparkSession
         row_count = rows.count()
         least = int(spark.conf.get(REPLAY_BATCHES_SETTING, str(REPLAY_BATCHES)))
         self.order = order
-        self.topic = FolderTopic(spark, new_folder(spark, "replay"), rows.schema)
-        self.batch_files = max(1, min(parallelism(spark), row_count // (least * MIN_FILE_ROWS)))
+        self.topic = FolderTopic(spark, scratch_folder(spark, "replay"), rows.schema)
+        self.batch_files = max(1, min(max_files or parallelism(spark), row_count // (least * MIN_FILE_ROWS)))
         self.batches = max(least, math.ceil(row_count / (self.batch_files * MAX_FILE_ROWS)))
 
     def deliver(self, rows: DataFrame, share: float = 1.0) -> DataFrame:
@@ -141,6 +141,6 @@ class Replay:
         return self.topic.stream(self.batch_files)
 
 
-def replay(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def replay(rows: DataFrame, order: Sequence[str], max_files: int | None = None) -> DataFrame:
     """Return all of ``rows`` as a stream; see ``Replay``."""
-    return Replay(rows, order).deliver(rows)
+    return Replay(rows, order, max_files).deliver(rows)

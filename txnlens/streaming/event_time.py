@@ -13,7 +13,7 @@ from txnlens.functions.rules import LIVE_RULES, Rules
 from txnlens.functions.times import instant, micros, micros_between
 from txnlens.operators.ledger import latest_time
 from txnlens.operators.messages import accepted, rejected, triage
-from txnlens.operators.scoring import EVENT_ORDER, latest_anchors, replace_anchors, score
+from txnlens.operators.scoring import EVENT_ORDER, latest_anchors, score
 from txnlens.plans.ingest import open_quarantine
 from txnlens.session import concurrently
 from txnlens.sources import tables
@@ -79,7 +79,7 @@ class EventTimeScorer:
             lambda: self.late.write(accepted(decoded).where(is_late), batch.token),
             lambda: self.quarantine.write(rejected(decoded), batch.token),
             lambda: held.leave(batch, waiting.where(~is_due)),
-            lambda: anchors.leave(batch, replace_anchors(starting, latest_anchors(scored, EVENT_ORDER))),
+            lambda: anchors.leave(batch, latest_anchors(scored, EVENT_ORDER, earlier=starting)),
         )
 
 

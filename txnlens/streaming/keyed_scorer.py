@@ -28,6 +28,9 @@ from txnlens.streaming.runner import drain_to_parquet
 from txnlens.streaming.scorer import IDLE_LIMIT
 from txnlens.workspace import new_folder
 
+# Keeps a replayed micro-batch to a few million rows, which fit into one task even if they are one user's.
+REPLAY_FILES_PER_BATCH = 2
+
 _ANCHOR_STATE = "location string, micros bigint"
 
 
@@ -64,7 +67,7 @@ def score_stream(
 
     # pandas would blur null with NaN and shift timestamps between zones, so neither reaches it.
     plain = payments.where(is_scorable()).select(schemas.PAYMENT.names)
-    plain = plain.withColumns({"timestamp": F.unix_micros("timestamp"), "passed": ~is_high_value()})
+    plain = plain.withColumns({"timestamp": F.unix_micros("timestamp"), "passed": ~is_high_value(rules)})
     output = schemas.extend(plain.schema, is_nan=BooleanType())
     timeout = GroupStateTimeout.ProcessingTimeTimeout if ttl_millis else GroupStateTimeout.NoTimeout
     return (
@@ -80,5 +83,5 @@ def score_stream(
 
 def score_stream_keyed(spark: SparkSession, data_dir: str, rules: Rules = LIVE_RULES) -> DataFrame:
     """Score the stored topic through the state store into Spark's own Parquet sink."""
-    payments = decode(replay(tables.messages(spark, data_dir), ARRIVAL_ORDER))
+    payments = decode(replay(tables.messages(spark, data_dir), ARRIVAL_ORDER, REPLAY_FILES_PER_BATCH))
     return drain_to_parquet(score_stream(payments, rules, state_ttl=None), new_folder(spark, "keyed-scorer"))

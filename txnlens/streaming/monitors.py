@@ -54,7 +54,9 @@ def ingest_counts(messages: DataFrame, lateness: str | None = "10 minutes") -> D
     )
 
 
-def split_payments(payments: DataFrame, threshold: float = LIVE_RULES.threshold, lateness: str | None = None):
+def split_payments(
+    payments: DataFrame, threshold: float = LIVE_RULES.threshold, lateness: str | None = None
+) -> DataFrame:
     """Find the ten-minute windows in which a user's payments pass the threshold singly but not together."""
     passing = payments.where((F.col("amount") > 0) & (F.col("amount") <= threshold))
     in_cents = passing.select("user_id", "timestamp", (F.col("amount").cast("decimal(18,2)") * 100).alias("cents"))

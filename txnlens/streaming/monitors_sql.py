@@ -42,7 +42,8 @@ STREAM_SPLIT_PAYMENT_ALERTS = f"""
 WITH {DECODED}
 SELECT user_id, time_bucket(INTERVAL 5 MINUTE, timestamp) - to_minutes(back) AS window_start, count(*) AS txn_count,
     sum(amount::VARCHAR::DECIMAL(18, 2))::DOUBLE AS total_amount
-FROM usable, unnest([0, 5]) AS offsets(back) WHERE amount > 0 AND amount <= 5000 GROUP BY 1, 2 HAVING total_amount > 5000
+FROM usable, unnest([0, 5]) AS offsets(back) WHERE amount > 0 AND amount <= 5000
+GROUP BY 1, 2 HAVING total_amount > 5000
 """
 
 STREAM_CATEGORY_FRAUD_SLIDING = f"""
@@ -54,7 +55,8 @@ WHERE timestamp IS NOT NULL AND merchant_category IS NOT NULL GROUP BY 1, 2 HAVI
 """
 
 STREAM_RECONCILIATION_UPSERT = f"""
-WITH {LATEST} SELECT {WINDOW} AS window_start, {COUNTS}, {PERCENTAGES} FROM latest WHERE timestamp IS NOT NULL GROUP BY 1
+WITH {LATEST}
+SELECT {WINDOW} AS window_start, {COUNTS}, {PERCENTAGES} FROM latest WHERE timestamp IS NOT NULL GROUP BY 1
 """
 
 STREAM_USER_SESSIONS = f"""

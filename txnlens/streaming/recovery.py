@@ -117,17 +117,24 @@ def supervise(
             query.stop()
 
 
-def _first_half(messages: DataFrame) -> Column:
-    """Select the earlier messages, so that both halves have a usable one if there are two."""
+def _up_to_middle(rows: DataFrame) -> Column:
     middle = F.least(F.percentile_approx("txn_id", 0.5, 100), F.max("txn_id") - 1)
-    last = accepted(decode(tables.spread(messages))).agg(F.greatest(middle, F.min("txn_id"))).first()[0]
-    return F.col("txn_id") <= (last or 0)
+    return F.col("txn_id") <= (rows.agg(F.greatest(middle, F.min("txn_id"))).first()[0] or 0)
+
+
+def first_half(messages: DataFrame) -> Column:
+    """Select the earlier messages, so that both halves have a usable one if there are two.
+
+    Finding one takes only a look. The whole topic is decoded only if a half turns out to have none.
+    """
+    early, usable = _up_to_middle(messages), accepted(decode(messages))
+    return _up_to_middle(usable) if usable.where(early).isEmpty() or usable.where(~early).isEmpty() else early
 
 
 def score_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovery drill: stop the scorer halfway through the topic, let the rest arrive, and resume."""
     messages = tables.messages(spark, data_dir)
-    topic, early = Replay(messages, ARRIVAL_ORDER), _first_half(messages)
+    topic, early = Replay(messages, ARRIVAL_ORDER), first_half(messages)
     scorer = bounded_scorer(spark, new_folder(spark, "scorer"), LEDGER_BY_RUN)
     for run_number, half in enumerate([early, ~early], start=1):
         run = replace(scorer, ledger=AppendingRun(scorer.ledger, run_number))
@@ -138,7 +145,7 @@ def score_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_stream_replay_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovery drill: abandon the checkpoint halfway, and replay the whole topic into the same ledger."""
     messages, folder = tables.messages(spark, data_dir), new_folder(spark, "scorer")
-    topic, early = Replay(messages, ARRIVAL_ORDER), _first_half(messages)
+    topic, early = Replay(messages, ARRIVAL_ORDER), first_half(messages)
     ledger = UpsertTable(spark, f"{folder}/ledger", LEDGER_BY_RUN, ["txn_id"])
     for run_number, half in enumerate([early, ~early], start=1):
         sink, checkpoint = UpsertingRun(ledger, run_number), f"{folder}/checkpoint-{run_number}"

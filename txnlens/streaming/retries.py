@@ -40,7 +40,8 @@ def start_deduplication(
         rows = batch.keep(batch.rows.withColumn("digest", F.unhex(F.sha2("value", 256))))
         horizon = instant(latest_time(rows, "received_at") - within)
         sightings = rows.where(F.col("digest").isNotNull()).unionByName(recent.before(batch), allowMissingColumns=True)
-        twinned = Timeline.of(sightings, ["digest"], RECEIPT_ORDER).before(sightings, twin=greatest(F.col("received_at")))
+        same_bytes = Timeline.of(sightings, ["digest"], RECEIPT_ORDER)
+        twinned = same_bytes.before(sightings, twin=greatest(F.col("received_at")))
         is_first = F.coalesce(micros_between("twin", "received_at") > micros(within), F.lit(True))
         firsts = twinned.where(F.col("txn_id").isNotNull() & is_first).select(rows.columns)
         matchable = sightings.where(F.col("received_at") >= horizon).groupBy("digest")

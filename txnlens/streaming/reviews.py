@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, TimestampType
 
 from txnlens import schemas
-from txnlens.functions.times import HOUR, micros, micros_between, shifted
+from txnlens.functions.times import HOUR, as_datetime, instant, micros, micros_between
 from txnlens.operators.ledger import each_once
 from txnlens.sources import tables
 from txnlens.sources.commits import AppendTable
@@ -54,7 +54,9 @@ class ReviewJoin:
     checkpoint: str
     horizon: timedelta = timedelta(days=30)
 
-    def start(self, payments: DataFrame, reviews: DataFrame, trigger: timedelta | None = LIVE_TRIGGER) -> StreamingQuery:
+    def start(
+        self, payments: DataFrame, reviews: DataFrame, trigger: timedelta | None = LIVE_TRIGGER
+    ) -> StreamingQuery:
         """Start or resume. Payments must come in ``received_at`` order; their copies count once."""
         if self.joined.has(END_OF_INPUT):
             raise RuntimeError("The waiting reviews have been released, so this stream cannot go on.")
@@ -74,17 +76,17 @@ class ReviewJoin:
     def _process(self, seen: AppendTable, waiting: CarriedRows, batch: Batch) -> None:
         rows, is_review = batch.keep(batch.rows), F.col("review_id").isNotNull()
         seen.write(each_once(rows.where(~is_review).select(REVIEWABLE.names)), batch.token)
-        payments = seen.read()
         reviews = waiting.before(batch).union(rows.where(is_review).select(schemas.REVIEW.names))
+        oldest_review = as_datetime(reviews.agg(F.unix_micros(F.min("reviewed_at"))).first()[0])
+        payments = seen.read().where(F.col("received_at") >= instant(oldest_review - self.horizon))
 
         hopeless = F.col("txn_id").isNull() | F.col("reviewed_at").isNull()
-        oldest_relevant = reviews.select(shifted(F.min("reviewed_at"), -self.horizon)).scalar()
         overtaken = F.col("reviewed_at") < payments.select(F.max("received_at")).scalar()
         delay = micros_between("received_at", "reviewed_at")
         matched = F.coalesce(delay.between(0, micros(self.horizon)), F.lit(False))
         outcomes = batch.keep(
             reviews.where(~hopeless)
-            .join(payments.where(F.col("received_at") >= oldest_relevant), "txn_id", "left")
+            .join(payments, "txn_id", "left")
             .dropDuplicates(["review_id"])
             .unionByName(reviews.where(hopeless), allowMissingColumns=True)
             .withColumns(

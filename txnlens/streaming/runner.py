@@ -70,7 +70,11 @@ def start_batches(
 
 
 def start_writing(
-    stream: DataFrame, sink: Sink, checkpoint: str, trigger: timedelta | None = LIVE_TRIGGER, output_mode: str = "append"
+    stream: DataFrame,
+    sink: Sink,
+    checkpoint: str,
+    trigger: timedelta | None = LIVE_TRIGGER,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start writing each micro-batch to ``sink``."""
     return start_batches(stream, lambda batch: sink.write(batch.rows, batch.token), checkpoint, trigger, output_mode)

@@ -13,12 +13,12 @@ from txnlens import schemas
 from txnlens.functions.rules import LIVE_RULES, WIDE_GAP_RULES, Rules
 from txnlens.functions.times import as_datetime, instant
 from txnlens.operators.messages import accepted, rejected, triage
-from txnlens.operators.scoring import ARRIVAL_ORDER, latest_anchors, replace_anchors, score, user_timeline
+from txnlens.operators.scoring import ARRIVAL_ORDER, latest_anchors, score, user_timeline
 from txnlens.operators.sessions import number_sessions
 from txnlens.operators.timeline import Timeline
 from txnlens.plans.audits import ledger_anchors
 from txnlens.plans.ingest import open_quarantine
-from txnlens.session import cached, concurrently
+from txnlens.session import concurrently
 from txnlens.sources import tables
 from txnlens.sources.commits import AppendTable
 from txnlens.sources.topics import RECEIPT_ORDER, replay
@@ -73,13 +73,13 @@ class Scorer:
 
     def _score_lasting(self, batch: Batch, payments: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
         scored = batch.keep(score(payments, self.rules, user_timeline(payments, ARRIVAL_ORDER), state))
-        return scored, replace_anchors(state, latest_anchors(scored))
+        return scored, latest_anchors(scored, earlier=state)
 
     def _score_expiring(self, batch: Batch, payments: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Score each spell of a user's activity on its own. The stored state counts as an earlier message."""
         first, last = payments.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
         if last is None:
-            return self._score_lasting(batch, payments, state)
+            return score(payments, self.rules), state
         known = state.withColumn("received_at", F.coalesce("last_seen", instant(as_datetime(first))))
         by_user = user_timeline(payments, RECEIPT_ORDER)
         together = payments.unionByName(known.drop("last_seen"), allowMissingColumns=True)
@@ -92,7 +92,7 @@ class Scorer:
 
         recent = rows.where(F.col("received_at") >= instant(as_datetime(last) - self.idle_limit))
         active = recent.groupBy(spell).agg(F.max("received_at").alias("last_seen"))
-        return scored, replace_anchors(anchors, latest_anchors(scored, RECEIPT_ORDER, spell), spell).join(active, spell)
+        return scored, latest_anchors(scored, RECEIPT_ORDER, spell, earlier=anchors).join(active, spell)
 
 
 def bounded_scorer(spark: SparkSession, folder: str, schema: StructType = schemas.SCORED) -> Scorer:
@@ -113,7 +113,9 @@ def score_stream_wide_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_stream_to_ledger(spark, data_dir, WIDE_GAP_RULES)
 
 
-def score_stream_idle_expiry(spark: SparkSession, data_dir: str, idle_limit: timedelta | None = IDLE_LIMIT) -> DataFrame:
+def score_stream_idle_expiry(
+    spark: SparkSession, data_dir: str, idle_limit: timedelta | None = IDLE_LIMIT
+) -> DataFrame:
     """Score the stored topic with bounded state, and show which verdicts had an anchor to go by."""
     scorer = replace(bounded_scorer(spark, new_folder(spark, "scorer"), TRACED), idle_limit=idle_limit)
     scorer.catch_up(replay(tables.messages(spark, data_dir), RECEIPT_ORDER))
@@ -123,7 +125,7 @@ def score_stream_idle_expiry(spark: SparkSession, data_dir: str, idle_limit: tim
 
 def score_stream_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stored topic from the ledger's anchors, so that no user's first message is trusted blindly."""
-    anchors = ledger_anchors(tables.ledger(spark, data_dir))
-    scorer = replace(bounded_scorer(spark, new_folder(spark, "scorer"), TRACED), anchors=materialize(anchors, "anchors"))
+    anchors = materialize(ledger_anchors(tables.ledger(spark, data_dir)), "anchors")
+    scorer = replace(bounded_scorer(spark, new_folder(spark, "scorer"), TRACED), anchors=anchors)
     scorer.catch_up(replay(tables.messages(spark, data_dir), ARRIVAL_ORDER))
     return scorer.ledger.read().select("txn_id", "user_id", "anchor_txn_id", "fraud_flag")

@@ -46,7 +46,9 @@ SELECT txn_id, user_id, anchor.id AS anchor_txn_id, fraud_flag FROM scored WHERE
 """
 
 SCORE_STREAM_EVENT_TIME = f"""
-WITH RECURSIVE {DECODED}, punctual AS (FROM usable WHERE received_at <= timestamp + INTERVAL 10 MINUTE), {scoring("punctual")}
+WITH RECURSIVE {DECODED},
+punctual AS (FROM usable WHERE received_at <= timestamp + INTERVAL 10 MINUTE),
+{scoring("punctual")}
 SELECT txn_id, usable.user_id, usable.timestamp, coalesce(fraud_flag, 'LATE') AS fraud_flag
 FROM usable LEFT JOIN scored USING (txn_id)
 """

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, TimestampType
 
 from txnlens import schemas
 from txnlens.functions.rules import is_flagged, is_scorable, known_location
-from txnlens.functions.times import shifted
+from txnlens.functions.times import shifted, window_number
 from txnlens.operators.joins import join_totals
 from txnlens.operators.sessions import number_sessions
 from txnlens.operators.timeline import Timeline
@@ -35,14 +35,19 @@ def open_sessions(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, SESSION, SESSION_KEY)
 
 
-def _moments(scored: DataFrame) -> DataFrame:
-    """Make a session of no length out of each instant at which a user paid."""
+def _stays(scored: DataFrame, pause: timedelta) -> DataFrame:
+    """Reduce payments to short sessions, one per location and window that is too short to hold a pause."""
     return (
         scored.where(is_scorable())
-        .groupBy("user_id", "timestamp", known_location().alias("location"))
-        .agg(F.count("*").alias("txn_count"), F.count_if(is_flagged()).alias("fraud_count"))
-        .select("user_id", "timestamp", "timestamp", "txn_count", "fraud_count", F.array("location"))
-        .toDF(*SESSION.names)
+        .groupBy("user_id", window_number("timestamp", pause), known_location().alias("location"))
+        .agg(
+            F.min("timestamp").alias("start_time"),
+            F.max("timestamp").alias("end_time"),
+            F.count("*").alias("txn_count"),
+            F.count_if(is_flagged()).alias("fraud_count"),
+        )
+        .withColumn("locations", F.array("location"))
+        .select(SESSION.names)
     )
 
 
@@ -78,7 +83,7 @@ def start_sessions(
     """
 
     def process(batch: Batch) -> None:
-        fresh = batch.keep(_moments(batch.rows))
+        fresh = batch.keep(_stays(batch.rows, pause))
         reach = fresh.groupBy("user_id").agg(shifted(F.min("start_time"), -pause).alias("reach"))
 
         def within_reach(stored: DataFrame) -> DataFrame:

@@ -1,11 +1,16 @@
 """Working folders on the storage that the whole cluster shares."""
 
+import logging
 import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnlens.sources.files import SharedPath
+
+logger = logging.getLogger(__name__)
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``; only a local session may lack one."""
@@ -17,17 +22,30 @@ def shared_root(spark: SparkSession) -> str:
     return os.path.join(tempfile.gettempdir(), "txnlens")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path under the shared root."""
+def _unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """Return an unused path for a job's outputs, and log it so that they can be found."""
+    path = _unused_path(spark, purpose)
+    logger.info("Writing to %s", path)
+    return path
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Create a folder for intermediate results, which lasts as long as the application."""
+    folder = SharedPath(spark, _unused_path(spark, f"scratch-{purpose}"))
+    folder.make_temporary()
+    return folder.path
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to shared storage and read them back.
 
     That cuts the lineage, survives the loss of executors and tells the optimizer the true size.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
+    folder = f"{scratch_folder(spark, purpose)}/rows"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
