@@ -85,9 +85,9 @@ def test_segments_are_compact(spark, sample_dir):
     assert distances[np.arange(len(points)), segment].sum() <= 0.55 * (points**2).sum()
 
 
-@pytest.mark.parametrize("kinds", [1, 5])
-def test_no_segment_stays_empty_while_users_differ(spark, kinds):
-    rows = [payment(user, user_id=user, amount=float(min(user, kinds))) for user in range(1, 200)]
+@pytest.mark.parametrize(("users", "kinds"), [(1, 1), (3, 3), (200, 1), (200, 5)])
+def test_no_segment_stays_empty_while_users_differ(spark, users, kinds):
+    rows = [payment(user, user_id=user, amount=float(min(user, kinds))) for user in range(1, users + 1)]
     segmented = segments.segment_users(segments.user_traits(frame(spark, rows, schemas.HISTORY)))
     assert set(by_key(segmented, "user_id", "segment").values()) == set(range(kinds))
 

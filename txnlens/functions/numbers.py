@@ -22,8 +22,8 @@ def is_charge(amount: str = "amount") -> Column:
 def cents(amount: str = "amount") -> Column:
     """Return a finite amount in cents, otherwise null.
 
-    An amount of two decimals becomes a whole number, and doubles add whole numbers exactly, so
-    sums do not depend on the order of the rows. A finer amount keeps its fraction.
+    An amount of two decimals becomes a whole number. Doubles add those exactly up to 2^53, so sums
+    below 90 trillion do not depend on the order of the rows. A finer amount keeps its fraction.
     """
     scaled = F.col(amount) * 100
     whole = F.rint(scaled)

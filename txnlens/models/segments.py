@@ -75,7 +75,8 @@ def segment_users(traits: DataFrame, segments: int = 5, seeds: Sequence[int] = (
         return users.withColumn("segment", F.lit(0))
     points = users.withColumn("point", _standardised(users))
     vectors = points.select(array_to_vector("point").alias("features"))
-    runs = [partial(KMeans(k=segments, seed=seed).fit, vectors) for seed in seeds]
+    # The block solver fails if there are fewer distinct points than segments.
+    runs = [partial(KMeans(k=segments, seed=seed, solver="row").fit, vectors) for seed in seeds]
     best = min(concurrently(users.sparkSession, *runs), key=lambda model: model.summary.trainingCost)
     centres = _without_empty(points, sorted(centre.tolist() for centre in best.clusterCenters()), segments)
     return points.select(*users.columns, _nearest(centres).segment.alias("segment"))

@@ -1,9 +1,11 @@
-"""Joining rows back to figures per key."""
+"""Joins whose plan has to hold up under crowded keys and very unequal sides."""
 
 from pyspark.sql import DataFrame
 
 from txnlens.session import parallelism
 
+MAX_BROADCAST_IDS = 4_000_000
+
 
 def join_totals(rows: DataFrame, totals: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to an aggregate by ``keys`` so that a crowded key does not end up in one task.
@@ -13,3 +15,11 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: str | list[str], how:
     anew. Spark still broadcasts it if it measures as small.
     """
     return rows.join(totals.repartition(parallelism(rows.sparkSession)), keys, how)
+
+
+def narrow_to_ids(stored: DataFrame, ids: DataFrame, id_count: int) -> DataFrame:
+    """Ahead of a join, drop the stored rows that match none of ``id_count`` numeric ids, if those are few.
+
+    That spares a small micro-batch the shuffle of a large table. Many ids leave ``stored`` as it is.
+    """
+    return stored.join(ids.hint("broadcast"), ids.columns, "left_semi") if id_count <= MAX_BROADCAST_IDS else stored

@@ -22,9 +22,10 @@ RECEIPT_ORDER = ("received_at", "txn_id")
 LANDING_ORDER = ("landed_at", "txn_id")
 
 REPLAY_BATCHES_SETTING = "spark.txnlens.replayBatches"
-REPLAY_BATCHES = 3
+MIN_REPLAY_BATCHES = 3
+MAX_REPLAY_BATCHES = 16
 MIN_FILE_ROWS = 4_000
-MAX_FILE_ROWS = 2_000_000
+USUAL_FILE_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -122,18 +123,21 @@ def open_topic(spark: SparkSession, address: str) -> KafkaTopic | FolderTopic:
 class Replay:
     """A stored table offered as a stream of several micro-batches in a given order.
 
-    Files have a bounded size, and a micro-batch has at most ``max_files`` of them, by default one per
-    task. So a larger table takes more micro-batches; ``spark.txnlens.replayBatches`` sets the fewest.
+    A larger table takes more micro-batches, but only up to ``MAX_REPLAY_BATCHES``, so that a job which
+    reads its state in each of them stays linear. ``max_batch_rows`` bounds their size instead of
+    their number. ``spark.txnlens.replayBatches`` sets the fewest.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], max_files: int | None = None):
+    def __init__(self, rows: DataFrame, order: Sequence[str], max_batch_rows: int | None = None):
         spark = rows.sparkSession
-        row_count = rows.count()
-        least = int(spark.conf.get(REPLAY_BATCHES_SETTING, str(REPLAY_BATCHES)))
+        row_count, tasks = rows.count(), parallelism(spark)
+        batch_rows = max_batch_rows or max(tasks * USUAL_FILE_ROWS, row_count / MAX_REPLAY_BATCHES)
+        fewest = int(spark.conf.get(REPLAY_BATCHES_SETTING, str(MIN_REPLAY_BATCHES)))
         self.order = order
         self.topic = FolderTopic(spark, scratch_folder(spark, "replay"), rows.schema)
-        self.batch_files = max(1, min(max_files or parallelism(spark), row_count // (least * MIN_FILE_ROWS)))
-        self.batches = max(least, math.ceil(row_count / (self.batch_files * MAX_FILE_ROWS)))
+        self.batches = max(fewest, math.ceil(row_count / batch_rows))
+        files = min(row_count // MIN_FILE_ROWS, tasks * min(self.batches, MAX_REPLAY_BATCHES))
+        self.batch_files = max(1, files // self.batches)
 
     def deliver(self, rows: DataFrame, share: float = 1.0) -> DataFrame:
         """Let the next rows arrive, about ``share`` of the table, and return the stream."""
@@ -141,6 +145,6 @@ class Replay:
         return self.topic.stream(self.batch_files)
 
 
-def replay(rows: DataFrame, order: Sequence[str], max_files: int | None = None) -> DataFrame:
+def replay(rows: DataFrame, order: Sequence[str], max_batch_rows: int | None = None) -> DataFrame:
     """Return all of ``rows`` as a stream; see ``Replay``."""
-    return Replay(rows, order, max_files).deliver(rows)
+    return Replay(rows, order, max_batch_rows).deliver(rows)

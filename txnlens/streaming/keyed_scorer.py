@@ -28,8 +28,8 @@ from txnlens.streaming.runner import drain_to_parquet
 from txnlens.streaming.scorer import IDLE_LIMIT
 from txnlens.workspace import new_folder
 
-# Keeps a replayed micro-batch to a few million rows, which fit into one task even if they are one user's.
-REPLAY_FILES_PER_BATCH = 2
+# A micro-batch of this size fits into one task even if all of it is one user's.
+MAX_BATCH_ROWS = 2_000_000
 
 _ANCHOR_STATE = "location string, micros bigint"
 
@@ -83,5 +83,5 @@ def score_stream(
 
 def score_stream_keyed(spark: SparkSession, data_dir: str, rules: Rules = LIVE_RULES) -> DataFrame:
     """Score the stored topic through the state store into Spark's own Parquet sink."""
-    payments = decode(replay(tables.messages(spark, data_dir), ARRIVAL_ORDER, REPLAY_FILES_PER_BATCH))
+    payments = decode(replay(tables.messages(spark, data_dir), ARRIVAL_ORDER, MAX_BATCH_ROWS))
     return drain_to_parquet(score_stream(payments, rules, state_ttl=None), new_folder(spark, "keyed-scorer"))

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, TimestampType
 
 from txnlens import schemas
-from txnlens.functions.times import HOUR, as_datetime, instant, micros, micros_between
+from txnlens.functions.times import HOUR, as_datetime, instant, micros, micros_between, shifted
+from txnlens.operators.joins import narrow_to_ids
 from txnlens.operators.ledger import each_once
 from txnlens.sources import tables
 from txnlens.sources.commits import AppendTable
@@ -77,14 +78,21 @@ class ReviewJoin:
         rows, is_review = batch.keep(batch.rows), F.col("review_id").isNotNull()
         seen.write(each_once(rows.where(~is_review).select(REVIEWABLE.names)), batch.token)
         reviews = waiting.before(batch).union(rows.where(is_review).select(schemas.REVIEW.names))
-        oldest_review = as_datetime(reviews.agg(F.unix_micros(F.min("reviewed_at"))).first()[0])
-        payments = seen.read().where(F.col("received_at") >= instant(oldest_review - self.horizon))
+        outcomes = batch.keep(self._match(reviews, seen.read()))
+        self.joined.write(outcomes.where("settled"), batch.token)
+        waiting.leave(batch, outcomes.where(~F.col("settled")))
+
+    def _match(self, reviews: DataFrame, seen: DataFrame) -> DataFrame:
+        """Add each review's payment, and whether the outcome is ``settled`` or a later payment may change it."""
+        review_count, oldest = reviews.agg(F.count("*"), F.unix_micros(F.min("reviewed_at"))).first()
+        recent = seen.where(F.col("received_at") >= shifted(instant(as_datetime(oldest)), -self.horizon))
+        payments = narrow_to_ids(recent, reviews.select("txn_id"), review_count)
 
         hopeless = F.col("txn_id").isNull() | F.col("reviewed_at").isNull()
-        overtaken = F.col("reviewed_at") < payments.select(F.max("received_at")).scalar()
+        overtaken = F.col("reviewed_at") < recent.select(F.max("received_at")).scalar()
         delay = micros_between("received_at", "reviewed_at")
         matched = F.coalesce(delay.between(0, micros(self.horizon)), F.lit(False))
-        outcomes = batch.keep(
+        return (
             reviews.where(~hopeless)
             .join(payments, "txn_id", "left")
             .dropDuplicates(["review_id"])
@@ -99,8 +107,6 @@ class ReviewJoin:
                 }
             )
         )
-        self.joined.write(outcomes.where("settled"), batch.token)
-        waiting.leave(batch, outcomes.where(~F.col("settled")))
 
 
 def stream_review_join(spark: SparkSession, data_dir: str) -> DataFrame:
