@@ -57,6 +57,16 @@ def test_end_to_end_scores_only_new_messages(spark, tmp_path, txnlens):
     assert reported(spark, tmp_path / "system/reports", "fraud_count") == {at(): 0, at(600): 1}
 
 
+def test_monitors_follow_the_topic_and_the_ledger(txnlens, capsys):
+    txnlens("publish --payments @payments --topic @topic")
+    txnlens("backfill --payments @payments --output @scored --gap 1h")
+    expected = [("ingest-counts", "topic", "|1|1|0|0|0|"), ("reconciliation", "scored/ledger", "|2|1|1|50.0|50.0|")]
+    for name, source, line in expected:
+        txnlens(f"monitor {name} --source @{source} --output @{name} --once")
+        txnlens(f"show {name} --output @{name}")
+        assert line in capsys.readouterr().out.replace(" ", "")
+
+
 def test_backfill_and_catch_up(spark, tmp_path, txnlens):
     txnlens("backfill --payments @payments --output @scored --gap 1h")
     assert flags(spark, tmp_path / "scored/ledger") == {1: "NORMAL", 2: "FRAUD", 3: "NORMAL"}

@@ -58,6 +58,13 @@ def test_hand_worked_cases_hold_across_micro_batches(topic, scorer):
     brute_force.assert_case_verdicts(by_key(scorer.ledger.read(), "txn_id", "fraud_flag"))
 
 
+def test_a_small_micro_batch_makes_one_file_and_leaves_the_session_alone(spark, topic, scorer):
+    settings = spark.conf.getAll
+    scorer.catch_up(topic.send([sent(n, user_id=n) for n in range(100)]))
+    assert len(scorer.ledger.read().inputFiles()) == 1
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize("crashing", ["ledger", "quarantine"])
 def test_a_supervised_scorer_restarts_after_a_crash_and_lands_each_message_once(topic, scorer, monkeypatch, crashing):
     stream = topic.send([sent(1), garbled(2)], [sent(3, 500), garbled(4)], [sent(5, 1000, location="B")])

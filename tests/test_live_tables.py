@@ -10,7 +10,7 @@ from tests.support import Feed, at, by_key, fail_after_write, payment, records,
 from txnlens import schemas
 from txnlens.plans.shared_sql import DECODED
 from txnlens.sources.commits import AppendTable
-from txnlens.streaming import live_reconciliation, monitors, retries, reviews, user_sessions
+from txnlens.streaming import heavy_users, live_reconciliation, monitors, retries, reviews, user_sessions
 from txnlens.streaming.runner import UNTIL_CAUGHT_UP, CarriedRows, finish
 
 
@@ -32,16 +32,24 @@ def test_a_retried_row_replaces_its_earlier_copy_in_the_reconciliation(spark, tm
     first = [payment(1), payment(2), payment(3, timestamp=at(hours=6))]
     retried = [payment(2, fraud_flag=None, landed_at=at(9)), payment(3, timestamp=None, landed_at=at(9))]
     stream = Feed(spark, tmp_path / "ledger", schemas.LEDGER).send(first, retried, [payment(4, landed_at=at(days=400))])
-    report = live_reconciliation.open_report(spark, str(tmp_path / "report"))
+    report = live_reconciliation.LIVE_RECONCILIATION.open(spark, str(tmp_path))
     windows = records(through_a_crash(live_reconciliation.start_reconciliation, stream, report))
     assert [tuple(row.values()) for row in windows] == [(at(), 3, 2, 1, 66.67, 33.33)]
 
 
+def test_a_counter_keeps_its_state_when_a_written_micro_batch_is_repeated(spark, tmp_path, through_a_crash):
+    batches = [[payment(txn_id, fraud_flag="FRAUD")] for txn_id in range(3)]
+    stream = Feed(spark, tmp_path / "ledger", schemas.LEDGER).send(*batches)
+    table = monitors.CATEGORY_FRAUD.open(spark, str(tmp_path))
+    counts = through_a_crash(monitors.CATEGORY_FRAUD.maintain, stream, table)
+    assert by_key(counts, "window_start", "fraud_attempts") == {at(minutes=-15 * back): 3 for back in range(4)}
+
+
 def test_a_late_row_joins_two_sessions(spark, tmp_path, through_a_crash):
     apart = [payment(1, 0), payment(2, 1200, location="B"), payment(3, 1800.000001)]
     bridge = [payment(4, 600, location="", fraud_flag="FRAUD")] * 2
     stream = Feed(spark, tmp_path / "ledger", schemas.LEDGER).send(apart, bridge, [payment(5, -600)])
-    table = user_sessions.open_sessions(spark, str(tmp_path / "sessions"))
+    table = user_sessions.USER_SESSIONS.open(spark, str(tmp_path))
     sessions = records(through_a_crash(user_sessions.start_sessions, stream, table), "start_time")
     assert [sorted(row.pop("locations")) for row in sessions] == [["A", "B"], ["A"]]
     assert [tuple(row.values()) for row in sessions] == [
@@ -76,7 +84,7 @@ def test_heavy_users_keep_their_error_bound_with_few_counters(spark, tmp_path):
     rng, counters = random.Random(0), 20
     batches = [[rng.choice([0, step + 1, rng.randrange(900)]) for _ in range(600)] for step in range(4)]
     feed = Feed(spark, tmp_path / "payments", schemas.PAYMENT)
-    heavy = monitors.HeavyUsers(spark, str(tmp_path / "checkpoint"), counters)
+    heavy = heavy_users.HeavyUsers(spark, str(tmp_path / "checkpoint"), counters)
     finish(heavy.start(feed.send(*([{"user_id": user} for user in users] for users in batches)), UNTIL_CAUGHT_UP))
 
     truth = Counter(user for users in batches for user in users)
@@ -89,7 +97,7 @@ def test_heavy_users_keep_their_error_bound_with_few_counters(spark, tmp_path):
 def test_heavy_users_of_the_stored_topic(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
     truth = Counter(run_sql(data_dir, f"WITH {DECODED} SELECT user_id FROM usable")["user_id"].to_pylist())
-    listed, total = records(monitors.approx_heavy_users(spark, data_dir)), truth.total()
+    listed, total = records(heavy_users.approx_heavy_users(spark, data_dir)), truth.total()
     assert {user for user, count in truth.items() if count >= total / 100} <= {row["user_id"] for row in listed}
     for row in listed:
         assert row["total_count"] == total

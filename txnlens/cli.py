@@ -71,13 +71,21 @@ def _time_range(parser: ArgumentParser) -> None:
 
 
 def _live_run(parser: ArgumentParser) -> None:
-    parser.add_argument("--checkpoint", required=True, help="folder for read positions and anchors")
     parser.add_argument("--trigger", type=duration, default=LIVE_TRIGGER, help="time between micro-batches")
-    parser.add_argument("--once", action="store_true", help="stop when the available messages are scored")
+    parser.add_argument("--once", action="store_true", help="stop when the available input is done")
+    parser.add_argument("--restarts", type=int, default=1, help="how often to restart after a failure")
+
+
+def _scorer_state(parser: ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", required=True, help="folder for read positions and anchors")
     parser.add_argument("--idle-limit", type=duration, default=IDLE_LIMIT, help="silence that drops a user's anchor")
     parser.add_argument("--keep-anchors", action="store_true", help="never drop an anchor")
     parser.add_argument("--anchors", help="result of the command 'anchors', to start a new checkpoint from")
-    parser.add_argument("--restarts", type=int, default=1, help="how often to restart after a failure")
+
+
+def _monitor(parser: ArgumentParser) -> None:
+    on_ledger = ", ".join(commands.LEDGER_MONITORS)
+    parser.add_argument("name", choices=commands.MONITORS, help=f"the source of {on_ledger} is the ledger's folder")
 
 
 def _parser() -> ArgumentParser:
@@ -92,7 +100,9 @@ def _parser() -> ArgumentParser:
             add_options(added)
         return added
 
-    command("score", commands.score_live, _source, _any_ledger, _quarantine, _rules, _live_run)
+    command("score", commands.score_live, _source, _any_ledger, _quarantine, _rules, _scorer_state, _live_run)
+    command("monitor", commands.monitor, _monitor, _source, _output, _live_run)
+    command("show", commands.show, _monitor, _output)
     command("etl", commands.export, _any_ledger, _output, _width, _time_range)
     command("refresh", commands.refresh, _ledger_folder, _output, _width)
     catch_up = command("catch-up", commands.catch_up, _ledger_folder, _output, _width)

@@ -3,9 +3,12 @@
 import json
 import os
 from argparse import Namespace
+from collections.abc import Callable
 from dataclasses import asdict
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from txnlens import catalog, schemas
 from txnlens.functions.rules import Rules
@@ -18,14 +21,20 @@ from txnlens.sources.commits import AppendTable
 from txnlens.sources.database import DatabaseLedger
 from txnlens.sources.reports import ReportStore
 from txnlens.sources.tables import read_parquet
-from txnlens.sources.topics import open_topic
+from txnlens.sources.topics import FolderTopic, open_topic
 from txnlens.streaming.delivery import score_and_report
+from txnlens.streaming.live_reconciliation import LIVE_RECONCILIATION
+from txnlens.streaming.monitors import CATEGORY_FRAUD, INGEST_COUNTS, SPLIT_PAYMENTS
 from txnlens.streaming.recovery import supervise
 from txnlens.streaming.runner import UNTIL_CAUGHT_UP
 from txnlens.streaming.scorer import Scorer
+from txnlens.streaming.user_sessions import USER_SESSIONS
 
 PASSWORD_VARIABLE = "TXNLENS_DB_PASSWORD"
 ORDERS = {"event": EVENT_ORDER, "arrival": ARRIVAL_ORDER}
+TOPIC_MONITORS = {"ingest-counts": INGEST_COUNTS, "split-payments": SPLIT_PAYMENTS}
+LEDGER_MONITORS = {"reconciliation": LIVE_RECONCILIATION, "category-fraud": CATEGORY_FRAUD, "sessions": USER_SESSIONS}
+MONITORS = TOPIC_MONITORS | LEDGER_MONITORS
 
 
 def _database(args: Namespace) -> DatabaseLedger | None:
@@ -46,6 +55,12 @@ def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     return open_topic(spark, args.source).stream(args.batch_limit)
 
 
+def _supervised(args: Namespace, start: Callable[[timedelta | None], StreamingQuery]) -> None:
+    trigger = UNTIL_CAUGHT_UP if args.once else args.trigger
+    for progress in supervise(lambda: start(trigger), args.restarts):
+        print(json.dumps(asdict(progress)), flush=True)
+
+
 def score_live(spark: SparkSession, args: Namespace) -> None:
     """Run the live scorer under supervision, printing one JSON line per micro-batch."""
     scorer = Scorer(
@@ -56,9 +71,22 @@ def score_live(spark: SparkSession, args: Namespace) -> None:
         idle_limit=None if args.keep_anchors else args.idle_limit,
         anchors=read_parquet(spark, args.anchors, schemas.ANCHOR) if args.anchors else None,
     )
-    trigger = UNTIL_CAUGHT_UP if args.once else args.trigger
-    for progress in supervise(lambda: scorer.start(_messages(spark, args), trigger), args.restarts):
-        print(json.dumps(asdict(progress)), flush=True)
+    _supervised(args, lambda trigger: scorer.start(_messages(spark, args), trigger))
+
+
+def monitor(spark: SparkSession, args: Namespace) -> None:
+    """Keep a live table up to date from the topic or from a Parquet ledger, under supervision."""
+    if args.name in TOPIC_MONITORS:
+        stream = _messages(spark, args)
+    else:
+        stream = FolderTopic(spark, args.source, schemas.LEDGER).stream(args.batch_limit)
+    _supervised(args, lambda trigger: MONITORS[args.name].start(stream, args.output, trigger))
+
+
+def show(spark: SparkSession, args: Namespace) -> None:
+    """Print the last rows of a table that the command 'monitor' keeps."""
+    table = MONITORS[args.name].open(spark, args.output)
+    table.read().orderBy(table.keys, ascending=False).show(truncate=60)
 
 
 def save_anchors(spark: SparkSession, args: Namespace) -> None:

@@ -22,6 +22,7 @@ LAST_SLICE = "_last_slice"
 
 SLICE_ROWS_SETTING = "spark.txnlens.sliceRows"
 MIN_SLICE_ROWS = 40_000
+MIN_BUSY_ROWS = 250_000
 SLICES_PER_TASK = 8
 SAMPLES_PER_SLICE = 32
 # Bounds the sample, the cuts and the per-slice summaries, which is what lets them be broadcast.
@@ -76,11 +77,11 @@ def latest(value: Column) -> Aggregate:
 def _slice_sizes(spark: SparkSession, row_count: int) -> tuple[int, int]:
     """Return the rows in a slice, and the rows from which a key is worth cutting.
 
-    Cutting costs further passes, so it starts with a key that would double the load of its task.
-    ``spark.txnlens.sliceRows`` sets both sizes instead.
+    Cutting costs further passes, so it starts with a key that would double the load of its task and
+    keep it busy for a second or so. ``spark.txnlens.sliceRows`` sets both sizes instead.
     """
     task_rows = row_count // parallelism(spark)
-    sizes = max(MIN_SLICE_ROWS, task_rows // SLICES_PER_TASK), task_rows
+    sizes = max(MIN_SLICE_ROWS, task_rows // SLICES_PER_TASK), max(MIN_BUSY_ROWS, task_rows)
     slice_rows, busy_rows = (int(spark.conf.get(SLICE_ROWS_SETTING, str(size))) for size in sizes)
     return max(slice_rows, math.ceil(row_count / MAX_CUTS)), busy_rows
 
@@ -112,7 +113,7 @@ class Timeline:
         spark, keys, order = rows.sparkSession, tuple(keys), tuple(order)
         row_count = rows.count()
         slice_rows, busy_rows = _slice_sizes(spark, row_count)
-        if row_count <= slice_rows:
+        if row_count <= max(slice_rows, busy_rows):
             return cls(keys, order)
 
         step = min(SAMPLES_PER_SLICE, slice_rows)

@@ -14,23 +14,13 @@ from txnlens.plans.reconciliation import COUNTS, summed, with_percentages
 from txnlens.sources import tables
 from txnlens.sources.commits import DELETED, AppendTable, UpsertTable
 from txnlens.sources.topics import LANDING_ORDER, Replay
+from txnlens.streaming.live_tables import LiveTable
 from txnlens.streaming.runner import LIVE_TRIGGER, UNTIL_CAUGHT_UP, Batch, finish, start_batches
 from txnlens.workspace import new_folder
 
 LANDING = schemas.record(
     txn_id=LongType(), landed_at=TimestampType(), window_start=TimestampType(), flagged=BooleanType()
 )
-LIVE_REPORT = schemas.record(
-    window_start=TimestampType(),
-    **dict.fromkeys(COUNTS, LongType()),
-    validated_percentage=DoubleType(),
-    fraud_percentage=DoubleType(),
-)
-
-
-def open_report(spark: SparkSession, path: str) -> UpsertTable:
-    """Open the table that ``start_reconciliation`` keeps."""
-    return UpsertTable(spark, path, LIVE_REPORT, ["window_start"])
 
 
 def _corrections(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -59,8 +49,8 @@ def start_reconciliation(
     ledger: DataFrame,
     report: UpsertTable,
     checkpoint: str,
-    width: timedelta = REPORT_WINDOW,
     trigger: timedelta | None = LIVE_TRIGGER,
+    width: timedelta = REPORT_WINDOW,
 ) -> StreamingQuery:
     """Keep ``report`` equal to a reconciliation of every transaction as it last landed.
 
@@ -89,14 +79,20 @@ def start_reconciliation(
     return start_batches(landings.toDF(*LANDING.names), process, checkpoint, trigger)
 
 
+LIVE_RECONCILIATION = LiveTable(
+    keys=schemas.record(window_start=TimestampType()),
+    values=schemas.record(
+        **dict.fromkeys(COUNTS, LongType()), validated_percentage=DoubleType(), fraud_percentage=DoubleType()
+    ),
+    maintain=start_reconciliation,
+)
+
+
 def stream_reconciliation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the stored ledger as it lands, with a stop and a restart halfway; return the report."""
     ledger = tables.ledger(spark, data_dir).select(*LANDING_ORDER, "timestamp", "fraud_flag")
-    folder = new_folder(spark, "live-reconciliation")
-    report, landing = open_report(spark, f"{folder}/report"), Replay(ledger, LANDING_ORDER)
+    folder, landing = new_folder(spark, "live-reconciliation"), Replay(ledger, LANDING_ORDER)
     halfway = as_datetime(ledger.agg(F.percentile_approx(F.unix_micros("landed_at"), 0.5, 100)).first()[0])
     early = F.col("landed_at") <= instant(halfway)
-    for half in (early, ~early):
-        stream = landing.deliver(ledger.where(half), share=0.5)
-        finish(start_reconciliation(stream, report, f"{folder}/checkpoint", trigger=UNTIL_CAUGHT_UP))
-    return report.read()
+    finish(LIVE_RECONCILIATION.start(landing.deliver(ledger.where(early), share=0.5), folder, UNTIL_CAUGHT_UP))
+    return LIVE_RECONCILIATION.catch_up(landing.deliver(ledger.where(~early), share=0.5), folder)

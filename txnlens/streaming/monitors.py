@@ -1,13 +1,10 @@
 """Live counters and alerts. Each keeps a table up to date with the rows that a micro-batch changed."""
 
-from collections.abc import Sequence
-from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType
+from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
 from txnlens import schemas
 from txnlens.functions.rules import LIVE_RULES, is_flagged
@@ -15,21 +12,17 @@ from txnlens.operators.ledger import dated
 from txnlens.operators.messages import BAD_TIMESTAMP, BAD_USER_ID, MALFORMED, accepted, decode
 from txnlens.operators.scoring import ARRIVAL_ORDER
 from txnlens.sources import tables
-from txnlens.sources.commits import UpsertTable
 from txnlens.sources.topics import LANDING_ORDER, RECEIPT_ORDER, replay
-from txnlens.streaming.runner import (
-    LIVE_TRIGGER,
-    UNTIL_CAUGHT_UP,
-    Batch,
-    CarriedRows,
-    finish,
-    start_batches,
-    start_writing,
-)
+from txnlens.streaming.live_tables import LiveTable, upserting
 from txnlens.workspace import new_folder
 
-# A row without a user holds the number of all messages.
-USER_COUNTER = schemas.record(user_id=LongType(), messages=LongType())
+# The counter for each reject reason.
+OUTCOMES = {
+    "accepted_count": None,
+    "malformed_count": MALFORMED,
+    "bad_timestamp_count": BAD_TIMESTAMP,
+    "bad_user_count": BAD_USER_ID,
+}
 
 
 def _closing_after(rows: DataFrame, time: str, lateness: str | None) -> DataFrame:
@@ -39,18 +32,12 @@ def _closing_after(rows: DataFrame, time: str, lateness: str | None) -> DataFram
 
 def ingest_counts(messages: DataFrame, lateness: str | None = "10 minutes") -> DataFrame:
     """Count the messages of each minute of arrival by what became of them."""
-    outcomes = {
-        "accepted_count": None,
-        "malformed_count": MALFORMED,
-        "bad_timestamp_count": BAD_TIMESTAMP,
-        "bad_user_count": BAD_USER_ID,
-    }
-    counts = [F.count_if(F.col("reject_reason").eqNullSafe(reason)).alias(name) for name, reason in outcomes.items()]
+    counts = [F.count_if(F.col("reject_reason").eqNullSafe(reason)).alias(name) for name, reason in OUTCOMES.items()]
     return (
         _closing_after(decode(messages).select("received_at", "reject_reason"), "received_at", lateness)
         .groupBy(F.window("received_at", "1 minute"))
         .agg(F.count("*").alias("message_count"), *counts)
-        .select(F.col("window.start").alias("minute_start"), "message_count", *outcomes)
+        .select(F.col("window.start").alias("minute_start"), "message_count", *OUTCOMES)
     )
 
 
@@ -82,76 +69,36 @@ def sliding_category_fraud(scored: DataFrame, lateness: str | None = None) -> Da
     )
 
 
-class HeavyUsers:
-    """The busiest users of a stream, from a fixed number of counters (Misra and Gries, 1982).
-
-    After each micro-batch, all counters are lowered by the first one that does not fit. An estimate
-    is never too high, and too low by at most ``1 / (counters + 1)`` of all messages.
-    """
-
-    def __init__(self, spark: SparkSession, checkpoint: str, counters: int = 1000):
-        self.checkpoint = checkpoint
-        self.counters = counters
-        self.summary = CarriedRows(spark, checkpoint, "counters", USER_COUNTER)
-
-    def start(self, payments: DataFrame, trigger: timedelta | None = LIVE_TRIGGER) -> StreamingQuery:
-        """Start counting, or resume from the checkpoint."""
-        return start_batches(payments.select("user_id").dropna(), self._process, self.checkpoint, trigger)
-
-    def with_share(self, share: float) -> DataFrame:
-        """Return every user who may have at least this share of the messages so far."""
-        summary = self.summary.latest()
-        total = summary.select(F.max("messages")).scalar()
-        heavy = summary.dropna().where(F.col("messages") >= total * (share - 1 / self.counters))
-        return heavy.select("user_id", F.col("messages").alias("estimated_count"), total.alias("total_count"))
-
-    def _process(self, batch: Batch) -> None:
-        fresh = batch.rows.select(F.explode(F.array("user_id", F.lit(None))), F.lit(1))
-        room, count = self.counters + 1, F.col("messages")
-        first_left_out = F.when(F.count("*") > room, F.min(count)).otherwise(0)
-        kept = (
-            self.summary.before(batch)
-            .union(fresh)
-            .groupBy("user_id")
-            .agg(F.sum(count).alias("messages"))
-            .orderBy(count.desc(), "user_id")
-            .limit(room + 1)
-            .agg(F.collect_list(F.struct("user_id", "messages")).alias("counters"), first_left_out.alias("floor"))
-            .select("floor", F.inline("counters"))
-            .withColumn("messages", F.when(F.col("user_id").isNull(), count).otherwise(count - F.col("floor")))
-        )
-        self.summary.leave(batch, kept.where(count > 0))
-
-
-def _final_table(changes: DataFrame, keys: Sequence[str], purpose: str) -> DataFrame:
-    """Upsert a streaming aggregate into a new table until the input ends, and return that table."""
-    folder = new_folder(changes.sparkSession, purpose)
-    table = UpsertTable(changes.sparkSession, f"{folder}/table", changes.schema, keys)
-    finish(start_writing(changes, table, f"{folder}/checkpoint", UNTIL_CAUGHT_UP, "update"))
-    return table.read()
+INGEST_COUNTS = LiveTable(
+    keys=schemas.record(minute_start=TimestampType()),
+    values=schemas.record(message_count=LongType(), **dict.fromkeys(OUTCOMES, LongType())),
+    maintain=upserting(ingest_counts),
+)
+SPLIT_PAYMENTS = LiveTable(
+    keys=schemas.record(user_id=LongType(), window_start=TimestampType()),
+    values=schemas.record(txn_count=LongType(), total_amount=DoubleType()),
+    maintain=upserting(lambda messages: split_payments(accepted(decode(messages)))),
+)
+CATEGORY_FRAUD = LiveTable(
+    keys=schemas.record(window_start=TimestampType(), merchant_category=StringType()),
+    values=schemas.record(txn_count=LongType(), fraud_attempts=LongType()),
+    maintain=upserting(sliding_category_fraud),
+)
 
 
 def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the stored topic's throughput and rejects per minute."""
-    stream = replay(tables.messages(spark, data_dir), RECEIPT_ORDER)
-    return _final_table(ingest_counts(stream), ["minute_start"], "ingest-counts")
+    messages = replay(tables.messages(spark, data_dir), RECEIPT_ORDER)
+    return INGEST_COUNTS.catch_up(messages, new_folder(spark, "ingest-counts"))
 
 
 def stream_split_payment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on the users of the stored topic who split a large sum to stay under the threshold."""
-    payments = accepted(decode(replay(tables.messages(spark, data_dir), ARRIVAL_ORDER)))
-    return _final_table(split_payments(payments), ["user_id", "window_start"], "split-payments")
+    messages = replay(tables.messages(spark, data_dir), ARRIVAL_ORDER)
+    return SPLIT_PAYMENTS.catch_up(messages, new_folder(spark, "split-payments"))
 
 
 def stream_category_fraud_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the fraud attempts per category as the stored ledger lands."""
     ledger = tables.ledger(spark, data_dir).select(*LANDING_ORDER, "timestamp", "merchant_category", "fraud_flag")
-    changes = sliding_category_fraud(replay(ledger, LANDING_ORDER))
-    return _final_table(changes, ["window_start", "merchant_category"], "category-fraud")
-
-
-def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the users who sent about one percent or more of the stored topic."""
-    heavy = HeavyUsers(spark, new_folder(spark, "heavy-users"))
-    finish(heavy.start(accepted(decode(replay(tables.messages(spark, data_dir), ARRIVAL_ORDER))), UNTIL_CAUGHT_UP))
-    return heavy.with_share(0.01)
+    return CATEGORY_FRAUD.catch_up(replay(ledger, LANDING_ORDER), new_folder(spark, "category-fraud"))

@@ -57,6 +57,9 @@ def start_batches(
     """Start handing micro-batches to ``process``. Read positions are kept under ``checkpoint``."""
 
     def handle(rows: DataFrame, number: int) -> None:
+        # This is the query's own copy of the session. Without the setting, even a few cached rows
+        # would take one task, and then one file, for every shuffle partition.
+        rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with ExitStack() as cleanup:
             process(Batch(rows, number, batch_token(query_id, number), cleanup))
@@ -70,14 +73,10 @@ def start_batches(
 
 
 def start_writing(
-    stream: DataFrame,
-    sink: Sink,
-    checkpoint: str,
-    trigger: timedelta | None = LIVE_TRIGGER,
-    output_mode: str = "append",
+    stream: DataFrame, sink: Sink, checkpoint: str, trigger: timedelta | None = LIVE_TRIGGER
 ) -> StreamingQuery:
-    """Start writing each micro-batch to ``sink``."""
-    return start_batches(stream, lambda batch: sink.write(batch.rows, batch.token), checkpoint, trigger, output_mode)
+    """Start writing each micro-batch of a stream without state to ``sink``."""
+    return start_batches(stream, lambda batch: sink.write(batch.rows, batch.token), checkpoint, trigger)
 
 
 def finish(query: StreamingQuery) -> None:

@@ -16,23 +16,15 @@ from txnlens.operators.timeline import Timeline
 from txnlens.sources import tables
 from txnlens.sources.commits import DELETED, UpsertTable
 from txnlens.sources.topics import LANDING_ORDER, replay
-from txnlens.streaming.runner import LIVE_TRIGGER, UNTIL_CAUGHT_UP, Batch, finish, start_batches
+from txnlens.streaming.live_tables import LiveTable
+from txnlens.streaming.runner import LIVE_TRIGGER, Batch, start_batches
 from txnlens.workspace import new_folder
 
-SESSION_KEY = ["user_id", "start_time"]
-SESSION = schemas.record(
-    user_id=LongType(),
-    start_time=TimestampType(),
-    end_time=TimestampType(),
-    txn_count=LongType(),
-    fraud_count=LongType(),
-    locations=ArrayType(StringType()),
+SESSION_KEY = schemas.record(user_id=LongType(), start_time=TimestampType())
+SESSION_FIGURES = schemas.record(
+    end_time=TimestampType(), txn_count=LongType(), fraud_count=LongType(), locations=ArrayType(StringType())
 )
-
-
-def open_sessions(spark: SparkSession, path: str) -> UpsertTable:
-    """Open the table that ``start_sessions`` keeps."""
-    return UpsertTable(spark, path, SESSION, SESSION_KEY)
+SESSION_COLUMNS = [*SESSION_KEY.names, *SESSION_FIGURES.names]
 
 
 def _stays(scored: DataFrame, pause: timedelta) -> DataFrame:
@@ -47,7 +39,7 @@ def _stays(scored: DataFrame, pause: timedelta) -> DataFrame:
             F.count_if(is_flagged()).alias("fraud_count"),
         )
         .withColumn("locations", F.array("location"))
-        .select(SESSION.names)
+        .select(SESSION_COLUMNS)
     )
 
 
@@ -64,7 +56,7 @@ def _merge(pieces: DataFrame, pause: timedelta) -> DataFrame:
             *(F.sum(F.when(counted_once, F.col(name))).alias(name) for name in ("txn_count", "fraud_count")),
             F.collect_set("col").alias("locations"),
         )
-        .select(SESSION.names)
+        .select(SESSION_COLUMNS)
     )
 
 
@@ -72,8 +64,8 @@ def start_sessions(
     scored: DataFrame,
     sessions: UpsertTable,
     checkpoint: str,
-    pause: timedelta = timedelta(minutes=10),
     trigger: timedelta | None = LIVE_TRIGGER,
+    pause: timedelta = timedelta(minutes=10),
 ) -> StreamingQuery:
     """Keep ``sessions`` current. A row counts however late it is, and may join two sessions.
 
@@ -91,16 +83,17 @@ def start_sessions(
 
         reopened = batch.keep(sessions.read(within_reach))
         merged = batch.keep(_merge(fresh.union(reopened), pause))
-        absorbed = reopened.join(merged, SESSION_KEY, "left_anti").withColumn(DELETED, F.lit(True))
+        absorbed = reopened.join(merged, SESSION_KEY.names, "left_anti").withColumn(DELETED, F.lit(True))
         sessions.write(merged.unionByName(absorbed, allowMissingColumns=True), batch.token)
 
     return start_batches(scored, process, checkpoint, trigger)
 
 
+USER_SESSIONS = LiveTable(SESSION_KEY, SESSION_FIGURES, start_sessions)
+
+
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the sessions of the stored ledger as it lands, and return them all."""
     ledger = tables.ledger(spark, data_dir).select(*LANDING_ORDER, "user_id", "timestamp", "location", "fraud_flag")
-    folder = new_folder(spark, "sessions")
-    sessions = open_sessions(spark, f"{folder}/sessions")
-    finish(start_sessions(replay(ledger, LANDING_ORDER), sessions, f"{folder}/checkpoint", trigger=UNTIL_CAUGHT_UP))
-    return sessions.read().withColumn("location_count", F.size("locations").cast("bigint")).drop("locations")
+    sessions = USER_SESSIONS.catch_up(replay(ledger, LANDING_ORDER), new_folder(spark, "sessions"))
+    return sessions.withColumn("location_count", F.size("locations").cast("bigint")).drop("locations")
