@@ -103,7 +103,7 @@ def test_idle_users_lose_their_anchor_and_their_state(spark, topic, scorer):
     assert initials(scorer.ledger.read()) == "NNNN" + "FF" + "NF"
     state = CarriedRows(spark, scorer.checkpoint, "anchors", USER_STATE)
     assert by_key(state.latest(), "user_id", "anchor_txn_id") == {1: 8, 2: 2, 3: 3}
-    assert len(state.folder.names("[0-9]*")) == 2
+    assert list(map(int, state.folder.names("[0-9]*"))) == [3, 2]
 
 
 def test_a_warm_scorer_writes_to_a_database_on_a_timer(spark, topic, scorer):

@@ -1,4 +1,6 @@
 import random
+from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same, at, by_key, frame, payment, physical_plan, records
 from txnlens import schemas, workspace
 from txnlens.operators.messages import accepted, decode
+from txnlens.session import concurrently
 from txnlens.sources import topics
 from txnlens.sources.commits import DELETED, AppendTable, UpsertTable
 from txnlens.sources.database import DatabaseLedger, embedded_database
@@ -53,6 +56,14 @@ def test_an_upsert_table_compacts_itself_and_then_reads_only_the_newer_folders(s
     assert {path.split("/")[-2].split("_")[1] for path in table.read().inputFiles()} == {"snapshot", "batch-3"}
 
 
+def test_overlapping_writes_of_different_keys_are_all_kept(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), schemas.PAYMENT, ["txn_id"])
+    table.write(payments(spark, 0))
+    table.compact()
+    concurrently(spark, *(partial(table.write, payments(spark, txn_id)) for txn_id in range(1, 7)))
+    assert sorted(by_key(table.read(), "txn_id", "amount")) == list(range(7))
+
+
 def test_a_replay_comes_in_order_over_several_micro_batches(spark, tmp_path):
     rows, batches = spark.range(30_000).orderBy(F.hash("id")), []
     replay = topics.Replay(rows, ["id"])
@@ -71,6 +82,7 @@ def test_a_folder_topic_gives_back_what_was_published(spark, tmp_path):
 
 def test_kafka_addresses(spark):
     assert topics.open_topic(spark, "kafka://a:9092,b:9092/paid") == topics.KafkaTopic(spark, "a:9092,b:9092", "paid")
+    assert topics.open_topic(spark, "kafka://a:9092/paid?minPartitions=64").options == {"minPartitions": "64"}
     with pytest.raises(ValueError, match="topic"):
         topics.open_topic(spark, "kafka://a:9092")
 
@@ -107,6 +119,18 @@ def test_the_database_keeps_values_and_filters_a_window_itself(harsh):
     assert database.read(harsh).count() == 7
 
 
+def test_a_database_table_needs_no_ids(spark):
+    database = replace(embedded_database(spark), has_ids=False)
+    older = frame(spark, [], schemas.WAREHOUSE).withColumn("user_id", F.col("user_id").cast("int"))
+    older.write.jdbc(database.url, database.table)
+    assert database.read(spark).isEmpty()
+    rows = [payment(1, 0), payment(2, 60), payment(3, timestamp=None)]
+    database.write(frame(spark, rows, schemas.SCORED))
+    anonymous = [row | {"txn_id": None} for row in rows]
+    assert_same(database.read(spark), frame(spark, anonymous, schemas.SCORED))
+    assert_same(database.read_window(spark, at(0), at(60)), frame(spark, anonymous[:1], schemas.SCORED))
+
+
 def test_a_database_password_is_not_printed():
     # The credentials are made up for the test.
     assert "sesame" not in repr(DatabaseLedger("jdbc:postgresql://db/payments", user="scorer", password="sesame"))

@@ -46,6 +46,7 @@ def _ledger_folder(parser: ArgumentParser) -> None:
 def _any_ledger(parser: ArgumentParser) -> None:
     parser.add_argument("--ledger", required=True, help="Parquet folder or JDBC URL")
     parser.add_argument("--table", default=DatabaseLedger.table, help="table in the database")
+    parser.add_argument("--no-ids", action="store_true", help="the table has no column txn_id")
     parser.add_argument("--user", help=f"database user; the password is read from {commands.PASSWORD_VARIABLE}")
 
 

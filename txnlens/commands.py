@@ -39,7 +39,8 @@ MONITORS = TOPIC_MONITORS | LEDGER_MONITORS
 
 def _database(args: Namespace) -> DatabaseLedger | None:
     if args.ledger.startswith("jdbc:"):
-        return DatabaseLedger(args.ledger, args.table, args.user, os.environ.get(PASSWORD_VARIABLE))
+        password = os.environ.get(PASSWORD_VARIABLE)
+        return DatabaseLedger(args.ledger, args.table, args.user, password, has_ids=not args.no_ids)
     return None
 
 

@@ -6,6 +6,7 @@ DataFrame that was read earlier keeps showing the table as it was then.
 
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,10 @@ _DIGITS = 10
 _SNAPSHOT = "snapshot"
 
 
+def _name(number: int, token: str) -> str:
+    return f"{_COMMIT}={number:0{_DIGITS}d}_{token}"
+
+
 def _pattern(token: str = "*") -> str:
     return f"{_COMMIT}={'?' * _DIGITS}_{token}"
 
@@ -46,7 +51,10 @@ class AppendTable:
     def write(self, rows: DataFrame, token: str | None = None) -> None:
         """Add ``rows`` in one step. A repeated ``token`` marks a retry, which writes nothing."""
         if token is None or not self.has(token):
-            self._commit(rows, token or uuid.uuid4().hex)
+            draft = (self.folder / _COMMIT).draft()
+            self._stored(rows).write.parquet(draft.path)
+            # Numbered only now, so that a slow write comes after those that finished meanwhile.
+            draft.publish_as(self.folder / _name(self._last_commit() + 1, token or uuid.uuid4().hex))
 
     def read(self) -> DataFrame:
         """Return the table as it is now."""
@@ -60,20 +68,16 @@ class AppendTable:
     def _stored(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.schema)
 
-    def _commit(self, rows: DataFrame, token: str) -> None:
-        name = f"{_COMMIT}={self._last_commit() + 1:0{_DIGITS}d}_{token}"
-        write_atomically(self._stored(rows), self.folder / name)
-
     def _last_commit(self, token: str = "*") -> int:
         return _number(self.folder.last_name(_pattern(token)))
 
-    def _read_commits(self, stored: StructType, last: int | None = None) -> DataFrame:
-        """Read all folders, or only the ``last`` few, with the name of each row's folder."""
+    def _read_commits(self, stored: StructType, names: Sequence[str] = ()) -> DataFrame:
+        """Read the named folders, by default all, with the name of each row's folder."""
         schema = schemas.extend(stored, **{_COMMIT: StringType()})
         if not self._last_commit():
             return tables.empty(self.spark, schema)
         root = self.folder.path
-        paths = [f"{root}/{name}" for name in self.folder.names(_pattern(), last)] if last else [root]
+        paths = [f"{root}/{name}" for name in names] or [root]
         return self.spark.read.schema(schema).option("basePath", root).parquet(*paths)
 
 
@@ -112,11 +116,11 @@ class UpsertTable(AppendTable):
         ``narrow`` drops stored versions before the newest is picked, which saves shuffling them.
         Whenever it keeps a version of a key, it must keep the later ones too.
         """
-        snapshot, newest = self._last_commit(_SNAPSHOT), self._last_commit()
-        rows = self._read_commits(self._versions, last=newest - snapshot + 1 if snapshot else None)
+        current = self._since_snapshot()
+        rows = self._read_commits(self._versions, current)
         if narrow:
             rows = narrow(rows)
-        if newest > max(snapshot, 1):
+        if len(current) > 1:
             values = [name for name in self._versions.names if name not in self.keys]
             numbered = rows.withColumn(_COMMIT, F.substring(_COMMIT, 1, _DIGITS).cast("bigint"))
             rows = numbered.groupBy(self.keys).agg(*(F.max_by(name, _COMMIT).alias(name) for name in values))
@@ -124,7 +128,15 @@ class UpsertTable(AppendTable):
 
     def compact(self) -> None:
         """Write the current rows as a snapshot. Readers skip all earlier folders from then on."""
-        self._commit(self.read(), _SNAPSHOT)
+        included = self._last_commit()
+        if included > self._last_commit(_SNAPSHOT):
+            write_atomically(self._stored(self.read()), self.folder / _name(included, _SNAPSHOT))
+
+    def _since_snapshot(self) -> list[str]:
+        """Return the folders of the last snapshot and of the writes that it does not include."""
+        included = self._last_commit(_SNAPSHOT)
+        later = list(takewhile(lambda name: _number(name) > included, self.folder.names(_pattern())))
+        return [*later, _name(included, _SNAPSHOT)] if included else later
 
     def _stored(self, rows: DataFrame) -> DataFrame:
         return (rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))).to(self._versions)

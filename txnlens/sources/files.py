@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,15 +23,14 @@ class SharedPath:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)
 
-    def names(self, pattern: str, last: int | None = None) -> list[str]:
-        """Return the names in this folder that match a glob pattern, or the ``last`` few, in ascending order."""
+    def names(self, pattern: str) -> Iterator[str]:
+        """Yield the names in this folder that match a glob pattern, from the greatest down."""
         matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
-        first = 0 if last is None else max(0, len(matches) - last)
-        return [matches[index].getPath().getName() for index in range(first, len(matches))]
+        return (matches[index].getPath().getName() for index in reversed(range(len(matches))))
 
     def last_name(self, pattern: str) -> str | None:
         """Return the greatest name that matches, if any does."""
-        return max(self.names(pattern, last=1), default=None)
+        return next(self.names(pattern), None)
 
     def modified(self) -> int:
         """Return the modification time in milliseconds since 1970."""

@@ -4,6 +4,7 @@ import math
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,13 +112,13 @@ class FolderTopic:
 
 
 def open_topic(spark: SparkSession, address: str) -> KafkaTopic | FolderTopic:
-    """Open ``kafka://host:port[,host:port]/topic``, or any other address as a folder."""
+    """Open ``kafka://host:port[,host:port]/topic[?option=value&...]``, or any other address as a folder."""
     if not address.startswith(KAFKA_SCHEME):
         return FolderTopic(spark, address)
-    servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
-    if not servers or not name:
-        raise ValueError(f"Expected {KAFKA_SCHEME}host:port/topic, not {address}.")
-    return KafkaTopic(spark, servers, name)
+    url = urlsplit(address)
+    if not url.netloc or not url.path.strip("/"):
+        raise ValueError(f"Expected an address like {KAFKA_SCHEME}host:port/topic.")
+    return KafkaTopic(spark, url.netloc, url.path.strip("/"), dict(parse_qsl(url.query)))
 
 
 class Replay:
