@@ -31,6 +31,8 @@ ROLE = "_role"
 CANDIDATE, SEED, PAYMENT = range(3)
 NOWHERE = -1
 
+_ANCHOR_SOURCES = {"anchor_txn_id": "txn_id", "anchor_location": "location", "anchor_time": "timestamp"}
+
 
 def place_codes(locations: pa.Array) -> np.ndarray:
     """Number the distinct locations, with ``NOWHERE`` for null and empty ones."""
@@ -67,43 +69,52 @@ def _micros(batch: pa.RecordBatch) -> np.ndarray:
     return batch["timestamp"].cast(pa.int64()).to_numpy()
 
 
+def _distinct_payments(block: pa.RecordBatch, group: np.ndarray) -> np.ndarray:
+    """Mark the payments that are not a copy of the row before them."""
+    role = block[ROLE].to_numpy()
+    distinct = role == PAYMENT
+    distinct[1:] &= (np.diff(block["txn_id"].to_numpy()) != 0) | (np.diff(role) != 0) | (np.diff(group) != 0)
+    return distinct
+
+
+def _last_before(rows: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """For every row, return the last of ``rows`` that precedes it in its group, or -1."""
+    last = np.full(len(group) + 1, -1)
+    last[rows + 1] = rows
+    last = np.maximum.accumulate(last)[:-1]
+    return np.where(group[last] == group, last, -1)
+
+
 def judge(batches: Batches, groups: Sequence[str], gaps: Sequence[int], keep: Sequence[str]) -> Batches:
     """Yield the columns named in ``keep`` for each distinct payment.
 
     They may include ``location_hits``, with a bit for each setting under which the location rule
-    fires, and the first setting's ``anchor_txn_id``, ``anchor_location`` and ``anchor_time``.
+    fires, and for a single setting its ``anchor_txn_id``, ``anchor_location`` and ``anchor_time``.
     """
-    sources = {"anchor_txn_id": "txn_id", "anchor_location": "location", "anchor_time": "timestamp"}
     carried, carried_bits = [], []
     for batch in batches:
         block = pa.concat_batches([*carried, batch])
         eligible = np.concatenate([np.array(carried_bits, np.int64), batch[ELIGIBLE].to_numpy()])
         group, place, time = _group_numbers(block, groups), place_codes(block["location"]), _micros(block)
+        is_new = _distinct_payments(block, group)
+        is_new[: len(carried_bits)] = False
 
-        role = block[ROLE].to_numpy()
-        emit = role == PAYMENT
-        emit[1:] &= (np.diff(block["txn_id"].to_numpy()) != 0) | (np.diff(role) != 0) | (np.diff(group) != 0)
-        emit[: len(carried_bits)] = False
-
-        hits, anchors, current = np.zeros(len(block), np.int64), [], {len(block) - 1: 0}
+        # The next batch starts with the current anchors, and with the last row to recognise its copies.
+        hits, to_carry = np.zeros(len(block), np.int64), {len(block) - 1: 0}
         for setting, gap in enumerate(gaps):
             rows = np.flatnonzero(eligible >> setting & 1)
-            rows = rows[trusted(group[rows], place[rows], time[rows], gap)]
-            anchor = np.full(len(block) + 1, -1)
-            anchor[rows + 1] = rows
-            anchor = np.maximum.accumulate(anchor)[:-1]
-            held = (anchor >= 0) & (group[anchor] == group)
-            fired = held & (place[anchor] != NOWHERE) & (place[anchor] != place) & (time - time[anchor] <= gap)
-            hits |= fired.astype(np.int64) << setting
-            anchors = anchors or [pa.array(anchor, mask=~held)]
-            if len(rows):
-                current[rows[-1]] = current.get(rows[-1], 0) | 1 << setting
-
-        # The next batch starts with the current anchors, and with the last row to recognise its copies.
-        carried, carried_bits = [block.take(sorted(current))], [current[row] for row in sorted(current)]
-        added = {name: block[source].take(anchors[0]) for name, source in sources.items() if name in keep}
+            normal = rows[trusted(group[rows], place[rows], time[rows], gap)]
+            anchor = _last_before(normal, group)
+            elsewhere = (anchor >= 0) & (place[anchor] != NOWHERE) & (place[anchor] != place)
+            hits |= (elsewhere & (time - time[anchor] <= gap)).astype(np.int64) << setting
+            if len(normal):
+                to_carry[normal[-1]] = to_carry.get(normal[-1], 0) | 1 << setting
+        carried, carried_bits = [block.take(sorted(to_carry))], [to_carry[row] for row in sorted(to_carry)]
+
+        anchors = pa.array(anchor, mask=anchor < 0)
+        added = {name: block[source].take(anchors) for name, source in _ANCHOR_SOURCES.items() if name in keep}
         added["location_hits"] = pa.array(hits)
-        yield pa.record_batch({name: added[name] if name in added else block[name] for name in keep}).filter(emit)
+        yield pa.record_batch({name: added[name] if name in added else block[name] for name in keep}).filter(is_new)
 
 
 def _slices(batches: Batches, groups: Sequence[str]) -> Iterator[tuple[dict, pa.RecordBatch]]:
@@ -141,7 +152,8 @@ def _advance(rivals: dict[str, _Rival], rows: pa.RecordBatch, gap: int) -> None:
         origins = rivals.pop(place).origins if place in rivals else []
         if peak > soonest:
             for expired in [name for name, rival in rivals.items() if rival.deadline < peak]:
-                origins += rivals.pop(expired).origins
+                fewer, origins = sorted([origins, rivals.pop(expired).origins], key=len)
+                origins += fewer
             soonest = min((rival.deadline for rival in rivals.values()), default=math.inf)
         if origins:
             rivals[place] = _Rival(ended + gap if place else -math.inf, (rows, last), origins)
@@ -166,35 +178,33 @@ def slice_exits(batches: Batches, groups: Sequence[str], gaps: Sequence[int], sc
                         rivals[setting][place] = _Rival(since + gap, None, [place])
                 if len(rows):
                     _advance(rivals[setting], rows, gap)
-        exits = [
-            {**name, "setting": setting, "entry": origin, **_anchor_fields(*anchor)}
-            for setting, survivors in enumerate(rivals)
-            for _, anchor, origins in survivors.values()
-            for origin in origins
-            if anchor
-        ]
+        exits = [name | {"setting": setting} | way for setting, left in enumerate(rivals) for way in _ways_out(left)]
         yield pa.RecordBatch.from_pylist(exits, schema)
 
 
-def _anchor_fields(rows: pa.RecordBatch, at: int) -> dict:
-    return {
-        "txn_id": rows["txn_id"][at].as_py(),
-        "location": rows["location"][at].as_py(),
-        "micros": rows["timestamp"][at].value,
-    }
+def _ways_out(rivals: dict[str, _Rival]) -> Iterator[dict]:
+    """Pair the anchor that each rival has moved to with every place from which it is reached."""
+    for _, anchor, origins in rivals.values():
+        if anchor:
+            rows, at = anchor
+            txn_id, location, time = (rows[name][at] for name in ("txn_id", "location", "timestamp"))
+            fields = {"txn_id": txn_id.as_py(), "location": location.as_py(), "micros": time.value}
+            yield from (fields | {"entry": origin} for origin in origins)
 
 
 def slice_entries(batches: Batches, groups: Sequence[str], schema: pa.Schema) -> Batches:
     """Chain the exits of consecutive slices into the true anchor at the start of each slice."""
     *keys, slice_name, last_slice_name = groups
-    exits = (row for batch in batches for row in batch.to_pylist())
-    for _, options in groupby(exits, key=itemgetter(*keys, "setting")):
+    chain_of = itemgetter(*keys, "setting")
+    for _, pieces in groupby(_slices(batches, [*groups, "setting"]), key=lambda piece: chain_of(piece[0])):
         taken, place, passed = [], "", -1
-        for option in options:
-            if option[slice_name] > passed and option["entry"] == place:
-                taken.append(option)
-                place, passed = option["location"] or "", option[slice_name]
-        ends = [option[slice_name] for option in taken[1:]] + [option[last_slice_name] for option in taken[-1:]]
+        for name, exits in pieces:
+            row = exits["entry"].index(place).as_py()
+            if row >= 0 and name[slice_name] > passed:
+                taken += exits.slice(row, 1).to_pylist()
+                place, passed = taken[-1]["location"] or "", name[slice_name]
+        # An anchor stays in force up to the next slice that replaces it.
+        ends = [later[slice_name] for later in taken[1:]] + [last[last_slice_name] for last in taken[-1:]]
         entries = [
             {**anchor, slice_name: number}
             for anchor, end in zip(taken, ends)
