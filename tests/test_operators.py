@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same, at, by_key, frame, payment, records
 from txnlens import schemas
-from txnlens.operators import intervals, timeline
+from txnlens.operators import intervals, joins, timeline
 from txnlens.operators.components import connected_components
 from txnlens.operators.neighbours import Neighbourhoods
 from txnlens.operators.timeline import SLICE, Timeline
@@ -59,6 +59,18 @@ def test_a_flood_of_copies_is_noticed_and_removed(harsh):
     assert_same(cut.unsliced(cut.distinct(rows)), rows.distinct())
 
 
+def test_a_key_that_is_busy_only_through_copies_is_not_cut(spark):
+    rows = spark.range(900_000).select(F.lit(1).alias("key"), F.least("id", F.lit(300)).alias("id"))
+    flooded = Timeline.of(rows, ["key"], ["id"])
+    assert flooded.has_crowded_position and not flooded.is_cut
+    assert flooded.distinct(rows).count() == 301
+
+
+@pytest.mark.parametrize(("id_count", "kept"), [(3, 3), (joins.MAX_BROADCAST_IDS + 1, 10)])
+def test_only_few_ids_are_broadcast_to_narrow_a_table(spark, id_count, kept):
+    assert joins.narrow_to_ids(spark.range(10), spark.range(3), id_count).count() == kept
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, intervals.MAX_BROADCAST_CELLS])
 def test_interval_join_equals_comparing_every_pair(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(intervals, "MAX_BROADCAST_CELLS", broadcast_limit)

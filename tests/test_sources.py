@@ -16,6 +16,8 @@ from txnlens.sources.database import DatabaseLedger, embedded_database
 from txnlens.sources.files import SharedPath
 from txnlens.streaming.runner import UNTIL_CAUGHT_UP, finish, start_batches
 
+KAFKA_RECORD = "partition int, offset bigint, timestamp timestamp, value binary"
+
 
 def payments(spark, *ids: int, **fields):
     return frame(spark, [payment(txn_id, txn_id, **fields) for txn_id in ids], schemas.HISTORY)
@@ -87,9 +89,26 @@ def test_kafka_addresses(spark):
         topics.open_topic(spark, "kafka://a:9092")
 
 
+def test_a_kafka_stream_asks_for_the_earliest_offsets(spark):
+    # The connector is not needed for this: the reader only notes what it is asked for.
+    asked, reader = {}, Mock()
+    reader.format.return_value = reader
+    reader.options.side_effect = lambda **options: asked.update(options) or reader
+    reader.load.return_value = spark.createDataFrame([], KAFKA_RECORD)
+    topic = topics.KafkaTopic(Mock(readStream=reader), "a:9092", "paid", {"minPartitions": "64"})
+    assert topic.stream(batch_limit=500).schema == schemas.MESSAGE
+    assert asked == {
+        "kafka.bootstrap.servers": "a:9092",
+        "subscribe": "paid",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": 500,
+        "minPartitions": "64",
+    }
+
+
 def test_kafka_positions_become_unique_ids_that_rise_within_a_partition(spark):
     positions = [(partition, offset, at(), b"") for partition in (0, 1, 900) for offset in (0, 1, 2**40)]
-    source = spark.createDataFrame(positions, "partition int, offset bigint, timestamp timestamp, value binary")
+    source = spark.createDataFrame(positions, KAFKA_RECORD)
     messages = topics.from_kafka_records(source)
     ids = [row.txn_id for row in messages.collect()]
     assert messages.schema == schemas.MESSAGE

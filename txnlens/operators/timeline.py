@@ -12,6 +12,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -116,7 +117,7 @@ class Timeline:
         if row_count <= max(slice_rows, busy_rows):
             return cls(keys, order)
 
-        step = min(SAMPLES_PER_SLICE, slice_rows)
+        step, least_cuts = min(SAMPLES_PER_SLICE, slice_rows), math.ceil(busy_rows / slice_rows)
         cuts = (
             rows.select(*keys, F.struct(*order).alias("_position"))
             .sample(step / slice_rows, seed=0)
@@ -124,15 +125,16 @@ class Timeline:
             .where(F.col("_rank") % step == 0)
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_set("_position")).alias("_cuts"), F.count("*").alias("_drawn"))
-            .where(F.col("_drawn") * slice_rows >= busy_rows)
+            .where(F.col("_drawn") >= least_cuts)
             .select(*keys, "_cuts", F.size("_cuts").alias(LAST_SLICE), "_drawn")
             .toArrow()
         )
+        # Cuts that fall together reveal a flood of copies, which is removed rather than split.
+        is_crowded = cuts[LAST_SLICE].to_pylist() != cuts["_drawn"].to_pylist()
+        cuts = cuts.filter(pc.field(LAST_SLICE) >= least_cuts).drop_columns("_drawn")
         if cuts.num_rows == 0:
-            return cls(keys, order)
-        sizes = cuts[LAST_SLICE].to_pylist()
-        frozen = spark.createDataFrame(cuts.select([*keys, "_cuts", LAST_SLICE]))
-        return cls(keys, order, frozen, max(sizes), sizes != cuts["_drawn"].to_pylist())
+            return cls(keys, order, has_crowded_position=is_crowded)
+        return cls(keys, order, spark.createDataFrame(cuts), pc.max(cuts[LAST_SLICE]).as_py(), is_crowded)
 
     @property
     def is_cut(self) -> bool:

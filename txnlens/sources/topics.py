@@ -40,16 +40,18 @@ class KafkaTopic:
 
     def stream(self, batch_limit: int | None = None) -> DataFrame:
         """Read from the earliest offset, at most ``batch_limit`` messages per micro-batch."""
-        reader = self.spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
+        reader = self.spark.readStream.format("kafka").options(subscribe=self.name, startingOffsets="earliest")
         if batch_limit:
-            reader = reader.option("maxOffsetsPerTrigger", batch_limit)
-        reader = reader.options(subscribe=self.name, startingOffsets="earliest").options(**self.options)
-        return from_kafka_records(reader.load())
+            reader = reader.options(maxOffsetsPerTrigger=batch_limit)
+        return from_kafka_records(reader.options(**self._connection).load())
 
     def publish(self, payments: DataFrame) -> None:
         """Send payments, at least once."""
-        writer = to_kafka_records(payments).write.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        writer.option("topic", self.name).options(**self.options).save()
+        to_kafka_records(payments).write.format("kafka").options(topic=self.name, **self._connection).save()
+
+    @property
+    def _connection(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers} | self.options
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
