@@ -1,6 +1,7 @@
 import random
 from dataclasses import replace
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
