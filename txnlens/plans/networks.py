@@ -15,7 +15,6 @@ from txnlens.sources import tables
 from txnlens.workspace import materialize
 
 CHARGE = ["amount", "merchant_category", "location", "minute"]
-STEPS_PER_WRITE = 2
 
 
 def shared_charges(payments: DataFrame) -> DataFrame:
@@ -71,13 +70,12 @@ def propagate_risk(
     steps = math.ceil(math.acosh(1 / tolerance) / math.acosh(2))
     for step in range(1, steps + 1):
         boost = 1 if step == 1 else 4 * math.cosh((step - 1) * math.acosh(2)) / math.cosh(step * math.acosh(2))
-        users = _average_with_neighbours(users, graph, boost)
-        if step % STEPS_PER_WRITE == 0:
-            users = materialize(users, "risk")
+        users = materialize(_average_with_neighbours(users, graph, boost), "risk")
     return users.select(F.col("node").alias("user_id"), "neighbour_count", "own_risk", "risk")
 
 
 def _average_with_neighbours(users: DataFrame, graph: Neighbourhoods, boost: float) -> DataFrame:
+    """Take one step, which goes ``boost`` times as far from the risk before last as plain averaging would."""
     received = graph.contributions(users.select("node", F.col("risk").alias("value")))
     kept = [F.max(name).alias(name) for name in users.columns if name != "node"]
     together = users.unionByName(received, allowMissingColumns=True)

@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
-A ``start_*`` function takes a streaming DataFrame and returns the running query. A function of
-``(spark, data_dir)`` replays a stored table through that query and returns what it wrote.
+Whatever is named ``start`` or ``start_*`` takes a streaming DataFrame and returns the running query.
+A function of ``(spark, data_dir)`` replays a stored table through that query and returns what it wrote.
 """
