@@ -53,7 +53,8 @@ def as_message(paid: dict) -> dict:
     """The payment with the ``value`` that a sender would give it."""
     body = {name: paid[name] for name in ("user_id", "amount", "location")}
     body |= {"timestamp": paid["timestamp"].isoformat(), "merchant_category": [paid["merchant_category"]]}
-    return paid | {"value": json.dumps(body).encode()}
+    # JSON has no word for infinity, but a number can overflow to it.
+    return paid | {"value": json.dumps(body).replace("Infinity", "1e999").encode()}
 
 
 class Feed:
@@ -67,9 +68,10 @@ class Feed:
     def send(self, *batches: list[dict]) -> DataFrame:
         for rows in batches:
             self.sent += 1
-            path = self.folder / f"{self.sent}.parquet"
-            pq.write_table(arrow_table(rows, self.schema), path)
-            os.utime(path, (at(self.sent).timestamp(),) * 2)
+            draft = self.folder / "_draft"
+            pq.write_table(arrow_table(rows, self.schema), draft)
+            os.utime(draft, (at(self.sent).timestamp(),) * 2)
+            draft.rename(self.folder / f"{self.sent}.parquet")
         return self.stream
 
 
@@ -103,10 +105,18 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def spoil_files(folder: Path, pattern: str) -> None:
+    """Overwrite the matching data files with made-up garbage, so that a job fails if it opens one."""
+    paths = list(folder.glob(f"{pattern}/**/part-*"))
+    assert paths
+    for path in paths:
+        path.write_bytes(b"not Parquet")
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 

@@ -69,6 +69,16 @@ CASES = [
     *[(message() + tail, MALFORMED) for tail in (b"x", b"}", b"]", b",", b",{}", b',{"end":""}]', message())],
     *[(message()[:length], MALFORMED) for length in (1, 5, 13, 14, 40, -2, -1)],
     *[(message(location=raw), MALFORMED) for raw in ("'A'", '"\\q"', '"\t"', '"\\u12"', "A")],
+    *[(message(amount=raw), MALFORMED) for raw in ("Infinity", "-Infinity", "+Infinity", "+INF", "-INF", "-NaN")],
+    *[(message(location=raw), {"location": raw}) for raw in ("NaN", "0.12345678901234567890123", '[1e2,"#3",NaN]')],
+    (message(merchant_category='[NaN, 1.50, "#1"]'), {"merchant_category": "NaN,1.50,#1"}),
+    *[
+        (message(timestamp=f'"{time}"'), {})
+        for time in ("20260308T120000", "20260308T1200Z", "20260308T173000,0+0530", "2026-03-08T12:00:00,00")
+    ],
+    (message(timestamp='"2026-03-08T12:00:00,25"'), {"timestamp": NOON.replace(microsecond=250_000)}),
+    *[(message(timestamp=f'"{time}"'), NO_TIME) for time in ("20260308T12:00:00", "2026-03-08T120000", "20260308")],
+    (message(", 5: 1"), MALFORMED),
     (message(user_id="07"), MALFORMED),
     (message(merchant_category='["food" x]'), MALFORMED),
     (message(","), MALFORMED),
@@ -119,6 +129,7 @@ def test_lenient_decoding_forgives_two_slips_and_no_others(harsh):
 
 def test_field_usage_counts_a_repeated_name_by_its_last_value(spark):
     values = [b'{"a": 1, "\\u0061": "x", "": null, "amount": NaN, "n": {"deep": 1}}', b'{"amount": "1"}', b'{"a": 1']
+    values += [b'{"amount": Infinity}', b'{"a": [-INF]}']
     messages = frame(spark, [{"value": value} for value in values], schemas.MESSAGE)
     usage = ingest.field_usage(messages).drop("first_received_at", "last_received_at")
     assert [tuple(row.values()) for row in records(usage, "field_name", "json_type")] == [

@@ -3,8 +3,9 @@
 ``from_json`` alone is too forgiving for money. It ignores text after the object, reads a quoted
 ``"NaN"`` as a number, keeps the fields of a message that was cut off, and prefers an earlier value
 of a repeated field to a mistyped later one. So every JSON string is first marked with a leading
-character, and all fields are read as text. The mark then tells strings from other values, and the
-only thing that can fail the parse is bad syntax. A *token* is a field that was read this way.
+character, every number is quoted behind another, and all fields are read as text. The marks then
+tell the kinds of value apart, numbers keep their spelling, and the only thing that can fail the
+parse is bad syntax. A *token* is a field that was read this way.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,10 +17,14 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 from txnlens.schemas import record
 
 _MARK = "~"
-_STRING_BODY = r'((?:[^"\\]++|\\.)*+")'
+_NUMBER_MARK = "#"
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+"'
+# A bare NaN passes for a number, since senders write it. No spelling of infinity does.
+_NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN)(?=\s*+[,}\]])"
+_UP_TO_NUMBER = rf'\G(?:[^"\dN-]++|"{_STRING_BODY})*+'
 _END = "end"
 _CORRUPT = "corrupt"
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _CORRUPT}
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _CORRUPT}
 
 
 def _read(text: Column, shape: DataType, use: Callable[[Column], Column]) -> Column:
@@ -34,7 +39,8 @@ def _read(text: Column, shape: DataType, use: Callable[[Column], Column]) -> Col
         found, end = (F.get(parsed["items"], index) for index in range(2))
         return F.when(parsed[_CORRUPT].isNull() & end[_END].isNotNull() & found.isNotNull(), use(found))
 
-    marked = F.regexp_replace(text, '"' + _STRING_BODY, f'"{_MARK}$1')
+    marked = F.regexp_replace(text, f'"({_STRING_BODY})', f'"{_MARK}$1')
+    marked = F.regexp_replace(marked, f"({_UP_TO_NUMBER})({_NUMBER})", f'$1"{_NUMBER_MARK}$2"')
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(f',{{"{_END}":""}}]}}'))
     envelope = record(items=ArrayType(shape), **{_CORRUPT: StringType()})
     # Passing the result to a function binds it to a name, so that the parse is not repeated.
@@ -74,8 +80,8 @@ def json_type(token: Column) -> Column:
 
 
 def _json_text(token: Column) -> Column:
-    """Return the JSON text of a token that is not a string."""
-    return F.regexp_replace(token, f'"{_MARK}?' + _STRING_BODY, '"$1')
+    """Return the JSON text of a token that is neither a string nor a number."""
+    return F.regexp_replace(token, f'"{_NUMBER_MARK}([^"]*+)"|("){_MARK}({_STRING_BODY})', "$1$2$3")
 
 
 def as_string(token: Column) -> Column:
@@ -83,21 +89,26 @@ def as_string(token: Column) -> Column:
     return F.when(token.startswith(_MARK), F.substr(token, F.lit(2)))
 
 
+def as_numeral(token: Column) -> Column:
+    """Return an unquoted number as it was written; null for any other value."""
+    return F.when(token.startswith(_NUMBER_MARK), F.substr(token, F.lit(2)))
+
+
 def as_text(token: Column) -> Column:
     """Return the content of a JSON string, or any other value as JSON text."""
-    return F.coalesce(as_string(token), _json_text(token))
+    return F.coalesce(as_string(token), as_numeral(token), _json_text(token))
 
 
 def as_integer(token: Column) -> Column:
     """Return an unquoted integer that fits in 32 bits; null for any other value."""
-    return token.try_cast("int")
+    return as_numeral(token).try_cast("int")
 
 
 def as_number(token: Column) -> Column:
-    """Return an unquoted number; null for any other value. The parser puts a bare NaN in quotes."""
-    return F.btrim(token, F.lit('"')).try_cast("double")
+    """Return an unquoted number; null for any other value."""
+    return as_numeral(token).try_cast("double")
 
 
 def as_list(token: Column) -> Column:
     """Return the items of a JSON array as text; null for any other value."""
-    return F.when(token.startswith("["), F.from_json(_json_text(token), ArrayType(StringType())))
+    return F.when(token.startswith("["), F.transform(F.from_json(token, ArrayType(StringType())), as_text))

@@ -27,9 +27,12 @@ _USUAL_LAYOUT = (
     rf'"amount": ?{_WHOLE}(?:\.\d{{1,20}})?, ?"location": ?{_TEXT}\}}\z'
 )
 
-_ISO_MINUTE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d"
-_ISO_SECOND = _ISO_MINUTE + r":\d\d(?:\.\d+)?"
-_ISO_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_USUAL_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?\z"
+# Extended or basic format, but no blend of the two. Seconds, their fraction and the offset are optional.
+_ISO_TIME = (
+    r"^(?=\d{4}-\d\d-\d\dT\d\d:\d\d(?!\d)|\d{8}T\d{4}(?!:))"
+    r"(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](?<fraction>\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
+)
 
 
 def message_text(value: Column) -> Column:
@@ -50,7 +53,8 @@ def parse_payload(text: Column, lenient: bool = False) -> Column:
         if lenient:
             quoted = json_tokens.as_string(user_id)
             user = F.coalesce(user, F.when(quoted.rlike(r"^\d+\z"), quoted.try_cast("int")))
-            seconds = F.when(timestamp.rlike(r"^\d{10}\z"), timestamp.try_cast("bigint"))
+            digits = json_tokens.as_numeral(timestamp)
+            seconds = F.when(digits.rlike(r"^\d{10}\z"), digits.try_cast("bigint"))
             time = F.coalesce(time, F.translate(format_bound(F.timestamp_seconds(seconds)), " ", "T"))
         rest = json_tokens.as_list(merchant_category), json_tokens.as_number(amount), json_tokens.as_text(location)
         return F.struct(user, time, *rest).cast(WIRE_SCHEMA)
@@ -62,12 +66,9 @@ def parse_payload(text: Column, lenient: bool = False) -> Column:
 
 def parse_timestamp(text: Column) -> Column:
     """Read an ISO-8601 date and time, in UTC unless it has an offset; null for any other text."""
-    zoned = (
-        F.when(text.rlike(_ISO_SECOND + r"\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(_ISO_SECOND + _ISO_OFFSET + r"\z"), text)
-        .when(text.rlike(_ISO_MINUTE + r"\z"), F.concat(text, F.lit(":00Z")))
-        .when(text.rlike(_ISO_MINUTE + _ISO_OFFSET + r"\z"), F.regexp_replace(text, _ISO_MINUTE, "$0:00"))
-    )
+    extended = F.regexp_replace(text, _ISO_TIME, "$1-$2-$3T$4:$5:$6.${fraction}0$8")
+    completed = F.regexp_replace(F.replace(extended, F.lit(":."), F.lit(":00.")), r"\.\d+\z", "$0Z")
+    zoned = F.when(text.rlike(_USUAL_TIME), F.concat(text, F.lit("Z"))).when(text.rlike(_ISO_TIME), completed)
     return zoned.try_cast("timestamp")
 
 

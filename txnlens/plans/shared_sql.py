@@ -33,10 +33,11 @@ LABELS = """labelled AS (
     SELECT txn_id, arg_max(is_fraud, review_id) AS label FROM txn_reviews WHERE is_fraud IS NOT NULL GROUP BY txn_id
 )"""
 
-OBJECTS = f"""{MESSAGES},
+OBJECTS = rf"""{MESSAGES},
 texts AS (SELECT *, try(decode(value)) AS text FROM messages),
 objects AS MATERIALIZED (
-    SELECT txn_id, received_at, CASE WHEN json_valid(text) AND regexp_matches(text, '^\\s*[{{]') THEN text END AS doc
+    SELECT txn_id, received_at, CASE WHEN json_valid(text) AND regexp_matches(text, '^\s*[{{]')
+        AND regexp_replace(text, '"([^"\\]|\\.)*"', '', 'g') NOT ILIKE '%inf%' THEN text END AS doc
     FROM texts
 )"""
 
