@@ -1,72 +1,95 @@
 """Sums over the distinct neighbours of each node, where sharing a group makes nodes neighbours.
 
-Listing the pairs would be quadratic in the size of a group. Instead a node takes the total of each
-of its groups, from the largest down, less the members that it has already met in a larger one.
-Members of a group that lie in the same larger groups form a *cell* and are met or missed together.
-The largest group is one cell, the next at most two, and so on, so crowded groups cost the least.
+Listing the pairs would be quadratic in the size of a group. Instead, inclusion and exclusion give a
+node the totals of its groups, less those of the overlaps of two of them, plus those of three, and so
+on. A node in k groups needs at most 2^k - 1 such terms, however large the groups are.
+
+Nodes that lie in exactly the same groups are *twins* and share their terms. The few *hubs*, which
+lie in too many groups for that, stay out of the overlaps and list the sets of twins that they meet.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlens.operators.joins import join_totals
-from txnlens.operators.timeline import Timeline, count, total
 from txnlens.session import concurrently
 from txnlens.workspace import materialize
 
+MAX_PLAIN_GROUPS = 8
+
 
 @dataclass(frozen=True)
 class Neighbourhoods:
-    """Each node's neighbourhood, itself included, as a signed sum of pools: groups and cells."""
+    """Each node's neighbourhood, itself included, as a weighted sum of pools: overlaps and sets of twins.
+
+    Attributes:
+        nodes: Each ``node`` and its least ``twin``, which stands for all of them.
+        members: Each ``pool`` with every ``node`` in it.
+        terms: For each ``twin``, the ``weight`` with which a ``pool`` counts.
+    """
 
+    nodes: DataFrame
     members: DataFrame
     terms: DataFrame
 
     @classmethod
     def of(cls, memberships: DataFrame) -> "Neighbourhoods":
-        """Build from distinct rows of ``node``, a numeric ``group`` and that group's ``size``."""
-        placed = materialize(_in_cells(memberships), "cells")
-        overlaps = materialize(_overlapping_cells(placed), "overlaps")
-        whole = F.struct("group", F.lit(None).cast("bigint").alias("cell")).alias("pool")
-        part = F.struct("group", F.col("met").alias("cell")).alias("pool")
-        in_overlap = placed.withColumnRenamed("cell", "met").join(overlaps, ["group", "met"], "left_semi")
-        members = placed.select("node", whole).union(in_overlap.select("node", part))
-        deductions = placed.join(overlaps, ["group", "cell"]).select("node", part, F.lit(-1))
-        terms = placed.select("node", whole, F.lit(1).alias("sign")).union(deductions)
+        """Build from distinct rows of ``node`` and a numeric ``group``."""
+        memberships = materialize(memberships.select("node", "group"), "memberships")
+        nodes = materialize(_with_twins(memberships), "twins")
+        leaders = nodes.where(F.col("node") == F.col("twin"))
+        joined = join_totals(memberships, leaders, "node").select("twin", "group", "is_hub")
+        overlaps = materialize(_shared_overlaps(joined.where(~F.col("is_hub"))), "overlaps")
+
+        # The overlaps that hold nobody else were left out. Their signs add up to what is missing from 1.
+        signs = overlaps.select("twin", -F.col("weight")).union(leaders.select("twin", F.lit(1))).toDF("twin", "weight")
+        own = signs.groupBy("twin", _pool(twin="twin")).agg(F.sum("weight").alias("weight")).where("weight <> 0")
+        terms = overlaps.unionByName(own).unionByName(_hub_terms(joined))
+        members = join_totals(nodes, overlaps, "twin").select("node", "pool")
+        members = members.union(nodes.select("node", _pool(twin="twin")))
         spark = memberships.sparkSession
-        return cls(*concurrently(spark, lambda: materialize(members, "pools"), lambda: materialize(terms, "terms")))
+        stored = concurrently(spark, lambda: materialize(members, "pools"), lambda: materialize(terms, "terms"))
+        return cls(nodes.select("node", "twin"), *stored)
 
-    def contributions(self, values: DataFrame) -> DataFrame:
-        """Take ``node`` and ``value``; return such rows that add up to each neighbourhood's total."""
+    def totals(self, values: DataFrame) -> DataFrame:
+        """Take ``node`` and ``value``; return each ``twin`` with the ``total`` over its nodes' neighbourhood."""
         pooled = join_totals(self.members, values, "node").groupBy("pool").agg(F.sum("value").alias("value"))
-        return join_totals(self.terms, pooled, "pool").select("node", (F.col("sign") * F.col("value")).alias("value"))
-
-
-def _in_cells(memberships: DataFrame) -> DataFrame:
-    """Add ``cell``, named after its least node, and ``depth``, the number of the node's larger groups."""
-    ranked = memberships.select("node", "group", (-F.col("size")).alias("smallness"))
-    timeline = Timeline.of(ranked, ["node"], ["smallness", "group"])
-    # Two sums of 64-bit hashes stand for the set of larger groups, which may be too long to spell out.
-    digests = {f"digest_{salt}": total(F.xxhash64("group", F.lit(salt)).cast("decimal(27,0)")) for salt in range(2)}
-    described = materialize(timeline.unsliced(timeline.before(ranked, depth=count(), **digests)), "memberships")
-    cells = described.groupBy("group", *digests).agg(F.min("node").alias("cell"))
-    return join_totals(described, cells, ["group", *digests]).select("node", "group", "cell", "depth")
-
-
-def _overlapping_cells(placed: DataFrame) -> DataFrame:
-    """Return ``group``, ``cell`` and ``met`` for the cells of a group that also share a larger one."""
-    cells = placed.where((F.col("node") == F.col("cell")) & (F.col("depth") > 0)).select("group", "cell", "depth")
-    others = cells.toDF("group", "met", "met_depth")
-    # The cell with fewer larger groups looks each of them up for the other, which spares a hub.
-    pairs = cells.join(others, "group").where(F.struct("depth", "cell") < F.struct("met_depth", "met"))
-    rungs = placed.select("node", "group", "depth")
-    shared = (
-        pairs.join(rungs.toDF("cell", "larger", "rung"), "cell")
-        .where(F.col("rung") < F.col("depth"))
-        .join(rungs.toDF("met", "larger", "met_rung"), ["met", "larger"], "left_semi")
-        .select("group", "cell", "met")
-        .distinct()
-    )
-    return shared.union(shared.select("group", "met", "cell")).union(cells.select("group", "cell", "cell"))
+        weighted = join_totals(self.terms, pooled, "pool").groupBy("twin")
+        return weighted.agg(F.sum(F.col("weight") * F.col("value")).alias("total"))
+
+
+def _pool(groups: Column | None = None, twin: str | None = None) -> Column:
+    """The key of the overlap of some groups, or of a set of twins."""
+    overlap = (F.array() if groups is None else groups).cast("array<bigint>").alias("groups")
+    return F.struct(overlap, (F.col(twin) if twin else F.lit(None)).cast("bigint").alias("twin")).alias("pool")
+
+
+def _with_twins(memberships: DataFrame) -> DataFrame:
+    """Return each ``node``, its least ``twin`` and whether it ``is_hub``."""
+    # Two sums of 64-bit hashes stand for the set of groups, which may be too long to spell out.
+    digest = F.struct(*(F.sum(F.xxhash64(F.lit(salt), "group").cast("decimal(27,0)")) for salt in range(2)))
+    is_hub = F.count("*") > MAX_PLAIN_GROUPS
+    described = memberships.groupBy("node").agg(digest.alias("digest"), is_hub.alias("is_hub"))
+    twins = described.groupBy("digest").agg(F.min("node").alias("twin"))
+    return join_totals(described, twins, "digest").select("node", "twin", "is_hub")
+
+
+def _shared_overlaps(plain: DataFrame) -> DataFrame:
+    """Return each set of a twin's groups that another twin lies in too, as ``pool`` with its sign as ``weight``."""
+    listed = plain.groupBy("twin").agg(F.sort_array(F.collect_list("group")).alias("groups"))
+    choices = F.sequence(F.lit(1), F.call_function("shiftleft", F.lit(1), F.size("groups")) - 1)
+    chosen = F.filter("groups", lambda _, index: F.getbit("choice", index) == 1)
+    sign = (F.bit_count("choice") % 2 * 2 - 1).cast("bigint")
+    subsets = listed.withColumn("choice", F.explode(choices)).select("twin", _pool(chosen), sign.alias("weight"))
+    shared = subsets.groupBy("pool").count().where(F.col("count") > 1)
+    return join_totals(subsets, shared, "pool", "left_semi")
+
+
+def _hub_terms(joined: DataFrame) -> DataFrame:
+    """Give each hub the twins that it meets, and give those the hub."""
+    hubs = joined.where("is_hub").select(F.col("twin").alias("hub"), "group")
+    met = joined.join(hubs, "group").where(F.col("twin") != F.col("hub")).select("hub", "twin", "is_hub").distinct()
+    pairs = met.select("hub", "twin").union(met.where(~F.col("is_hub")).select("twin", "hub")).toDF("twin", "other")
+    return pairs.select("twin", _pool(twin="other"), F.lit(1).cast("bigint").alias("weight"))

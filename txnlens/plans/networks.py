@@ -9,6 +9,7 @@ from txnlens.functions.numbers import is_charge
 from txnlens.functions.rules import has_text, is_scorable
 from txnlens.functions.times import MINUTE, window_start
 from txnlens.operators.components import connected_components
+from txnlens.operators.joins import join_totals
 from txnlens.operators.ledger import current_payments, labels
 from txnlens.operators.neighbours import Neighbourhoods
 from txnlens.sources import tables
@@ -62,8 +63,8 @@ def propagate_risk(
         .groupBy(F.col("user_id").alias("node"))
         .agg(((F.count_if("label") + 1) / (F.count("*") + 2)).alias("own_risk"))
     )
-    ones = graph.members.select("node", F.lit(1).alias("value")).distinct()
-    degrees = graph.contributions(ones).groupBy("node").agg((F.sum("value") - 1).alias("neighbour_count"))
+    around = graph.totals(graph.nodes.select("node", F.lit(1).alias("value")))
+    degrees = join_totals(graph.nodes, around, "twin").withColumn("neighbour_count", F.col("total") - 1).drop("total")
     start = degrees.join(record, "node", "left").fillna(0.5, ["own_risk"])
     users = materialize(start.withColumns({"risk": F.col("own_risk"), "earlier_risk": F.col("own_risk")}), "risk")
 
@@ -76,13 +77,10 @@ def propagate_risk(
 
 def _average_with_neighbours(users: DataFrame, graph: Neighbourhoods, boost: float) -> DataFrame:
     """Take one step, which goes ``boost`` times as far from the risk before last as plain averaging would."""
-    received = graph.contributions(users.select("node", F.col("risk").alias("value")))
-    kept = [F.max(name).alias(name) for name in users.columns if name != "node"]
-    together = users.unionByName(received, allowMissingColumns=True)
-    gathered = together.groupBy("node").agg(*kept, F.sum("value").alias("sum"))
-    averaged = (F.col("own_risk") + (F.col("sum") - F.col("risk")) / F.col("neighbour_count")) / 2
+    gathered = join_totals(users, graph.totals(users.select("node", F.col("risk").alias("value"))), "twin")
+    averaged = (F.col("own_risk") + (F.col("total") - F.col("risk")) / F.col("neighbour_count")) / 2
     risk = F.col("earlier_risk") + (averaged - F.col("earlier_risk")) * boost
-    return gathered.withColumns({"risk": risk, "earlier_risk": F.col("risk")}).drop("sum")
+    return gathered.withColumns({"risk": risk, "earlier_risk": F.col("risk")}).drop("total")
 
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
