@@ -12,7 +12,7 @@ from txnlens import schemas, workspace
 from txnlens.operators.messages import accepted, decode
 from txnlens.session import concurrently
 from txnlens.sources import topics
-from txnlens.sources.commits import DELETED, AppendTable, UpsertTable
+from txnlens.sources.commits import DELETED, AppendTable, StateTable, UpsertTable
 from txnlens.sources.database import DatabaseLedger, embedded_database
 from txnlens.sources.files import SharedPath
 from txnlens.streaming.runner import UNTIL_CAUGHT_UP, finish, start_batches
@@ -67,7 +67,27 @@ def test_overlapping_writes_of_different_keys_are_all_kept(spark, tmp_path):
     assert sorted(by_key(table.read(), "txn_id", "amount")) == list(range(7))
 
 
-def test_a_replay_comes_in_order_over_several_micro_batches(spark, tmp_path):
+def test_a_state_table_retires_only_what_its_own_run_wrote(spark, tmp_path):
+    StateTable(spark, str(tmp_path), schemas.PAYMENT, ["txn_id"]).write(payments(spark, 0), "inherited")
+    table = StateTable(spark, str(tmp_path), schemas.PAYMENT, ["txn_id"], compact_after=2)
+    for batch in (1, 2, 3):
+        table.write(payments(spark, batch), f"batch-{batch}")
+    assert sorted(by_key(table.read(), "txn_id", "amount")) == [0, 1, 2, 3]
+    assert sorted(name.split("_")[1] for name in table.folder.names("commit=*")) == ["batch-3", "inherited", "snapshot"]
+
+
+def test_a_scope_deletes_only_the_scratch_folders_made_within_it(spark):
+    outer = workspace.scratch_folder(spark, "outer")
+    with workspace.scratch_scope():
+        inner = workspace.scratch_folder(spark, "inner")
+    assert [SharedPath(spark, path).exists() for path in (outer, inner)] == [True, False]
+
+
+@pytest.mark.parametrize("dates_can_be_set", [True, False])
+def test_a_replay_comes_in_order_over_several_micro_batches(spark, tmp_path, monkeypatch, dates_can_be_set):
+    if not dates_can_be_set:
+        monkeypatch.setattr(SharedPath, "set_modified", lambda *_: None)
+        monkeypatch.setattr(topics, "STORE_CLOCK_SECONDS", 0.05)
     rows, batches = spark.range(30_000).orderBy(F.hash("id")), []
     replay = topics.Replay(rows, ["id"])
     replay.deliver(rows.where("id < 20000"))
@@ -97,7 +117,7 @@ def test_a_kafka_stream_asks_for_the_earliest_offsets(spark):
     reader.options.side_effect = lambda **options: asked.update(options) or reader
     reader.load.return_value = spark.createDataFrame([], KAFKA_RECORD)
     topic = topics.KafkaTopic(Mock(readStream=reader), "a:9092", "paid", {"minPartitions": "64"})
-    assert topic.stream(batch_limit=500).schema == schemas.MESSAGE
+    assert topic.stream(batch_limit=500).schema == schemas.PARTITIONED_MESSAGE
     assert asked == {
         "kafka.bootstrap.servers": "a:9092",
         "subscribe": "paid",
@@ -112,7 +132,7 @@ def test_kafka_positions_become_unique_ids_that_rise_within_a_partition(spark):
     source = spark.createDataFrame(positions, KAFKA_RECORD)
     messages = topics.from_kafka_records(source)
     ids = [row.txn_id for row in messages.collect()]
-    assert messages.schema == schemas.MESSAGE
+    assert messages.schema == schemas.PARTITIONED_MESSAGE
     assert len(set(ids)) == 9 and all(ids[n] < ids[n + 1] < ids[n + 2] for n in (0, 3, 6))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -24,7 +25,8 @@ def record(**fields: DataType) -> StructType:
 
 
 MESSAGE = record(txn_id=LongType(), received_at=TimestampType(), value=BinaryType())
-KEYED_MESSAGE = extend(MESSAGE, key=BinaryType())
+PARTITIONED_MESSAGE = extend(MESSAGE, topic_partition=IntegerType())
+TOPIC_RECORD = extend(PARTITIONED_MESSAGE, key=BinaryType())
 QUARANTINED = extend(MESSAGE, reject_reason=StringType())
 
 PAYMENT = record(

@@ -1,7 +1,7 @@
 """Parquet tables that grow by whole folders, so that a failed or repeated write does no harm.
 
-Each write becomes one folder ``commit=<number>_<token>``. Nothing is overwritten or deleted, and a
-DataFrame that was read earlier keeps showing the table as it was then.
+Each write becomes one folder ``commit=<number>_<token>``. Nothing is overwritten, and a DataFrame
+that was read earlier keeps showing the table as it was then.
 """
 
 import uuid
@@ -14,7 +14,7 @@ from pyspark.sql.types import BooleanType, StringType, StructType
 
 from txnlens import schemas
 from txnlens.sources import tables
-from txnlens.sources.files import SharedPath, write_atomically
+from txnlens.sources.files import VISIBLE, LayoutError, SharedPath
 
 DELETED = "deleted"
 COMPACT_AFTER = 100
@@ -37,12 +37,20 @@ def _number(folder: str | None) -> int:
 
 
 class AppendTable:
-    """A table to which rows are only added. Any Parquet reader can read its folder."""
+    """A table to which rows are only added. Any Parquet reader can read its folder.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    A folder that holds anything else is refused, since readers would overlook those files once
+    there are commits beside them. Readers skip whole folders by filters on ``partition_by``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.schema = schema
         self.folder = SharedPath(spark, path)
+        self.partition_by = list(partition_by)
+        self._written: dict[str, str] = {}
+        if self.folder.is_file() or self.folder.count(VISIBLE) > self.folder.count(_pattern()):
+            raise LayoutError(f"{path} holds data that was not written as commits. Name a new folder.")
 
     def has(self, token: str) -> bool:
         """Whether a write with this token has succeeded."""
@@ -51,10 +59,16 @@ class AppendTable:
     def write(self, rows: DataFrame, token: str | None = None) -> None:
         """Add ``rows`` in one step. A repeated ``token`` marks a retry, which writes nothing."""
         if token is None or not self.has(token):
-            draft = (self.folder / _COMMIT).draft()
-            self._stored(rows).write.parquet(draft.path)
-            # Numbered only now, so that a slow write comes after those that finished meanwhile.
-            draft.publish_as(self.folder / _name(self._last_commit() + 1, token or uuid.uuid4().hex))
+            self._commit(rows, token or uuid.uuid4().hex)
+
+    def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
+        return not self._last_commit()
+
+    def retire(self, token: str) -> None:
+        """Delete the rows of a write, if this very object made it. Those of earlier runs stay."""
+        if token in self._written:
+            (self.folder / self._written.pop(token)).discard()
 
     def read(self) -> DataFrame:
         """Return the table as it is now."""
@@ -68,13 +82,21 @@ class AppendTable:
     def _stored(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.schema)
 
+    def _commit(self, rows: DataFrame, token: str, number: int | None = None) -> None:
+        draft = (self.folder / _COMMIT).draft()
+        self._stored(rows).write.parquet(draft.path, partitionBy=self.partition_by)
+        # Numbered only now, so that a slow write comes after those that finished meanwhile.
+        name = _name(number or self._last_commit() + 1, token)
+        draft.rename(self.folder / name)
+        self._written[token] = name
+
     def _last_commit(self, token: str = "*") -> int:
         return _number(self.folder.last_name(_pattern(token)))
 
     def _read_commits(self, stored: StructType, names: Sequence[str] = ()) -> DataFrame:
         """Read the named folders, by default all, with the name of each row's folder."""
         schema = schemas.extend(stored, **{_COMMIT: StringType()})
-        if not self._last_commit():
+        if self.is_new():
             return tables.empty(self.spark, schema)
         root = self.folder.path
         paths = [f"{root}/{name}" for name in names] or [root]
@@ -98,8 +120,9 @@ class UpsertTable(AppendTable):
         schema: StructType,
         keys: Sequence[str],
         compact_after: int | None = COMPACT_AFTER,
+        partition_by: Sequence[str] = (),
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, partition_by)
         self.keys = list(keys)
         self.compact_after = compact_after
         self._versions = schemas.extend(schema, **{DELETED: BooleanType()})
@@ -130,7 +153,7 @@ class UpsertTable(AppendTable):
         """Write the current rows as a snapshot. Readers skip all earlier folders from then on."""
         included = self._last_commit()
         if included > self._last_commit(_SNAPSHOT):
-            write_atomically(self._stored(self.read()), self.folder / _name(included, _SNAPSHOT))
+            self._commit(self.read(), _SNAPSHOT, included)
 
     def _since_snapshot(self) -> list[str]:
         """Return the folders of the last snapshot and of the writes that it does not include."""
@@ -140,3 +163,26 @@ class UpsertTable(AppendTable):
 
     def _stored(self, rows: DataFrame) -> DataFrame:
         return (rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))).to(self._versions)
+
+
+class StateTable(UpsertTable):
+    """A stream's own ``UpsertTable``, in which a micro-batch looks up its keys and writes what it changes.
+
+    Files are sorted by key, so that a filter on the key skips most of their pages. Nobody else reads
+    the table, so a snapshot retires the earlier folders that this run wrote.
+    """
+
+    def compact(self) -> None:
+        """Write a snapshot, and keep of this run's writes only the last, by which a retry is recognised."""
+        earlier = dict(self._written)
+        super().compact()
+        included = self._last_commit(_SNAPSHOT)
+        for name in earlier.values():
+            if _number(name) < included:
+                (self.folder / name).discard()
+        self._written = {token: name for token, name in self._written.items() if _number(name) >= included}
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        versions = super()._stored(rows)
+        gathered = versions.hint("rebalance", *self.partition_by) if self.partition_by else versions
+        return gathered.sortWithinPartitions(*self.partition_by, *self.keys)

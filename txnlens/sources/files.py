@@ -2,10 +2,17 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The names that Spark's readers do not skip.
+VISIBLE = "[^_.]*"
+
+
+class LayoutError(ValueError):
+    """A folder holds data in another layout, which writing to it would hide or spoil."""
+
 
 class SharedPath:
     """A path on the file system that its scheme, or else the cluster's default, selects."""
@@ -23,9 +30,20 @@ class SharedPath:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        """Whether there is a file here."""
+        return self._file_system.isFile(self._hadoop_path)
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._file_system.globStatus((self / pattern)._hadoop_path) or []
+
+    def count(self, pattern: str) -> int:
+        """Return how many names in this folder match a glob pattern."""
+        return len(self._matches(pattern))
+
     def names(self, pattern: str) -> Iterator[str]:
         """Yield the names in this folder that match a glob pattern, from the greatest down."""
-        matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
+        matches = self._matches(pattern)
         return (matches[index].getPath().getName() for index in reversed(range(len(matches))))
 
     def last_name(self, pattern: str) -> str | None:
@@ -37,23 +55,27 @@ class SharedPath:
         return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
 
     def set_modified(self, millis: int) -> None:
-        """Set the modification time. Object stores ignore that silently, so it is read back."""
+        """Set the modification time. Object stores ignore that silently."""
         self._file_system.setTimes(self._hadoop_path, millis, -1)
-        if self.modified() != millis:
-            raise OSError(f"The file system of {self.path} does not keep modification times.")
+
+    def make_folder(self) -> None:
+        """Create this folder and those above it, unless they exist."""
+        if not self._file_system.mkdirs(self._hadoop_path):
+            raise OSError(f"Could not create {self.path}.")
 
     def draft(self) -> "SharedPath":
         """Return an unused path beside this one, with a name that Spark's readers skip."""
         return SharedPath(self.spark, posixpath.join(posixpath.dirname(self.path), f"_draft-{uuid.uuid4().hex}"))
 
-    def publish_as(self, target: "SharedPath") -> None:
-        """Give a finished draft its real name, so that readers see all of it or nothing."""
+    def rename(self, target: "SharedPath") -> None:
+        """Move this folder to an unused path in one step, so that readers see all of it or nothing."""
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
-            raise OSError(f"Could not publish {self.path} as {target.path}.")
+            raise OSError(f"Could not rename {self.path} to {target.path}.")
 
     def discard(self) -> None:
         """Delete this folder. Only for one that the calling run wrote itself."""
         self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)
 
     def make_temporary(self) -> None:
         """Create this folder, which must be new, and have it deleted when the application ends."""
@@ -62,8 +84,8 @@ class SharedPath:
         self._file_system.deleteOnExit(self._hadoop_path)
 
 
-def write_atomically(rows: DataFrame, target: SharedPath, partition_by: str | None = None) -> None:
+def write_atomically(rows: DataFrame, target: SharedPath, partition_by: Sequence[str] = ()) -> None:
     """Write ``rows`` as a new Parquet folder that appears in one step."""
     draft = target.draft()
-    rows.write.parquet(draft.path, partitionBy=partition_by)
-    draft.publish_as(target)
+    rows.write.parquet(draft.path, partitionBy=list(partition_by))
+    draft.rename(target)

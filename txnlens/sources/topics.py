@@ -4,10 +4,12 @@ import math
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from itertools import batched
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
 from txnlens import schemas
@@ -24,9 +26,13 @@ LANDING_ORDER = ("landed_at", "txn_id")
 
 REPLAY_BATCHES_SETTING = "spark.txnlens.replayBatches"
 MIN_REPLAY_BATCHES = 3
-MAX_REPLAY_BATCHES = 16
 MIN_FILE_ROWS = 4_000
 USUAL_FILE_ROWS = 2_000_000
+# The coarsest clock by which an object store dates its files.
+STORE_CLOCK_SECONDS = 1
+
+_POSITION = "position"
+_FILE_TIME = "_metadata.file_modification_time"
 
 
 @dataclass(frozen=True)
@@ -45,6 +51,15 @@ class KafkaTopic:
             reader = reader.options(maxOffsetsPerTrigger=batch_limit)
         return from_kafka_records(reader.options(**self._connection).load())
 
+    def watched_stream(self, batch_limit: int | None = None) -> DataFrame:
+        """The same as ``stream``, since the connector reports its lag anyway."""
+        return self.stream(batch_limit)
+
+    def backlog(self, progress: StreamingQueryProgress) -> int | None:
+        """Return the lag of the partition that is furthest behind after a micro-batch."""
+        behind = progress.sources[0].metrics.get("maxOffsetsBehindLatest")
+        return None if behind is None else int(behind)
+
     def publish(self, payments: DataFrame) -> None:
         """Send payments, at least once."""
         to_kafka_records(payments).write.format("kafka").options(topic=self.name, **self._connection).save()
@@ -57,7 +72,7 @@ class KafkaTopic:
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Give each record a ``txn_id`` that is unique in the topic and rises within its partition."""
     txn_id = F.col("offset") * MAX_KAFKA_PARTITIONS + F.col("partition")
-    return records.select(txn_id.alias("txn_id"), F.col("timestamp").alias("received_at"), "value")
+    return records.select(txn_id, "timestamp", "value", "partition").toDF(*schemas.PARTITIONED_MESSAGE.names)
 
 
 def to_kafka_records(payments: DataFrame) -> DataFrame:
@@ -72,7 +87,7 @@ class FolderTopic:
     Spark's file source takes the oldest files first, so no micro-batch overtakes an earlier row.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType = schemas.KEYED_MESSAGE):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType = schemas.TOPIC_RECORD):
         self.spark = spark
         self.schema = schema
         self.folder = SharedPath(spark, path)
@@ -84,6 +99,22 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", batch_limit)
         return reader.parquet(self.folder.path)
 
+    def watched_stream(self, batch_limit: int | None = None) -> DataFrame:
+        """Like ``stream``, but each micro-batch's progress tells ``backlog`` how far it has read."""
+        dated = self.stream(batch_limit).withColumn(_POSITION, F.unix_millis(_FILE_TIME))
+        return dated.observe(_POSITION, F.max(_POSITION)).drop(_POSITION)
+
+    def backlog(self, progress: StreamingQueryProgress) -> int | None:
+        """Count the rows that are left after a micro-batch of ``watched_stream``; only their files are opened."""
+        (read_up_to,) = progress.observedMetrics.get(_POSITION, [None])
+        if read_up_to is None:
+            return None
+        return self.read().where(F.col(_FILE_TIME) > F.timestamp_millis(F.lit(read_up_to))).count()
+
+    def partitions(self) -> list[int]:
+        """Return the numbers of the partitions that hold messages."""
+        return sorted(number for (number,) in self.read().select(F.zeroifnull("topic_partition")).distinct().collect())
+
     def read(self) -> DataFrame:
         """Return everything in the topic as a table."""
         return self.spark.read.schema(self.schema).parquet(self.folder.path, recursiveFileLookup=True)
@@ -93,24 +124,56 @@ class FolderTopic:
         self.append(payments, ["txn_id"], parallelism(self.spark), encode)
 
     def append(
-        self, rows: DataFrame, order: Sequence[str], files: int, convert: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        rows: DataFrame,
+        order: Sequence[str],
+        files: int,
+        convert: Callable[[DataFrame], DataFrame] | None = None,
+        batch_files: int = 1,
     ) -> None:
-        """Add ``rows`` behind what is there. ``convert`` is a projection to apply after the shuffle."""
-        previous = self.folder.last_name("segment-*")
-        segment = self.folder / f"segment-{int(previous.removeprefix('segment-')) + 1 if previous else 0:010d}"
+        """Add ``rows`` behind what is there. ``convert`` is a projection to apply after the shuffle.
+
+        All files are written at once and then dated. Where dates cannot be set, as on an object store,
+        they are copied into place in turn, ``batch_files`` at a time; a reader must then take that
+        many, or a multiple, in each micro-batch.
+        """
         # The input partition breaks ties, so that many copies of one row can spread over several files.
         ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(files, *order, "_origin")
         ordered = ranged.drop("_origin").sortWithinPartitions(*order)
-        draft = segment.draft()
+        draft = self._next_segment().draft()
         (convert(ordered) if convert else ordered).write.parquet(draft.path)
+        written = [draft / name for name in sorted(draft.names("part-*"), key=lambda name: int(name.split("-")[1]))]
+        if self._date_in_order(written):
+            draft.rename(self._next_segment())
+        else:
+            for wave in batched(written, batch_files):
+                self._copy_as_segment(wave, batch_files)
+            draft.discard()
+
+    def _next_segment(self) -> SharedPath:
+        previous = self.folder.last_name("segment-*")
+        return self.folder / f"segment-{int(previous.removeprefix('segment-')) + 1 if previous else 0:010d}"
 
-        second = math.ceil(time.time())
-        if previous:
+    def _date_in_order(self, files: Sequence[SharedPath]) -> bool:
+        """Date ``files`` behind the topic's last one, and return whether the file system took note."""
+        second = math.ceil(time.time()) + 1
+        if previous := self.folder.last_name("segment-*"):
             earlier = self.folder / previous
             second = max(second, (earlier / earlier.last_name("part-*")).modified() // 1000 + 1)
-        for offset, name in enumerate(sorted(draft.names("part-*"), key=lambda name: int(name.split("-")[1]))):
-            (draft / name).set_modified((second + offset) * 1000)
-        draft.publish_as(segment)
+        for offset, file in enumerate(files):
+            file.set_modified((second + offset) * 1000)
+            if not offset and file.modified() != second * 1000:
+                return False
+        return True
+
+    def _copy_as_segment(self, files: Sequence[SharedPath], count: int) -> None:
+        """Add the rows of ``files`` as exactly ``count`` files, which are all newer than any before."""
+        time.sleep(STORE_CLOCK_SECONDS)
+        rows, draft = self.spark.read.parquet(*(file.path for file in files)), self._next_segment().draft()
+        rows.repartition(count).write.parquet(draft.path)
+        for _ in range(count - draft.count("part-*")):
+            rows.limit(0).write.parquet(draft.path, mode="append")
+        draft.rename(self._next_segment())
 
 
 def open_topic(spark: SparkSession, address: str) -> KafkaTopic | FolderTopic:
@@ -126,28 +189,26 @@ def open_topic(spark: SparkSession, address: str) -> KafkaTopic | FolderTopic:
 class Replay:
     """A stored table offered as a stream of several micro-batches in a given order.
 
-    A larger table takes more micro-batches, but only up to ``MAX_REPLAY_BATCHES``, so that a job which
-    reads its state in each of them stays linear. ``max_batch_rows`` bounds their size instead of
-    their number. ``spark.txnlens.replayBatches`` sets the fewest.
+    A micro-batch has at most a file of ``USUAL_FILE_ROWS`` for every task, so its size follows the
+    cluster and not the table. ``spark.txnlens.replayBatches`` sets the fewest micro-batches.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], max_batch_rows: int | None = None):
+    def __init__(self, rows: DataFrame, order: Sequence[str]):
         spark = rows.sparkSession
         row_count, tasks = rows.count(), parallelism(spark)
-        batch_rows = max_batch_rows or max(tasks * USUAL_FILE_ROWS, row_count / MAX_REPLAY_BATCHES)
         fewest = int(spark.conf.get(REPLAY_BATCHES_SETTING, str(MIN_REPLAY_BATCHES)))
         self.order = order
         self.topic = FolderTopic(spark, scratch_folder(spark, "replay"), rows.schema)
-        self.batches = max(fewest, math.ceil(row_count / batch_rows))
-        files = min(row_count // MIN_FILE_ROWS, tasks * min(self.batches, MAX_REPLAY_BATCHES))
-        self.batch_files = max(1, files // self.batches)
+        self.batches = max(fewest, math.ceil(row_count / (tasks * USUAL_FILE_ROWS)))
+        self.batch_files = max(1, min(tasks, row_count // (MIN_FILE_ROWS * self.batches)))
 
     def deliver(self, rows: DataFrame, share: float = 1.0) -> DataFrame:
         """Let the next rows arrive, about ``share`` of the table, and return the stream."""
-        self.topic.append(rows, self.order, max(1, round(self.batches * share)) * self.batch_files)
+        files = max(1, round(self.batches * share)) * self.batch_files
+        self.topic.append(rows, self.order, files, batch_files=self.batch_files)
         return self.topic.stream(self.batch_files)
 
 
-def replay(rows: DataFrame, order: Sequence[str], max_batch_rows: int | None = None) -> DataFrame:
+def replay(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Return all of ``rows`` as a stream; see ``Replay``."""
-    return Replay(rows, order, max_batch_rows).deliver(rows)
+    return Replay(rows, order).deliver(rows)

@@ -4,12 +4,16 @@ import logging
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlens.sources.files import SharedPath
 
 logger = logging.getLogger(__name__)
+_scoped_folders: ContextVar[list[SharedPath]] = ContextVar("scoped_folders")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,12 +38,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Create a folder for intermediate results, which lasts as long as the application."""
+    """Create a folder for intermediate results, which lasts as long as the application or a ``scratch_scope``."""
     folder = SharedPath(spark, _unused_path(spark, f"scratch-{purpose}"))
     folder.make_temporary()
+    _scoped_folders.get([]).append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, delete the scratch folders that this thread made meanwhile. A stream would pile them up."""
+    entered = _scoped_folders.set([])
+    try:
+        yield
+    finally:
+        made = _scoped_folders.get()
+        _scoped_folders.reset(entered)
+        for folder in made:
+            folder.discard()
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to shared storage and read them back.
 
