@@ -4,23 +4,38 @@ import time
 from dataclasses import replace
 from datetime import timedelta
 from itertools import batched
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.support import Feed, as_message, assert_same, at, by_key, fail_after_write, frame, payment, records, run_sql
+from tests.support import (
+    Feed,
+    as_message,
+    assert_same,
+    at,
+    by_key,
+    fail_after_write,
+    frame,
+    payment,
+    physical_plan,
+    records,
+    run_sql,
+)
 from txnlens import schemas
 from txnlens.functions.rules import Rules
 from txnlens.operators.scoring import ARRIVAL_ORDER
 from txnlens.sources.commits import AppendTable
 from txnlens.sources.database import embedded_database
 from txnlens.streaming import recovery
+from txnlens.streaming.anchors import USER_STATE, LastingAnchors
 from txnlens.streaming.event_time import EventTimeScorer
-from txnlens.streaming.keyed_scorer import score_stream
+from txnlens.streaming.keyed_scorer import busy_users, score_stream
 from txnlens.streaming.runner import UNTIL_CAUGHT_UP, CarriedRows, drain_to_parquet, finish, start_batches
-from txnlens.streaming.scorer import IDLE_LIMIT, USER_STATE, bounded_scorer
+from txnlens.streaming.scorer import IDLE_LIMIT, bounded_scorer
 from txnlens.streaming.scorer_sql import SCORE_STREAM_TO_LEDGER
+from txnlens.streaming.unkeyed_scorer import UnkeyedScorer
 
 
 def sent(txn_id: int, seconds: float = 0, **fields) -> dict:
@@ -69,7 +84,7 @@ def test_a_small_micro_batch_makes_one_file_and_leaves_the_session_alone(spark,
 def test_a_supervised_scorer_restarts_after_a_crash_and_lands_each_message_once(topic, scorer, monkeypatch, crashing):
     stream = topic.send([sent(1), garbled(2)], [sent(3, 500), garbled(4)], [sent(5, 1000, location="B")])
     fail_after_write(monkeypatch, getattr(scorer, crashing), 2)
-    log = list(recovery.supervise(lambda: scorer.start(stream, UNTIL_CAUGHT_UP), topic_rows=5))
+    log = list(recovery.supervise(lambda: scorer.start(stream, UNTIL_CAUGHT_UP), backlog=recovery.countdown(5)))
     progress = [(entry.attempt, entry.batch_number, entry.backlog_rows) for entry in log]
     assert progress == [(1, 0, 3), (2, 1, 1), (2, 2, 0)]
     assert initials(scorer.ledger.read()) == "NNF"
@@ -95,11 +110,70 @@ def test_supervision_notices_a_stall(topic, tmp_path):
         list(recovery.supervise(lambda: query, restarts=0, stall_after=timedelta(seconds=1.5)))
 
 
+def test_supervision_notices_a_source_that_hangs_after_an_idle_trigger():
+    query = Mock(recentProgress=[], status={"isDataAvailable": False, "isTriggerActive": True})
+    query.awaitTermination.return_value = False
+    with pytest.raises(recovery.StalledError):
+        list(recovery.supervise(lambda: query, restarts=0, stall_after=timedelta(seconds=0.05)))
+
+
+@pytest.mark.parametrize("sizes", [(3,), (1, 2), (2, 1), (1, 1, 1)])
+def test_another_users_clock_makes_no_anchor_expire(topic, scorer, sizes):
+    rows = iter([sent(1), sent(2, 900, user_id=2), sent(3, 60, location="B")])
+    replace(scorer, idle_limit=IDLE_LIMIT).catch_up(topic.send(*([next(rows) for _ in range(n)] for n in sizes)))
+    assert initials(scorer.ledger.read()) == "NNF"
+
+
+def test_idle_state_goes_once_no_message_can_lag_any_longer(spark, topic, scorer):
+    expiring = replace(scorer, idle_limit=IDLE_LIMIT, max_lag=timedelta(milliseconds=1))
+    state = CarriedRows(spark, scorer.checkpoint, "anchors", USER_STATE)
+    for rows, users in (([sent(1), sent(2, 900, user_id=2)], {1, 2}), ([sent(3, 901, user_id=3)], {2, 3})):
+        expiring.catch_up(topic.send(rows))
+        assert set(by_key(state.latest(), "user_id", "last_seen")) == users
+
+
+def test_a_micro_batch_writes_only_the_anchors_that_it_moves(spark, topic, scorer):
+    known = spark.range(50_000).selectExpr("id", "-id", "'B'", f"timestamp'{at()}'").toDF(*schemas.ANCHOR.names)
+    replace(scorer, anchors=known).catch_up(topic.send([sent(1, 60, user_id=5), sent(2, 700, user_id=40_000)]))
+    assert initials(scorer.ledger.read()) == "FN"
+    anchors = LastingAnchors(spark, scorer.checkpoint)
+    assert sorted(by_key(anchors.table.rows_by_token(), "token", "row_count").values()) == [1, 50_000]
+    scored = anchors.score(frame(spark, [payment(3, user_id=7)], schemas.HISTORY), Rules(), ARRIVAL_ORDER)
+    assert "GreaterThanOrEqual(user_id,7), LessThanOrEqual(user_id,7)" in physical_plan(scored)
+
+
+def test_an_unkeyed_topic_is_judged_once_the_slowest_partition_has_passed(spark, tmp_path, scorer):
+    def on(partition: int, message: dict) -> dict:
+        return message | {"topic_partition": partition}
+
+    topic = Feed(spark, tmp_path / "unkeyed", schemas.PARTITIONED_MESSAGE)
+    merging = UnkeyedScorer(scorer.ledger, scorer.quarantine, scorer.checkpoint, partitions=[0, 1])
+    ahead = [on(0, sent(2, 60, location="B")), on(0, sent(4, 9000, location="B"))]
+    finish(merging.start(topic.send(ahead, [on(1, sent(1))]), UNTIL_CAUGHT_UP))
+    assert scorer.ledger.read().isEmpty()
+
+    finish(merging.start(topic.send([on(1, garbled(3, 700))]), UNTIL_CAUGHT_UP))
+    assert initials(scorer.ledger.read()) == "NF" and scorer.quarantine.read().count() == 1
+    assert merging.state(spark).users.latest().isEmpty()
+
+    merging.release(spark)
+    assert initials(scorer.ledger.read()) == "NFN"
+    with pytest.raises(RuntimeError, match="released"):
+        merging.start(topic.stream)
+
+
+def test_only_users_who_would_fill_a_task_bypass_the_state_store(spark, harsh):
+    rows = [sent(n, user_id=7 if n % 3 == 0 else n) for n in range(90)]
+    assert busy_users(frame(harsh, rows, schemas.MESSAGE)) == [7]
+    assert busy_users(frame(spark, rows, schemas.MESSAGE)) == []
+
+
 def test_idle_users_lose_their_anchor_and_their_state(spark, topic, scorer):
     first = [sent(1, user_id=1), sent(2, user_id=2), sent(3, user_id=3), sent(4, user_id=4)]
     kept_awake = [sent(6, 400, user_id=2, amount=6000.0), sent(7, 600, user_id=3, location="B")]
     delayed = [sent(txn_id, 60, user_id=txn_id - 7, location="B", received_at=at(600.000001)) for txn_id in (8, 9)]
-    replace(scorer, idle_limit=IDLE_LIMIT).catch_up(topic.send(first, [garbled(5, 1)], kept_awake, delayed))
+    expiring = replace(scorer, idle_limit=IDLE_LIMIT, max_lag=timedelta(0))
+    expiring.catch_up(topic.send(first, [garbled(5, 1)], kept_awake, delayed))
     assert initials(scorer.ledger.read()) == "NNNN" + "FF" + "NF"
     state = CarriedRows(spark, scorer.checkpoint, "anchors", USER_STATE)
     assert by_key(state.latest(), "user_id", "anchor_txn_id") == {1: 8, 2: 2, 3: 3}

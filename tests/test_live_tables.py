@@ -2,11 +2,12 @@
 
 import random
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import Feed, at, by_key, fail_after_write, payment, records, run_sql
+from tests.support import Feed, as_message, at, by_key, fail_after_write, payment, records, run_sql, spoil_files
 from txnlens import schemas
 from txnlens.plans.shared_sql import DECODED
 from txnlens.sources.commits import AppendTable
@@ -51,13 +52,44 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path, through_a_crash):
     stream = Feed(spark, tmp_path / "ledger", schemas.LEDGER).send(apart, bridge, [payment(5, -600)])
     table = user_sessions.USER_SESSIONS.open(spark, str(tmp_path))
     sessions = records(through_a_crash(user_sessions.start_sessions, stream, table), "start_time")
-    assert [sorted(row.pop("locations")) for row in sessions] == [["A", "B"], ["A"]]
     assert [tuple(row.values()) for row in sessions] == [
-        (1, at(-600), at(1200), 5, 2),
-        (1, at(1800.000001), at(1800.000001), 1, 0),
+        (1, at(-600), at(1200), 5, 2, 2),
+        (1, at(1800.000001), at(1800.000001), 1, 0, 1),
     ]
 
 
+def test_a_small_batch_opens_only_the_sessions_of_its_own_days(spark, tmp_path):
+    feed, folder = Feed(spark, tmp_path / "ledger", schemas.LEDGER), str(tmp_path / "sessions")
+    noons = [payment(days, timestamp=at(days=days, hours=12)) for days in (-2000, 0, 1)]
+    user_sessions.USER_SESSIONS.catch_up(feed.send(noons), folder)
+    spoil_files(tmp_path, f"sessions/checkpoint/stays/*/first_day={at().timestamp() / 86400:.0f}")
+    sessions = user_sessions.USER_SESSIONS.catch_up(feed.send([row | {"location": "B"} for row in noons[::2]]), folder)
+    assert [row["location_count"] for row in records(sessions, "start_time")] == [2, 1, 2]
+
+
+def test_a_lagging_message_is_counted(spark, tmp_path):
+    batches = [[as_message(payment(txn_id, seconds))] for txn_id, seconds in enumerate([7200, 7201, 0])]
+    counts = monitors.INGEST_COUNTS.catch_up(Feed(spark, tmp_path / "topic").send(*batches), str(tmp_path))
+    assert by_key(counts, "minute_start", "message_count") == {at(): 1, at(7200): 2}
+
+
+def test_a_review_opens_only_the_payments_in_its_range_of_ids_and_old_ones_go(spark, tmp_path):
+    paid, decided = Feed(spark, tmp_path / "paid", schemas.HISTORY), Feed(spark, tmp_path / "reviews", schemas.REVIEW)
+    joined = AppendTable(spark, str(tmp_path / "joined"), reviews.JOINED_REVIEW)
+    join = reviews.ReviewJoin(joined, str(tmp_path / "state"), review_lag=timedelta(0))
+    paid.send(*([payment(first + n, first * 86400) for n in range(2)] for first in (0, 40, 50)))
+    query = join.start(paid.stream, decided.stream, timedelta(seconds=0.1))
+    try:
+        query.processAllAvailable()
+        spoil_files(tmp_path, "state/payments/*/lowest_id=50")
+        decided.send([{"review_id": 1, "txn_id": 41, "reviewed_at": at(days=51)}])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert by_key(joined.read(), "review_id", "hours_to_review") == {1: 11 * 24}
+    assert {path.name for path in tmp_path.glob("state/payments/*/lowest_id=*")} == {"lowest_id=40", "lowest_id=50"}
+
+
 def test_a_dropped_copy_extends_the_time_and_old_messages_are_forgotten(spark, tmp_path, through_a_crash):
     arrivals = [(0, b"a"), (0, b"b"), (0, None), (600, b"a"), (600, None), (1200, b"a"), (1800.000001, b"a")]
     rows = [{"txn_id": n, "received_at": at(seconds), "value": value} for n, (seconds, value) in enumerate(arrivals)]

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, at, by_key, frame, payment, records
+from tests.support import assert_same, at, by_key, frame, payment, physical_plan, records
 from txnlens import schemas
 from txnlens.operators import intervals, joins, timeline
 from txnlens.operators.components import connected_components
@@ -66,9 +66,15 @@ def test_a_key_that_is_busy_only_through_copies_is_not_cut(spark):
     assert flooded.distinct(rows).count() == 301
 
 
-@pytest.mark.parametrize(("id_count", "kept"), [(3, 3), (joins.MAX_BROADCAST_IDS + 1, 10)])
-def test_only_few_ids_are_broadcast_to_narrow_a_table(spark, id_count, kept):
-    assert joins.narrow_to_ids(spark.range(10), spark.range(3), id_count).count() == kept
+@pytest.mark.parametrize("limit", [2, 1000])
+def test_a_lookup_lists_and_broadcasts_only_few_ids(harsh, monkeypatch, limit):
+    for name, value in {"MAX_BROADCAST_IDS": limit, "MAX_LISTED_IDS": limit, "MAX_PUSHED_RANGES": 3}.items():
+        monkeypatch.setattr(joins, name, value)
+    lookup = joins.Lookup.of(harsh.createDataFrame([(n,) for n in (1, 3, 3, 40, None, 90, 92)], "id long"), "id")
+    assert lookup.ranges == ([(1, 92)] if limit == 2 else [(1, 3), (40, 40), (90, 92)])
+    found = lookup.narrow(harsh.range(100))
+    assert ("Broadcast" in physical_plan(found)) == (limit > 2)
+    assert sorted(row.id for row in found.collect()) == [1, 3, 40, 90, 92]
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, intervals.MAX_BROADCAST_CELLS])
@@ -103,12 +109,21 @@ def test_neighbour_sums_count_each_neighbour_once_without_listing_pairs(harsh):
     groups = [set(range(600)), set(range(200, 700)), set(range(0, 700, 2))]
     groups += [set(rng.sample(range(680, 720), rng.randint(2, 6))) for _ in range(60)]
     groups += [{0, rng.randrange(1, 800)} for _ in range(300)]
-    rows = [(node, number, len(group)) for number, group in enumerate(groups) for node in group]
-    graph = Neighbourhoods.of(harsh.createDataFrame(rows, "node bigint, group bigint, size bigint"))
+    groups += [{900, 901, 902, 903}] * 40
+    rows = [(node, number) for number, group in enumerate(groups) for node in group]
+    graph = Neighbourhoods.of(harsh.createDataFrame(rows, "node bigint, group bigint"))
 
     weight = {node: rng.randrange(1000) for node in Counter(node for node, _, _ in rows)}
-    parts = graph.contributions(harsh.createDataFrame(weight.items(), "node bigint, value bigint"))
+    totals = graph.totals(harsh.createDataFrame(weight.items(), "node bigint, value bigint"))
     around = {node: set().union(*(group for group in groups if node in group)) for node in weight}
-    sums = by_key(parts.groupBy("node").agg(F.sum("value").alias("sum")), "node", "sum")
+    sums = by_key(graph.nodes.join(totals, "twin"), "node", "total")
     assert sums == {node: sum(weight[other] for other in others) for node, others in around.items()}
     assert graph.terms.count() < 4 * len(rows)
+
+
+@pytest.mark.parametrize("nodes", [800, 3200])
+def test_large_overlapping_groups_cost_a_bounded_number_of_terms_per_node(spark, nodes):
+    rng = random.Random(0)
+    rows = [(node, group) for node in range(nodes) for group in rng.sample(range(40), 5)]
+    graph = Neighbourhoods.of(spark.createDataFrame(rows, "node bigint, group bigint"))
+    assert max(by_key(graph.terms.groupBy("twin").count(), "twin", "count").values()) <= 2**5 - 1

@@ -27,6 +27,11 @@ def test_ordered_work_per_user_takes_one_shuffle(spark, sample_dir, name):
     assert len(re.findall(r"\(\d+\) Exchange", physical_plan(catalog.jobs()[name](spark, sample_dir)))) == 1
 
 
+def test_cutting_busy_users_does_not_scan_the_source_again(harsh, awkward_dir):
+    plan = physical_plan(catalog.jobs()["score_batch_arrival_order"](harsh, awkward_dir))
+    assert "busy-users" in plan and plan.count("txn_history.parquet") == 1
+
+
 @pytest.mark.parametrize("job", [investigation.top_fraud_users, investigation.review_sample])
 def test_a_ranking_is_cut_short_before_the_shuffle(spark, sample_dir, job):
     assert re.search(r"row_number\(\), \d+, Partial", physical_plan(job(spark, sample_dir)))

@@ -1,10 +1,18 @@
 """Joins whose plan has to hold up under crowded keys and very unequal sides."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from txnlens.session import parallelism
 
 MAX_BROADCAST_IDS = 4_000_000
+MAX_LISTED_IDS = 1_000
+MAX_PUSHED_RANGES = 32
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
@@ -17,9 +25,32 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: str | list[str], how:
     return rows.join(totals.repartition(parallelism(rows.sparkSession)), keys, how)
 
 
-def narrow_to_ids(stored: DataFrame, ids: DataFrame, id_count: int) -> DataFrame:
-    """Ahead of a join, drop the stored rows that match none of ``id_count`` numeric ids, if those are few.
-
-    That spares a small micro-batch the shuffle of a large table. Many ids leave ``stored`` as it is.
-    """
-    return stored.join(ids.hint("broadcast"), ids.columns, "left_semi") if id_count <= MAX_BROADCAST_IDS else stored
+@dataclass(frozen=True)
+class Lookup:
+    """The whole numbers that a micro-batch looks up in a large table, with a few ranges that cover them."""
+
+    ids: DataFrame
+    count: int
+    ranges: list[tuple[int, int]]
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> "Lookup":
+        """Describe the values of ``column``. If they are few, the ranges leave out their widest gaps."""
+        ids = rows.select(column).dropna()
+        count, lowest, highest = ids.agg(F.count("*"), F.min(column), F.max(column)).first()
+        if lowest == highest or count > MAX_LISTED_IDS:
+            return cls(ids, count, [(lowest, highest)] if count else [])
+        gaps = sorted(pairwise(sorted({value for (value,) in ids.collect()})), key=lambda gap: gap[0] - gap[1])
+        ends = sorted([lowest, highest, *(end for gap in gaps[: MAX_PUSHED_RANGES - 1] for end in gap)])
+        return cls(ids, count, list(zip(ends[::2], ends[1::2], strict=True)))
+
+    def overlaps(self, low: str, high: str) -> Column:
+        """A filter that reaches the scan, and holds wherever an id lies from column ``low`` to ``high``."""
+        touching = [(F.col(high) >= first) & (F.col(low) <= last) for first, last in self.ranges]
+        return reduce(or_, touching, F.lit(False))
+
+    def narrow(self, stored: DataFrame) -> DataFrame:
+        """Keep the stored rows with one of the ids. Unless these are very many, that takes no shuffle."""
+        (column,) = self.ids.columns
+        ids = self.ids.hint("broadcast") if self.count <= MAX_BROADCAST_IDS else self.ids.distinct()
+        return stored.where(self.overlaps(column, column)).join(ids, column, "left_semi")

@@ -9,7 +9,8 @@ and the anchor at the start of each slice is worked out exactly beforehand:
 2. Every slice, in parallel, finds the anchor it ends with for each candidate it may start with.
 3. Following these results from slice to slice picks the true candidate at every cut.
 
-Only the busy users' rows take these steps, and step 3 sees one row per slice and place.
+Only the busy users' rows take these steps, from a copy that is extracted once, and step 3 sees one
+row per slice and place.
 """
 
 from collections.abc import Sequence
@@ -34,6 +35,7 @@ from txnlens.functions.times import micros
 from txnlens.operators import anchor_scan
 from txnlens.operators.anchor_scan import CANDIDATE, ELIGIBLE, PAYMENT, ROLE, SEED
 from txnlens.operators.timeline import LAST_SLICE, SLICE, Timeline
+from txnlens.workspace import materialize
 
 EVENT_ORDER = ("timestamp", "txn_id")
 ARRIVAL_ORDER = ("txn_id",)
@@ -179,7 +181,7 @@ def _anchors_at_cuts(rows: DataFrame, timeline: Timeline, gaps: Sequence[int]) -
     """Return the anchor at the start of every later slice of the busy users, as seed rows."""
     groups = timeline.groups
     needed = dict.fromkeys([*groups, *timeline.order, "txn_id", "location", "timestamp", ROLE, ELIGIBLE])
-    busy = rows.where(F.col(LAST_SLICE) > 0).select(*needed)
+    busy = materialize(rows.where(F.col(LAST_SLICE) > 0).select(*needed), "busy-users")
     link = schemas.extend(
         busy.select(groups).schema.toNullable(),
         setting=IntegerType(),

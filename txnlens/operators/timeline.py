@@ -75,7 +75,7 @@ def latest(value: Column) -> Aggregate:
     )
 
 
-def _slice_sizes(spark: SparkSession, row_count: int) -> tuple[int, int]:
+def slice_sizes(spark: SparkSession, row_count: int) -> tuple[int, int]:
     """Return the rows in a slice, and the rows from which a key is worth cutting.
 
     Cutting costs further passes, so it starts with a key that would double the load of its task and
@@ -105,15 +105,15 @@ class Timeline:
     has_crowded_position: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Choose the cuts from a sample of ``rows``.
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None) -> Timeline:
+        """Choose the cuts from a sample of ``rows``, which are counted unless ``row_count`` is known.
 
         This reads the key and order columns up to twice, so pass the cheapest DataFrame with about
         the right distribution, such as the stored table before any shuffle.
         """
         spark, keys, order = rows.sparkSession, tuple(keys), tuple(order)
-        row_count = rows.count()
-        slice_rows, busy_rows = _slice_sizes(spark, row_count)
+        row_count = rows.count() if row_count is None else row_count
+        slice_rows, busy_rows = slice_sizes(spark, row_count)
         if row_count <= max(slice_rows, busy_rows):
             return cls(keys, order)
 

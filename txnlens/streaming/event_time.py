@@ -13,12 +13,12 @@ from txnlens.functions.rules import LIVE_RULES, Rules
 from txnlens.functions.times import instant, micros, micros_between
 from txnlens.operators.ledger import latest_time
 from txnlens.operators.messages import accepted, rejected, triage
-from txnlens.operators.scoring import EVENT_ORDER, latest_anchors, score
+from txnlens.operators.scoring import EVENT_ORDER
 from txnlens.plans.ingest import open_quarantine
-from txnlens.session import concurrently
 from txnlens.sources import tables
 from txnlens.sources.commits import AppendTable
 from txnlens.sources.topics import RECEIPT_ORDER, replay
+from txnlens.streaming.anchors import LastingAnchors, land
 from txnlens.streaming.runner import (
     END_OF_INPUT,
     LIVE_TRIGGER,
@@ -59,28 +59,23 @@ class EventTimeScorer:
     def release(self) -> None:
         """Judge everything that is still held. Call this once the input has ended for good."""
         held, anchors = self._state()
-        self.ledger.write(score(held.latest(), self.rules, anchors=anchors.latest()), END_OF_INPUT)
+        land(self.ledger, anchors.score(held.latest(), self.rules, EVENT_ORDER), END_OF_INPUT)
 
-    def _state(self) -> tuple[CarriedRows, CarriedRows]:
+    def _state(self) -> tuple[CarriedRows, LastingAnchors]:
         spark = self.ledger.spark
-        held = CarriedRows(spark, self.checkpoint, "held", schemas.HISTORY)
-        return held, CarriedRows(spark, self.checkpoint, "anchors", schemas.ANCHOR)
+        return CarriedRows(spark, self.checkpoint, "held", schemas.HISTORY), LastingAnchors(spark, self.checkpoint)
 
-    def _process(self, held: CarriedRows, anchors: CarriedRows, batch: Batch) -> None:
+    def _process(self, held: CarriedRows, anchors: LastingAnchors, batch: Batch) -> None:
         decoded = batch.keep(batch.rows)
         is_late = micros_between("timestamp", "received_at") > micros(self.patience)
         is_due = F.col("timestamp") < instant(latest_time(decoded, "received_at") - self.patience)
         waiting = held.before(batch).union(accepted(decoded).where(~is_late))
-        starting = anchors.before(batch)
-        scored = batch.keep(score(waiting.where(is_due), self.rules, anchors=starting))
-        self.ledger.write(scored, batch.token)
-        concurrently(
-            decoded.sparkSession,
+        other_writes = (
             lambda: self.late.write(accepted(decoded).where(is_late), batch.token),
             lambda: self.quarantine.write(rejected(decoded), batch.token),
             lambda: held.leave(batch, waiting.where(~is_due)),
-            lambda: anchors.leave(batch, latest_anchors(scored, EVENT_ORDER, earlier=starting)),
         )
+        anchors.settle(batch, waiting.where(is_due), self.rules, EVENT_ORDER, self.ledger, *other_writes)
 
 
 def score_stream_event_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Scoring as a plain stream transformation, with the anchors in Spark's state store.
 
 This form can feed any streaming sink and touches only the state of the users in a micro-batch. In
-return, one task scores all that a user has in a micro-batch, so the source must limit the batch
-size. For backlogs and very busy users, use ``scorer.Scorer``.
+return, one task scores all that a user has in a micro-batch. ``score_backlog`` therefore sends the
+users who would fill a task through the sliced batch operator instead.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,17 +20,18 @@ from txnlens import schemas
 from txnlens.functions.rules import FRAUD, LIVE_RULES, NORMAL, Rules, is_high_value, is_scorable
 from txnlens.functions.times import micros
 from txnlens.operators.anchor_scan import place_codes, trusted
-from txnlens.operators.messages import decode
+from txnlens.operators.messages import accepted, decode
 from txnlens.operators.scoring import ARRIVAL_ORDER
+from txnlens.operators.timeline import slice_sizes
 from txnlens.sources import tables
+from txnlens.sources.commits import AppendTable
 from txnlens.sources.topics import replay
-from txnlens.streaming.runner import drain_to_parquet
+from txnlens.streaming.anchors import LastingAnchors
+from txnlens.streaming.runner import UNTIL_CAUGHT_UP, Batch, drain_to_parquet, finish, start_batches
 from txnlens.streaming.scorer import IDLE_LIMIT
 from txnlens.workspace import new_folder
 
-# A micro-batch of this size fits into one task even if all of it is one user's.
-MAX_BATCH_ROWS = 2_000_000
-
+_SAMPLES_PER_BUSY_USER = 64
 _ANCHOR_STATE = "location string, micros bigint"
 
 
@@ -81,7 +82,32 @@ def score_stream(
     )
 
 
+def busy_users(messages: DataFrame) -> list[int]:
+    """Find in a sample of stored messages the users who would fill a task. There is about one per task at most."""
+    row_count = messages.count()
+    _, busy_rows = slice_sizes(messages.sparkSession, row_count)
+    if row_count <= busy_rows:
+        return []
+    rate = min(1.0, _SAMPLES_PER_BUSY_USER / busy_rows)
+    sampled = accepted(decode(messages.sample(rate, seed=0))).groupBy("user_id").count()
+    return [user for user, _ in sampled.where(F.col("count") >= rate * busy_rows).collect()]
+
+
+def score_backlog(messages: DataFrame, busy: Sequence[int], folder: str, rules: Rules = LIVE_RULES) -> DataFrame:
+    """Score what a message stream has to offer, and return the verdicts. ``busy`` changes only the work."""
+    spark, payments, is_busy = messages.sparkSession, accepted(decode(messages)), F.col("user_id").isin(list(busy))
+    sliced = AppendTable(spark, f"{folder}/busy/table", schemas.SCORED)
+    anchors = LastingAnchors(spark, f"{folder}/busy/checkpoint")
+
+    def score_sliced(batch: Batch) -> None:
+        anchors.settle(batch, batch.keep(batch.rows), rules, ARRIVAL_ORDER, sliced)
+
+    if busy:
+        finish(start_batches(payments.where(is_busy), score_sliced, f"{folder}/busy/checkpoint", UNTIL_CAUGHT_UP))
+    return drain_to_parquet(score_stream(payments.where(~is_busy), rules, state_ttl=None), folder).union(sliced.read())
+
+
 def score_stream_keyed(spark: SparkSession, data_dir: str, rules: Rules = LIVE_RULES) -> DataFrame:
-    """Score the stored topic through the state store into Spark's own Parquet sink."""
-    payments = decode(replay(tables.messages(spark, data_dir), ARRIVAL_ORDER, MAX_BATCH_ROWS))
-    return drain_to_parquet(score_stream(payments, rules, state_ttl=None), new_folder(spark, "keyed-scorer"))
+    """Score the stored topic through the state store into Spark's own Parquet sink, and its busy users in slices."""
+    messages, folder = tables.messages(spark, data_dir), new_folder(spark, "keyed-scorer")
+    return score_backlog(replay(messages, ARRIVAL_ORDER), busy_users(messages), folder, rules)

@@ -30,7 +30,7 @@ def _closing_after(rows: DataFrame, time: str, lateness: str | None) -> DataFram
     return rows.withWatermark(time, lateness) if lateness else rows
 
 
-def ingest_counts(messages: DataFrame, lateness: str | None = "10 minutes") -> DataFrame:
+def ingest_counts(messages: DataFrame, lateness: str | None = None) -> DataFrame:
     """Count the messages of each minute of arrival by what became of them."""
     counts = [F.count_if(F.col("reject_reason").eqNullSafe(reason)).alias(name) for name, reason in OUTCOMES.items()]
     return (

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import IntegerType
 
 from txnlens import schemas
@@ -24,6 +25,8 @@ from txnlens.workspace import new_folder
 LEDGER_BY_RUN = schemas.extend(schemas.SCORED, run_number=IntegerType())
 POLL_SECONDS = 1
 
+Backlog = Callable[[StreamingQueryProgress], int | None]
+
 
 @dataclass(frozen=True)
 class AppendingRun:
@@ -67,10 +70,10 @@ class Progress:
 
 
 class StalledError(RuntimeError):
-    """A query has input waiting but finishes no micro-batch."""
+    """A query hangs in a micro-batch, or while asking its source for one."""
 
 
-def _watch(query: StreamingQuery, attempt: int, stall_after: timedelta) -> Iterator[Progress]:
+def _watch(query: StreamingQuery, attempt: int, stall_after: timedelta, backlog: Backlog) -> Iterator[Progress]:
     """Yield a query's micro-batches until it ends, and raise if it fails or stalls."""
     reported, healthy_at, running = -1, time.monotonic(), True
     while running:
@@ -81,34 +84,42 @@ def _watch(query: StreamingQuery, attempt: int, stall_after: timedelta) -> Itera
         for done in query.recentProgress:
             if done.batchId > reported and "addBatch" in done.durationMs:
                 reported, healthy_at = done.batchId, time.monotonic()
-                behind = done.sources[0].metrics.get("maxOffsetsBehindLatest")
                 figures = (done.numInputRows, done.batchDuration / 1000, done.processedRowsPerSecond)
-                yield Progress(attempt, reported, batch_token(query.id, reported), *figures, behind and int(behind))
-        if not query.status["isDataAvailable"]:
+                yield Progress(attempt, reported, batch_token(query.id, reported), *figures, backlog(done))
+        status = query.status
+        if not status["isDataAvailable"] and not status["isTriggerActive"]:
             healthy_at = time.monotonic()
         if running and time.monotonic() - healthy_at > stall_after.total_seconds():
             raise StalledError(f"No micro-batch has finished for {stall_after}.")
     query.awaitTermination()
 
 
+def countdown(rows: int) -> Backlog:
+    """Return the backlog of a topic that holds ``rows`` and is read from its start."""
+
+    def left_after(progress: StreamingQueryProgress) -> int:
+        nonlocal rows
+        rows -= progress.numInputRows
+        return rows
+
+    return left_after
+
+
 def supervise(
     launch: Callable[[], StreamingQuery],
     restarts: int = 1,
     stall_after: timedelta = timedelta(hours=1),
-    topic_rows: int | None = None,
+    backlog: Backlog = lambda _: None,
 ) -> Iterator[Progress]:
     """Launch a query and yield its progress; launch it again if it fails or stalls.
 
-    The failure that exceeds ``restarts`` is raised. The backlog counts down from ``topic_rows`` if
-    that is given, and is otherwise the lag of the Kafka partition that is furthest behind.
+    The failure that exceeds ``restarts`` is raised. ``backlog`` tells what is left after each
+    micro-batch: pass the method of that name of the topic, or a ``countdown``.
     """
     for attempt in range(1, restarts + 2):
         query = launch()
         try:
-            for progress in _watch(query, attempt, stall_after):
-                if topic_rows is not None:
-                    topic_rows -= progress.input_rows
-                yield progress if topic_rows is None else replace(progress, backlog_rows=topic_rows)
+            yield from _watch(query, attempt, stall_after, backlog)
             return
         except (StreamingQueryException, StalledError):
             if attempt > restarts:
@@ -158,7 +169,7 @@ def score_stream_supervision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scorer under supervision, and check each micro-batch's input against what it wrote."""
     messages = tables.messages(spark, data_dir)
     scorer, stream = bounded_scorer(spark, new_folder(spark, "scorer")), replay(messages, ARRIVAL_ORDER)
-    log = supervise(lambda: scorer.start(stream, UNTIL_CAUGHT_UP), topic_rows=messages.count())
+    log = supervise(lambda: scorer.start(stream, UNTIL_CAUGHT_UP), backlog=countdown(messages.count()))
     progress = spark.createDataFrame(
         [astuple(entry) for entry in log],
         "attempt int, batch_number bigint, token string, input_rows bigint, seconds double, "

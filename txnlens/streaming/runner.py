@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from txnlens.session import cached
 from txnlens.sources import tables
 from txnlens.sources.files import SharedPath, write_atomically
+from txnlens.workspace import scratch_scope
 
 LIVE_TRIGGER = timedelta(seconds=10)
 # As a trigger: process what is available, then stop.
@@ -61,7 +62,7 @@ def start_batches(
         # would take one task, and then one file, for every shuffle partition.
         rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with ExitStack() as cleanup:
+        with scratch_scope(), ExitStack() as cleanup:
             process(Batch(rows, number, batch_token(query_id, number), cleanup))
 
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode)
@@ -99,7 +100,8 @@ class CarriedRows:
 
     Spark's state store gives all rows of a key to one task. State that is a table can go through
     the batch operators instead, which spread a busy key over many. Batch ``n`` always starts from
-    what batch ``n - 1`` left, so running it again gives the same result.
+    what batch ``n - 1`` left, so running it again gives the same result. Every batch writes all rows
+    anew, so state that keeps growing belongs in a ``StateTable`` instead.
     """
 
     def __init__(

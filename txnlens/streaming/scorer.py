@@ -7,27 +7,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructType, TimestampType
+from pyspark.sql.types import LongType, StructType
 
 from txnlens import schemas
 from txnlens.functions.rules import LIVE_RULES, WIDE_GAP_RULES, Rules
-from txnlens.functions.times import as_datetime, instant
+from txnlens.functions.times import as_datetime, instant, shifted
 from txnlens.operators.messages import accepted, rejected, triage
-from txnlens.operators.scoring import ARRIVAL_ORDER, latest_anchors, score, user_timeline
-from txnlens.operators.sessions import number_sessions
-from txnlens.operators.timeline import Timeline
+from txnlens.operators.scoring import ARRIVAL_ORDER
 from txnlens.plans.audits import ledger_anchors
 from txnlens.plans.ingest import open_quarantine
 from txnlens.session import concurrently
 from txnlens.sources import tables
 from txnlens.sources.commits import AppendTable
 from txnlens.sources.topics import RECEIPT_ORDER, replay
+from txnlens.streaming.anchors import USER_STATE, LastingAnchors, land, score_spells
 from txnlens.streaming.runner import LIVE_TRIGGER, UNTIL_CAUGHT_UP, Batch, CarriedRows, Sink, finish, start_batches
 from txnlens.workspace import materialize, new_folder
 
 IDLE_LIMIT = timedelta(minutes=10)
 
-USER_STATE = schemas.extend(schemas.ANCHOR, last_seen=TimestampType())
 TRACED = schemas.extend(schemas.SCORED, anchor_txn_id=LongType())
 
 
@@ -35,12 +33,16 @@ TRACED = schemas.extend(schemas.SCORED, anchor_txn_id=LongType())
 class Scorer:
     """Scores each micro-batch with the batch operator, carrying the users' anchors between them.
 
-    The verdicts do not depend on where micro-batches are cut, and a busy user is spread over many
-    tasks. With Parquet tables as sinks, every message lands exactly once.
+    Each user's messages must come in order, as in a topic keyed by user; for other topics there is
+    ``UnkeyedScorer``. The verdicts do not depend on where micro-batches are cut, and a busy user is
+    spread over many tasks. With Parquet tables as sinks, every message lands exactly once.
 
     Attributes:
-        idle_limit: An anchor is forgotten once its user has sent nothing for longer than this, by
-            the broker's clock. That bounds the state. ``None`` keeps anchors for ever.
+        idle_limit: An anchor no longer counts once its user has sent nothing for longer than this,
+            by the broker's clock. ``None`` keeps anchors for ever.
+        max_lag: How long, by the wall clock, a user's state outlasts their last message even though
+            other users' messages suggest that they have gone idle. Their partition may lag, or
+            another one's clock may be ahead. Zero suits a stream in order of ``received_at``.
         anchors: The anchors to start a new checkpoint with; see ``ledger_anchors``.
     """
 
@@ -49,51 +51,44 @@ class Scorer:
     checkpoint: str
     rules: Rules = LIVE_RULES
     idle_limit: timedelta | None = IDLE_LIMIT
+    max_lag: timedelta = timedelta(hours=1)
     anchors: DataFrame | None = None
 
     def start(self, messages: DataFrame, trigger: timedelta | None = LIVE_TRIGGER) -> StreamingQuery:
         """Start on a stream of ``txn_id``, ``received_at`` and ``value``, or resume from the checkpoint."""
-        users = CarriedRows(messages.sparkSession, self.checkpoint, "anchors", USER_STATE, self.anchors)
-        return start_batches(triage(messages), partial(self._process, users), self.checkpoint, trigger)
+        spark = messages.sparkSession
+        if self.idle_limit is None:
+            process = partial(self._score_lasting, LastingAnchors(spark, self.checkpoint, self.anchors))
+        else:
+            users = CarriedRows(spark, self.checkpoint, "anchors", USER_STATE, self.anchors)
+            process = partial(self._score_expiring, users)
+        return start_batches(triage(messages), process, self.checkpoint, trigger)
 
     def catch_up(self, messages: DataFrame) -> None:
         """Score the messages that are available now, then return."""
         finish(self.start(messages, UNTIL_CAUGHT_UP))
 
-    def _process(self, users: CarriedRows, batch: Batch) -> None:
+    def _score_lasting(self, anchors: LastingAnchors, batch: Batch) -> None:
         decoded = batch.keep(batch.rows)
-        judge = self._score_lasting if self.idle_limit is None else self._score_expiring
-        scored, state = judge(batch, accepted(decoded), users.before(batch))
-        self.ledger.write(scored.withColumn("landed_at", F.current_timestamp()), batch.token)
+        set_aside = partial(self.quarantine.write, rejected(decoded), batch.token)
+        anchors.settle(batch, accepted(decoded), self.rules, ARRIVAL_ORDER, self.ledger, set_aside)
+
+    def _score_expiring(self, users: CarriedRows, batch: Batch) -> None:
+        decoded, state = batch.keep(batch.rows), users.before(batch)
+        payments = accepted(decoded)
+        first, last = payments.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
+        if last is not None:
+            known = state.withColumn("last_seen", F.coalesce("last_seen", instant(as_datetime(first))))
+            scored, state = score_spells(payments, known, self.rules, self.idle_limit, RECEIPT_ORDER, batch.keep)
+            land(self.ledger, scored, batch.token)
+            is_active = F.col("last_seen") >= instant(as_datetime(last) - self.idle_limit)
+            state = state.where(is_active | (shifted("scored_at", self.max_lag) > F.current_timestamp()))
         concurrently(
             decoded.sparkSession,
             lambda: self.quarantine.write(rejected(decoded), batch.token),
             lambda: users.leave(batch, state),
         )
 
-    def _score_lasting(self, batch: Batch, payments: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
-        scored = batch.keep(score(payments, self.rules, user_timeline(payments, ARRIVAL_ORDER), state))
-        return scored, latest_anchors(scored, earlier=state)
-
-    def _score_expiring(self, batch: Batch, payments: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Score each spell of a user's activity on its own. The stored state counts as an earlier message."""
-        first, last = payments.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
-        if last is None:
-            return score(payments, self.rules), state
-        known = state.withColumn("received_at", F.coalesce("last_seen", instant(as_datetime(first))))
-        by_user = user_timeline(payments, RECEIPT_ORDER)
-        together = payments.unionByName(known.drop("last_seen"), allowMissingColumns=True)
-        rows = batch.keep(by_user.unsliced(number_sessions(together, by_user, self.idle_limit)))
-
-        spell = ["user_id", "session"]
-        current = rows.where(F.col("txn_id").isNotNull()).select(*payments.columns, "session")
-        anchors = rows.where(F.col("anchor_txn_id").isNotNull()).select(*schemas.ANCHOR.names, "session")
-        scored = batch.keep(score(current, self.rules, Timeline.of(current, spell, RECEIPT_ORDER), anchors))
-
-        recent = rows.where(F.col("received_at") >= instant(as_datetime(last) - self.idle_limit))
-        active = recent.groupBy(spell).agg(F.max("received_at").alias("last_seen"))
-        return scored, latest_anchors(scored, RECEIPT_ORDER, spell, earlier=anchors).join(active, spell)
-
 
 def bounded_scorer(spark: SparkSession, folder: str, schema: StructType = schemas.SCORED) -> Scorer:
     """Return a scorer for a finite replay, with lasting anchors and all of its files in ``folder``."""
@@ -118,7 +113,7 @@ def score_stream_idle_expiry(
 ) -> DataFrame:
     """Score the stored topic with bounded state, and show which verdicts had an anchor to go by."""
     scorer = replace(bounded_scorer(spark, new_folder(spark, "scorer"), TRACED), idle_limit=idle_limit)
-    scorer.catch_up(replay(tables.messages(spark, data_dir), RECEIPT_ORDER))
+    replace(scorer, max_lag=timedelta(0)).catch_up(replay(tables.messages(spark, data_dir), RECEIPT_ORDER))
     had_anchor = F.col("anchor_txn_id").isNotNull().alias("had_anchor")
     return scorer.ledger.read().select("txn_id", "user_id", had_anchor, "fraud_flag")
 

@@ -2,19 +2,19 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, LongType, StringType, TimestampType
+from pyspark.sql.types import LongType, StringType, TimestampType
 
 from txnlens import schemas
 from txnlens.functions.rules import is_flagged, is_scorable, known_location
-from txnlens.functions.times import shifted, window_number
-from txnlens.operators.joins import join_totals
+from txnlens.functions.times import DAY, shifted, window_number
+from txnlens.operators.joins import Lookup, join_totals
 from txnlens.operators.sessions import number_sessions
 from txnlens.operators.timeline import Timeline
 from txnlens.sources import tables
-from txnlens.sources.commits import DELETED, UpsertTable
+from txnlens.sources.commits import DELETED, StateTable, UpsertTable
 from txnlens.sources.topics import LANDING_ORDER, replay
 from txnlens.streaming.live_tables import LiveTable
 from txnlens.streaming.runner import LIVE_TRIGGER, Batch, start_batches
@@ -22,13 +22,25 @@ from txnlens.workspace import new_folder
 
 SESSION_KEY = schemas.record(user_id=LongType(), start_time=TimestampType())
 SESSION_FIGURES = schemas.record(
-    end_time=TimestampType(), txn_count=LongType(), fraud_count=LongType(), locations=ArrayType(StringType())
+    end_time=TimestampType(), txn_count=LongType(), fraud_count=LongType(), location_count=LongType()
 )
-SESSION_COLUMNS = [*SESSION_KEY.names, *SESSION_FIGURES.names]
+# A session's payments from one location, under the times of the whole session.
+STAY = schemas.extend(
+    SESSION_KEY, location=StringType(), end_time=TimestampType(), txn_count=LongType(), fraud_count=LongType()
+)
+_DAYS = {"first_day": "start_time", "last_day": "end_time"}
+
+
+def _extent() -> list[Column]:
+    return [F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")]
+
+
+def _counts() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("txn_count", "fraud_count")]
 
 
-def _stays(scored: DataFrame, pause: timedelta) -> DataFrame:
-    """Reduce payments to short sessions, one per location and window that is too short to hold a pause."""
+def short_stays(scored: DataFrame, pause: timedelta) -> DataFrame:
+    """Reduce payments to one stay per location and window that is too short to hold a pause."""
     return (
         scored.where(is_scorable())
         .groupBy("user_id", window_number("timestamp", pause), known_location().alias("location"))
@@ -38,26 +50,34 @@ def _stays(scored: DataFrame, pause: timedelta) -> DataFrame:
             F.count("*").alias("txn_count"),
             F.count_if(is_flagged()).alias("fraud_count"),
         )
-        .withColumn("locations", F.array("location"))
-        .select(SESSION_COLUMNS)
+        .select(STAY.names)
     )
 
 
-def _merge(pieces: DataFrame, pause: timedelta) -> DataFrame:
-    """Join the sessions of a user that lie at most ``pause`` apart."""
-    counted_once = F.coalesce(F.col("pos"), F.lit(0)) == 0
-    return (
-        number_sessions(pieces, Timeline.of(pieces, ["user_id"], ["start_time"]), pause, end="end_time")
-        .select("*", F.posexplode_outer("locations"))
-        .groupBy("user_id", "session")
-        .agg(
-            F.min("start_time").alias("start_time"),
-            F.max("end_time").alias("end_time"),
-            *(F.sum(F.when(counted_once, F.col(name))).alias(name) for name in ("txn_count", "fraud_count")),
-            F.collect_set("col").alias("locations"),
-        )
-        .select(SESSION_COLUMNS)
-    )
+def open_stays(spark: SparkSession, checkpoint: str) -> StateTable:
+    """Open the stays of all sessions so far, which lie in a folder per first and last day of their session."""
+    schema = schemas.extend(STAY, **dict.fromkeys(_DAYS, LongType()))
+    return StateTable(spark, f"{checkpoint}/stays", schema, [*SESSION_KEY.names, "location"], partition_by=list(_DAYS))
+
+
+def within_reach(stays: StateTable, fresh: DataFrame, pause: timedelta) -> DataFrame:
+    """Return the stays of the stored sessions that ``fresh`` ones may join. Only the days around those are opened."""
+    earliest, latest = shifted("start_time", -pause), shifted("end_time", pause)
+    around = F.sequence(window_number(earliest, DAY), window_number(latest, DAY))
+    days = Lookup.of(fresh.select(F.explode(around).alias("day")).distinct(), "day")
+    reach = fresh.groupBy("user_id").agg(F.min(earliest).alias("earliest"), F.max(latest).alias("latest"))
+
+    def narrow(stored: DataFrame) -> DataFrame:
+        nearby = join_totals(stored.where(days.overlaps(*_DAYS)), reach, "user_id")
+        return nearby.where((F.col("end_time") >= F.col("earliest")) & (F.col("start_time") <= F.col("latest")))
+
+    return stays.read(narrow).select(STAY.names)
+
+
+def _merge(stays: DataFrame, pause: timedelta) -> DataFrame:
+    """Number as one ``session`` the stays of a user that lie at most ``pause`` apart, and unite those of a place."""
+    numbered = number_sessions(stays, Timeline.of(stays, ["user_id"], ["start_time", "location"]), pause, "end_time")
+    return numbered.groupBy("user_id", "session", "location").agg(*_extent(), *_counts())
 
 
 def start_sessions(
@@ -70,21 +90,28 @@ def start_sessions(
     """Keep ``sessions`` current. A row counts however late it is, and may join two sessions.
 
     Spark's ``session_window`` would have to drop late rows or emit all sessions every time. Here a
-    micro-batch reopens only those sessions of its users that end after, or shortly before, their
-    earliest new row.
+    micro-batch reopens only the sessions near its rows. Their locations are kept as rows, so not
+    even a session that never ends has to fit into one task.
     """
+    stays = open_stays(scored.sparkSession, checkpoint)
 
     def process(batch: Batch) -> None:
-        fresh = batch.keep(_stays(batch.rows, pause))
-        reach = fresh.groupBy("user_id").agg(shifted(F.min("start_time"), -pause).alias("reach"))
-
-        def within_reach(stored: DataFrame) -> DataFrame:
-            return join_totals(stored, reach, "user_id").where(F.col("end_time") >= F.col("reach"))
-
-        reopened = batch.keep(sessions.read(within_reach))
-        merged = batch.keep(_merge(fresh.union(reopened), pause))
-        absorbed = reopened.join(merged, SESSION_KEY.names, "left_anti").withColumn(DELETED, F.lit(True))
-        sessions.write(merged.unionByName(absorbed, allowMissingColumns=True), batch.token)
+        # The stays are written last, so a retry that finds them has nothing left to do.
+        if stays.has(batch.token):
+            return
+        fresh = batch.keep(short_stays(batch.rows, pause))
+        reopened = batch.keep(within_reach(stays, fresh, pause))
+        places, session = batch.keep(_merge(fresh.union(reopened), pause)), ["user_id", "session"]
+        location_count = F.count("location").alias("location_count")
+        merged = batch.keep(places.groupBy(session).agg(*_extent(), *_counts(), location_count))
+        absorbed = join_totals(reopened, merged, SESSION_KEY.names, "left_anti").withColumn(DELETED, F.lit(True))
+
+        gone = absorbed.select(*SESSION_KEY.names, DELETED).distinct()
+        sessions.write(merged.unionByName(gone, allowMissingColumns=True), batch.token)
+        times = list(_DAYS.values())
+        current = join_totals(places.drop(*times), merged.select(*session, *times), session)
+        days = {day: window_number(time, DAY) for day, time in _DAYS.items()}
+        stays.write(current.unionByName(absorbed, allowMissingColumns=True).withColumns(days), batch.token)
 
     return start_batches(scored, process, checkpoint, trigger)
 
@@ -95,5 +122,4 @@ USER_SESSIONS = LiveTable(SESSION_KEY, SESSION_FIGURES, start_sessions)
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the sessions of the stored ledger as it lands, and return them all."""
     ledger = tables.ledger(spark, data_dir).select(*LANDING_ORDER, "user_id", "timestamp", "location", "fraud_flag")
-    sessions = USER_SESSIONS.catch_up(replay(ledger, LANDING_ORDER), new_folder(spark, "sessions"))
-    return sessions.withColumn("location_count", F.size("locations").cast("bigint")).drop("locations")
+    return USER_SESSIONS.catch_up(replay(ledger, LANDING_ORDER), new_folder(spark, "sessions"))
