@@ -5,8 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlens import schemas
 from txnlens.functions.numbers import cents, is_finite, total_amount
 from txnlens.functions.rules import is_scorable
+from txnlens.functions.times import EPOCH, instant
 from txnlens.operators.ledger import current_payments
 from txnlens.operators.scoring import EVENT_ORDER, user_timeline
 from txnlens.operators.sessions import number_sessions
@@ -36,19 +38,20 @@ def card_tests(
     )
 
 
-def excess_refunds(ledger: DataFrame) -> DataFrame:
-    """Find the refunds that give back more than the user has paid in that category so far.
+def excess_refunds(ledger: DataFrame, archive: DataFrame) -> DataFrame:
+    """Find the refunds in the ledger that give back more than the user has paid in that category so far.
 
-    ``net_spent`` is the earlier charges less the earlier refunds, and ``excess`` the part of the
-    refund that it does not cover.
+    ``net_spent`` is the earlier charges less the earlier refunds, in the ledger or the archive, and
+    ``excess`` the part of the refund that it does not cover. A payment in both counts as in the ledger.
     """
-    amounts = ledger.where(is_scorable() & is_finite())
-    timeline = Timeline.of(amounts, ["user_id", "merchant_category"], EVENT_ORDER)
-    payments = current_payments(ledger, "merchant_category", "amount").where(is_finite())
+    archived = archive.select(schemas.PAYMENT.names).withColumn("landed_at", instant(EPOCH))
+    both = ledger.withColumn("in_ledger", F.lit(True)).unionByName(archived, allowMissingColumns=True)
+    timeline = Timeline.of(both.where(is_scorable() & is_finite()), ["user_id", "merchant_category"], EVENT_ORDER)
+    payments = current_payments(both, "merchant_category", "amount", "in_ledger").where(is_finite())
     excess = -cents() - F.greatest("net_cents", F.lit(0.0))
     return (
         timeline.before(payments, net_cents=total(cents()))
-        .where(excess > 0)
+        .where(F.col("in_ledger") & (excess > 0))
         .withColumns({"net_spent": F.col("net_cents") / 100, "excess": excess / 100})
         .select("txn_id", "user_id", "timestamp", "merchant_category", "amount", "net_spent", "excess")
     )
@@ -60,5 +63,5 @@ def card_testing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unbacked_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The refunds in the ledger that no earlier spending accounts for."""
-    return excess_refunds(tables.ledger(spark, data_dir))
+    """The refunds in the ledger that no earlier spending, archived or not, accounts for."""
+    return excess_refunds(tables.ledger(spark, data_dir), tables.history(spark, data_dir))

@@ -1,6 +1,6 @@
 """What the jobs in ``abuse`` return, in DuckDB SQL."""
 
-from txnlens.plans.shared_sql import FLAGGED, LATEST, SCORABLE, money
+from txnlens.plans.shared_sql import FLAGGED, HISTORY, LATEST, PAYMENT, SCORABLE, money
 
 CARD_TESTING_ALERTS = f"""
 WITH {LATEST},
@@ -15,8 +15,12 @@ FROM runs GROUP BY user_id, run HAVING txn_count >= 3
 """
 
 UNBACKED_REFUNDS = f"""
-WITH {LATEST},
-payments AS MATERIALIZED (FROM latest WHERE {SCORABLE} AND isfinite(amount)),
+WITH {LATEST}, {HISTORY},
+everything AS (
+    SELECT {PAYMENT}, true AS in_ledger FROM latest
+    UNION ALL SELECT {PAYMENT}, false FROM history ANTI JOIN latest USING (txn_id)
+),
+payments AS MATERIALIZED (FROM everything WHERE {SCORABLE} AND isfinite(amount)),
 balances AS (
     SELECT *, coalesce(sum(amount::DECIMAL(24, 6)) OVER earlier, 0) AS net FROM payments
     WINDOW earlier AS (
@@ -26,5 +30,5 @@ balances AS (
 )
 SELECT txn_id, user_id, timestamp, merchant_category, amount, net::DOUBLE AS net_spent,
     (-amount::DECIMAL(24, 6) - greatest(net, 0))::DOUBLE AS excess
-FROM balances WHERE excess > 0
+FROM balances WHERE in_ledger AND excess > 0
 """

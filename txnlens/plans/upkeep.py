@@ -23,25 +23,35 @@ COMPACTED = schemas.extend(schemas.LEDGER, payment_date=DateType())
 
 def _fingerprints(rows: DataFrame) -> DataFrame:
     """Describe each day by its row count and a checksum of all values that ignores row order."""
-    checksum = F.sum(F.xxhash64(*schemas.LEDGER.names).cast("decimal(20,0)"))
+    # The hash skips nulls, so without the flags a value could move to an empty column unnoticed.
+    hashed = F.xxhash64(*schemas.LEDGER.names, *map(F.isnull, schemas.LEDGER.names))
+    checksum = F.sum(hashed.cast("decimal(20,0)"))
     return rows.groupBy(PAYMENT_DATE).agg(F.struct(F.count("*").alias("row_count"), checksum).alias("fingerprint"))
 
 
+def _with_date(ledger: DataFrame) -> DataFrame:
+    return ledger.withColumn(PAYMENT_DATE, utc_date("timestamp")).select(COMPACTED.names)
+
+
+def verify_copy(ledger: DataFrame, folder: str) -> DataFrame:
+    """Return each day's ``row_count``, and whether the compacted copy in ``folder`` holds that day ``intact``."""
+    copy = tables.read_parquet(ledger.sparkSession, folder, COMPACTED)
+    both = _fingerprints(_with_date(ledger)).union(_fingerprints(copy))
+    intact = (F.count("*") == 2) & (F.min("fingerprint") == F.max("fingerprint"))
+    return both.groupBy(PAYMENT_DATE).agg(F.max("fingerprint.row_count").alias("row_count"), intact.alias("intact"))
+
+
 def compact_ledger(ledger: DataFrame, folder: str) -> DataFrame:
     """Copy the ledger into a new folder with few files per day of payment, sorted by time.
 
     The live scorer leaves small files for every micro-batch, in order of arrival. From the copy,
-    ``read_compacted`` opens only the days that a time range touches. Returns each day's
-    ``row_count`` and whether it reads back ``intact``, after which the source may be retired.
+    ``read_compacted`` opens only the days that a time range touches. Returns the result of
+    ``verify_copy``; if every day is intact, the source may be retired.
     """
-    spark = ledger.sparkSession
-    rows = ledger.withColumn(PAYMENT_DATE, utc_date("timestamp")).select(COMPACTED.names)
     # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
-    arranged = rows.hint("rebalance", PAYMENT_DATE).sortWithinPartitions(PAYMENT_DATE, "timestamp")
-    write_atomically(arranged, SharedPath(spark, folder), partition_by=PAYMENT_DATE)
-    both = _fingerprints(rows).union(_fingerprints(tables.read_parquet(spark, folder, COMPACTED)))
-    intact = (F.count("*") == 2) & (F.min("fingerprint") == F.max("fingerprint"))
-    return both.groupBy(PAYMENT_DATE).agg(F.max("fingerprint.row_count").alias("row_count"), intact.alias("intact"))
+    arranged = _with_date(ledger).hint("rebalance", PAYMENT_DATE).sortWithinPartitions(PAYMENT_DATE, "timestamp")
+    write_atomically(arranged, SharedPath(ledger.sparkSession, folder), partition_by=[PAYMENT_DATE])
+    return verify_copy(ledger, folder)
 
 
 def read_compacted(spark: SparkSession, folder: str, start: datetime, end: datetime) -> DataFrame:
