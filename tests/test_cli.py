@@ -1,6 +1,7 @@
 """The commands, chained the way an operator would run them."""
 
 import json
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -38,8 +39,7 @@ def test_publish_score_and_report(spark, tmp_path, txnlens, capsys):
     assert flags(spark, tmp_path / "ledger") == {1: "NORMAL", 2: "NORMAL", 3: "FRAUD"}
 
     txnlens("etl --ledger @ledger --output @reports --start 2026-03-07T06:00")
-    txnlens("files --output @reports")
-    assert [line.split("/")[-3] for line in capsys.readouterr().out.split()] == ["fraud_by_category", "reconciliation"]
+    assert reported(spark, tmp_path / "reports") == {at(hours=6): 1}
     txnlens("compact --ledger @ledger --output @days")
     txnlens("refresh --ledger @days --output @reports")
     assert reported(spark, tmp_path / "reports") == {at(): 2, at(hours=6): 1}
@@ -70,8 +70,7 @@ def test_monitors_follow_the_topic_and_the_ledger(txnlens, capsys):
 def test_backfill_and_catch_up(spark, tmp_path, txnlens):
     txnlens("backfill --payments @payments --output @scored --gap 1h")
     assert flags(spark, tmp_path / "scored/ledger") == {1: "NORMAL", 2: "FRAUD", 3: "NORMAL"}
-    failed = {"run_id": 1, "window_start": at(), "window_end": at(hours=6), "started_at": at(hours=6)}
-    pq.write_table(arrow_table([failed], schemas.ETL_RUN), tmp_path / "runs")
+    write_failed_run(tmp_path / "runs")
     txnlens("catch-up --ledger @scored/ledger --runs @runs --output @reports")
     assert reported(spark, tmp_path / "reports") == {at(): 2}
     txnlens("anchors --ledger @scored/ledger --output @anchors")
@@ -85,6 +84,81 @@ def test_export_from_a_database(spark, tmp_path, txnlens):
     assert reported(spark, tmp_path / "reports") == {at(): 2}
 
 
+def test_the_scorer_reports_the_backlog_of_a_folder_topic(spark, tmp_path, txnlens, capsys):
+    messages = list(map(as_message, PAYMENTS))
+    Feed(spark, tmp_path / "topic").send(messages[:1], messages[1:])
+    txnlens("score --source @topic --batch-limit 1 --ledger @ledger --quarantine @rejects --checkpoint @state --once")
+    assert [json.loads(line)["backlog_rows"] for line in capsys.readouterr().out.splitlines()] == [2, 0]
+
+
+def test_scoring_a_topic_without_keys(spark, tmp_path, txnlens):
+    messages = [as_message(paid) | {"topic_partition": paid["txn_id"]} for paid in PAYMENTS]
+    Feed(spark, tmp_path / "topic", schemas.PARTITIONED_MESSAGE).send(messages[1:], messages[:1])
+    places = "--source @topic --batch-limit 1 --ledger @ledger --quarantine @rejects --checkpoint @state"
+    txnlens(f"score-unkeyed {places} --gap 1h --idle-limit 1h --once --release")
+    assert flags(spark, tmp_path / "ledger") == {1: "NORMAL", 2: "FRAUD", 3: "NORMAL"}
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "score --source @topic --ledger @plain --quarantine @rejects --checkpoint @state --once",
+        "repair --quarantine @rejects --payments @plain",
+        "etl --ledger @plain --output @plain",
+    ],
+)
+def test_a_folder_in_another_layout_is_refused_before_anything_is_written(spark, tmp_path, txnlens, line):
+    Feed(spark, tmp_path / "topic").send([as_message(payment(100))])
+    frame(spark, [payment(n) for n in range(100)], schemas.LEDGER).write.parquet(str(tmp_path / "plain"))
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(SystemExit, match="Name a new folder"):
+        txnlens(line)
+    assert set(tmp_path.rglob("*")) == before and len(flags(spark, tmp_path / "plain")) == 100
+
+
+def test_a_rerun_with_another_width_is_refused(spark, tmp_path, txnlens):
+    txnlens("etl --ledger @payments --output @reports")
+    with pytest.raises(SystemExit, match="360-minute"):
+        txnlens("etl --ledger @payments --output @reports --width 2m")
+    assert reported(spark, tmp_path / "reports") == {at(): 2, at(hours=6): 1}
+
+
+def write_failed_run(path) -> None:
+    failed = {"run_id": 1, "window_start": at(), "window_end": at(hours=6), "started_at": at(hours=6)}
+    pq.write_table(arrow_table([failed], schemas.ETL_RUN), path)
+
+
+def test_dashboard_catch_up_and_import_on_a_database_without_ids(spark, tmp_path, txnlens):
+    database = replace(embedded_database(spark), has_ids=False)
+    ledger = f"--ledger {database.url} --no-ids"
+    for rows in (PAYMENTS, [payment(1, fraud_flag="NORMAL ")]):
+        database.write(frame(spark, rows, schemas.SCORED))
+        txnlens(f"dashboard {ledger} --output @dashboard")
+    panels = spark.read.parquet(str(tmp_path / "dashboard/panels"))
+    assert by_key(panels.where("panel = 'breakdown'"), "label", "txn_count") == {"NORMAL": 3, "NORMAL ": 1}
+    assert by_key(panels.dropna(), "label", "total_amount") == {"ingress": 180, "validated": 170}
+
+    write_failed_run(tmp_path / "runs")
+    txnlens(f"catch-up {ledger} --runs @runs --output @reports")
+    assert reported(spark, tmp_path / "reports") == {at(): 3}
+    with pytest.raises(SystemExit, match="import"):
+        txnlens(f"anchors {ledger} --output @anchors")
+    txnlens(f"import {ledger} --output @imported")
+    assert flags(spark, tmp_path / "imported/ledger") == {1: "FRAUD", 2: "NORMAL", 3: "NORMAL"}
+    with pytest.raises(SystemExit, match="already"):
+        txnlens(f"import {ledger} --output @imported")
+
+
+def test_recovery_from_a_database_can_be_repeated(spark, tmp_path, txnlens):
+    database = replace(embedded_database(spark), has_landing_times=True)
+    database.write(frame(spark, PAYMENTS, schemas.LEDGER))
+    write_failed_run(tmp_path / "runs")
+    for _ in range(2):
+        txnlens(f"recover --ledger {database.url} --landing-times --runs @runs --output @reports")
+        assert reported(spark, tmp_path / "reports") == {at(): 2}
+        assert by_key(spark.read.parquet(str(tmp_path / "reports/anchors")), "user_id", "anchor_txn_id") == {1: 3}
+
+
 def test_repeating_a_repair_adds_nothing(spark, tmp_path, txnlens):
     # The mistyped user ids are made up for the test.
     messages = [as_message(payment(n, user_id=user)) for n, user in enumerate([5, "6", "seven"])]

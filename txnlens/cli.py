@@ -15,8 +15,9 @@ from txnlens.functions.rules import LIVE_RULES
 from txnlens.functions.times import DAY, HOUR, MINUTE, REPORT_WINDOW, SECOND
 from txnlens.session import build_session
 from txnlens.sources.database import DatabaseLedger
+from txnlens.sources.files import LayoutError
 from txnlens.streaming.runner import LIVE_TRIGGER
-from txnlens.streaming.scorer import IDLE_LIMIT
+from txnlens.streaming.scorer import IDLE_LIMIT, Scorer
 
 UNITS = {"s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
 
@@ -47,6 +48,7 @@ def _any_ledger(parser: ArgumentParser) -> None:
     parser.add_argument("--ledger", required=True, help="Parquet folder or JDBC URL")
     parser.add_argument("--table", default=DatabaseLedger.table, help="table in the database")
     parser.add_argument("--no-ids", action="store_true", help="the table has no column txn_id")
+    parser.add_argument("--landing-times", action="store_true", help="the table has the column landed_at")
     parser.add_argument("--user", help=f"database user; the password is read from {commands.PASSWORD_VARIABLE}")
 
 
@@ -62,6 +64,10 @@ def _output(parser: ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="folder for the results")
 
 
+def _runs(parser: ArgumentParser) -> None:
+    parser.add_argument("--runs", required=True, help="Parquet table of the scheduler's attempts")
+
+
 def _width(parser: ArgumentParser) -> None:
     parser.add_argument("--width", type=duration, default=REPORT_WINDOW, help="width of a reporting window")
 
@@ -80,6 +86,10 @@ def _live_run(parser: ArgumentParser) -> None:
 def _scorer_state(parser: ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, help="folder for read positions and anchors")
     parser.add_argument("--idle-limit", type=duration, default=IDLE_LIMIT, help="silence that drops a user's anchor")
+
+
+def _anchor_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--max-lag", type=duration, default=Scorer.max_lag, help="how long a partition may lag")
     parser.add_argument("--keep-anchors", action="store_true", help="never drop an anchor")
     parser.add_argument("--anchors", help="result of the command 'anchors', to start a new checkpoint from")
 
@@ -101,21 +111,27 @@ def _parser() -> ArgumentParser:
             add_options(added)
         return added
 
-    command("score", commands.score_live, _source, _any_ledger, _quarantine, _rules, _scorer_state, _live_run)
+    scoring = _source, _any_ledger, _quarantine, _rules, _scorer_state, _live_run
+    command("score", commands.score_live, *scoring, _anchor_options)
+    unkeyed = command("score-unkeyed", commands.score_unkeyed, *scoring)
+    unkeyed.add_argument("--partitions", type=int, help="how many the topic has; a folder topic is asked")
+    unkeyed.add_argument("--release", action="store_true", help="with --once: the input has ended, so judge the rest")
     command("monitor", commands.monitor, _monitor, _source, _output, _live_run)
     command("show", commands.show, _monitor, _output)
     command("etl", commands.export, _any_ledger, _output, _width, _time_range)
-    command("refresh", commands.refresh, _ledger_folder, _output, _width)
-    catch_up = command("catch-up", commands.catch_up, _ledger_folder, _output, _width)
-    catch_up.add_argument("--runs", required=True, help="Parquet table of the scheduler's attempts")
-    command("files", commands.list_files, _output)
+    command("refresh", commands.refresh, _any_ledger, _output, _width)
+    command("catch-up", commands.catch_up, _any_ledger, _runs, _output, _width)
+    command("recover", commands.recover, _any_ledger, _runs, _output, _width)
+    command("dashboard", commands.refresh_dashboard, _any_ledger, _output)
+    command("import", commands.import_ledger, _any_ledger, _output)
     command("end-to-end", commands.end_to_end, _source, _output, _rules, _width)
     backfill = command("backfill", commands.score_table, _payments, _output, _rules)
     backfill.add_argument("--order", choices=commands.ORDERS, default="event", help="order of a user's payments")
     publish = command("publish", commands.publish, _payments)
     publish.add_argument("--topic", required=True, help="kafka://host:port/topic, or a folder")
-    command("anchors", commands.save_anchors, _ledger_folder, _output)
-    command("repair", commands.repair, _quarantine, _payments)
+    command("anchors", commands.save_anchors, _any_ledger, _output)
+    repair = command("repair", commands.repair, _quarantine)
+    repair.add_argument("--payments", required=True, help="table for the repaired payments: new, or written by txnlens")
     command("compact", commands.compact, _ledger_folder, _output)
     train = command("train", commands.train, _payments, _output)
     train.add_argument("--reviews", required=True, help="Parquet table of the analysts' verdicts")
@@ -134,7 +150,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("txnlens").setLevel(logging.INFO)
     if args.action:
-        args.action(spark or build_session(), args)
+        try:
+            args.action(spark or build_session(), args)
+        except LayoutError as refusal:
+            raise SystemExit(str(refusal)) from refusal
     else:
         for name, job in sorted(catalog.jobs().items()):
             print(f"{name:31} {inspect.getdoc(job).splitlines()[0]}")

@@ -4,8 +4,8 @@ import json
 import os
 from argparse import Namespace
 from collections.abc import Callable
-from dataclasses import asdict
-from datetime import timedelta
+from dataclasses import asdict, replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,18 +16,19 @@ from txnlens.functions.times import whole_windows
 from txnlens.models.classifier import train_and_score
 from txnlens.operators.ledger import each_once
 from txnlens.operators.scoring import ARRIVAL_ORDER, EVENT_ORDER
-from txnlens.plans import audits, backfill, etl, ingest, upkeep
+from txnlens.plans import audits, backfill, dashboard, etl, handover, ingest, outage, upkeep
 from txnlens.sources.commits import AppendTable
 from txnlens.sources.database import DatabaseLedger
 from txnlens.sources.reports import ReportStore
 from txnlens.sources.tables import read_parquet
-from txnlens.sources.topics import FolderTopic, open_topic
+from txnlens.sources.topics import FolderTopic, KafkaTopic, open_topic
 from txnlens.streaming.delivery import score_and_report
 from txnlens.streaming.live_reconciliation import LIVE_RECONCILIATION
 from txnlens.streaming.monitors import CATEGORY_FRAUD, INGEST_COUNTS, SPLIT_PAYMENTS
 from txnlens.streaming.recovery import supervise
 from txnlens.streaming.runner import UNTIL_CAUGHT_UP
 from txnlens.streaming.scorer import Scorer
+from txnlens.streaming.unkeyed_scorer import UnkeyedScorer
 from txnlens.streaming.user_sessions import USER_SESSIONS
 
 PASSWORD_VARIABLE = "TXNLENS_DB_PASSWORD"
@@ -40,7 +41,7 @@ MONITORS = TOPIC_MONITORS | LEDGER_MONITORS
 def _database(args: Namespace) -> DatabaseLedger | None:
     if args.ledger.startswith("jdbc:"):
         password = os.environ.get(PASSWORD_VARIABLE)
-        return DatabaseLedger(args.ledger, args.table, args.user, password, has_ids=not args.no_ids)
+        return DatabaseLedger(args.ledger, args.table, args.user, password, not args.no_ids, args.landing_times)
     return None
 
 
@@ -48,40 +49,78 @@ def _stored_ledger(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_parquet(spark, args.ledger, schemas.LEDGER)
 
 
+def _any_ledger(
+    spark: SparkSession, args: Namespace, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """Open a Parquet ledger, or copy a range of a database table. Columns that the table lacks are null."""
+    database = _database(args)
+    return etl.extract(spark, database, start, end).to(schemas.LEDGER) if database else _stored_ledger(spark, args)
+
+
+def _identified_ledger(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Open a ledger for a job that has to tell a retry from a payment, and which of them came later."""
+    if _database(args) and (args.no_ids or not args.landing_times):
+        raise SystemExit("This needs a table with txn_id and --landing-times. The command 'import' adds both.")
+    return _any_ledger(spark, args)
+
+
+def _store(spark: SparkSession, args: Namespace) -> ReportStore:
+    return ReportStore(spark, args.output, args.width)
+
+
+def _runs(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_parquet(spark, args.runs, schemas.ETL_RUN)
+
+
 def _payments(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_parquet(spark, args.payments, schemas.HISTORY)
 
 
-def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
-    return open_topic(spark, args.source).stream(args.batch_limit)
+def _supervised(
+    args: Namespace, topic: FolderTopic | KafkaTopic, start: Callable[[DataFrame, timedelta | None], StreamingQuery]
+) -> None:
+    stream, trigger = topic.watched_stream(args.batch_limit), UNTIL_CAUGHT_UP if args.once else args.trigger
+    for progress in supervise(lambda: start(stream, trigger), args.restarts, backlog=topic.backlog):
+        print(json.dumps(asdict(progress)), flush=True)
 
 
-def _supervised(args: Namespace, start: Callable[[timedelta | None], StreamingQuery]) -> None:
-    trigger = UNTIL_CAUGHT_UP if args.once else args.trigger
-    for progress in supervise(lambda: start(trigger), args.restarts):
-        print(json.dumps(asdict(progress)), flush=True)
+def _scorer_settings(spark: SparkSession, args: Namespace) -> dict:
+    return {
+        "ledger": _database(args) or AppendTable(spark, args.ledger, schemas.LEDGER),
+        "quarantine": ingest.open_quarantine(spark, args.quarantine),
+        "checkpoint": args.checkpoint,
+        "rules": Rules(args.threshold, args.gap),
+    }
 
 
 def score_live(spark: SparkSession, args: Namespace) -> None:
     """Run the live scorer under supervision, printing one JSON line per micro-batch."""
     scorer = Scorer(
-        ledger=_database(args) or AppendTable(spark, args.ledger, schemas.LEDGER),
-        quarantine=ingest.open_quarantine(spark, args.quarantine),
-        checkpoint=args.checkpoint,
-        rules=Rules(args.threshold, args.gap),
+        **_scorer_settings(spark, args),
         idle_limit=None if args.keep_anchors else args.idle_limit,
+        max_lag=args.max_lag,
         anchors=read_parquet(spark, args.anchors, schemas.ANCHOR) if args.anchors else None,
     )
-    _supervised(args, lambda trigger: scorer.start(_messages(spark, args), trigger))
+    _supervised(args, open_topic(spark, args.source), scorer.start)
+
+
+def score_unkeyed(spark: SparkSession, args: Namespace) -> None:
+    """Run the live scorer on a topic without message keys, merging its partitions by the broker's clock."""
+    topic = open_topic(spark, args.source)
+    if not args.partitions and isinstance(topic, KafkaTopic):
+        raise SystemExit("A Kafka topic needs --partitions.")
+    partitions = range(args.partitions) if args.partitions else topic.partitions()
+    scorer = UnkeyedScorer(**_scorer_settings(spark, args), partitions=partitions, idle_limit=args.idle_limit)
+    _supervised(args, topic, scorer.start)
+    if args.release:
+        scorer.release(spark)
 
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table up to date from the topic or from a Parquet ledger, under supervision."""
-    if args.name in TOPIC_MONITORS:
-        stream = _messages(spark, args)
-    else:
-        stream = FolderTopic(spark, args.source, schemas.LEDGER).stream(args.batch_limit)
-    _supervised(args, lambda trigger: MONITORS[args.name].start(stream, args.output, trigger))
+    on_topic = args.name in TOPIC_MONITORS
+    topic = open_topic(spark, args.source) if on_topic else FolderTopic(spark, args.source, schemas.LEDGER)
+    _supervised(args, topic, lambda stream, trigger: MONITORS[args.name].start(stream, args.output, trigger))
 
 
 def show(spark: SparkSession, args: Namespace) -> None:
@@ -92,39 +131,49 @@ def show(spark: SparkSession, args: Namespace) -> None:
 
 def save_anchors(spark: SparkSession, args: Namespace) -> None:
     """Write each user's last trusted place and time, for a new scorer to start from."""
-    audits.ledger_anchors(_stored_ledger(spark, args)).write.parquet(args.output)
+    audits.ledger_anchors(_identified_ledger(spark, args)).write.parquet(args.output)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export validated payments and write both reports, for all windows or a range of them."""
-    database = _database(args)
-    if database is None:
-        ledger = _stored_ledger(spark, args)
-    else:
-        ledger = etl.extract(spark, database, *whole_windows(args.start, args.end, args.width))
+    ledger = _any_ledger(spark, args, *whole_windows(args.start, args.end, args.width))
     etl.run_etl(ledger, args.output, args.width, args.start, args.end)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Export and report the windows in which rows have landed since the last refresh."""
-    etl.refresh(_stored_ledger(spark, args), ReportStore(spark, args.output), width=args.width)
+    etl.refresh(_identified_ledger(spark, args), _store(spark, args))
 
 
 def catch_up(spark: SparkSession, args: Namespace) -> None:
     """Export and report the windows that the scheduler skipped or failed."""
-    runs = read_parquet(spark, args.runs, schemas.ETL_RUN)
-    etl.catch_up(_stored_ledger(spark, args), runs, ReportStore(spark, args.output), args.width)
+    etl.catch_up(_any_ledger(spark, args), _runs(spark, args), _store(spark, args))
+
 
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """After an outage, redo the missed and outdated windows and write the scorer's anchors beside them."""
+    windows = outage.recover(_identified_ledger(spark, args), _runs(spark, args), _store(spark, args))
+    windows.groupBy("status").count().orderBy("status").show()
 
-def list_files(spark: SparkSession, args: Namespace) -> None:
-    """Print the folders that hold the current export and reports, for tools that read them directly."""
-    for folder in ReportStore(spark, args.output).current_folders():
-        print(folder)
+
+def refresh_dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Replace the table of the five dashboard panels, from one reading of the ledger."""
+    database = _database(args)
+    ledger = replace(database, has_ids=False).read(spark) if database else _stored_ledger(spark, args)
+    dashboard.refresh_panels(ledger, args.output)
+
+
+def import_ledger(spark: SparkSession, args: Namespace) -> None:
+    """Take over a ledger that has no transaction ids: merge retried copies and number the payments."""
+    database = _database(args)
+    source = etl.extract(spark, replace(database, has_ids=False)) if database else _stored_ledger(spark, args)
+    handover.import_ledger(source, args.output)
 
 
 def end_to_end(spark: SparkSession, args: Namespace) -> None:
     """Score the messages that are available, then export and report the ledger."""
-    score_and_report(_messages(spark, args), args.output, Rules(args.threshold, args.gap), args.width)
+    messages = open_topic(spark, args.source).stream(args.batch_limit)
+    score_and_report(messages, args.output, Rules(args.threshold, args.gap), args.width)
 
 
 def score_table(spark: SparkSession, args: Namespace) -> None:
