@@ -29,10 +29,10 @@ from txnlens.operators.scoring import ARRIVAL_ORDER
 from txnlens.sources.commits import AppendTable
 from txnlens.sources.database import embedded_database
 from txnlens.streaming import recovery
-from txnlens.streaming.anchors import USER_STATE, LastingAnchors
+from txnlens.streaming.anchors import LastingAnchors, open_anchors
 from txnlens.streaming.event_time import EventTimeScorer
 from txnlens.streaming.keyed_scorer import busy_users, score_stream
-from txnlens.streaming.runner import UNTIL_CAUGHT_UP, CarriedRows, drain_to_parquet, finish, start_batches
+from txnlens.streaming.runner import UNTIL_CAUGHT_UP, drain_to_parquet, finish, start_batches
 from txnlens.streaming.scorer import IDLE_LIMIT, bounded_scorer
 from txnlens.streaming.scorer_sql import SCORE_STREAM_TO_LEDGER
 from txnlens.streaming.unkeyed_scorer import UnkeyedScorer
@@ -125,20 +125,20 @@ def test_another_users_clock_makes_no_anchor_expire(topic, scorer, sizes):
 
 
 def test_idle_state_goes_once_no_message_can_lag_any_longer(spark, topic, scorer):
-    expiring = replace(scorer, idle_limit=IDLE_LIMIT, max_lag=timedelta(milliseconds=1))
-    state = CarriedRows(spark, scorer.checkpoint, "anchors", USER_STATE)
-    for rows, users in (([sent(1), sent(2, 900, user_id=2)], {1, 2}), ([sent(3, 901, user_id=3)], {2, 3})):
-        expiring.catch_up(topic.send(rows))
-        assert set(by_key(state.latest(), "user_id", "last_seen")) == users
+    expiring, state = replace(scorer, idle_limit=IDLE_LIMIT), open_anchors(spark, scorer.checkpoint)
+    expiring.catch_up(topic.send([sent(1), sent(2, 900, user_id=2)]))
+    assert set(by_key(state.read(), "user_id", "last_seen")) == {1, 2}
+    replace(expiring, max_lag=timedelta(milliseconds=1)).catch_up(topic.send([sent(3, 901, user_id=3)]))
+    assert set(by_key(state.read(), "user_id", "last_seen")) == {2, 3}
 
 
 def test_a_micro_batch_writes_only_the_anchors_that_it_moves(spark, topic, scorer):
     known = spark.range(50_000).selectExpr("id", "-id", "'B'", f"timestamp'{at()}'").toDF(*schemas.ANCHOR.names)
     replace(scorer, anchors=known).catch_up(topic.send([sent(1, 60, user_id=5), sent(2, 700, user_id=40_000)]))
     assert initials(scorer.ledger.read()) == "FN"
-    anchors = LastingAnchors(spark, scorer.checkpoint)
+    anchors = LastingAnchors(spark, scorer.checkpoint, Rules(), ARRIVAL_ORDER)
     assert sorted(by_key(anchors.table.rows_by_token(), "token", "row_count").values()) == [1, 50_000]
-    scored = anchors.score(frame(spark, [payment(3, user_id=7)], schemas.HISTORY), Rules(), ARRIVAL_ORDER)
+    scored = anchors.score(frame(spark, [payment(3, user_id=7)], schemas.HISTORY))
     assert "GreaterThanOrEqual(user_id,7), LessThanOrEqual(user_id,7)" in physical_plan(scored)
 
 
@@ -175,9 +175,9 @@ def test_idle_users_lose_their_anchor_and_their_state(spark, topic, scorer):
     expiring = replace(scorer, idle_limit=IDLE_LIMIT, max_lag=timedelta(0))
     expiring.catch_up(topic.send(first, [garbled(5, 1)], kept_awake, delayed))
     assert initials(scorer.ledger.read()) == "NNNN" + "FF" + "NF"
-    state = CarriedRows(spark, scorer.checkpoint, "anchors", USER_STATE)
-    assert by_key(state.latest(), "user_id", "anchor_txn_id") == {1: 8, 2: 2, 3: 3}
-    assert list(map(int, state.folder.names("[0-9]*"))) == [3, 2]
+    state = open_anchors(spark, scorer.checkpoint)
+    assert by_key(state.read(), "user_id", "anchor_txn_id") == {1: 8, 2: 2, 3: 3}
+    assert state.folder.count("commit=*") == 2
 
 
 def test_a_warm_scorer_writes_to_a_database_on_a_timer(spark, topic, scorer):

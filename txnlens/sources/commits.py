@@ -130,9 +130,13 @@ class UpsertTable(AppendTable):
     def write(self, rows: DataFrame, token: str | None = None) -> None:
         """Upsert ``rows`` in one step. A repeated ``token`` marks a retry, which changes nothing."""
         super().write(rows, token)
-        if self.compact_after and self._last_commit() - self._last_commit(_SNAPSHOT) >= self.compact_after:
+        if self.compact_after and self.writes_since_snapshot() >= self.compact_after:
             self.compact()
 
+    def writes_since_snapshot(self) -> int:
+        """Return how many writes a reader has to merge with the last snapshot."""
+        return self._last_commit() - self._last_commit(_SNAPSHOT)
+
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Return the newest row of each key. Filters on key columns reach the scan.
 
@@ -149,11 +153,11 @@ class UpsertTable(AppendTable):
             rows = numbered.groupBy(self.keys).agg(*(F.max_by(name, _COMMIT).alias(name) for name in values))
         return rows.where(~F.col(DELETED).eqNullSafe(True)).select(self.schema.names)
 
-    def compact(self) -> None:
-        """Write the current rows as a snapshot. Readers skip all earlier folders from then on."""
+    def compact(self, revise: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Unless nothing is new, write the current rows as a snapshot, after which readers skip earlier folders."""
         included = self._last_commit()
         if included > self._last_commit(_SNAPSHOT):
-            self._commit(self.read(), _SNAPSHOT, included)
+            self._commit(revise(self.read()), _SNAPSHOT, included)
 
     def _since_snapshot(self) -> list[str]:
         """Return the folders of the last snapshot and of the writes that it does not include."""
@@ -172,10 +176,10 @@ class StateTable(UpsertTable):
     the table, so a snapshot retires the earlier folders that this run wrote.
     """
 
-    def compact(self) -> None:
+    def compact(self, revise: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Write a snapshot, and keep of this run's writes only the last, by which a retry is recognised."""
         earlier = dict(self._written)
-        super().compact()
+        super().compact(revise)
         included = self._last_commit(_SNAPSHOT)
         for name in earlier.values():
             if _number(name) < included:

@@ -1,7 +1,8 @@
 """The two ways in which scorers carry anchors from one micro-batch to the next."""
 
+import time
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +11,25 @@ from pyspark.sql.types import TimestampType
 
 from txnlens import schemas
 from txnlens.functions.rules import Rules
+from txnlens.functions.times import EPOCH, as_datetime, instant, shifted
 from txnlens.operators.joins import Lookup
 from txnlens.operators.scoring import latest_anchors, score, user_timeline
 from txnlens.operators.sessions import number_sessions
 from txnlens.operators.timeline import Timeline
 from txnlens.session import concurrently
-from txnlens.sources.commits import StateTable
+from txnlens.sources.commits import COMPACT_AFTER, StateTable
+from txnlens.sources.topics import RECEIPT_ORDER
 from txnlens.streaming.runner import Batch, Sink
 
 # When the user's last message was received, by the broker's clock, and when it was scored, by ours.
 USER_STATE = schemas.extend(schemas.ANCHOR, last_seen=TimestampType(), scored_at=TimestampType())
 
 
+def open_anchors(spark: SparkSession, checkpoint: str) -> StateTable:
+    """Open the users' state that lies beside a scorer's read positions."""
+    return StateTable(spark, f"{checkpoint}/anchors", USER_STATE, ["user_id"])
+
+
 def land(ledger: Sink, scored: DataFrame, token: str) -> None:
     """Write verdicts with the time at which they land."""
     ledger.write(scored.withColumn("landed_at", F.current_timestamp()), token)
@@ -30,36 +38,81 @@ def land(ledger: Sink, scored: DataFrame, token: str) -> None:
 class LastingAnchors:
     """Anchors that never expire. A micro-batch reads those of its own users, and writes those that it moves."""
 
-    def __init__(self, spark: SparkSession, checkpoint: str, initial: DataFrame | None = None):
-        self.table = StateTable(spark, f"{checkpoint}/anchors", schemas.ANCHOR, ["user_id"])
-        if initial is not None and self.table.is_new():
-            self.table.write(initial.repartitionByRange("user_id"))
+    def __init__(
+        self, spark: SparkSession, checkpoint: str, rules: Rules, order: Sequence[str], initial: DataFrame | None = None
+    ):
+        self.table = open_anchors(spark, checkpoint)
+        self.rules, self.order, self._initial = rules, order, initial
 
-    def score(self, payments: DataFrame, rules: Rules, order: Sequence[str]) -> DataFrame:
+    def score(self, payments: DataFrame) -> DataFrame:
         """Judge scorable payments, starting from the stored anchors."""
         users = Lookup.of(payments, "user_id")
-        timeline = Timeline.of(payments, ["user_id"], order, users.count)
-        return score(payments, rules, timeline, self.table.read(users.narrow))
+        timeline = Timeline.of(payments, ["user_id"], self.order, users.count)
+        return score(payments, self.rules, timeline, self.table.read(users.narrow))
 
-    def settle(
-        self,
-        batch: Batch,
-        payments: DataFrame,
-        rules: Rules,
-        order: Sequence[str],
-        ledger: Sink,
-        *alongside: Callable[[], None],
-    ) -> None:
+    def settle(self, batch: Batch, payments: DataFrame, ledger: Sink, *alongside: Callable[[], None]) -> None:
         """Land the verdicts, and then move the anchors side by side with the micro-batch's other writes."""
         if self.table.has(batch.token):
             # A retry whose verdicts have landed. Its rows are still read, so that its progress counts them.
             move = payments.count
         else:
-            scored = batch.keep(self.score(payments, rules, order))
+            if self._initial is not None and self.table.is_new():
+                self.table.write(self._initial.withColumn("scored_at", F.now()).repartitionByRange("user_id"))
+            scored, move = self._judge(batch, payments)
             land(ledger, scored, batch.token)
-            move = partial(self.table.write, latest_anchors(scored, order), batch.token)
         concurrently(payments.sparkSession, move, *alongside)
 
+    def _judge(self, batch: Batch, payments: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+        """Return the verdicts, and the action that stores the anchors which follow from them."""
+        scored = batch.keep(self.score(payments))
+        return scored, partial(self.table.write, latest_anchors(scored, self.order), batch.token)
+
+
+class ExpiringAnchors(LastingAnchors):
+    """Anchors that stop counting when their own user pauses, whatever the other users do.
+
+    Deleting them only saves space, so it is left to a sweep that compacts the table now and then.
+    A sweep spares the users who were scored less than ``max_lag`` ago by the wall clock.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        checkpoint: str,
+        rules: Rules,
+        idle_limit: timedelta,
+        max_lag: timedelta,
+        initial: DataFrame | None = None,
+    ):
+        super().__init__(spark, checkpoint, rules, RECEIPT_ORDER, initial)
+        self.idle_limit, self.max_lag = idle_limit, max_lag
+        self.table.compact_after = None
+        self._swept_clock, self._swept_at = EPOCH, time.monotonic()
+
+    def _is_sweep_due(self, clock: datetime) -> bool:
+        """Whether both clocks have gone far enough for users to fall out, or the table needs compacting anyway."""
+        has_waited = time.monotonic() - self._swept_at >= self.max_lag.total_seconds()
+        has_advanced = abs(clock - self._swept_clock) > self.idle_limit
+        return (has_waited and has_advanced) or self.table.writes_since_snapshot() >= COMPACT_AFTER
+
+    def _judge(self, batch: Batch, payments: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+        first, last = payments.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
+        # The users of a warm start count as last seen when the first message after it arrives.
+        stamped = {"last_seen": F.coalesce("last_seen", instant(as_datetime(first)))}
+        known = self.table.read(Lookup.of(payments, "user_id").narrow).withColumns(stamped)
+        scored, users = score_spells(payments, known, self.rules, self.idle_limit, self.order, batch.keep)
+        clock = as_datetime(last)
+        may_lag = shifted("scored_at", self.max_lag) > F.now()
+        is_active = F.col("last_seen") >= instant(clock - self.idle_limit)
+
+        def move() -> None:
+            self.table.write(users, batch.token)
+            if last is not None and self._is_sweep_due(clock):
+                self.table.compact(lambda state: state.withColumns(stamped).where(is_active | may_lag))
+                self._swept_clock, self._swept_at = clock, time.monotonic()
+
+        return scored, move
+
 
 def score_spells(
     payments: DataFrame,

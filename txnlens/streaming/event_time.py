@@ -59,11 +59,12 @@ class EventTimeScorer:
     def release(self) -> None:
         """Judge everything that is still held. Call this once the input has ended for good."""
         held, anchors = self._state()
-        land(self.ledger, anchors.score(held.latest(), self.rules, EVENT_ORDER), END_OF_INPUT)
+        land(self.ledger, anchors.score(held.latest()), END_OF_INPUT)
 
     def _state(self) -> tuple[CarriedRows, LastingAnchors]:
         spark = self.ledger.spark
-        return CarriedRows(spark, self.checkpoint, "held", schemas.HISTORY), LastingAnchors(spark, self.checkpoint)
+        held = CarriedRows(spark, self.checkpoint, "held", schemas.HISTORY)
+        return held, LastingAnchors(spark, self.checkpoint, self.rules, EVENT_ORDER)
 
     def _process(self, held: CarriedRows, anchors: LastingAnchors, batch: Batch) -> None:
         decoded = batch.keep(batch.rows)
@@ -75,7 +76,7 @@ class EventTimeScorer:
             lambda: self.quarantine.write(rejected(decoded), batch.token),
             lambda: held.leave(batch, waiting.where(~is_due)),
         )
-        anchors.settle(batch, waiting.where(is_due), self.rules, EVENT_ORDER, self.ledger, *other_writes)
+        anchors.settle(batch, waiting.where(is_due), self.ledger, *other_writes)
 
 
 def score_stream_event_time(spark: SparkSession, data_dir: str) -> DataFrame:

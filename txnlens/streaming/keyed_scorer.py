@@ -97,10 +97,10 @@ def score_backlog(messages: DataFrame, busy: Sequence[int], folder: str, rules:
     """Score what a message stream has to offer, and return the verdicts. ``busy`` changes only the work."""
     spark, payments, is_busy = messages.sparkSession, accepted(decode(messages)), F.col("user_id").isin(list(busy))
     sliced = AppendTable(spark, f"{folder}/busy/table", schemas.SCORED)
-    anchors = LastingAnchors(spark, f"{folder}/busy/checkpoint")
+    anchors = LastingAnchors(spark, f"{folder}/busy/checkpoint", rules, ARRIVAL_ORDER)
 
     def score_sliced(batch: Batch) -> None:
-        anchors.settle(batch, batch.keep(batch.rows), rules, ARRIVAL_ORDER, sliced)
+        anchors.settle(batch, batch.keep(batch.rows), sliced)
 
     if busy:
         finish(start_batches(payments.where(is_busy), score_sliced, f"{folder}/busy/checkpoint", UNTIL_CAUGHT_UP))

@@ -11,17 +11,15 @@ from pyspark.sql.types import LongType, StructType
 
 from txnlens import schemas
 from txnlens.functions.rules import LIVE_RULES, WIDE_GAP_RULES, Rules
-from txnlens.functions.times import as_datetime, instant, shifted
 from txnlens.operators.messages import accepted, rejected, triage
 from txnlens.operators.scoring import ARRIVAL_ORDER
 from txnlens.plans.audits import ledger_anchors
 from txnlens.plans.ingest import open_quarantine
-from txnlens.session import concurrently
 from txnlens.sources import tables
 from txnlens.sources.commits import AppendTable
 from txnlens.sources.topics import RECEIPT_ORDER, replay
-from txnlens.streaming.anchors import USER_STATE, LastingAnchors, land, score_spells
-from txnlens.streaming.runner import LIVE_TRIGGER, UNTIL_CAUGHT_UP, Batch, CarriedRows, Sink, finish, start_batches
+from txnlens.streaming.anchors import ExpiringAnchors, LastingAnchors
+from txnlens.streaming.runner import LIVE_TRIGGER, UNTIL_CAUGHT_UP, Batch, Sink, finish, start_batches
 from txnlens.workspace import materialize, new_folder
 
 IDLE_LIMIT = timedelta(minutes=10)
@@ -58,36 +56,19 @@ class Scorer:
         """Start on a stream of ``txn_id``, ``received_at`` and ``value``, or resume from the checkpoint."""
         spark = messages.sparkSession
         if self.idle_limit is None:
-            process = partial(self._score_lasting, LastingAnchors(spark, self.checkpoint, self.anchors))
+            anchors = LastingAnchors(spark, self.checkpoint, self.rules, ARRIVAL_ORDER, self.anchors)
         else:
-            users = CarriedRows(spark, self.checkpoint, "anchors", USER_STATE, self.anchors)
-            process = partial(self._score_expiring, users)
-        return start_batches(triage(messages), process, self.checkpoint, trigger)
+            anchors = ExpiringAnchors(spark, self.checkpoint, self.rules, self.idle_limit, self.max_lag, self.anchors)
+        return start_batches(triage(messages), partial(self._process, anchors), self.checkpoint, trigger)
 
     def catch_up(self, messages: DataFrame) -> None:
         """Score the messages that are available now, then return."""
         finish(self.start(messages, UNTIL_CAUGHT_UP))
 
-    def _score_lasting(self, anchors: LastingAnchors, batch: Batch) -> None:
+    def _process(self, anchors: LastingAnchors, batch: Batch) -> None:
         decoded = batch.keep(batch.rows)
         set_aside = partial(self.quarantine.write, rejected(decoded), batch.token)
-        anchors.settle(batch, accepted(decoded), self.rules, ARRIVAL_ORDER, self.ledger, set_aside)
-
-    def _score_expiring(self, users: CarriedRows, batch: Batch) -> None:
-        decoded, state = batch.keep(batch.rows), users.before(batch)
-        payments = accepted(decoded)
-        first, last = payments.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
-        if last is not None:
-            known = state.withColumn("last_seen", F.coalesce("last_seen", instant(as_datetime(first))))
-            scored, state = score_spells(payments, known, self.rules, self.idle_limit, RECEIPT_ORDER, batch.keep)
-            land(self.ledger, scored, batch.token)
-            is_active = F.col("last_seen") >= instant(as_datetime(last) - self.idle_limit)
-            state = state.where(is_active | (shifted("scored_at", self.max_lag) > F.current_timestamp()))
-        concurrently(
-            decoded.sparkSession,
-            lambda: self.quarantine.write(rejected(decoded), batch.token),
-            lambda: users.leave(batch, state),
-        )
+        anchors.settle(batch, accepted(decoded), self.ledger, set_aside)
 
 
 def bounded_scorer(spark: SparkSession, folder: str, schema: StructType = schemas.SCORED) -> Scorer:

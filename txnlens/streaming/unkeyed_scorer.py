@@ -7,16 +7,17 @@ from datetime import timedelta
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, TimestampType
 
 from txnlens import schemas
 from txnlens.functions.rules import LIVE_RULES, Rules
-from txnlens.functions.times import shifted
+from txnlens.functions.times import micros
 from txnlens.operators.messages import rejected, triage
 from txnlens.session import cached, concurrently
+from txnlens.sources.commits import AppendTable
 from txnlens.sources.files import SharedPath
 from txnlens.streaming.anchors import USER_STATE, land, score_spells
 from txnlens.streaming.runner import END_OF_INPUT, LIVE_TRIGGER, Batch, CarriedRows, Sink, start_batches
@@ -24,14 +25,47 @@ from txnlens.streaming.scorer import IDLE_LIMIT
 
 MERGED_ORDER = ("received_at", "topic_partition", "txn_id")
 HELD = schemas.extend(schemas.HISTORY, topic_partition=IntegerType())
-CLOCK = schemas.record(topic_partition=IntegerType(), received_at=TimestampType())
+CLOCK = schemas.record(topic_partition=IntegerType(), received_at=TimestampType(), judged_up_to=LongType())
+# In microseconds, before and after any message.
+DAWN, DUSK = -(2**62), 2**62
+
+
+class HeldPayments:
+    """The payments that wait for the slowest partition. Each is written once, however long it has to wait."""
+
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        schema = schemas.extend(HELD, oldest=LongType(), newest=LongType())
+        self.table = AppendTable(spark, f"{checkpoint}/held", schema, partition_by=["oldest", "newest"])
+        self._newest_by_token: dict[str, int] = {}
+
+    def add(self, payments: DataFrame, token: str) -> None:
+        """Store payments in a folder that is named after their range of arrival times."""
+        oldest, newest = payments.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
+        if newest is not None:
+            self.table.write(payments.withColumns({"oldest": F.lit(oldest), "newest": F.lit(newest)}), token)
+            self._newest_by_token[token] = newest
+
+    def between(self, start: int, end: int) -> DataFrame:
+        """Return the payments that arrived from ``start`` to before ``end``; only their folders are opened."""
+        overlapping = self.table.read().where((F.col("newest") >= start) & (F.col("oldest") < end))
+        return overlapping.where(F.unix_micros("received_at").between(start, end - 1)).select(HELD.names)
+
+    def forget(self, before: int) -> None:
+        """Delete the folders of this run whose payments all arrived before that time."""
+        for token in [token for token, newest in self._newest_by_token.items() if newest < before]:
+            self.table.retire(token)
+            del self._newest_by_token[token]
+
+
+def _judged_up_to(clocks: DataFrame) -> int:
+    return clocks.agg(F.coalesce(F.max("judged_up_to"), F.lit(DAWN))).first()[0]
 
 
 class MergeState(NamedTuple):
     """How far each partition has been read, the payments that wait for the slowest, and the users' anchors."""
 
     clocks: CarriedRows
-    held: CarriedRows
+    held: HeldPayments
     users: CarriedRows
 
 
@@ -67,14 +101,15 @@ class UnkeyedScorer:
         state = self.state(spark)
         self._end_marker(spark).make_folder()
         with ExitStack() as caches:
-            held, users = state.held.latest(), state.users.latest()
+            held, users = state.held.between(_judged_up_to(state.clocks.latest()), DUSK), state.users.latest()
             scored, _ = self._score(held, users, lambda rows: caches.enter_context(cached(rows)))
             land(self.ledger, scored, END_OF_INPUT)
 
     def state(self, spark: SparkSession) -> MergeState:
         """Open the tables that lie beside the read positions."""
-        tables = {"clocks": CLOCK, "held": HELD, "anchors": USER_STATE}
-        return MergeState(*(CarriedRows(spark, self.checkpoint, name, schema) for name, schema in tables.items()))
+        clocks = CarriedRows(spark, self.checkpoint, "clocks", CLOCK)
+        users = CarriedRows(spark, self.checkpoint, "anchors", USER_STATE)
+        return MergeState(clocks, HeldPayments(spark, self.checkpoint), users)
 
     def _end_marker(self, spark: SparkSession) -> SharedPath:
         return SharedPath(spark, f"{self.checkpoint}/{END_OF_INPUT}")
@@ -84,29 +119,32 @@ class UnkeyedScorer:
     ) -> tuple[DataFrame, DataFrame]:
         return score_spells(payments, users, self.rules, self.idle_limit, MERGED_ORDER, keep)
 
-    def _slowest(self, clocks: DataFrame) -> Column:
-        """The time before which no message can still come; null until every partition has been heard from."""
+    def _slowest(self, clocks: DataFrame) -> int:
+        """Return the microsecond before which no message can still come."""
         reached = dict(clocks.select("topic_partition", F.unix_micros("received_at")).collect())
         if unknown := reached.keys() - set(self.partitions):
             raise ValueError(f"The topic also has the partitions {sorted(unknown)}.")
-        slowest = min(reached.values(), default=None) if reached.keys() == set(self.partitions) else None
-        return F.timestamp_micros(F.lit(slowest).cast("long"))
+        return min((reached.get(partition, DAWN) for partition in self.partitions), default=DAWN)
 
     def _process(self, state: MergeState, batch: Batch) -> None:
-        decoded = batch.keep(batch.rows)
-        heard = state.clocks.before(batch).union(decoded.select(CLOCK.names))
+        decoded, earlier_clocks = batch.keep(batch.rows), state.clocks.before(batch)
+        heard = earlier_clocks.drop("judged_up_to").union(decoded.select("topic_partition", "received_at"))
         clocks = batch.keep(heard.groupBy("topic_partition").agg(F.max("received_at").alias("received_at")))
-        slowest = self._slowest(clocks)
-        is_due = F.coalesce(F.col("received_at") < slowest, F.lit(False))
-        is_idle = F.coalesce(shifted("last_seen", self.idle_limit) < slowest, F.lit(False))
-
-        waiting = state.held.before(batch).union(decoded.where(F.isnull("reject_reason")).select(HELD.names))
-        scored, users = self._score(waiting.where(is_due), state.users.before(batch), batch.keep)
+        # What has been judged stays so, even if the topic has gained a partition that starts further back.
+        judged_up_to = _judged_up_to(earlier_clocks)
+        slowest = max(judged_up_to, self._slowest(clocks))
+        is_due = F.unix_micros("received_at") < slowest
+        is_active = F.unix_micros("last_seen") >= slowest - micros(self.idle_limit)
+
+        fresh = decoded.where(F.isnull("reject_reason")).select(HELD.names)
+        due = state.held.between(judged_up_to, slowest).union(fresh.where(is_due))
+        scored, users = self._score(due, state.users.before(batch), batch.keep)
         land(self.ledger, scored, batch.token)
         concurrently(
             decoded.sparkSession,
             lambda: self.quarantine.write(rejected(decoded), batch.token),
-            lambda: state.clocks.leave(batch, clocks),
-            lambda: state.held.leave(batch, waiting.where(~is_due)),
-            lambda: state.users.leave(batch, users.where(~is_idle)),
+            lambda: state.clocks.leave(batch, clocks.withColumn("judged_up_to", F.lit(slowest))),
+            lambda: state.held.add(fresh.where(~is_due), batch.token),
+            lambda: state.users.leave(batch, users.where(is_active)),
         )
+        state.held.forget(judged_up_to)
