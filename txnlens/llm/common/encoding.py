@@ -1,11 +1,13 @@
 """Turning Arrow batches of texts into token ids inside tasks."""
 
+import os
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from txnlens.llm.common.splitting import binary_array, flatten, pre_tokens, token_borders
@@ -19,7 +21,8 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     """Whether tokens spell out the text's bytes and never reach across ``token_borders``."""
     splitter = tokenizer.pre_tokenizer
     return (
-        tokenizer.normalizer is None
+        isinstance(tokenizer.model, BPE)
+        and tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
@@ -36,11 +39,16 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core. The library would start a thread, each with its own cache, per core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remembers = _is_plain_byte_level(self._tokenizer)
+        if self._remembers:
+            # The library's cache would never be hit, and it stays in the worker's memory after the tokenizer is gone.
+            self._tokenizer.model._resize_cache(0)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
         self._forget()

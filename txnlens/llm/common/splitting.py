@@ -44,8 +44,8 @@ class Split(NamedTuple):
 
 
 def even_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut a sequence into runs whose sizes add up to less than ``limit`` plus the size of their first item."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
+    """Cut a sequence into runs whose sizes add up to less than ``limit`` plus the size of their last item."""
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit)) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(sizes)]))
 
 

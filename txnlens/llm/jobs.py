@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from txnlens.llm import embedding_dedup, language, mixing, packing, sharding, simhash, token_counts, toxicity
 from txnlens.llm.common.columns import word_count
+from txnlens.llm.common.splitting import CHUNK_BYTES
 from txnlens.llm.common.vocabulary import read_pieces, tokenizer_file
 from txnlens.llm.fingerprints import to_hex
 from txnlens.operators.joins import MAX_BROADCAST_IDS
 from txnlens.sources.tables import spread
 from txnlens.workspace import materialize
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 TOKENIZER = "byte_bpe_50k.json"
 TOKENIZER_RANKS = "byte_bpe_50k.tiktoken"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -32,8 +34,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def prepared(documents: DataFrame) -> DataFrame:
+    """Get stored documents ready for work on their texts: spread over all cores, and handed to Python in small batches.
+
+    The second is a setting of the session, and one that the user has made stays. A batch is held
+    several times over on its way, outside the heap, and by default it may reach 64 MB.
+    """
+    settings = documents.sparkSession.conf
+    if settings.get(ARROW_BATCH_SETTING, None) is None:
+        settings.set(ARROW_BATCH_SETTING, CHUNK_BYTES)
+    return spread(documents)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"))
+    return prepared(read_table(spark, data_dir, "documents"))
 
 
 def _in_fold(fold: int, folds: int) -> Column:

@@ -30,6 +30,7 @@ _PACKED = (
 )
 # A sequence's id is its partition, shifted by so many bits, plus its number there.
 _BIN_BITS = 32
+_CHUNK_BYTES = 1 << 20
 
 
 def cut_pieces(
@@ -51,7 +52,7 @@ def cut_pieces(
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for rows in (batch[part] for batch in batches for part in chunks(batch["text"])):
+        for rows in (batch[part] for batch in batches for part in chunks(batch["text"], _CHUNK_BYTES)):
             encoder = encoder or Encoder(definition.value)
             ids, bounds = encoder.encode(rows["text"])
             ids, sizes = np.insert(ids.astype(ID_TYPE, copy=False), bounds[1:], end_id), np.diff(bounds) + 1
@@ -63,6 +64,9 @@ def cut_pieces(
             token_ids = binary_array(ids, ID_TYPE.itemsize * np.append(0, np.cumsum(length))).cast(pa.binary())
             columns = [rows["key"].take(owner), piece.astype(np.int32), end - length, length, token_ids]
             yield pa.record_batch(columns, ["key", "piece", "start", "length", "token_ids"])
+        # The worker outlives this task, and would otherwise hold on to the memory of the encoder's cache.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     texts = documents.select(F.col(key).alias("key"), valid_text(text).alias("text"))
     schema = f"key {texts.dtypes[0][1]}, piece int, start long, length long, token_ids binary"
