@@ -8,33 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnlens.llm import jobs, language, mixing, simhash, toxicity
 from txnlens.llm.common.columns import word_count
-from txnlens.sources.tables import spread
 from txnlens.workspace import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the data folder's labels, finds toxic. Without labels nothing goes."""
-    return toxicity.drop_toxic(spread(docs), jobs.learn_toxicity(spark, sf_dir))
+    return toxicity.drop_toxic(jobs.prepared(docs), jobs.learn_toxicity(spark, sf_dir))
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit none of the corpus's languages better than the others do."""
-    return language.drop_unidentified(spread(docs), jobs.learn_languages(docs))
+    return language.drop_unidentified(jobs.prepared(docs), jobs.learn_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest ``doc_id``, of each group of exact and near copies."""
-    return simhash.drop_near_duplicates(spread(docs))
+    return simhash.drop_near_duplicates(jobs.prepared(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents, or repeat them up to three times under their ``doc_id``, until the sources have their weights."""
-    return mixing.resample_documents(spread(docs), jobs.HOUSE_MIX, word_count("text"), order_by=("doc_id", "text"))
+    size = word_count("text")
+    return mixing.resample_documents(jobs.prepared(docs), jobs.HOUSE_MIX, size, order_by=("doc_id", "text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return the place of every piece in the training sequences; each repeat of a document is packed anew."""
-    return jobs.pack_documents(spread(docs))
+    return jobs.pack_documents(jobs.prepared(docs))
 
 
 STAGES = [
