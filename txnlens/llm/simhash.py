@@ -11,26 +11,26 @@ are exact, and no link is missed.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import combinations
-from string import ascii_lowercase, ascii_uppercase
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlens.llm.common.clusters import LINK_SCHEMA, least_reachable, no_links, spanning_stars
-from txnlens.llm.common.columns import digest, shingle_hashes
+from txnlens.llm.common.columns import digest
 from txnlens.llm.common.rows import join_groups, named, unwrap, wrap
-from txnlens.llm.common.splitting import even_slices
 from txnlens.llm.common.tiles import assign_tiles, gather_tiles, pairs_in_tiles, whole_tiles
 from txnlens.workspace import materialize
 
 BITS = 64
+HASH_SEED = 42
 # Blocks are added until unrelated fingerprints fill a bucket with about this many.
 BUCKET_ROWS = 64
 _PAIRS_AT_ONCE = 200_000
-_HASHES_AT_ONCE = 200_000
+_VOTES_AT_ONCE = np.iinfo(np.uint16).max
 
 
 @dataclass(frozen=True)
@@ -43,23 +43,20 @@ class SimHash:
     stripe_rows: int = 1024
 
 
-def _majority(hashes: pa.Array) -> np.ndarray:
-    """Count each byte's values per text; the set bits of those values then give the votes."""
-    sizes = hashes.value_lengths().to_numpy()
-    octets = hashes.flatten().to_numpy().astype("<i8").view(np.uint8).reshape(-1, 8)
-    rows = np.repeat(np.arange(len(hashes)) * 256, sizes)
-    bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
-    seen = (np.bincount(rows + octet, minlength=256 * len(hashes)).reshape(-1, 256) for octet in octets.T)
-    votes = np.hstack([counts @ bits_of_byte for counts in seen])
-    return np.packbits(2 * votes > sizes[:, None], axis=1, bitorder="little").view("<i8").ravel()
+def simhash(text: bytes, shingle_words: int) -> int:
+    """Return, as a signed number, the bits that are set in over half the hashes of a text's word shingles.
 
-
-def _vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        hashes = batch["hashes"]
-        parts = even_slices(hashes.value_lengths().to_numpy(), _HASHES_AT_ONCE)
-        prints = np.concatenate([_majority(hashes[part]) for part in parts])
-        yield pa.record_batch({"identity": batch["identity"], "node": prints})
+    On bytes, only A to Z have a lower case and only ASCII white space parts words. A text with
+    fewer words than a shingle is one shingle, and one without words has fingerprint 0.
+    """
+    words = text.lower().split()
+    shingles = zip(*(islice(words, start, None) for start in range(min(shingle_words, len(words)))), strict=False)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "<u8")
+    votes = np.zeros(BITS, np.int64)
+    for start in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
+    return int.from_bytes(np.packbits(2 * votes > len(hashes)), "little", signed=True)
 
 
 def _identity(key: str, text: str) -> Column:
@@ -68,10 +65,13 @@ def _identity(key: str, text: str) -> Column:
 
 
 def _fingerprints(documents: DataFrame, key: str, text: str, shingle_words: int) -> DataFrame:
-    """Return each row's ``identity`` and, as ``node``, the bits that are set in over half its shingles' hashes."""
-    hashes = shingle_hashes(F.translate(text, ascii_uppercase, ascii_lowercase), shingle_words)
-    hashed = documents.select(_identity(key, text).alias("identity"), hashes.alias("hashes"))
-    return hashed.mapInArrow(_vote, f"identity {hashed.dtypes[0][1]}, node long")
+    """Return each row's ``identity``, and its fingerprint as ``node``."""
+
+    @F.arrow_udf("long")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        return pa.array([simhash(text.as_py() or b"", shingle_words) for text in texts], pa.int64())
+
+    return documents.select(_identity(key, text), fingerprint(F.col(text).cast("binary"))).toDF("identity", "node")
 
 
 def block_masks(fingerprints: int, max_distance: int) -> list[int]:
