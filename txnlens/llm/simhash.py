@@ -147,7 +147,9 @@ def drop_near_duplicates(
     _, nodes = _grouped(documents, key, text, settings)
     firsts = nodes.select(F.col("first").alias("identity")).distinct()
     others = F.struct(F.lit(0), *(named(name) for name in documents.columns if name != text))
-    wrapped = wrap(documents, identity=_identity(key, text), tie=F.xxhash64(others.cast("string")))
+    # With the stored type the join needs no cast, and so no second shuffle of the texts.
+    identity = _identity(key, text).cast(firsts.schema["identity"].dataType)
+    wrapped = wrap(documents, identity=identity, tie=F.xxhash64(others.cast("string")))
     # Spark applies a limit on the rank before the shuffle too, so a flood of one row stays where it is.
     ranked = wrapped.withColumn("rank", F.row_number().over(Window.partitionBy("identity").orderBy("tie")))
     return unwrap(ranked.where(F.col("rank") == 1).join(firsts, "identity", "left_semi"))
