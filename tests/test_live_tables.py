@@ -81,13 +81,13 @@ def test_a_review_opens_only_the_payments_in_its_range_of_ids_and_old_ones_go(sp
     query = join.start(paid.stream, decided.stream, timedelta(seconds=0.1))
     try:
         query.processAllAvailable()
-        spoil_files(tmp_path, "state/payments/*/lowest_id=50")
+        spoil_files(tmp_path, "state/payments/*/min_txn_id=50")
         decided.send([{"review_id": 1, "txn_id": 41, "reviewed_at": at(days=51)}])
         query.processAllAvailable()
     finally:
         query.stop()
     assert by_key(joined.read(), "review_id", "hours_to_review") == {1: 11 * 24}
-    assert {path.name for path in tmp_path.glob("state/payments/*/lowest_id=*")} == {"lowest_id=40", "lowest_id=50"}
+    assert {path.name for path in tmp_path.glob("state/payments/*/min_*")} == {"min_txn_id=40", "min_txn_id=50"}
 
 
 def test_a_dropped_copy_extends_the_time_and_old_messages_are_forgotten(spark, tmp_path, through_a_crash):

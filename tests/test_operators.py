@@ -113,7 +113,7 @@ def test_neighbour_sums_count_each_neighbour_once_without_listing_pairs(harsh):
     rows = [(node, number) for number, group in enumerate(groups) for node in group]
     graph = Neighbourhoods.of(harsh.createDataFrame(rows, "node bigint, group bigint"))
 
-    weight = {node: rng.randrange(1000) for node in Counter(node for node, _, _ in rows)}
+    weight = {node: rng.randrange(1000) for node in Counter(node for node, _ in rows)}
     totals = graph.totals(harsh.createDataFrame(weight.items(), "node bigint, value bigint"))
     around = {node: set().union(*(group for group in groups if node in group)) for node in weight}
     sums = by_key(graph.nodes.join(totals, "twin"), "node", "total")

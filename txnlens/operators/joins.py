@@ -1,5 +1,6 @@
 """Joins whose plan has to hold up under crowded keys and very unequal sides."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -14,6 +15,8 @@ MAX_BROADCAST_IDS = 4_000_000
 MAX_LISTED_IDS = 1_000
 MAX_PUSHED_RANGES = 32
 
+Ranges = Sequence[tuple[int, int]]
+
 
 def join_totals(rows: DataFrame, totals: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to an aggregate by ``keys`` so that a crowded key does not end up in one task.
@@ -25,13 +28,18 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: str | list[str], how:
     return rows.join(totals.repartition(parallelism(rows.sparkSession)), keys, how)
 
 
+def overlapping(ranges: Ranges, low: Column, high: Column) -> Column:
+    """Whether one of the closed ``ranges`` meets that from ``low`` to ``high``, as a filter that reaches the scan."""
+    return reduce(or_, [(high >= first) & (low <= last) for first, last in ranges], F.lit(False))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """The whole numbers that a micro-batch looks up in a large table, with a few ranges that cover them."""
 
     ids: DataFrame
     count: int
-    ranges: list[tuple[int, int]]
+    ranges: Ranges
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> "Lookup":
@@ -44,13 +52,8 @@ class Lookup:
         ends = sorted([lowest, highest, *(end for gap in gaps[: MAX_PUSHED_RANGES - 1] for end in gap)])
         return cls(ids, count, list(zip(ends[::2], ends[1::2], strict=True)))
 
-    def overlaps(self, low: str, high: str) -> Column:
-        """A filter that reaches the scan, and holds wherever an id lies from column ``low`` to ``high``."""
-        touching = [(F.col(high) >= first) & (F.col(low) <= last) for first, last in self.ranges]
-        return reduce(or_, touching, F.lit(False))
-
     def narrow(self, stored: DataFrame) -> DataFrame:
         """Keep the stored rows with one of the ids. Unless these are very many, that takes no shuffle."""
         (column,) = self.ids.columns
         ids = self.ids.hint("broadcast") if self.count <= MAX_BROADCAST_IDS else self.ids.distinct()
-        return stored.where(self.overlaps(column, column)).join(ids, column, "left_semi")
+        return stored.where(overlapping(self.ranges, F.col(column), F.col(column))).join(ids, column, "left_semi")

@@ -10,11 +10,13 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, TimestampType
 from txnlens import schemas
 from txnlens.functions.rules import is_flagged
 from txnlens.functions.times import REPORT_WINDOW, as_datetime, instant, window_start
+from txnlens.operators.joins import Lookup
 from txnlens.plans.reconciliation import COUNTS, summed, with_percentages
 from txnlens.sources import tables
-from txnlens.sources.commits import DELETED, AppendTable, UpsertTable
+from txnlens.sources.commits import DELETED, UpsertTable
 from txnlens.sources.topics import LANDING_ORDER, Replay
 from txnlens.streaming.live_tables import LiveTable
+from txnlens.streaming.range_log import RangeLog
 from txnlens.streaming.runner import LIVE_TRIGGER, UNTIL_CAUGHT_UP, Batch, finish, start_batches
 from txnlens.workspace import new_folder
 
@@ -55,14 +57,13 @@ def start_reconciliation(
     """Keep ``report`` equal to a reconciliation of every transaction as it last landed.
 
     A log of the landings seen tells how a retried transaction was counted before. Each micro-batch
-    reads only the part of the log in its own range of ``txn_id``.
+    opens only the folders of the log in its own ranges of ``txn_id``.
     """
-    log = AppendTable(ledger.sparkSession, f"{checkpoint}/landings", LANDING)
+    log = RangeLog(ledger.sparkSession, f"{checkpoint}/landings", LANDING, ["txn_id"])
 
     def process(batch: Batch) -> None:
         fresh = batch.keep(batch.rows)
-        lowest, highest = fresh.agg(F.min("txn_id"), F.max("txn_id")).first()
-        corrections = _corrections(log.read().where(F.col("txn_id").between(lowest, highest)), fresh)
+        corrections = _corrections(log.read(txn_id=Lookup.of(fresh, "txn_id").ranges), fresh)
         changed = (
             corrections.withColumn("touched", F.lit(True))
             .unionByName(report.read(), allowMissingColumns=True)
@@ -73,7 +74,7 @@ def start_reconciliation(
         )
         # In this order, a retry never finds its own rows in the log while the report still lacks them.
         report.write(with_percentages(changed), batch.token)
-        log.write(fresh, batch.token)
+        log.add(fresh, batch.token)
 
     landings = ledger.select("txn_id", "landed_at", window_start("timestamp", width), is_flagged())
     return start_batches(landings.toDF(*LANDING.names), process, checkpoint, trigger)

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, TimestampType
@@ -16,6 +16,7 @@ from txnlens.operators.ledger import each_once
 from txnlens.sources import tables
 from txnlens.sources.commits import AppendTable
 from txnlens.sources.topics import RECEIPT_ORDER, replay
+from txnlens.streaming.range_log import DAWN, DUSK, RangeLog
 from txnlens.streaming.runner import (
     END_OF_INPUT,
     LIVE_TRIGGER,
@@ -40,42 +41,6 @@ JOINED_REVIEW = schemas.record(
     hours_to_review=DoubleType(),
 )
 
-# What names the folder of each micro-batch of payments: its range of ids and its last arrival, in microseconds.
-_EXTENT = ("lowest_id", "highest_id", "newest")
-
-
-class SeenPayments:
-    """The payments that may still be reviewed. Ids rise with arrival, so a few reviews open only a few folders."""
-
-    def __init__(self, spark: SparkSession, checkpoint: str):
-        schema = schemas.extend(REVIEWABLE, **dict.fromkeys(_EXTENT, LongType()))
-        self.table = AppendTable(spark, f"{checkpoint}/payments", schema, partition_by=_EXTENT)
-        self._newest_by_token: dict[str, int] = {}
-
-    def add(self, payments: DataFrame, token: str) -> None:
-        """Store a micro-batch of payments."""
-        extent = payments.agg(F.min("txn_id"), F.max("txn_id"), F.unix_micros(F.max("received_at"))).first()
-        if None not in tuple(extent):
-            folder = {name: F.lit(value) for name, value in zip(_EXTENT, extent, strict=True)}
-            self.table.write(each_once(payments).withColumns(folder), token)
-            self._newest_by_token[token] = extent[-1]
-
-    def find(self, ids: Lookup, since: int) -> DataFrame:
-        """Return the payments with these ids, leaving out folders whose arrivals all lie before ``since``."""
-        return ids.narrow(self.table.read().where(ids.overlaps("lowest_id", "highest_id") & (F.col("newest") >= since)))
-
-    def clock(self, since: int) -> Column:
-        """The last arrival so far, in microseconds. It may be null if that lies before ``since``."""
-        if self._newest_by_token:
-            return F.lit(max(self._newest_by_token.values()))
-        return self.table.read().where(F.col("newest") >= since).select(F.max("newest")).scalar()
-
-    def forget(self, reviewed_up_to: int, reach: timedelta) -> None:
-        """Delete what this run stored of the payments that both streams have left behind by over ``reach``."""
-        limit = min(reviewed_up_to, max(self._newest_by_token.values(), default=0)) - micros(reach)
-        for token in [token for token, newest in self._newest_by_token.items() if newest < limit]:
-            self.table.retire(token)
-            del self._newest_by_token[token]
 
 
 @dataclass(frozen=True)
@@ -85,7 +50,8 @@ class ReviewJoin:
     A review without a payment waits until the payment stream has passed its time, so it does not
     matter which stream is ahead. A stream-stream outer join could neither give up its last reviews
     when the input ends nor split a much-reviewed payment over tasks, so the weeks of payments that
-    may still be reviewed are kept as a table, and each micro-batch is an ordinary join.
+    may still be reviewed are kept as a table, and each micro-batch is an ordinary join with the
+    ranges of ids that it names.
 
     Attributes:
         review_lag: How far a review may lie behind those before it, which tells when payments can
@@ -111,26 +77,34 @@ class ReviewJoin:
         _, waiting = self._state()
         self.joined.write(waiting.latest().withColumn("matched", F.lit(False)), END_OF_INPUT)
 
-    def _state(self) -> tuple[SeenPayments, CarriedRows]:
+    def _state(self) -> tuple[RangeLog, CarriedRows]:
         spark = self.joined.spark
-        return SeenPayments(spark, self.checkpoint), CarriedRows(spark, self.checkpoint, "waiting", schemas.REVIEW)
+        seen = RangeLog(spark, f"{self.checkpoint}/payments", REVIEWABLE, ["txn_id", "received_at"])
+        return seen, CarriedRows(spark, self.checkpoint, "waiting", schemas.REVIEW)
 
-    def _process(self, seen: SeenPayments, waiting: CarriedRows, batch: Batch) -> None:
+    def _process(self, seen: RangeLog, waiting: CarriedRows, batch: Batch) -> None:
         rows, is_review = batch.keep(batch.rows), F.col("review_id").isNotNull()
-        seen.add(rows.where(~is_review).select(REVIEWABLE.names), batch.token)
+        seen.add(batch.keep(each_once(rows.where(~is_review).select(REVIEWABLE.names))), batch.token)
         reviews = waiting.before(batch).union(rows.where(is_review).select(schemas.REVIEW.names))
-        oldest = reviews.agg(F.unix_micros(F.min("reviewed_at"))).first()[0] or 0
+        oldest = reviews.agg(F.coalesce(F.unix_micros(F.min("reviewed_at")), F.lit(DAWN))).first()[0]
         outcomes = batch.keep(self._match(reviews, seen, oldest))
         self.joined.write(outcomes.where("settled"), batch.token)
         waiting.leave(batch, outcomes.where(~F.col("settled")))
         if self.review_lag is not None:
-            seen.forget(oldest, self.horizon + self.review_lag)
+            reached_by_both = min(oldest, seen.highest("received_at") or DAWN)
+            seen.forget("received_at", reached_by_both - micros(self.horizon + self.review_lag))
 
-    def _match(self, reviews: DataFrame, seen: SeenPayments, oldest: int) -> DataFrame:
+    def _match(self, reviews: DataFrame, seen: RangeLog, oldest: int) -> DataFrame:
         """Add each review's payment, and whether the outcome is ``settled`` or a later payment may change it."""
         hopeless = F.col("txn_id").isNull() | F.col("reviewed_at").isNull()
-        payments = seen.find(Lookup.of(reviews.where(~hopeless), "txn_id"), oldest - micros(self.horizon))
-        overtaken = F.unix_micros("reviewed_at") < seen.clock(oldest)
+        ids = Lookup.of(reviews.where(~hopeless), "txn_id")
+        payments = ids.narrow(seen.read(txn_id=ids.ranges, received_at=[(oldest - micros(self.horizon), DUSK)]))
+
+        # Only until the first payment after a restart must the last arrival be looked up.
+        last_arrival = seen.highest("received_at")
+        if last_arrival is None:
+            last_arrival = seen.read(received_at=[(oldest, DUSK)]).select(F.unix_micros(F.max("received_at"))).scalar()
+        overtaken = F.unix_micros("reviewed_at") < last_arrival
         delay = micros_between("received_at", "reviewed_at")
         matched = F.coalesce(delay.between(0, micros(self.horizon)), F.lit(False))
         return (

@@ -17,44 +17,15 @@ from txnlens.functions.rules import LIVE_RULES, Rules
 from txnlens.functions.times import micros
 from txnlens.operators.messages import rejected, triage
 from txnlens.session import cached, concurrently
-from txnlens.sources.commits import AppendTable
 from txnlens.sources.files import SharedPath
 from txnlens.streaming.anchors import USER_STATE, land, score_spells
+from txnlens.streaming.range_log import DAWN, DUSK, RangeLog
 from txnlens.streaming.runner import END_OF_INPUT, LIVE_TRIGGER, Batch, CarriedRows, Sink, start_batches
 from txnlens.streaming.scorer import IDLE_LIMIT
 
 MERGED_ORDER = ("received_at", "topic_partition", "txn_id")
 HELD = schemas.extend(schemas.HISTORY, topic_partition=IntegerType())
 CLOCK = schemas.record(topic_partition=IntegerType(), received_at=TimestampType(), judged_up_to=LongType())
-# In microseconds, before and after any message.
-DAWN, DUSK = -(2**62), 2**62
-
-
-class HeldPayments:
-    """The payments that wait for the slowest partition. Each is written once, however long it has to wait."""
-
-    def __init__(self, spark: SparkSession, checkpoint: str):
-        schema = schemas.extend(HELD, oldest=LongType(), newest=LongType())
-        self.table = AppendTable(spark, f"{checkpoint}/held", schema, partition_by=["oldest", "newest"])
-        self._newest_by_token: dict[str, int] = {}
-
-    def add(self, payments: DataFrame, token: str) -> None:
-        """Store payments in a folder that is named after their range of arrival times."""
-        oldest, newest = payments.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
-        if newest is not None:
-            self.table.write(payments.withColumns({"oldest": F.lit(oldest), "newest": F.lit(newest)}), token)
-            self._newest_by_token[token] = newest
-
-    def between(self, start: int, end: int) -> DataFrame:
-        """Return the payments that arrived from ``start`` to before ``end``; only their folders are opened."""
-        overlapping = self.table.read().where((F.col("newest") >= start) & (F.col("oldest") < end))
-        return overlapping.where(F.unix_micros("received_at").between(start, end - 1)).select(HELD.names)
-
-    def forget(self, before: int) -> None:
-        """Delete the folders of this run whose payments all arrived before that time."""
-        for token in [token for token, newest in self._newest_by_token.items() if newest < before]:
-            self.table.retire(token)
-            del self._newest_by_token[token]
 
 
 def _judged_up_to(clocks: DataFrame) -> int:
@@ -65,7 +36,7 @@ class MergeState(NamedTuple):
     """How far each partition has been read, the payments that wait for the slowest, and the users' anchors."""
 
     clocks: CarriedRows
-    held: HeldPayments
+    held: RangeLog
     users: CarriedRows
 
 
@@ -101,15 +72,15 @@ class UnkeyedScorer:
         state = self.state(spark)
         self._end_marker(spark).make_folder()
         with ExitStack() as caches:
-            held, users = state.held.between(_judged_up_to(state.clocks.latest()), DUSK), state.users.latest()
-            scored, _ = self._score(held, users, lambda rows: caches.enter_context(cached(rows)))
+            held = state.held.read(received_at=[(_judged_up_to(state.clocks.latest()), DUSK)])
+            scored, _ = self._score(held, state.users.latest(), lambda rows: caches.enter_context(cached(rows)))
             land(self.ledger, scored, END_OF_INPUT)
 
     def state(self, spark: SparkSession) -> MergeState:
         """Open the tables that lie beside the read positions."""
         clocks = CarriedRows(spark, self.checkpoint, "clocks", CLOCK)
         users = CarriedRows(spark, self.checkpoint, "anchors", USER_STATE)
-        return MergeState(clocks, HeldPayments(spark, self.checkpoint), users)
+        return MergeState(clocks, RangeLog(spark, f"{self.checkpoint}/held", HELD, ["received_at"]), users)
 
     def _end_marker(self, spark: SparkSession) -> SharedPath:
         return SharedPath(spark, f"{self.checkpoint}/{END_OF_INPUT}")
@@ -137,7 +108,7 @@ class UnkeyedScorer:
         is_active = F.unix_micros("last_seen") >= slowest - micros(self.idle_limit)
 
         fresh = decoded.where(F.isnull("reject_reason")).select(HELD.names)
-        due = state.held.between(judged_up_to, slowest).union(fresh.where(is_due))
+        due = state.held.read(received_at=[(judged_up_to, slowest - 1)]).union(fresh.where(is_due))
         scored, users = self._score(due, state.users.before(batch), batch.keep)
         land(self.ledger, scored, batch.token)
         concurrently(
@@ -147,4 +118,4 @@ class UnkeyedScorer:
             lambda: state.held.add(fresh.where(~is_due), batch.token),
             lambda: state.users.leave(batch, users.where(is_active)),
         )
-        state.held.forget(judged_up_to)
+        state.held.forget("received_at", judged_up_to)

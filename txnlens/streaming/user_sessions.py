@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StringType, TimestampType
 from txnlens import schemas
 from txnlens.functions.rules import is_flagged, is_scorable, known_location
 from txnlens.functions.times import DAY, shifted, window_number
-from txnlens.operators.joins import Lookup, join_totals
+from txnlens.operators.joins import Lookup, join_totals, overlapping
 from txnlens.operators.sessions import number_sessions
 from txnlens.operators.timeline import Timeline
 from txnlens.sources import tables
@@ -68,7 +68,7 @@ def within_reach(stays: StateTable, fresh: DataFrame, pause: timedelta) -> DataF
     reach = fresh.groupBy("user_id").agg(F.min(earliest).alias("earliest"), F.max(latest).alias("latest"))
 
     def narrow(stored: DataFrame) -> DataFrame:
-        nearby = join_totals(stored.where(days.overlaps(*_DAYS)), reach, "user_id")
+        nearby = join_totals(stored.where(overlapping(days.ranges, *map(F.col, _DAYS))), reach, "user_id")
         return nearby.where((F.col("end_time") >= F.col("earliest")) & (F.col("start_time") <= F.col("latest")))
 
     return stays.read(narrow).select(STAY.names)
