@@ -128,11 +128,18 @@ def test_languages_of_odd_rows(harsh):
     judged = records(language.identify_language(corpus, model))
     for row in judged:
         has_letter = bool(regex.search(r"\p{L}", row["text"] or ""))
-        assert (row["lang_pred"] != "und") == has_letter == (0.5 <= row["score"] <= 1)
+        assert (row["lang_pred"] != "und") == has_letter and 0 <= row["score"] <= has_letter
     assert {row["doc_id"]: row["lang_pred"] for row in judged if row["doc_id"] in (20, 99)} == {20: "en", 99: "ru"}
     kept = language.drop_unidentified(corpus, model)
     assert kept.columns == corpus.columns
-    assert Counter(row.text for row in kept.collect()) == Counter(row["text"] for row in judged if row["score"])
+    assert Counter(row.text for row in kept.collect()) == Counter(row["text"] for row in judged if row["score"] >= 0.5)
+
+
+def test_foreign_scripts_are_dropped_and_the_corpus_is_kept(spark, sample_dir):
+    corpus = jobs.read_table(spark, sample_dir, "documents")
+    foreign = [document(-1 - at, prose(40, at, letters)) for at, letters in enumerate(["αβγδεο", "абвгде", "日本語中文"])]
+    kept = language.drop_unidentified(corpus.union(documents(spark, foreign)), jobs.learn_languages(corpus))
+    assert set(by_key(kept, "doc_id", "lang")) == set(by_key(corpus, "doc_id", "lang"))
 
 
 def test_equally_likely_languages_go_by_name(spark):

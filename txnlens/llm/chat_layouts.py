@@ -154,9 +154,9 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, *,
 
     ``record`` holds JSON text, a variant or a struct. Only paths that some layout names enter the
     fingerprint, so metadata does no harm, and of two layouts with one fingerprint the earlier wins.
-    Nothing is guessed: a record that is null, malformed, incomplete or a blend of layouts keeps its
-    row with null layout and turns. A null role or text within a list is empty. Rows do not affect
-    each other, and columns with the names of the results are replaced.
+    Nothing is guessed: a record that is null, malformed, too large for Spark's JSON parser, incomplete
+    or a blend of layouts keeps its row with null layout and turns. A null role or text within a list
+    is empty. Rows do not affect each other, and columns with the names of the results are replaced.
     """
     schemas = [(paths, layout.name) for layout in reversed(layouts) for paths in layout.schemas()]
     selects = {_fingerprint_of(paths): name for paths, name in schemas}

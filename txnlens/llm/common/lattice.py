@@ -68,6 +68,10 @@ class PieceIndex(NamedTuple):
         piece_at[trie.terminal] = np.arange(len(pieces))
         return cls(bitmap, np.cumsum(filled, dtype=np.int32) - filled, piece_at)
 
+    def single_byte(self, byte: int) -> int:
+        """Return the piece that is just this byte."""
+        return self.piece_at[ROOT + 1 + byte]
+
     def step(self, nodes: np.ndarray, byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the positions of the ``nodes`` that have a child along ``byte``, and those children."""
         word = nodes * 4 + (byte >> 6)

@@ -27,6 +27,9 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
 # The share of each language's probability that is spread evenly, so that no piece is impossible.
 SMOOTHING = 0.01
+# All other languages compete as one that has only this share, spread evenly. It gains a little on every
+# piece that a language never uses and loses much on the rest, so it wins only where nearly all are foreign.
+FOREIGN_SHARE = 0.05
 
 
 @dataclass(frozen=True)
@@ -120,12 +123,20 @@ def _has_letter(text: str) -> Column:
     return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
 
 
+def _foreign_log_probs(model: LanguageModel) -> np.ndarray:
+    pieces, space = model.log_probs.shape[1], model.index.single_byte(ord(" "))
+    log_probs = np.full(pieces, np.log(FOREIGN_SHARE / pieces))
+    # The space that leads every word is no evidence of a known language.
+    log_probs[space] = model.log_probs[:, space].max()
+    return log_probs
+
+
 def log_joint(texts: pa.Array, model: LanguageModel) -> np.ndarray:
-    """Return the log probability of each language (row) together with each text (column)."""
-    words = _words(texts)
+    """Return the log probability of each text (column) with each language (row), and last with any other one."""
+    words, foreign = _words(texts), _foreign_log_probs(model)
     lattice = Lattice(words.distinct, model.index)
-    likelihoods = [words.totals(lattice.log_likelihoods(log_probs)) for log_probs in model.log_probs]
-    return np.array(likelihoods) + model.log_priors[:, None]
+    likelihoods = [words.totals(lattice.log_likelihoods(log_probs)) for log_probs in [*model.log_probs, foreign]]
+    return np.array(likelihoods) + np.append(model.log_priors, np.log(FOREIGN_SHARE))[:, None]
 
 
 def _likeliest(spark: SparkSession, model: LanguageModel, text: str) -> Column:
@@ -139,8 +150,8 @@ def _likeliest(spark: SparkSession, model: LanguageModel, text: str) -> Column:
         local = LanguageModel(*tables, PieceIndex(*index))
         for texts in batches:
             joint = np.hstack([log_joint(texts[part], local) for part in chunks(texts)])
-            posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
-            names = pa.array(local.languages).take(joint.argmax(axis=0))
+            posterior = np.exp(joint[:-1].max(axis=0) - np.logaddexp.reduce(joint))
+            names = pa.array(local.languages).take(joint[:-1].argmax(axis=0))
             yield pa.StructArray.from_arrays([names, posterior], ["lang_pred", "score"])
 
     return likeliest_language(valid_text(text))
@@ -150,8 +161,9 @@ def identify_language(documents: DataFrame, model: LanguageModel, *, text: str =
     """Add ``lang_pred``, the likeliest language of the whole text, and its posterior probability ``score``.
 
     Every row is judged by its text alone, so repeats are judged alike, and of equally likely
-    languages the first by name wins. A text that is null or has no letter is ``und`` with score 0,
-    as is any text under a model without languages. Columns with the names of the results are replaced.
+    languages the first by name wins. A text in a script that no language was taught scores near 0.
+    One that is null or has no letter is ``und`` with score 0, as is any text under a model without
+    languages. Columns with the names of the results are replaced.
     """
     judged = wrap(documents, best=_likeliest(documents.sparkSession, model, text), has_letter=_has_letter(text))
     results = {
