@@ -17,7 +17,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or fit none of the corpus's languages better than the others do."""
+    """Drop texts that are null, have no letter, or are not clearly in one of the corpus's languages."""
     return language.drop_unidentified(jobs.prepared(docs), jobs.learn_languages(docs))
 
 
