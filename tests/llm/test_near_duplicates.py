@@ -77,6 +77,37 @@ def test_fingerprint_links_lose_no_chain_in_crowded_buckets(harsh, monkeypatch,
     assert least_connected(len(prints), found) == least_connected(len(prints), close_pairs(prints))
 
 
+def crowd_of_copies(copies: int, seed: int) -> np.ndarray:
+    """The distinct fingerprints of edited copies of one text: an edit shifts each bit's vote a little."""
+    chance = np.random.default_rng(seed)
+    votes = chance.standard_normal(64) + 0.25 * chance.standard_normal((copies, 64))
+    return np.unique(np.packbits(votes > 0).view(np.int64))
+
+
+def test_crowds_are_joined_up_without_their_outsiders(spark):
+    crowds = [crowd_of_copies(4_000, seed) for seed in (1, 2)]
+    strangers = np.random.default_rng(3).integers(-(2**63), 2**63, 500)
+    nodes = spark.createDataFrame(pa.table({"node": np.concatenate([*crowds, strangers])}))
+    cliques = dict(simhash.join_crowds(nodes, simhash.SimHash(stripe_rows=64)).collect())
+    assert {cliques[node] for node in strangers.tolist()} == {None}
+    for crowd in crowds:
+        groups = np.array(least_connected(len(crowd), close_pairs(crowd.view(np.uint64).tolist())))
+        largest = set(crowd[groups == np.bincount(groups).argmax()].tolist())
+        joined = {node for node in crowd.tolist() if cliques[node] is not None}
+        assert joined <= largest and len(joined) > 0.97 * len(largest)
+        assert {cliques[node] for node in joined} == {min(joined)}
+
+
+def test_groups_around_a_crowd_equal_brute_force(spark):
+    prints = crowd_of_copies(1_500, 4)
+    prints = np.union1d(prints, prints[::20] ^ np.random.default_rng(5).integers(1 << 10, size=len(prints[::20])))
+    nodes = spark.createDataFrame(pa.table({"node": prints}))
+    links = simhash.link_fingerprints(nodes, simhash.SimHash(stripe_rows=32)).collect()
+    expected = least_connected(len(prints), close_pairs(prints.view(np.uint64).tolist()))
+    assert least_connected(len(prints), np.searchsorted(prints, links).tolist()) == expected
+    assert len(set(expected)) > 1
+
+
 def test_pivots_discard_nearly_all_distant_pairs():
     table = simhash.pivot_table(np.random.default_rng(5).integers(-(2**63), 2**63, 500), simhash.SimHash.pivots)
     assert (np.abs(table[:, None] - table).max(axis=2) <= 4).sum() < 500 + 50

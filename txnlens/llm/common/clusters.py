@@ -38,15 +38,19 @@ def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch(list(spanning_stars(np.hstack([no_links(), *links]))), ["node", "other"])
 
 
-def least_reachable(nodes: DataFrame, links: DataFrame, value: str) -> DataFrame:
-    """Replace ``value`` in the stored table ``nodes`` by its minimum over all nodes that each ``node`` reaches.
+def linked_groups(links: DataFrame) -> DataFrame:
+    """Return each linked ``node`` with its ``component``, the least node that it reaches, and that group's ``size``.
 
     Tasks first contract bounded shares of the stored ``links``, which leaves the distributed search
     for components only the chains that run across tasks.
     """
     tasks = max(1, math.ceil(links.count() / LINKS_PER_TASK))
-    contracted = links.repartition(tasks).mapInArrow(_contract, LINK_SCHEMA)
-    components = connected_components(contracted).select("node", "component")
+    return connected_components(links.repartition(tasks).mapInArrow(_contract, LINK_SCHEMA))
+
+
+def least_reachable(nodes: DataFrame, links: DataFrame, value: str) -> DataFrame:
+    """Replace ``value`` in the stored table ``nodes`` by its minimum over all nodes that the stored ``links`` reach."""
+    components = linked_groups(links).select("node", "component")
     placed = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = materialize(placed, "components")
     least = placed.groupBy("component").agg(F.min(value).alias(value), F.count("*").alias("nodes"))

@@ -7,6 +7,9 @@ coordinate, so nearly all pairs are discarded from the table and only the surviv
 A table prunes pairs but cannot deal them out to machines. For that the bits are cut into blocks:
 close fingerprints agree on all but a few blocks, so they meet in at least one bucket. Both steps
 are exact, and no link is missed.
+
+A crowd of near copies fills its buckets with different fingerprints, whose pairs would grow with its
+square. So crowds are joined up first, along sorted orders, and only outsiders are compared with them.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,16 +22,21 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnlens.llm.common.clusters import LINK_SCHEMA, least_reachable, no_links, spanning_stars
+from txnlens.llm.common.clusters import LINK_SCHEMA, least_reachable, linked_groups, no_links, spanning_stars
 from txnlens.llm.common.columns import digest
 from txnlens.llm.common.rows import join_groups, named, unwrap, wrap
 from txnlens.llm.common.tiles import assign_tiles, gather_tiles, pairs_in_tiles, whole_tiles
+from txnlens.session import parallelism
 from txnlens.workspace import materialize
 
 BITS = 64
 HASH_SEED = 42
 # Blocks are added until unrelated fingerprints fill a bucket with about this many.
 BUCKET_ROWS = 64
+# A bucket is crowded above so many stripes, as judged from a sample with a few fingerprints of each stripe.
+CROWDED_STRIPES, _SAMPLED_PER_STRIPE = 4, 8
+# To join up crowds, each fingerprint meets its next neighbours in several orders that start at different bits.
+_ORDERS, _NEIGHBOURS = 4, 16
 _PAIRS_AT_ONCE = 200_000
 _VOTES_AT_ONCE = np.iinfo(np.uint16).max
 
@@ -90,27 +98,66 @@ def pivot_table(fingerprints: np.ndarray, pivots: int) -> np.ndarray:
     return np.bitwise_count(fingerprints.view(np.uint64)[:, None] ^ references).view(np.int8)
 
 
+def _verified(batch: pa.RecordBatch, pairs: Iterable[tuple[np.ndarray, np.ndarray]], near: SimHash) -> pa.RecordBatch:
+    """Prune ``pairs`` of row numbers by the pivot table, and return links that connect the close survivors."""
+    prints, links = batch["node"].to_numpy(), no_links()
+    table = pivot_table(prints, near.pivots)
+    for left, right in pairs:
+        apart = np.abs(table.take(left, axis=0) - table.take(right, axis=0)) > near.max_distance
+        # Over such short rows, einsum counts several times faster than max or any can reduce.
+        survives = np.einsum("ij->i", apart.view(np.uint8)) == 0
+        found = np.stack([prints[left[survives]], prints[right[survives]]])
+        close = np.bitwise_count((found[0] ^ found[1]).view(np.uint64)) <= near.max_distance
+        links = spanning_stars(np.hstack([links, found[:, close]]))
+    return pa.record_batch(list(links), ["node", "other"])
+
+
+def _in_buckets(nodes: DataFrame, masks: list[int]) -> DataFrame:
+    """Repeat each row with its ``bucket`` under every mask."""
+    masked = nodes.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
+    return masked.withColumn("bucket", F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask")))).drop("mask")
+
+
+def _has_crowd(nodes: DataFrame, masks: list[int], stripe_rows: int) -> bool:
+    """Whether some bucket looks crowded. That only chooses the plan, so a wrong answer changes no result."""
+    sample = nodes.where(F.pmod(F.xxhash64("node"), F.lit(stripe_rows)) < _SAMPLED_PER_STRIPE)
+    sizes = _in_buckets(sample, masks).groupBy("bucket").count()
+    return not sizes.where(F.col("count") > CROWDED_STRIPES * _SAMPLED_PER_STRIPE).isEmpty()
+
+
+def join_crowds(nodes: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
+    """Return each fingerprint ``node`` with the ``clique`` of a crowd that links are proven to lead to, or null.
+
+    A crowd has more fingerprints than a stripe, and is named by its least one. The work is linear.
+    """
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.arange(len(batch))
+            yield _verified(batch, ((rows[:-step], rows[step:]) for step in range(1, _NEIGHBOURS + 1)), settings)
+
+    def rotated(bits: int) -> Column:
+        return F.shiftleft("node", bits).bitwiseOR(F.shiftrightunsigned("node", -bits % BITS))
+
+    places = F.posexplode(F.array(*map(rotated, range(0, BITS, BITS // _ORDERS)))).alias("order", "place")
+    ordered = nodes.select("node", places).repartitionByRange(parallelism(nodes.sparkSession), "order", "place")
+    links = materialize(ordered.sortWithinPartitions("order", "place").mapInArrow(search, LINK_SCHEMA), "neighbours")
+    crowds = linked_groups(links).where(F.col("size") > settings.stripe_rows)
+    return materialize(nodes.join(crowds, "node", "left").select("node", F.col("component").alias("clique")), "crowds")
+
+
 def link_fingerprints(nodes: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Return links that connect the distinct fingerprints in column ``node`` just as all close pairs do."""
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_tiles(batches):
-            prints, links = batch["node"].to_numpy(), no_links()
-            table = pivot_table(prints, settings.pivots)
-            for left, right in pairs_in_tiles(batch, _PAIRS_AT_ONCE):
-                survives = np.abs(table[left] - table[right]).max(axis=1) <= settings.max_distance
-                found = np.stack([prints[left[survives]], prints[right[survives]]])
-                close = np.bitwise_count((found[0] ^ found[1]).view(np.uint64)) <= settings.max_distance
-                links = spanning_stars(np.hstack([links, found[:, close]]))
-            yield pa.record_batch(list(links), ["node", "other"])
-
-    masks = F.lit(block_masks(nodes.count(), settings.max_distance)).cast("array<long>")
-    entries = nodes.select("node", F.explode(masks).alias("mask")).select(
-        F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask"))).alias("bucket"),
-        "node",
-        F.lit(None).cast("int").alias("clique"),
-    )
-    return gather_tiles(assign_tiles(entries, settings.stripe_rows)).mapInArrow(search, LINK_SCHEMA)
+        return (_verified(batch, pairs_in_tiles(batch, _PAIRS_AT_ONCE), settings) for batch in whole_tiles(batches))
+
+    masks = block_masks(nodes.count(), settings.max_distance)
+    nodes = nodes.select("node", F.lit(None).cast("long").alias("clique"))
+    if _has_crowd(nodes, masks, settings.stripe_rows):
+        nodes = join_crowds(nodes, settings)
+    tiled = gather_tiles(assign_tiles(_in_buckets(nodes, masks), settings.stripe_rows))
+    return tiled.mapInArrow(search, LINK_SCHEMA).union(nodes.where(F.col("node") != F.col("clique")))
 
 
 def _grouped(documents: DataFrame, key: str, text: str, settings: SimHash) -> tuple[DataFrame, DataFrame]:
