@@ -22,7 +22,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tests.support import records
-from txnlens.llm import jobs, simhash
+from txnlens.llm import embedding_dedup, jobs, simhash
 from txnlens.llm.common import clusters, rows, tiles
 from txnlens.llm.embedding_dedup import HashTables, StableHashing, collision_probability, near_duplicate_vectors
 
@@ -144,6 +144,7 @@ def plain_vector_groups(table: list[tuple]) -> Counter:
 def test_vector_groups_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(clusters, "LINKS_PER_TASK", 300)
     monkeypatch.setattr(rows, "CROWDED_GROUPS", 3)
+    monkeypatch.setattr(embedding_dedup, "SAMPLE_STEP", 4)
     noise = np.random.default_rng(2)
     centres = noise.standard_normal((40, 24))
     crowd = centres[0] + noise.standard_normal((150, 24)) * noise.uniform(0.01, 0.2, (150, 1))
@@ -172,6 +173,24 @@ def test_tables_keep_the_miss_rate_at_every_size(count):
     assert count * collision_probability(math.sqrt(2), family.width) ** family.projections <= 1
 
 
+def test_unrelated_long_vectors_rarely_share_a_bucket(spark):
+    points = np.random.default_rng(6).standard_normal((1_500, 256))
+    nodes = spark.createDataFrame(pa.table({"scope": [0] * len(points), "vector": list(points)}))
+    family = embedding_dedup.choose_tables(nodes, StableHashing())
+    buckets = family.buckets(points / np.linalg.norm(points, axis=1, keepdims=True))
+    shipped = sum(size for table in buckets for size in Counter(table.tolist()).values() if size > 1)
+    assert shipped * points.shape[1] / buckets.size <= embedding_dedup.STRAY_NUMBERS
+
+
+def test_only_the_first_bucket_with_the_same_members_is_checked(harsh):
+    cells = {1: [0, 5, 5, 5, 5], 2: [1, 5, 5, 5, 5], 3: [2, 6, 7, 5, 5], 4: [3, 7, 8, 9, 9]}
+    hashed = harsh.createDataFrame(
+        [(node, None, 0, own) for node, own in cells.items()], "node long, clique int, scope long, buckets array<long>"
+    )
+    found = embedding_dedup.worth_checking(hashed).select("table", "node").collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (1, 2), (3, 1), (3, 2), (3, 3)]
+
+
 def test_tiles_hold_each_pair_once_but_none_within_a_clique(harsh):
     entries = [(1, node, 7 if node < 40 else None) for node in range(55)] + [(2, 100, None), (3, 101, 7), (3, 102, 7)]
     tiled = tiles.assign_tiles(harsh.createDataFrame(entries, "bucket long, node long, clique int"), stripe_rows=6)

@@ -12,12 +12,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlens.llm.common.clusters import least_reachable, no_links, spanning_stars
 from txnlens.llm.common.columns import digest
-from txnlens.llm.common.rows import join_groups, numbered
+from txnlens.llm.common.rows import CROWDED_GROUPS, join_groups, numbered
 from txnlens.llm.common.tiles import assign_tiles, gather_tiles, pairs_in_tiles, whole_tiles
 from txnlens.workspace import materialize
 
@@ -25,6 +25,10 @@ from txnlens.workspace import materialize
 BUCKET_WIDTH = 4
 # A crowd is looked for among this many vectors, and must hold at least so many of them.
 CROWD_SAMPLE, MIN_CROWD = 1024, 8
+# Chance collisions may ship so many numbers per vector and table. Fewer would cost more in tables than they save.
+STRAY_NUMBERS = 4
+# One in so many nodes is sampled to find the buckets that are too large for one task.
+SAMPLE_STEP = 64
 _NUMBERS_AT_ONCE = 2_000_000
 
 
@@ -154,19 +158,50 @@ def _check_tiles(rows: pa.RecordBatch, units: np.ndarray, tables: HashTables, mi
     return pa.record_batch({"node": node, "other": other, "links": links}).filter(links > 0)
 
 
+def choose_tables(nodes: DataFrame, settings: StableHashing) -> HashTables:
+    """Size the tables by what a collision ships: the rivals of an average vector in its scope, times their length."""
+    scopes = nodes.groupBy("scope").agg(F.count("*").alias("vectors"), F.sum(F.size("vector")).alias("numbers"))
+    (numbers,) = scopes.agg(F.sum(F.col("numbers").cast("double") * F.col("vectors")) / F.sum("vectors")).first()
+    return HashTables.sized_for(math.ceil((numbers or 0) / STRAY_NUMBERS), settings)
+
+
+def worth_checking(hashed: DataFrame) -> DataFrame:
+    """Return ``bucket``, ``node``, ``clique`` and ``table`` for the buckets that can hold a pair's first collision.
+
+    Most buckets hold one node, and near copies fill a bucket with the same nodes in most tables. One
+    shuffle drops the former and all but the first of the latter. The largest buckets stay out of it.
+    """
+
+    def entries(nodes: DataFrame) -> DataFrame:
+        cells = nodes.select("node", "clique", "scope", F.posexplode("buckets").alias("table", "cell"))
+        return cells.select(F.xxhash64("scope", "table", "cell").alias("bucket"), "node", "clique", "table")
+
+    sampled = entries(hashed.where(F.pmod(F.xxhash64("node"), F.lit(SAMPLE_STEP)) == 0)).groupBy("bucket").count()
+    largest = sampled.where(F.col("count") >= MIN_CROWD).orderBy(F.desc("count"), "bucket").limit(CROWDED_GROUPS)
+    largest, everything = materialize(largest, "largest").hint("broadcast"), entries(hashed)
+
+    bucket = Window.partitionBy("bucket")
+    members = {"size": F.count("*"), "least": F.min("node"), "checksum": F.bit_xor(F.xxhash64("node"))}
+    described = everything.join(largest, "bucket", "left_anti").withColumns(
+        {name: value.over(bucket) for name, value in members.items()}
+    )
+    alike = described.where(F.col("size") > 1).groupBy("node", "clique", *members)
+    firsts = alike.agg(F.min_by("bucket", "table").alias("bucket"), F.min("table").alias("table"))
+    return materialize(everything.join(largest, "bucket", "left_semi").unionByName(firsts.drop(*members)), "entries")
+
+
 def _link_nodes(nodes: DataFrame, settings: StableHashing) -> DataFrame:
     """Return rows whose ``links`` add up to each node's, and whose ``other`` nodes connect each group."""
-    tables = HashTables.sized_for(nodes.count(), settings)
+    tables = choose_tables(nodes, settings)
     hashed = _hash_nodes(nodes, tables, settings.min_cosine)
 
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_tiles(batches):
             yield from (_check_tiles(rows, units, tables, settings.min_cosine) for rows, units in _unit_vectors(batch))
 
-    entries = hashed.select("node", "clique", "scope", F.posexplode("buckets").alias("table", "cell"))
-    entries = entries.select(F.xxhash64("scope", "table", "cell").alias("bucket"), "node", "clique", "table")
-    # The vectors join only now, when the many entries that are alone in their bucket are gone.
-    tiled = assign_tiles(entries, settings.stripe_rows).join(nodes.select("node", "copies", "vector"), "node")
+    # The vectors join last, when nearly all entries are gone.
+    vectors = nodes.select("node", "copies", "vector")
+    tiled = assign_tiles(worth_checking(hashed), settings.stripe_rows).join(vectors, "node")
     checked = gather_tiles(tiled).mapInArrow(check, "node long, other long, links long")
 
     members = hashed.where(F.col("clique").isNotNull()).select("clique", "node", "copies")
