@@ -31,7 +31,7 @@ from txnlens.sources.database import embedded_database
 from txnlens.streaming import recovery
 from txnlens.streaming.anchors import LastingAnchors, open_anchors
 from txnlens.streaming.event_time import EventTimeScorer
-from txnlens.streaming.keyed_scorer import busy_users, score_stream
+from txnlens.streaming.keyed_scorer import busy_users, score_stream, state_groups
 from txnlens.streaming.runner import UNTIL_CAUGHT_UP, drain_to_parquet, finish, start_batches
 from txnlens.streaming.scorer import IDLE_LIMIT, bounded_scorer
 from txnlens.streaming.scorer_sql import SCORE_STREAM_TO_LEDGER
@@ -251,3 +251,63 @@ def test_the_keyed_scorer_forgets_an_anchor_by_the_wall_clock(spark, tmp_path):
     finally:
         query.stop()
     assert initials(spark.table("expiring")) == "NN"
+
+
+def test_the_keyed_scorer_takes_far_fewer_state_entries_than_users(spark, tmp_path):
+    users = 10_000
+    stream = Feed(spark, tmp_path / "payments", schemas.PAYMENT).send([payment(n, user_id=n) for n in range(users)])
+    writer = score_stream(stream, state_ttl=None).writeStream.trigger(availableNow=True)
+    query = writer.start(format="memory", queryName="crowd", checkpointLocation=str(tmp_path / "state"))
+    finish(query)
+    assert initials(spark.table("crowd")) == "N" * users
+    assert query.lastProgress.stateOperators[0].numRowsTotal < users / 2
+
+
+def test_state_groups_grow_with_the_backlog(spark):
+    assert state_groups(spark.range(40_000_000)) == 10 * state_groups(spark.range(4_000_000))
+    assert state_groups(spark.range(0)) > 0
+
+
+@pytest.mark.parametrize("groups", [1, 3, 1000])
+def test_users_who_share_a_state_entry_keep_their_own_anchors(harsh, tmp_path, groups):
+    rows = sorted(brute_force.case_payments(), key=lambda row: row["txn_id"])
+    # As doubles, these ids would all be equal.
+    rows = [row | {"user_id": 2**62 + row["user_id"]} for row in rows]
+    feed = Feed(harsh, tmp_path / "payments", schemas.PAYMENT)
+    stream = feed.send(*map(list, batched(rows, len(brute_force.CASES))))
+    scored = drain_to_parquet(score_stream(stream, state_ttl=None, groups=groups), str(tmp_path))
+    brute_force.assert_case_verdicts(by_key(scored, "txn_id", "fraud_flag"))
+    assert_same(scored.drop("fraud_flag"), frame(harsh, rows, schemas.PAYMENT))
+
+
+def test_the_keyed_scorer_resumes_only_with_the_same_number_of_groups(spark, tmp_path):
+    feed = Feed(spark, tmp_path / "payments", schemas.PAYMENT)
+
+    def catch_up(groups: int):
+        return drain_to_parquet(score_stream(feed.stream, state_ttl=None, groups=groups), str(tmp_path))
+
+    feed.send([payment(n, user_id=n) for n in range(20)])
+    catch_up(2)
+    feed.send([payment(20 + n, 60, user_id=n, location="B") for n in range(20)])
+    with pytest.raises(StreamingQueryException, match="in 2 groups, not 1"):
+        catch_up(1)
+    assert initials(catch_up(2)) == "N" * 20 + "F" * 20
+
+
+def test_users_who_share_a_state_entry_expire_one_by_one(spark, tmp_path):
+    feed, ttl = Feed(spark, tmp_path / "payments", schemas.PAYMENT), timedelta(seconds=0.5)
+    kept_awake = payment(3, 30, user_id=2, amount=6000.0)
+    moved = [payment(4, 60, location="B"), payment(5, 60, user_id=2, location="B")]
+    stream = feed.send([payment(1), payment(2, user_id=2)], [kept_awake], moved)
+    flags = {}
+
+    def note(batch) -> None:
+        flags.update({row["txn_id"]: row["fraud_flag"][0] for row in records(batch.rows)})
+        time.sleep(2 * ttl.total_seconds())
+
+    query = start_batches(score_stream(stream, state_ttl=ttl, groups=1), note, str(tmp_path / "state"), timedelta(0))
+    try:
+        wait_for(lambda: len(query.recentProgress) >= 3 or not query.isActive)
+    finally:
+        query.stop()
+    assert flags == dict(enumerate("NNFNF", 1))
